@@ -1,0 +1,67 @@
+"""Compares DataFrames with expected rows and with SQL run by DuckDB."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Sequence
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame
+
+from starmart.sources.exports import EXPORT_SCHEMAS
+
+_SPARK_TYPE_NAMES = {"varchar": "string", "timestamp": "timestamp_ntz"}
+
+
+def database_over(folder: str) -> duckdb.DuckDBPyConnection:
+    """An in-process database with a view of each exported table."""
+    database = duckdb.connect()
+    for name in EXPORT_SCHEMAS:
+        path = Path(folder, f"{name}.parquet")
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    return database
+
+
+def rows_of(frame: DataFrame) -> list[tuple]:
+    """The rows as plain tuples, in the frame's order."""
+    columns = [column.to_pylist() for column in frame.toArrow().columns]
+    return list(zip(*columns, strict=True))
+
+
+def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
+    """The frame holds exactly these rows, in any order. Only doubles may differ, and slightly."""
+    found, expected = _in_order(rows_of(frame)), _in_order(expected)
+    for found_row, expected_row in zip(found, expected, strict=False):
+        agree = found_row == expected_row or (
+            len(found_row) == len(expected_row) and all(map(_same, found_row, expected_row))
+        )
+        assert agree, f"found {found_row}, expected {expected_row}"
+    assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
+
+
+def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
+    """The frame has the column names, types and rows that the statement gives."""
+    with database_over(folder) as database:
+        result = database.sql(statement)
+        types = [str(column_type).lower() for column_type in result.types]
+        types = [_SPARK_TYPE_NAMES.get(name, name) for name in types]
+        expected_columns = list(zip(result.columns, types, strict=True))
+        assert frame.dtypes == expected_columns, f"{frame.dtypes} is not {expected_columns}"
+        assert_rows(frame, result.fetchall())
+
+
+def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
+    def order(row: tuple) -> tuple:
+        exact = [0.0 if isinstance(value, float) else value for value in row]
+        doubles = [value for value in row if isinstance(value, float) and not math.isnan(value)]
+        return [(value is not None, value) for value in exact], doubles
+
+    return sorted(map(tuple, rows), key=order)
+
+
+def _same(found: object, expected: object) -> bool:
+    if isinstance(found, float) and isinstance(expected, float):
+        both_nan = math.isnan(found) and math.isnan(expected)
+        return both_nan or math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-10)
+    return found == expected
