@@ -12,7 +12,7 @@ def time_literal(moment: date | datetime | None) -> Column:
     """A date or zone-free timestamp. ``lit`` alone would read a datetime as local time."""
     if isinstance(moment, datetime):
         return F.lit(moment.isoformat()).cast("timestamp_ntz")
-    return F.lit(moment)
+    return F.lit(moment.isoformat()).cast("date") if moment else F.lit(None)
 
 
 def month_of(moment: Column | str) -> Column:

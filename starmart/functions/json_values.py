@@ -16,38 +16,34 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 _END_MARK = "end of document"
 
 
-def enclose_document(text: Column) -> Column:
+def parse_document(text: Column) -> Column:
     """Parse ``text`` as the first element of an array that ends in a known mark.
 
     The parser stops after one value. Only reaching the mark proves that nothing trails it.
     """
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return F.try_variant_get(enclosed, "$", "array<variant>")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
 
-def enclosed_document(enclosed: Column) -> Column:
-    """The value parsed by :func:`enclose_document`, null unless it was exactly one value."""
-    reached_mark = F.get(enclosed, 1).try_cast("string") == _END_MARK
-    return F.when((F.size(enclosed) == 2) & reached_mark, F.get(enclosed, 0))
+def member(document: Column, name: Column, sql_type: str) -> Column:
+    """A top-level member of a parsed document; null if the text was not one well-formed object."""
+    reached_mark = F.try_variant_get(document, "$[1]", "string") == _END_MARK
+    path = F.when(name.rlike('^[^"?]+$'), F.concat(F.lit('$[0]["'), name, F.lit('"]')))
+    return F.when(reached_mark, F.try_variant_get(document, path, sql_type))
 
 
-def pick_fields(value: Column, schema: StructType) -> Column:
-    """The declared fields of a variant in the shape of ``schema``, with the leaves untyped."""
-    return F.try_variant_get(value, "$", _untyped(schema))
-
-
-def _untyped(data_type: DataType) -> str:
+def untyped(data_type: DataType) -> str:
+    """The SQL type with the shape of ``data_type`` in which :func:`typed` takes its input."""
     if isinstance(data_type, StructType):
-        fields = ", ".join(f"`{field.name}`: {_untyped(field.dataType)}" for field in data_type)
+        fields = ", ".join(f"`{field.name}`: {untyped(field.dataType)}" for field in data_type)
         return f"struct<{fields}>"
     if isinstance(data_type, ArrayType):
-        return f"array<{_untyped(data_type.elementType)}>"
+        return f"array<{untyped(data_type.elementType)}>"
     # Numbers go by way of text, because a direct cast would read true as 1 and 3.7 as 3.
     return "variant" if isinstance(data_type, StringType) else "string"
 
 
 def typed(picked: Column, data_type: DataType) -> Column:
-    """Give the leaves of :func:`pick_fields` their types. An unreadable leaf becomes null."""
+    """Give the leaves of an untyped value their types. An unreadable leaf becomes null."""
     if isinstance(data_type, StructType):
         return F.struct(
             *[typed(picked[field.name], field.dataType).alias(field.name) for field in data_type]

@@ -77,7 +77,7 @@ def load_warehouse(
         kept = warehouse.table("core", core_name).version
         status = "missing" if isinstance(result, NothingLandedError) else "failed"
         outcomes.append(TableOutcome(core_name, status, kept and kept.table_rows, describe(result)))
-    tables = warehouse.list_tables()
+    tables = [table.name for table in warehouse.tables()]
     log.info("The warehouse holds %s", ", ".join(tables))
     return LoadReport(warehouse, outcomes, tables)
 

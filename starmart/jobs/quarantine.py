@@ -7,11 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.jobs.attempts import finish_each
 from starmart.operators.frames import stack
 from starmart.quality.rules import Models, NotNull, Relationship, with_reasons
 from starmart.schemas import API_RECORDS
-from starmart.sources.records import read_records, rejected_records
+from starmart.sources.records import rejected_records
 from starmart.storage.warehouse import StoredTable
 
 
@@ -26,21 +25,14 @@ def load_validated(
     """Append a batch's valid rows to the fact, and all others to the quarantine.
 
     Each table records the batch by itself, so a rerun completes a half-finished load and doubles
-    nothing.
+    nothing. ``rows`` is scanned for each table, and must not change in between.
     """
-    checked = with_reasons(rows, rules, parents).persist()
+    checked = with_reasons(rows, rules, parents)
     is_valid = F.col("reasons") == ""
-    appends = {
-        fact.name: lambda: fact.append(checked.where(is_valid).drop("reasons"), batch),
-        quarantine.name: lambda: quarantine.append(checked.where(~is_valid), batch),
-    }
-    try:
-        finish_each(fact.spark, appends, lambda name: appends[name]())
-    finally:
-        checked.unpersist()
+    quarantine.append(checked.where(~is_valid), batch)
+    fact.append(checked.where(is_valid).drop("reasons"), batch)
 
 
 def quarantine_api_records(responses: DataFrame, quarantine: StoredTable) -> None:
     """Replace the quarantine with the invalid records of all endpoints, JSON included."""
-    rejected = [rejected_records(read_records(responses, endpoint)) for endpoint in API_RECORDS]
-    quarantine.replace(stack(rejected))
+    quarantine.replace(stack(rejected_records(responses, endpoint) for endpoint in API_RECORDS))

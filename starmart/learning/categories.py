@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VOCABULARY_SIZE = 1 << 16
+_WORD = r"[\p{L}\p{N}]+"
 
 
 def predict_categories(training: DataFrame, products: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def _words() -> Column:
     """The words of name and description, told apart, and a marker so that no product has none."""
 
     def words_of(text: str) -> Column:
-        return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+        return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
 
     in_name = F.transform(words_of("prod_name"), lambda word: F.concat(F.lit("name:"), word))
     return F.concat(F.array(F.lit("any:")), in_name, words_of("prod_desc"))

@@ -44,7 +44,8 @@ def forecast_channel_revenue(
     rhythm = _rhythm(history, first_day, last_day)
 
     last_year = day.between(first_day - timedelta(YEAR_DAYS), first_day - timedelta(1))
-    levels = history.groupBy("channel_id").agg(F.sum(F.when(last_year, F.col("sold"))).alias("level"))
+    level = F.sum(F.when(last_year, F.col("sold"))).alias("level")
+    levels = history.groupBy("channel_id").agg(level)
     share_of_year = ratio("rhythm", rhythm.where(last_year).agg(F.sum("rhythm")).scalar())
     # The rhythm has one row per day of a few years.
     return (

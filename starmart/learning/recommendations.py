@@ -1,9 +1,9 @@
-"""Recommends products by their popularity and each customer's taste for their category.
+"""Recommends what a customer's peers buy.
 
-Within a category every customer ranks products alike. A customer's best unbought products are
-therefore near the top of a few ranked *shelves*: one for each category they have bought from, and
-one of all products. Reading a shelf as far as the places wanted plus the products already bought
-from it finds the exact top scores, with work that grows only with the purchases.
+Customers are grouped into communities of similar taste. All members of one rank products alike,
+so each community has a single ranked *shelf*. Reading it as far as the places wanted plus the
+products already owned finds a customer's exact best candidates. No customers or products are ever
+paired with each other, and the work grows only with the purchases.
 """
 
 from __future__ import annotations
@@ -13,39 +13,37 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.communities import communities
+from starmart.operators.frames import expand
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import running_totals
 from starmart.plans.sales import purchases
 from starmart.session import materialize
 
-# Everyone starts out with the average taste, weighing as much as this many bought products.
-PRIOR_PRODUCTS = 6.0
-_ALL_PRODUCTS = "all"
+# The shelf of all products by popularity, for customers whose own shelf runs out.
+_BEST_SELLERS = "all"
 
 
 def recommend_products(
     sales: DataFrame, products: DataFrame, customers: DataFrame, before: date, places: int = 10
 ) -> DataFrame:
-    """Each known buyer's best ``places`` among products that others bought ``before`` a day."""
-    bought = _bought(sales, products, customers, before)
-    ranked = bought.groupBy("shelf", "prod_id").agg(
-        F.count("*").alias("buyers"), F.lit(1).alias("step")
-    )
-    ranked = running_totals(
-        ranked, F.struct(-F.col("buyers"), "prod_id"), {"position": "step"}, ["shelf"]
-    )
-    shelves = materialize(ranked.drop("step"), "shelves")
+    """Each known buyer's best ``places`` among the products that others bought ``before`` a day.
 
-    depth = F.least(F.col("owned") + places, "shelf_length")
-    wanted = _tastes(bought, shelves).select(
-        "cust_id", "shelf", "taste", F.explode(F.sequence(F.lit(1), depth)).alias("position")
-    )
-    candidates = lookup(wanted, shelves, ["shelf", "position"]).select(
-        "cust_id", "prod_id", (F.col("buyers") * F.col("taste")).alias("score")
+    The whole part of a ``score`` counts the peers who bought the product. Its fraction grows with
+    the product's overall popularity.
+    """
+    owned = _owned_products(sales, products, customers, before)
+    members = communities(owned, "cust_id", "prod_id", "purchases").select(
+        "cust_id", F.col("community").cast("string").alias("shelf")
     )
+    shelved = lookup(owned, members, "cust_id")
+    shelves = _stock_shelves(shelved)
+
+    wanted = expand(_reading_depths(shelved, shelves, places), "depth", "position")
     best_first = Window.partitionBy("cust_id").orderBy(F.desc("score"), "prod_id")
     return (
-        candidates.join(bought, ["cust_id", "prod_id"], "left_anti")
+        lookup(wanted, shelves, ["shelf", "position"])
+        .join(owned, ["cust_id", "prod_id"], "left_anti")
         .groupBy("cust_id", "prod_id")
         .agg(F.max("score").alias("score"))
         .withColumn("place", F.row_number().over(best_first))
@@ -54,37 +52,39 @@ def recommend_products(
     )
 
 
-def _bought(sales: DataFrame, products: DataFrame, customers: DataFrame, before: date) -> DataFrame:
-    """Each distinct known customer and product, once on its category's shelf and once overall."""
-    early = purchases(sales).where(F.col("day") < before).select("cust_id", "prod_id")
-    category = F.coalesce(F.concat(F.lit("category "), "prod_category"), F.lit("uncategorised"))
-    known = lookup(early.distinct(), customers.select("cust_id"), "cust_id", skew_from=early)
-    placed = lookup(
-        known, products.select("prod_id", category.alias("shelf")), "prod_id", skew_from=early
-    )
-    return materialize(placed, "bought").withColumn(
-        "shelf", F.explode(F.array("shelf", F.lit(_ALL_PRODUCTS)))
-    )
-
+def _owned_products(
+    sales: DataFrame, products: DataFrame, customers: DataFrame, before: date
+) -> DataFrame:
+    """The number of ``purchases`` of each known product by each known customer."""
+    early = purchases(sales).where(F.col("day") < before)
+    owned = early.groupBy("cust_id", "prod_id").agg(F.count("*").alias("purchases"))
+    for key, dimension in (("cust_id", customers), ("prod_id", products)):
+        owned = lookup(owned, dimension.select(key), key, "left_semi", skew_from=early)
+    return materialize(owned, "owned_products")
 
-def _tastes(bought: DataFrame, shelves: DataFrame) -> DataFrame:
-    """Per customer and shelf: the products ``owned``, and the score per buyer of a product.
 
-    A score is the smoothed share of its category in the customer's products, times the product's
-    share of the category's buyers. The overall shelf scores as if its category were untried.
-    """
-    sizes = shelves.groupBy("shelf").agg(
-        F.count("*").alias("shelf_length"), F.sum("buyers").alias("shelf_buyers")
+def _stock_shelves(shelved: DataFrame) -> DataFrame:
+    """The ``score`` and the ``position`` from 0 of every product on every shelf."""
+    peers = shelved.groupBy("shelf", "prod_id").agg(F.count("*").alias("peers"))
+    peers = materialize(peers, "peer_counts")
+    all_purchases = peers.agg(F.sum("peers")).first()[0] or 0
+    popular = peers.groupBy("prod_id").agg((F.sum("peers") / (all_purchases + 1)).alias("score"))
+    scored = (
+        lookup(peers, popular, "prod_id")
+        .select("shelf", "prod_id", (F.col("peers") + F.col("score")).alias("score"))
+        .unionByName(popular.withColumn("shelf", F.lit(_BEST_SELLERS)))
+        .withColumn("step", F.lit(1))
     )
-    is_overall = F.col("shelf") == _ALL_PRODUCTS
-    all_buyers = sizes.where(is_overall).agg(F.max("shelf_buyers")).scalar()
-    # A customer has one row per category here.
-    all_owned = F.max("owned").over(Window.partitionBy("cust_id"))
-    evidence = F.when(is_overall, 0.0).otherwise(F.col("owned") / F.col("shelf_buyers"))
-    owned = bought.groupBy("cust_id", "shelf").agg(F.count("*").alias("owned"))
-    tastes = (
-        lookup(owned, sizes, "shelf", skew_from=bought)
-        .withColumn("weight", evidence + PRIOR_PRODUCTS / all_buyers)
-        .withColumn("taste", F.col("weight") / (all_owned + PRIOR_PRODUCTS))
-    )
-    return materialize(tastes.select("cust_id", "shelf", "owned", "shelf_length", "taste"), "tastes")
+    best_first = F.struct(-F.col("score"), "prod_id")
+    ranked = running_totals(scored, best_first, {"rank": "step"}, ["shelf"])
+    position = (F.col("rank") - 1).alias("position")
+    return materialize(ranked.select("shelf", position, "prod_id", "score"), "shelves")
+
+
+def _reading_depths(shelved: DataFrame, shelves: DataFrame, places: int) -> DataFrame:
+    """The shelves that each customer has to read, and to what ``depth``."""
+    depths = shelved.groupBy("cust_id", "shelf").agg((F.count("*") + places).alias("depth"))
+    lengths = shelves.groupBy("shelf").agg(F.count("*").alias("length"))
+    fallback = F.when(F.col("length") < F.col("depth"), _BEST_SELLERS)
+    read = F.explode(F.array_compact(F.array("shelf", fallback))).alias("shelf")
+    return materialize(lookup(depths, lengths, "shelf").select("cust_id", read, "depth"), "depths")

@@ -97,8 +97,9 @@ def _meet_in_tiles(members: DataFrame) -> DataFrame:
     )
     others = tiled.withColumnsRenamed({"block": "next_block", "item": "next_item"})
     belongs_in_tile = F.col("block") + F.col("next_block") == F.col("low") + F.col("high")
+    # A broadcast would leave the tiles of a basket together; only a shuffle spreads them.
     return (
-        tiled.join(others, [*_GROUP, "low", "high"])
+        tiled.join(others.hint("merge"), [*_GROUP, "low", "high"])
         .where(belongs_in_tile & (F.col("item") < F.col("next_item")))
         .select("basket", *_CANDIDATE)
     )

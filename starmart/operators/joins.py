@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from starmart.session import shuffle_partitions
+from starmart.session import materialize, shuffle_partitions
 
 SALT = "_salt"
 MAX_HOT_KEYS = 1000
@@ -26,7 +28,7 @@ class HotKeys:
     """The keys that would overfill a shuffle partition, and the salt that spreads their rows.
 
     They are found by one pass of a frequent-items sketch. Missing a key or naming one too many
-    affects only the balance of a join, never its result.
+    affects only the balance of a join, never its result. Without any, nothing is salted.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -37,6 +39,7 @@ class HotKeys:
         hot = [key for key, count in candidates if count > 1 and count * partitions * 2 > total]
         self._is_hot = fingerprint.isin(hot)
         self._salts = min(4 * partitions, MAX_SALTS)
+        self.join_keys = [*keys, SALT] if hot else list(keys)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key one of many salts, and every other row the salt 0.
@@ -44,18 +47,22 @@ class HotKeys:
         The salt comes from the row's values and its partition. A retried task therefore repeats
         it, and even exact copies of one row are spread.
         """
+        if SALT not in self.join_keys:
+            return rows
         salt = F.pmod(F.hash(F.spark_partition_id(), *_hashable(rows)), F.lit(self._salts))
         return rows.withColumn(SALT, F.when(self._is_hot, salt).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Copy the row of a hot key to every salt."""
+        if SALT not in self.join_keys:
+            return table
         last = F.when(self._is_hot, self._salts - 1).otherwise(0)
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
 
-def _hashable(rows: DataFrame) -> list[Column]:
+def _hashable(rows: DataFrame) -> list[str]:
     return [
-        rows[field.name]
+        field.name
         for field in rows.schema
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
     ]
@@ -81,11 +88,42 @@ def lookup(
         joined = rows.join(table, keys, how)
     else:
         hot = HotKeys(rows if skew_from is None else skew_from, keys)
-        joined = hot.scatter(rows).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)
+        joined = hot.scatter(rows).join(hot.replicate(table), hot.join_keys, how).drop(SALT)
     own = rows.columns
     return joined.select(*own, *[name for name in joined.columns if name not in own])
 
 
+def flag_unmatched(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    flag: str,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``flag``: whether the row's key is free of nulls and yet absent from ``table``.
+
+    Unmatched keys are usually few even when the table is huge. They are found among the distinct
+    keys and looked up in its place, so the rows themselves need no shuffle. When ``rows`` is
+    costly to compute, ``keys_from`` names a cheaper table with the same keys.
+    """
+    keys, source = list(keys), rows if keys_from is None else keys_from
+    known = table.select(*keys).distinct()
+    if fits_broadcast(known):
+        listed = known.withColumn(flag, F.lit(False))
+        unlisted = reduce(and_, map(F.isnotnull, keys))
+    else:
+        missing = source.select(*keys).dropna().distinct().join(known, keys, "left_anti")
+        listed = materialize(missing, "missing_keys").withColumn(flag, F.lit(True))
+        unlisted = F.lit(False)
+    flagged = lookup(rows, listed, keys, "left", skew_from=source)
+    return flagged.withColumn(flag, F.coalesce(flag, unlisted))
+
+
+def unmatched_rows(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is free of nulls and yet absent from ``table``."""
+    return flag_unmatched(rows, table, keys, "_unmatched").where("_unmatched").drop("_unmatched")
+
+
 def as_of_join(
     rows: DataFrame, versions: DataFrame, key: str, day: str, valid_from: str
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import unmatched_rows
 from starmart.operators.ranking import greatest_row
 
 
@@ -79,5 +79,5 @@ def replace_groups(stored: DataFrame | None, snapshot: DataFrame, day: date, key
     )
     if stored is None:
         return incoming
-    vanished = lookup(stored, incoming.select(key).distinct(), key, "left_anti")
+    vanished = unmatched_rows(stored, incoming, [key])
     return incoming.unionByName(vanished.withColumn("is_deleted", F.lit(True)))

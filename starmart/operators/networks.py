@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.itemsets import LARGE_BASKET
-from starmart.operators.joins import SALT, HotKeys, lookup
+from starmart.operators.joins import HotKeys, lookup
 from starmart.session import materialize, shuffle_partitions
 
 SHARED_BASKETS = 8
-ITERATIONS_PER_CHECKPOINT = 4
+ITERATIONS_PER_CHECKPOINT = 5
 
 
 def linked_memberships(memberships: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def _unite(baskets: DataFrame, owner: str, bitmaps: DataFrame, block_size: int)
     blocks = F.ceil(F.col("size") / block_size)
     wanted = baskets.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     offered = bitmaps.withColumn("block", F.pmod(F.xxhash64("word"), blocks)).drop("size")
-    united = wanted.join(offered, ["basket", "block"]).groupBy(owner, "word")
+    united = wanted.join(offered.hint("merge"), ["basket", "block"]).groupBy(owner, "word")
     return united.agg(F.bit_or("bits").alias("bits"))
 
 
@@ -113,7 +113,7 @@ class _Flow:
 
     def __init__(self, routes: DataFrame, source: list[str], target: list[str], weight: str):
         self._hot = HotKeys(routes, source)
-        self._keys = [*source, SALT]
+        self._keys = self._hot.join_keys
         self._target = target
         self._routes = (
             self._hot.scatter(routes.select(*source, *target, F.col(weight).alias("weight")))

@@ -20,7 +20,7 @@ from starmart.operators.calendar import calendar
 from starmart.operators.frames import small_table
 from starmart.quality import rules
 from starmart.reports import revenue
-from starmart.settings import Settings
+from starmart.settings import Settings, SettingsError
 from starmart.sources.database import SalesDatabase
 from starmart.sources.exports import ExportedSales, Exports
 from starmart.sources.rest import fetch_responses
@@ -71,6 +71,11 @@ class Pipeline(ABC):
     def reports(self) -> dict[str, DataFrame]:
         """The source's reports by name. They only read the warehouse."""
 
+    def compact(self) -> None:
+        """Fold the fact's deltas in the lake into monthly files. Snapshots need no such care."""
+        if self.star.fact_is_delta:
+            self.lake.table(self.star.name, self.star.fact).compact(self.star.time_column)
+
     def run(self) -> bool:
         """All stages in order. Failing data tests are recorded but withhold nothing."""
         self.extract()
@@ -111,7 +116,7 @@ class SalesPipeline(Pipeline):
         if settings.exports:
             return ExportedSales(Exports(self.spark, settings.exports), settings.committed_before)
         if not settings.jdbc_url:
-            raise ValueError("Extracting sales needs the setting jdbc_url or exports")
+            raise SettingsError("Extracting sales needs the setting jdbc_url or exports")
         return SalesDatabase(
             self.spark,
             settings.jdbc_url,
@@ -148,7 +153,7 @@ class ShopPipeline(Pipeline):
             schema = schemas.columns(store_id=schemas.WHOLE, base_url=schemas.TEXT)
             stores = small_table(self.spark, [(1, settings.api_url)], schema)
         else:
-            raise ValueError("Extracting shops needs the setting api_url, stores or exports")
+            raise SettingsError("Extracting shops needs the setting api_url, stores or exports")
         return fetch_responses(
             stores, settings.snapshot_date, parallel_requests=settings.connections
         )
@@ -160,5 +165,5 @@ PIPELINES = {"sales": SalesPipeline, "shop": ShopPipeline}
 def open_pipeline(spark: SparkSession, settings: Settings) -> Pipeline:
     """The pipeline that ``settings.source`` names."""
     if settings.source not in PIPELINES:
-        raise ValueError(f"Unknown source {settings.source!r}; choose from {', '.join(PIPELINES)}")
+        raise SettingsError(f"Unknown source {settings.source!r}; use {' or '.join(PIPELINES)}")
     return PIPELINES[settings.source](spark, settings)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import computed_once, stack
+from starmart.operators.frames import stack
 from starmart.schemas import API_RECORDS
 from starmart.session import materialize
-from starmart.sources.pages import usable_pages
+from starmart.sources.pages import page_records, usable_pages
 from starmart.storage.lake import Lake, NothingLandedError
 
 
@@ -91,8 +91,8 @@ def api_field_counts(responses: DataFrame) -> DataFrame:
     ``is_new`` marks a field's first day, unless that is also the endpoint's first day.
     """
     day = ["endpoint", "snapshot_date"]
-    entries = usable_pages(responses, *API_RECORDS).select(*day, F.explode("records").alias("raw"))
-    objects = computed_once(entries, fields=F.try_variant_get("raw", "$", "map<string, variant>"))
+    entries = F.explode(page_records("map<string, variant>")).alias("fields")
+    objects = usable_pages(responses, *API_RECORDS).select(*day, entries)
     # Counting each object at its first field gives the day's number of objects in the same pass.
     counts = (
         objects.where(F.col("fields").isNotNull())

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import columns_among, stack
-from starmart.operators.joins import lookup
+from starmart.operators.joins import flag_unmatched, unmatched_rows
 
 Models = Mapping[str, DataFrame]
 
@@ -76,8 +76,8 @@ class Relationship:
 
     def violations(self, models: Models, scope: Sequence[str] = ()) -> DataFrame:
         """The rows that point nowhere."""
-        rows = models[self.model].where(F.col(self.column).isNotNull())
-        return lookup(rows, self.known_keys(models, scope), [*scope, self.column], "left_anti")
+        known = self.known_keys(models, scope)
+        return unmatched_rows(models[self.model], known, [*scope, self.column])
 
     def tally(self, models: Models, scope: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
         """The ``checked_rows``, ``null_rows`` and ``unknown_rows`` per ``scope`` and ``by``."""
@@ -157,14 +157,12 @@ def with_reasons(
     """Add ``reasons``, like ``unknown_prod_id,null_amount_sold``. It is empty for a valid row."""
     checked, reasons = rows, []
     for number, rule in enumerate(rules):
-        value = F.col(rule.column)
         if isinstance(rule, NotNull):
-            reasons.append(F.when(value.isNull(), f"null_{rule.column}"))
-            continue
-        flag = f"_known_{number}"
-        known = rule.known_keys(parents).withColumn(flag, F.lit(True))
-        checked = lookup(checked, known, rule.column, "left", skew_from=rows)
-        reasons.append(F.when(value.isNotNull() & F.col(flag).isNull(), f"unknown_{rule.column}"))
+            reasons.append(F.when(F.isnull(rule.column), f"null_{rule.column}"))
+        else:
+            flag = f"_unknown_{number}"
+            checked = flag_unmatched(checked, rule.known_keys(parents), [rule.column], flag, rows)
+            reasons.append(F.when(F.col(flag), f"unknown_{rule.column}"))
     return checked.select(*rows.columns, F.concat_ws(",", *reasons).alias("reasons"))
 
 

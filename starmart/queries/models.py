@@ -38,7 +38,8 @@ def build_star(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = _built_shop_star(spark, folder)
     names = [*map(SHOP_STAR.core_name, SHOP_STAR.tables), build.CATEGORY_MART]
     row_count = F.count("*").alias("row_count")
-    return labelled({name: warehouse.read("models", name).agg(row_count) for name in names}, "model")
+    counts = {name: warehouse.read("models", name).agg(row_count) for name in names}
+    return labelled(counts, "model")
 
 
 def sales_staging_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +189,7 @@ def filter_equals(spark: SparkSession, folder: str, channel_class: str = "Online
 
 
 def union_all(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales and the shop's newest order lines stacked into one model, repeats and nulls kept."""
+    """The sales and the shop's newest order lines stacked into one model, with all repeats."""
     exports = Exports(spark, folder)
     return revenue_lines(exports["sales_facts"], exports.latest("shop_orders"))
 

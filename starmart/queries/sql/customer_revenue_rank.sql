@@ -4,7 +4,8 @@ WITH totals AS (
 ), ranked AS (
     SELECT *, dense_rank() OVER (ORDER BY total_sold DESC) AS revenue_rank,
            sum(total_sold) OVER (ORDER BY total_sold DESC) AS so_far,
-           sum(total_sold) OVER (PARTITION BY total_sold) AS tied, sum(total_sold) OVER () AS overall
+           sum(total_sold) OVER (PARTITION BY total_sold) AS tied,
+           sum(total_sold) OVER () AS overall
     FROM totals
 )
 SELECT cust_id, total_sold, revenue_rank, so_far / overall AS cumulative_share,

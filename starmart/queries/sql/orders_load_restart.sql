@@ -5,4 +5,6 @@ SELECT * FROM oldest
 UNION ALL
 SELECT * FROM shop_orders AS line
 WHERE (SELECT max(order_date) FROM oldest) IS NOT NULL
-  AND order_date > (SELECT max(order_date) FROM shop_orders WHERE snapshot_date < line.snapshot_date)
+  AND order_date > (
+      SELECT max(order_date) FROM shop_orders WHERE snapshot_date < line.snapshot_date
+  )

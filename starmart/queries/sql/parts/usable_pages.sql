@@ -7,4 +7,6 @@ SELECT store_id, endpoint, snapshot_date, page_skip, response_id,
        json_extract(page -> endpoint, '$[*]') AS records
 FROM parsed
 WHERE json_type(page -> endpoint) = 'ARRAY'
-QUALIFY response_id = max(response_id) OVER (PARTITION BY store_id, endpoint, snapshot_date, page_skip)
+QUALIFY response_id = max(response_id) OVER (
+    PARTITION BY store_id, endpoint, snapshot_date, page_skip
+)

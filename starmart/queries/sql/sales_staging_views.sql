@@ -1,8 +1,10 @@
 WITH filled AS (
     UNPIVOT (
-        SELECT 'sales_channels' AS name, count(*) AS row_count, count(COLUMNS(*)) FROM sales_channels
+        SELECT 'sales_channels' AS name, count(*) AS row_count, count(COLUMNS(*))
+        FROM sales_channels
         UNION ALL BY NAME
-        SELECT 'sales_products' AS name, count(*) AS row_count, count(COLUMNS(*)) FROM sales_products
+        SELECT 'sales_products' AS name, count(*) AS row_count, count(COLUMNS(*))
+        FROM sales_products
         UNION ALL BY NAME
         SELECT 'sales_customers' AS name, count(*) AS row_count, count(COLUMNS(*))
         FROM sales_customers

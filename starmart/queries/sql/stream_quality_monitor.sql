@@ -2,7 +2,8 @@ WITH checks (committed_at, column_name, is_null, is_known) AS (
     SELECT committed_at, 'prod_id', prod_id IS NULL, prod_id IN (SELECT prod_id FROM sales_products)
     FROM sales_facts
     UNION ALL
-    SELECT committed_at, 'cust_id', cust_id IS NULL, cust_id IN (SELECT cust_id FROM sales_customers)
+    SELECT committed_at, 'cust_id', cust_id IS NULL,
+           cust_id IN (SELECT cust_id FROM sales_customers)
     FROM sales_facts
     UNION ALL
     SELECT committed_at, 'time_id', time_id IS NULL, time_id IN (SELECT time_id FROM sales_times)

@@ -10,7 +10,8 @@ WITH dates AS (
 ), runs AS (
     SELECT user_id, city, state, country, run, min(snapshot_date) AS valid_from, max(n) AS last_n
     FROM (
-        SELECT *, n - row_number() OVER (PARTITION BY user_id, city, state, country ORDER BY n) AS run
+        SELECT *,
+               n - row_number() OVER (PARTITION BY user_id, city, state, country ORDER BY n) AS run
         FROM addresses
     ) GROUP BY ALL
 )

@@ -50,7 +50,7 @@ def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
 def stream_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-selling product names of four-week windows that start every Monday."""
     tables, warehouse = Exports(spark, folder), scratch_warehouse(spark)
-    totals, best = warehouse.table("core", "window_totals"), warehouse.table("models", "top_names")
+    totals, best = warehouse.table("core", "weekly_totals"), warehouse.table("models", "top_names")
     products = tables["sales_products"]
     _feed_sales(tables, lambda stream: sales.sliding_top_products(stream, products, totals, best))
     return best.read().drop(sales.QUARTER)

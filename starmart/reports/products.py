@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.money import discount_pct, money_sum, ratio
+from starmart.functions.money import discount_pct, money_sum, or_zero, ratio
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import exact_medians
 from starmart.schemas import MONEY_TOTAL
@@ -46,13 +46,15 @@ def trailing_revenue(sales: DataFrame, days: int = 28) -> DataFrame:
     )
     # A product has at most one row per calendar day here, however often it sells.
     timeline = Window.partitionBy("prod_id").orderBy("day")
-    trailing = F.sum("day_sold").over(timeline.rangeBetween(1 - days, 0))
+    # Two running sums cost one addition per row each; a sliding frame is summed anew for each row.
+    running = F.sum("day_sold").over(timeline).cast(MONEY_TOTAL)
+    expired = F.sum("day_sold").over(timeline.rangeBetween(Window.unboundedPreceding, -days))
     return daily.select(
         "prod_id",
         F.date_from_unix_date("day").alias("sale_date"),
         "day_sold",
-        trailing.cast(MONEY_TOTAL).alias("trailing_sold"),
-        F.sum("day_sold").over(timeline).cast(MONEY_TOTAL).alias("running_sold"),
+        (running - or_zero(expired)).cast(MONEY_TOTAL).alias("trailing_sold"),
+        running.alias("running_sold"),
         (F.col("day") - F.lag("day").over(timeline)).cast("long").alias("days_since_previous"),
     )
 

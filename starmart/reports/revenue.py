@@ -14,6 +14,7 @@ from starmart.functions.dates import month_number, month_of
 from starmart.functions.money import money_sum, ratio
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import largest_first
+from starmart.operators.rollups import rollups_with_distinct_count
 from starmart.schemas import MONEY_TOTAL
 
 
@@ -114,25 +115,24 @@ def hierarchy_rollup(sales: DataFrame, products: DataFrame, times: DataFrame) ->
         "prod_id",
         skew_from=sales,
     )
-    # The six groupings multiply their input, so it is first reduced to the finest of them.
     per_buyer = placed.groupBy(*hierarchy, *yearly, "cust_id").agg(
         F.count("*").alias("sale_rows"), F.sum("amount_sold").alias("total_sold")
     )
-    groupings = [hierarchy[:depth] + years for depth in (2, 1, 0) for years in (yearly, [])]
-    level = (
-        F.when(F.grouping("prod_subcategory") == 0, "subcategory")
-        .when(F.grouping("prod_category") == 0, "category")
-        .otherwise("all")
+    rolled_up = rollups_with_distinct_count(
+        per_buyer,
+        chains=[(yearly, hierarchy), ([], hierarchy)],
+        counted="cust_id",
+        measures=["sale_rows", "total_sold"],
     )
-    rolled_up = per_buyer.groupingSets(groupings, *hierarchy, *yearly).agg(
-        level.alias("product_level"),
-        (F.grouping("calendar_year") == 1).alias("all_years"),
-        F.sum("sale_rows").alias("sale_rows"),
-        F.count_distinct("cust_id").alias("buyers"),
-        money_sum("total_sold").alias("total_sold"),
+    return rolled_up.select(
+        F.lit(["all", "category", "subcategory"])[F.col("depth")].alias("product_level"),
+        (F.col("chain") == 1).alias("all_years"),
+        *hierarchy,
+        *yearly,
+        "sale_rows",
+        F.col("distinct_count").alias("buyers"),
+        F.col("total_sold").cast(MONEY_TOTAL),
     )
-    leading = ["product_level", "all_years"]
-    return rolled_up.select(*leading, *rolled_up.drop(*leading).columns)
 
 
 def monthly_by_source(lines: DataFrame) -> DataFrame:

@@ -31,6 +31,10 @@ TEXT_SETTINGS = {
 }
 
 
+class SettingsError(ValueError):
+    """A setting is missing or names something unknown."""
+
+
 @dataclass(frozen=True)
 class Settings:
     """See ``TEXT_SETTINGS`` for the fields. ``jdbc_options`` carries the database credentials."""
@@ -71,5 +75,5 @@ class Settings:
         values |= {name: value for name, value in given.items() if value is not None}
         missing = [name for name in ("source", "lake", "warehouse") if name not in values]
         if missing:
-            raise ValueError(f"These settings are required: {', '.join(missing)}")
+            raise SettingsError(f"These settings are required: {', '.join(missing)}")
         return cls(**values)

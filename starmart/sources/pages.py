@@ -6,10 +6,10 @@ A *pull* is one store's read of one whole endpoint on one day. A page's body loo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.json_values import enclose_document, enclosed_document
+from starmart.functions.json_values import member, parse_document
 from starmart.operators.frames import computed_once, expand
 from starmart.session import materialize
 
@@ -20,20 +20,26 @@ PAGE = [*PULL, "page_skip"]
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add each response's ``records`` and ``stated_total``.
+    """Add each response's parsed ``document``, its ``record_count`` and its ``stated_total``."""
+    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
+    parsed = computed_once(responses, document=parse_document(body))
+    total = member(F.col("document"), F.lit("total"), "string").try_cast("long")
+    # Reading the records as empty structs counts them without copying them.
+    count = F.array_size(page_records("struct<>")).cast("long")
+    return computed_once(parsed, record_count=count, stated_total=total)
+
+
+def page_records(sql_type: str) -> Column:
+    """The record array of a parsed response, with null for an entry of another type."""
+    return member(F.col("document"), F.col("endpoint"), f"array<{sql_type}>")
 
-    ``records`` is null unless the status is 200 and the body is well-formed JSON with an array
-    under the endpoint's name. An error is never read as data, however much it looks like a page.
+
+def is_usable() -> Column:
+    """Whether the status is 200 and the body well-formed, with an array under the endpoint's name.
+
+    An error is never read as data, however much it looks like a page.
     """
-    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
-    fields = F.try_variant_get(enclosed_document(F.col("_enclosed")), "$", "map<string, variant>")
-    parsed = computed_once(responses, _enclosed=enclose_document(body))
-    parsed = computed_once(parsed, _fields=fields)
-    return computed_once(
-        parsed,
-        records=F.try_variant_get(F.try_element_at("_fields", "endpoint"), "$", "array<variant>"),
-        stated_total=F.col("_fields")["total"].try_cast("string").try_cast("long"),
-    ).drop("_enclosed", "_fields")
+    return F.col("record_count").isNotNull()
 
 
 def newest_usable(parsed: DataFrame) -> DataFrame:
@@ -41,10 +47,10 @@ def newest_usable(parsed: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy(*PAGE).orderBy(F.desc("response_id"))
     # Spark applies this limit within each task first, so retries of one page do not pile up.
     return (
-        parsed.where(F.col("records").isNotNull())
+        parsed.where(is_usable())
         .withColumn("_place", F.row_number().over(newest_first))
         .where(F.col("_place") == 1)
-        .select(*PAGE, "response_id", "stated_total", "records")
+        .select(*PAGE, "response_id", "stated_total", "document")
     )
 
 
@@ -66,13 +72,13 @@ def account_for_pages(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataF
     The outcome is ``missing`` (never answered), ``failed`` (no usable answer), ``short`` (fewer
     records than the first page's total implies) or ``ok``.
     """
-    usable_id = F.when(F.col("records").isNotNull(), F.col("response_id"))
+    usable_id = F.when(is_usable(), F.col("response_id"))
     answered = (
         parse_responses(responses)
         .groupBy(*PAGE)
         .agg(
             F.count("*").alias("attempts"),
-            F.max_by(F.array_size("records").cast("long"), usable_id).alias("record_count"),
+            F.max_by("record_count", usable_id).alias("record_count"),
             F.max_by("stated_total", usable_id).alias("stated_total"),
         )
     )

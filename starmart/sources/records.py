@@ -7,13 +7,13 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from starmart.functions.dates import nth_day
-from starmart.functions.json_values import has_null, pick_fields, typed
+from starmart.functions.json_values import has_null, typed, untyped
 from starmart.operators.calendar import FIRST_SHOP_DAY
-from starmart.operators.frames import computed_once
 from starmart.schemas import API_RECORDS, OPTIONAL_API_FIELDS
-from starmart.sources.pages import usable_pages
+from starmart.sources.pages import page_records, usable_pages
 
 STORE_DAY = ("store_id", "snapshot_date")
 
@@ -21,21 +21,27 @@ STORE_DAY = ("store_id", "snapshot_date")
 def decode_records(pages: DataFrame, endpoint: str) -> DataFrame:
     """One row per entry of each page's array, next to the page's own columns.
 
-    ``raw`` is the entry as sent and ``record`` its declared fields. ``bad_fields`` lists the
-    required ones that are absent, null or unreadable as their type, or have such a part. An empty
-    page keeps one row, with a null ``record_index``, because its stated total still counts.
+    ``record`` has the entry's declared fields. ``bad_fields`` lists the required ones that are
+    absent, null or unreadable as their type, or have such a part. An empty page keeps one row,
+    with a null ``record_index``, because its stated total still counts.
     """
+    entries = F.posexplode_outer(_typed_records(endpoint)).alias("record_index", "record")
+    bad_fields = F.when(F.col("record_index").isNotNull(), _bad_fields(F.col("record"), endpoint))
+    return pages.select("*", entries).drop("document").withColumn("bad_fields", bad_fields)
+
+
+def _typed_records(endpoint: str) -> Column:
     schema = API_RECORDS[endpoint]
-    entries = pages.select("*", F.posexplode_outer("records").alias("record_index", "raw"))
-    picked = computed_once(entries.drop("records"), _picked=pick_fields(F.col("raw"), schema))
-    decoded = computed_once(picked, record=typed(F.col("_picked"), schema)).drop("_picked")
+    return typed(page_records(untyped(schema)), ArrayType(schema))
+
+
+def _bad_fields(record: Column, endpoint: str) -> Column:
     bad = [
-        F.when(has_null(F.col("record")[field.name], field.dataType), field.name)
-        for field in schema
+        F.when(has_null(record[field.name], field.dataType), field.name)
+        for field in API_RECORDS[endpoint]
         if field.name not in OPTIONAL_API_FIELDS
     ]
-    is_entry = F.col("record_index").isNotNull()
-    return decoded.withColumn("bad_fields", F.when(is_entry, F.concat_ws(",", *bad)))
+    return F.concat_ws(",", *bad)
 
 
 def read_records(responses: DataFrame, endpoint: str) -> DataFrame:
@@ -47,15 +53,21 @@ def is_valid() -> Column:
     return F.col("bad_fields") == ""
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The invalid records, with where they came from, what is wrong and their JSON."""
-    return records.where(~is_valid()).select(
-        *STORE_DAY,
-        "response_id",
-        F.col("record_index").cast("long"),
-        "endpoint",
-        "bad_fields",
-        F.to_json("raw").alias("record_json"),
+def rejected_records(responses: DataFrame, endpoint: str) -> DataFrame:
+    """An endpoint's invalid records, with where they came from, what is wrong and their JSON."""
+
+    def judge(record: Column, index: Column) -> Column:
+        bad_fields = _bad_fields(record, endpoint).alias("bad_fields")
+        return F.struct(index.cast("long").alias("record_index"), bad_fields)
+
+    judged = F.transform(_typed_records(endpoint), judge)
+    rejects = F.filter(judged, lambda entry: entry["bad_fields"] != "")
+    as_sent = F.get(page_records("variant"), F.col("record_index").cast("int"))
+    return (
+        usable_pages(responses, endpoint)
+        .select(*STORE_DAY, "response_id", "endpoint", "document", F.inline(rejects))
+        .withColumn("record_json", F.to_json(as_sent))
+        .drop("document")
     )
 
 

@@ -14,7 +14,7 @@ from starmart import schemas
 from starmart.session import materialize
 from starmart.sources import http_client
 from starmart.sources.http_client import PageClient
-from starmart.sources.pages import PAGE, PULL, needed_pages, parse_responses
+from starmart.sources.pages import PAGE, PULL, is_usable, needed_pages, parse_responses
 
 # The client travels with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(http_client)
@@ -46,7 +46,7 @@ def fetch_pulls(pulls: DataFrame, client: PageClient, parallel_requests: int = 8
     first = _fetch(pulls.withColumn("page_skip", F.lit(0).cast("long")), client, parallel_requests)
     totals = (
         parse_responses(first)
-        .where(F.col("records").isNotNull())
+        .where(is_usable())
         .groupBy(*PULL, "base_url")
         .agg(F.max_by("stated_total", "response_id").alias("stated_total"))
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +39,8 @@ def registered_stamp(spark: SparkSession, table: str) -> str | None:
     """The stamp that :func:`register` left on a table, or None if there is no such table."""
     if not spark.catalog.tableExists(table):
         return None
+    # Another session may have moved the table since this one last resolved it.
+    spark.catalog.refreshTable(table)
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
     if _STAMP_PROPERTY not in properties:
         raise ValueError(f"The catalog already has a table {table} that another tool made")
@@ -53,27 +55,26 @@ def register(
     The tables are external, so none of these statements touches a data file. Running them again
     after an interruption is harmless.
     """
-    if shown is None or (shown.columns, shown.partition_column) != (
-        layout.columns,
-        layout.partition_column,
-    ):
-        _create(spark, table, home, layout)
-        shown = Layout(layout.columns, layout.partition_column, {})
-    elif not layout.partition_column:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_text(layout.paths[WHOLE_TABLE])}")
+    is_new = shown is None or replace(shown, paths=layout.paths) != layout
+    if is_new and not layout.partition_column:
+        _create(spark, table, layout, layout.paths[WHOLE_TABLE], stamp)
+        return
+    if is_new:
+        _create(spark, table, layout, home, stamp="")
+        shown = replace(layout, paths={})
     if layout.partition_column:
         _switch_partitions(spark, table, layout, shown)
+    else:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_text(layout.paths[WHOLE_TABLE])}")
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_STAMP_PROPERTY}' = {sql_text(stamp)})")
-    spark.catalog.refreshTable(table)
 
 
-def _create(spark: SparkSession, table: str, home: str, layout: Layout) -> None:
+def _create(spark: SparkSession, table: str, layout: Layout, location: str, stamp: str) -> None:
     partitioning = f"PARTITIONED BY ({layout.partition_column})" if layout.partition_column else ""
-    location = sql_text(layout.paths.get(WHOLE_TABLE, home))
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(
         f"CREATE TABLE {table} ({layout.columns}) USING parquet {partitioning} "
-        f"LOCATION {location} TBLPROPERTIES ('{_STAMP_PROPERTY}' = '')"
+        f"LOCATION {sql_text(location)} TBLPROPERTIES ('{_STAMP_PROPERTY}' = {sql_text(stamp)})"
     )
 
 

@@ -218,6 +218,15 @@ class LakeTable:
             )
         )
 
+    def paths_in_use(self) -> list[str]:
+        contents = self._contents()
+        return [batch.path for batch in contents.batches] + list(contents.compacted_months.values())
+
+    def written_folders(self) -> list[str]:
+        """The folder of every write, whether it is in use, superseded or was never finished."""
+        areas = [self._folder / "landed", self._folder / "compacted"]
+        return [f"{area.path}/{name}" for area in areas for name in area.subfolders()]
+
     def _read_months_and_deltas(self, months: list[str], deltas: list[Batch]) -> DataFrame:
         parts = []
         if months:

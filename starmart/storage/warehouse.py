@@ -60,6 +60,7 @@ class Warehouse:
         self.name = identifier(name)
         self.folder = Folder(spark, root) / name
         self._created_layers: set[str] = set()
+        self._opened: dict[str, StoredTable] = {}
 
     def database(self, layer: str) -> str:
         """The name of a layer's database, which is created if it is missing."""
@@ -67,7 +68,8 @@ class Warehouse:
             raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(LAYERS)}")
         database = f"{self.name}_{layer}"
         if layer not in self._created_layers:
-            location = sql_text(f"{self.folder.path}/{layer}")
+            # Dropping a database removes its folder, so the tables' files are kept outside it.
+            location = sql_text(f"{self.folder.path}/databases/{layer}")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
             self._created_layers.add(layer)
         return database
@@ -77,7 +79,10 @@ class Warehouse:
 
     def table(self, layer: str, name: str) -> StoredTable:
         """Open a table, which need not exist yet, from its stored state."""
-        return StoredTable(self.folder / f"{layer}/{name}", self.qualified(layer, name))
+        qualified = self.qualified(layer, name)
+        if qualified not in self._opened:
+            self._opened[qualified] = StoredTable(self.folder / f"{layer}/{name}", qualified)
+        return self._opened[qualified].refresh()
 
     def read(self, layer: str, name: str) -> DataFrame:
         """A table or view, by name."""
@@ -95,19 +100,22 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
         return self.spark.table(view)
 
-    def list_tables(self) -> list[str]:
-        """The catalog names of all stored tables, each registered and ready for SQL."""
+    def tables(self) -> list[StoredTable]:
+        """All stored tables, each registered in the catalog and so ready for SQL."""
         tables = [
             self.table(layer, name)
             for layer in LAYERS
             for name in (self.folder / layer).subfolders()
         ]
-        return [table.name for table in tables if table.exists()]
+        return [table for table in tables if table.exists()]
 
     def journal_entries(self, layer: str, notes: str) -> DataFrame:
         """One row per write to a table of the layer. ``notes`` declares the notes to be read."""
         schema = f"number bigint, rows_written bigint, table_rows bigint, notes struct<{notes}>"
-        entries = self.spark.read.schema(schema).json(f"{self.folder.path}/{layer}/*/journal")
+        folder = self.folder / layer
+        journals = [Journal(folder / name) for name in folder.subfolders()]
+        paths = [journal.folder.path for journal in journals if len(journal)]
+        entries = self.spark.read.schema(schema).json(paths)
         table_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))
         return entries.select(table_name.alias("table_name"), "*")
 
@@ -120,10 +128,17 @@ class StoredTable:
         self.folder = folder
         self.name = name
         self._journal = Journal(folder)
+        self.version: Version | None = None
+        self._shown: Version | None = None
+
+    def refresh(self) -> StoredTable:
+        """Catch up with the journal, and bring the catalog into line with it."""
         entries = len(self._journal)
-        self.version = self._read_version(entries) if entries else None
-        if self.version:
+        if entries > (self._shown.number if self._shown else 0):
+            self.version = self._read_version(entries)
+            self._shown = None
             self._update_catalog()
+        return self
 
     def exists(self) -> bool:
         return self.version is not None
@@ -225,6 +240,14 @@ class StoredTable:
         self._update_catalog()
         return version
 
+    def paths_in_use(self) -> list[str]:
+        return list(self.version.layout.paths.values()) if self.version else []
+
+    def written_folders(self) -> list[str]:
+        """The folder of every write, whether it is in use, superseded or was never finished."""
+        data = self.folder / "data"
+        return [f"{data.path}/{name}" for name in data.subfolders()]
+
     def _aligned(self, rows: DataFrame, partition_column: str) -> DataFrame:
         """``rows`` in the table's column order, provided that names and types agree."""
         if not self.version:
@@ -240,17 +263,19 @@ class StoredTable:
         return rows.select(*[name for name, _ in stored])
 
     def _update_catalog(self) -> None:
-        prefix = f"{self.folder.path}@"
-        stamp = f"{prefix}{self.version.number}"
-        found = catalog.registered_stamp(self.spark, self.name)
-        if found == stamp:
-            return
-        shown = None
-        if found and found.startswith(prefix):
-            number = int(found.removeprefix(prefix))
-            shown = self._read_version(number).layout if number < self.version.number else None
-        home = f"{self.folder.path}/data"
-        catalog.register(self.spark, self.name, home, self.version.layout, shown, stamp)
+        shown = self._shown or self._registered_version()
+        if shown != self.version:
+            home, stamp = f"{self.folder.path}/data", f"{self.folder.path}@{self.version.number}"
+            layouts = self.version.layout, shown and shown.layout
+            self._shown = None
+            catalog.register(self.spark, self.name, home, *layouts, stamp)
+        self._shown = self.version
+
+    def _registered_version(self) -> Version | None:
+        """The version that the catalog shows, if it shows one of this table's."""
+        path, _, number = (catalog.registered_stamp(self.spark, self.name) or "").rpartition("@")
+        is_ours = path == self.folder.path and int(number) <= self.version.number
+        return self._read_version(int(number)) if is_ours else None
 
     def _read_version(self, number: int) -> Version:
         entry = self._journal.read(number)

@@ -16,7 +16,8 @@ StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: StructType, **options) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under ``inbox``."""
-    return spark.readStream.schema(schema).options(**options).parquet(inbox, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
+    return reader.parquet(inbox)
 
 
 def for_each_batch(

@@ -8,13 +8,14 @@ touches, and not in the executors' state store.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.functions.dates import monday_of, quarter_of
+from starmart.functions.dates import monday_of, quarter_of, time_literal
 from starmart.functions.money import money_sum
 from starmart.jobs.merge import accumulate, add_up
 from starmart.operators.frames import labelled
@@ -90,7 +91,7 @@ def close_days(
         clock = max(filter(None, [before, newest]), default=None)
 
         dated = arrived.withColumn("sale_date", F.to_date("time_id"))
-        seen_on = F.greatest(F.to_date("committed_at"), F.lit(before))
+        seen_on = F.greatest(F.to_date("committed_at"), time_literal(before))
         on_time = F.coalesce(seen_on < closing_day, F.lit(False))
         totals = _count_and_total(dated.where(on_time), *keys)
         if still_open.exists():
@@ -99,8 +100,9 @@ def close_days(
 
         # The open days go last, so a replayed batch starts from the same state as its first try.
         set_aside.append(dated.where(~on_time), batch)
-        closed.append(totals.where(closing_day <= F.lit(clock)), batch)
-        still_open.replace(totals.where(closing_day > F.lit(clock)), batch, clock=time_to_text(clock))
+        is_closed = closing_day <= time_literal(clock)
+        closed.append(totals.where(is_closed), batch)
+        still_open.replace(totals.where(~is_closed), batch, clock=time_to_text(clock))
 
     return for_each_batch(sales, still_open, close)
 
@@ -108,40 +110,58 @@ def close_days(
 def sliding_top_products(
     sales: DataFrame,
     products: DataFrame,
-    totals: StoredTable,
+    weekly: StoredTable,
     leaders: StoredTable,
     weeks: int = 4,
     places: int = 10,
 ) -> DataStreamWriter:
-    """Keep the best-selling names of windows that start every Monday and last ``weeks``."""
-    keys = [QUARTER, "window_start", "prod_name"]
-    starts = F.array(*[F.date_sub("week", 7 * earlier) for earlier in range(weeks)])
-    best_first = Window.partitionBy("window_start").orderBy(
-        F.desc("total_sold"), F.asc_nulls_last("prod_name")
-    )
+    """Keep the best-selling names of windows that start every Monday and last ``weeks``.
+
+    Only weekly totals are stored. The windows that a batch can have changed are ranked anew.
+    """
+    keys = [QUARTER, "week", "prod_name"]
 
     def update(arrived: DataFrame, batch: int) -> None:
         if leaders.has_applied(batch):
             return
-        windowed = (
-            arrived.dropna(subset=["time_id", "amount_sold"])
-            .groupBy(monday_of("time_id").alias("week"), "prod_id")
+        priced = arrived.dropna(subset=["time_id", "amount_sold"])
+        named = (
+            priced.groupBy(monday_of("time_id").alias("week"), "prod_id")
             .agg(money_sum("amount_sold").alias("total_sold"))
             .join(products, "prod_id")
-            .select(F.explode(starts).alias("window_start"), "prod_name", "total_sold")
-            .withColumn(QUARTER, quarter_of("window_start"))
-        )
-        accumulate(totals, add_up(windowed, keys), keys, batch, QUARTER)
-        changed = totals.changed_partitions()
-        best = (
-            totals.read_partitions(changed)
-            .withColumn("place", F.row_number().over(best_first))
-            .where(F.col("place") <= places)
-            .select("window_start", F.col("place").cast("long"), "prod_name", "total_sold", QUARTER)
+            .select(quarter_of("week").alias(QUARTER), "week", "prod_name", "total_sold")
         )
-        leaders.replace_partitions(best.hint("rebalance", QUARTER), QUARTER, changed, batch)
+        accumulate(weekly, add_up(named, keys), keys, batch, QUARTER)
+
+        is_open = F.col(QUARTER) >= time_literal(_first_quarter_reached(priced, 7 * weeks))
+        best = best_of_windows(weekly.read().where(is_open), weeks, places)
+        best = best.withColumn(QUARTER, quarter_of("window_start")).where(is_open)
+        leaders.replace_partitions(best.hint("rebalance", QUARTER), QUARTER, batch=batch)
+
+    return for_each_batch(sales, weekly, update)
+
+
+def best_of_windows(weekly: DataFrame, weeks: int, places: int) -> DataFrame:
+    """From ``total_sold`` per week and name, the leading names of each run of ``weeks``."""
+    starts = F.array(*[F.date_sub("week", 7 * earlier) for earlier in range(weeks)])
+    best_first = Window.partitionBy("window_start").orderBy(
+        F.desc("total_sold"), F.asc_nulls_last("prod_name")
+    )
+    # With a name's weeks in one task, its windows are summed in place and only leaders move on.
+    return (
+        weekly.repartition("prod_name")
+        .withColumn("window_start", F.explode(starts))
+        .groupBy("window_start", "prod_name")
+        .agg(money_sum("total_sold").alias("total_sold"))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= places)
+        .select("window_start", F.col("place").cast("long"), "prod_name", "total_sold")
+    )
+
 
-    return for_each_batch(sales, totals, update)
+def _first_quarter_reached(sales: DataFrame, days_back: int) -> date | None:
+    """The start of the quarter that lies ``days_back`` before the earliest sale, if any."""
+    return sales.agg(quarter_of(F.date_sub(F.to_date(F.min("time_id")), days_back))).first()[0]
 
 
 def count_rule_failures(
@@ -184,7 +204,7 @@ def customer_spells(sales: DataFrame, spells: StoredTable, gap_days: int = 30) -
         days = _count_and_total(dated, "cust_id", F.to_date("time_id").alias("first_day"))
         pieces, reachable = days.withColumn("last_day", F.col("first_day")), []
         if spells.exists():
-            since = dated.agg(quarter_of(F.date_sub(F.to_date(F.min("time_id")), gap_days))).first()[0]
+            since = _first_quarter_reached(dated, gap_days)
             reachable = [day for day in spells.version.layout.paths if since and day >= str(since)]
             pieces = spells.read_partitions(reachable).drop(QUARTER).unionByName(pieces)
         joined = join_spells(pieces, gap_days).withColumn(QUARTER, quarter_of("last_day"))

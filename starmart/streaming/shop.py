@@ -14,7 +14,7 @@ from starmart.operators.snapshots import SNAPSHOT
 from starmart.plans.shop import category_sums
 from starmart.session import materialize
 from starmart.sources import records
-from starmart.sources.pages import HTTP_OK, newest_usable, parse_responses
+from starmart.sources.pages import HTTP_OK, is_usable, newest_usable, parse_responses
 from starmart.storage.warehouse import StoredTable
 from starmart.streaming.feeds import for_each_batch
 
@@ -39,12 +39,13 @@ def ingest_cart_pages(
     def ingest(arrived: DataFrame, batch: int) -> None:
         if lines.has_applied(batch):
             return
-        judged = materialize(_judge_responses(arrived), "responses")
-        unusable = judged.where(F.col("reason").isNotNull())
-        set_aside.append(unusable.select(*arrived.columns, "reason"), batch)
+        is_cart_page = F.col("endpoint") == "carts"
+        judged = materialize(_judge_responses(arrived.where(is_cart_page)), "responses")
+        unusable = judged.where(F.col("reason").isNotNull()).select(*arrived.columns, "reason")
+        others = arrived.where(~is_cart_page).withColumn("reason", F.lit("other_endpoint"))
+        set_aside.append(unusable.unionByName(others), batch)
 
-        carts = records.decode_records(newest_usable(judged), "carts").drop("raw")
-        carts = materialize(carts, "carts")
+        carts = materialize(records.decode_records(newest_usable(judged), "carts"), "carts")
         new_lines = records.order_lines(carts, keep=[*CART_PAGE, "response_id"])
         merge_partitions(pages, _summarize(carts, new_lines), SNAPSHOT, newest_answers, batch)
 
@@ -58,16 +59,10 @@ def ingest_cart_pages(
 
 
 def _judge_responses(responses: DataFrame) -> DataFrame:
-    """Parsed responses, with a ``reason`` and the body for those that are no usable cart page."""
-    is_cart_page = F.col("endpoint") == "carts"
-    others = responses.where(~is_cart_page).withColumn("reason", F.lit("other_endpoint"))
-    reason = F.when(F.col("http_status") != HTTP_OK, "http_error").when(
-        F.col("records").isNull(), "no_record_array"
-    )
-    judged = parse_responses(responses.where(is_cart_page)).withColumns(
-        {"reason": reason, "body": F.when(reason.isNotNull(), F.col("body"))}
-    )
-    return judged.unionByName(others, allowMissingColumns=True)
+    """Parsed responses. Only the unusable ones keep their body, and they get a ``reason``."""
+    reason = F.when(F.col("http_status") != HTTP_OK, "http_error").when(~is_usable(), "no_records")
+    body = F.when(~is_usable(), F.col("body"))
+    return parse_responses(responses).withColumns({"reason": reason, "body": body})
 
 
 def _summarize(carts: DataFrame, lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Compares DataFrames with expected rows and with SQL run by DuckDB."""
+"""Builds small DataFrames, and compares results with expected rows or with SQL run by DuckDB."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from starmart.operators.frames import small_table
 from starmart.sources.exports import EXPORT_SCHEMAS
+from starmart.storage.warehouse import Warehouse
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -23,6 +26,16 @@ def database_over(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def table_of(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A DataFrame of a few rows, with its columns given as SQL text."""
+    return small_table(spark, rows, StructType.fromDDL(columns))
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same warehouse as a restarted job sees it, knowing only what is stored."""
+    return Warehouse(warehouse.spark, warehouse.folder.path.rpartition("/")[0], warehouse.name)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as plain tuples, in the frame's order."""
     columns = [column.to_pylist() for column in frame.toArrow().columns]
@@ -40,6 +53,11 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
 
 
+def sql_rows(statement: str, folder: str) -> list[tuple]:
+    with database_over(folder) as database:
+        return database.sql(statement).fetchall()
+
+
 def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
     """The frame has the column names, types and rows that the statement gives."""
     with database_over(folder) as database:
