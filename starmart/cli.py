@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from starmart.jobs.attempts import TablesFailedError
 from starmart.jobs.load import load_log
-from starmart.pipelines import TEST_RESULTS, Pipeline, open_pipeline
+from starmart.pipelines import Pipeline, open_pipeline
 from starmart.quality.profiles import lake_inventory
 from starmart.queries import available_queries
 from starmart.session import build_session
@@ -73,7 +73,7 @@ def _run(command: str, pipeline: Pipeline, output: str | None) -> int:
             pipeline.build()
         case "test":
             succeeded = pipeline.test()
-            results = {"failed": pipeline.warehouse.read("audit", TEST_RESULTS).where("NOT passed")}
+            results = {"failed": pipeline.failed_tests()}
         case "report":
             results = pipeline.reports()
         case "history":

@@ -49,12 +49,13 @@ def build_shop_star(warehouse: Warehouse, star: Star = SHOP_STAR) -> None:
 
 def publish_channel_view(warehouse: Warehouse, view: str, channel_desc: str) -> DataFrame:
     """Publish the sales of the channels with exactly this description, present and future."""
+    # As a filter on the few matching ids, the view never shuffles the fact by its hottest key.
     query = f"""
         SELECT {", ".join(SALES.names)}
         FROM {warehouse.table("core", "fct_sales").name}
-        WHERE channel_id IN (
-            SELECT channel_id FROM {warehouse.table("core", "dim_channels").name}
+        WHERE array_contains((
+            SELECT collect_set(channel_id) FROM {warehouse.table("core", "dim_channels").name}
             WHERE channel_desc = {sql_text(channel_desc)}
-        )
+        ), channel_id)
     """
     return warehouse.publish_view("models", view, query)

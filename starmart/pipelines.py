@@ -67,6 +67,10 @@ class Pipeline(ABC):
         log.info("Data tests %s", "passed" if passed else "failed")
         return passed
 
+    def failed_tests(self) -> DataFrame:
+        """The rules that failed when the tests were last run, with their numbers of failures."""
+        return self.warehouse.read("audit", TEST_RESULTS).where("NOT passed").drop("passed")
+
     @abstractmethod
     def reports(self) -> dict[str, DataFrame]:
         """The source's reports by name. They only read the warehouse."""

@@ -130,6 +130,13 @@ def shop_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.reports()["category"]
 
 
+def store_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the shop pipeline, and return the data tests that failed within each store."""
+    pipeline = open_pipeline(spark, scratch_settings(spark, "shop", folder))
+    pipeline.run()
+    return pipeline.failed_tests()
+
+
 def sales_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Extract and load the sales in full, then incrementally, and stack the four reports."""
     settings = scratch_settings(spark, "sales", folder)

@@ -11,6 +11,7 @@ from starmart.jobs.attempts import TablesFailedError
 from starmart.jobs.extract_sales import extract_sales, write_new_sales
 from starmart.session import materialize, shared_folder
 from starmart.sources.exports import ExportedSales, Exports
+from starmart.storage.journal import ConcurrentWriteError
 from starmart.storage.lake import NothingLandedError
 from starmart.storage.retention import unused_folders
 from tests.support import assert_rows, table_of
@@ -60,6 +61,8 @@ def test_an_unpublished_extract_moves_nothing(spark, lake, tmp_path):
     assert stopped.batch.row_count == 1
     assert (table.bookmark(), table.read_rows().count()) == (early, 1)
     stopped.publish()
+    with pytest.raises(ConcurrentWriteError):
+        stopped.publish()
     assert (table.bookmark(), table.read_rows().count()) == (late, 2)
 
 
