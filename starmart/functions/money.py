@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.schemas import MONEY_TOTAL
+from starmart.schemas import MONEY, MONEY_TOTAL
+
+_CENT = Decimal("0.01")
+_BILLION = 10**9
+
+
+def amount_sum(column: str) -> Column:
+    """The exact sum of a column of single amounts, null if all are null.
+
+    Spark adds wide decimals as objects, at about twice the cost of integers. The cents are
+    therefore added as two integers, billions and the rest, which leaves room for any total.
+    """
+    cents = (F.col(column).cast(MONEY) * 100).cast("long")
+    billions = F.sum(F.call_function("div", cents, F.lit(_BILLION))).cast("decimal(19,0)")
+    return ((billions * _BILLION + F.sum(cents % _BILLION)) * F.lit(_CENT)).cast(MONEY_TOTAL)
 
 
-def money_sum(amount: Column | str) -> Column:
-    """The exact sum of the non-null amounts, null if there is none."""
-    return F.sum(amount).cast(MONEY_TOTAL)
+def money_sum(subtotal: Column | str) -> Column:
+    """The exact sum of subtotals, which may exceed the range of a single amount."""
+    return F.sum(subtotal).cast(MONEY_TOTAL)
 
 
 def or_zero(amount: Column | str) -> Column:

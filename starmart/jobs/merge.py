@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import merges
 from starmart.plans.sales import monthly_product_sums
-from starmart.session import materialize
+from starmart.session import cached
 from starmart.storage.warehouse import StoredTable
 
 # When a snapshot repeats an id, the row that is greatest in these columns is taken.
@@ -72,12 +72,13 @@ def merge_partitions(
     """
     if table.has_applied(batch):
         return
-    touched = []
-    if table.exists():
-        incoming = materialize(incoming, "incoming")
+    if not table.exists():
+        table.replace_partitions(incoming.hint("rebalance", period), period, batch=batch)
+        return
+    with cached(incoming):
         touched = [row[period] for row in incoming.select(period).distinct().collect()]
-        incoming = combine(table.read_partitions(touched).unionByName(incoming))
-    table.replace_partitions(incoming.hint("rebalance", period), period, touched, batch)
+        combined = combine(table.read_partitions(touched).unionByName(incoming))
+        table.replace_partitions(combined.hint("rebalance", period), period, touched, batch)
 
 
 def add_up(sums: DataFrame, keys: Sequence[str]) -> DataFrame:

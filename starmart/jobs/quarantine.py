@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import stack
-from starmart.quality.rules import Models, NotNull, Relationship, with_reasons
+from starmart.quality.rules import Models, RowRule, with_reasons
 from starmart.schemas import API_RECORDS
 from starmart.sources.records import rejected_records
 from starmart.storage.warehouse import StoredTable
@@ -16,7 +16,7 @@ from starmart.storage.warehouse import StoredTable
 
 def load_validated(
     rows: DataFrame,
-    rules: Iterable[NotNull | Relationship],
+    rules: Sequence[RowRule],
     parents: Models,
     fact: StoredTable,
     quarantine: StoredTable,

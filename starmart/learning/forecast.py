@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import quarter_of
-from starmart.functions.money import or_zero, ratio
+from starmart.functions.money import amount_sum, or_zero, ratio
 from starmart.operators.calendar import calendar
 from starmart.session import materialize
 
@@ -35,7 +35,7 @@ def forecast_channel_revenue(
     daily = (
         sales.where(F.col("time_id").isNotNull())
         .groupBy("channel_id", F.to_date("time_id").alias("sale_date"))
-        .agg(F.sum("amount_sold").alias("sold"))
+        .agg(amount_sum("amount_sold").alias("sold"))
         .join(channels, "channel_id", "left_semi")
     )
     daily = materialize(daily, "daily_revenue")

@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.money import amount_sum
 from starmart.plans.sales import purchases
 from starmart.session import materialize
 
@@ -46,7 +47,7 @@ def predict_repeat_purchases(
 
 def _histories(sales: DataFrame, cut_offs: list[date], period: int) -> DataFrame:
     """Per cut-off and customer who had bought by then: their past, and what followed."""
-    days = purchases(sales).groupBy("cust_id", "day").agg(F.sum("amount_sold").alias("spend"))
+    days = purchases(sales).groupBy("cust_id", "day").agg(amount_sum("amount_sold").alias("spend"))
     offset = F.datediff("day", "cut_off")
     is_past = offset < 0
     return (

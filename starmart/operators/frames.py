@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starmart.session import shuffle_partitions
+
 EXPANSION_CHUNK = 10_000
 
 
@@ -40,6 +43,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def present(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
+    return reduce(and_, map(F.isnotnull, columns))
+
+
 def require_columns(rows: DataFrame, names: Sequence[str], table: str) -> None:
     """Raise, naming what is absent, unless ``rows`` has all the named columns."""
     present = {name.lower() for name in rows.columns}
@@ -70,7 +78,7 @@ def expand(rows: DataFrame, count: str, index: str, chunk: int = EXPANSION_CHUNK
     cluster. All other rows are expanded where they are.
     """
     last = F.col(count).cast("long") - 1
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     few = rows.where(last.between(0, chunk - 1)).withColumn("_first", F.lit(0).cast("long"))
     many = (
         rows.where(last >= chunk)

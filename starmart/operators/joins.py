@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
+from starmart.operators.frames import present
 from starmart.session import materialize, shuffle_partitions
 
 SALT = "_salt"
@@ -110,7 +109,7 @@ def flag_unmatched(
     known = table.select(*keys).distinct()
     if fits_broadcast(known):
         listed = known.withColumn(flag, F.lit(False))
-        unlisted = reduce(and_, map(F.isnotnull, keys))
+        unlisted = present(*keys)
     else:
         missing = source.select(*keys).dropna().distinct().join(known, keys, "left_anti")
         listed = materialize(missing, "missing_keys").withColumn(flag, F.lit(True))
@@ -134,7 +133,7 @@ def as_of_join(
     """
     values = [name for name in versions.columns if name != key]
     questions = rows.select(key, day).dropna().distinct()
-    answers = versions.dropna(subset=[key, valid_from]).select(
+    answers = versions.where(present(key, valid_from)).select(
         key, F.col(valid_from).alias(day), F.struct(*values).alias("_version")
     )
     is_question = F.col("_version").isNull()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_of
-from starmart.functions.money import money_sum, ratio
+from starmart.functions.money import amount_sum, ratio
 from starmart.operators.joins import lookup
 from starmart.schemas import SALES
 
@@ -38,7 +38,7 @@ def monthly_product_sums(sales: DataFrame) -> DataFrame:
     """The sums behind the monthly product mart, which can be added up over batches of sales."""
     return sales.groupBy(month_of("time_id").alias("sale_month"), "prod_id").agg(
         F.count("*").alias("sale_rows"),
-        money_sum("amount_sold").alias("total_sold"),
+        amount_sum("amount_sold").alias("total_sold"),
         F.count("amount_sold").alias("priced_rows"),
     )
 

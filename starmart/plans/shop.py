@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.money import discount_pct, money_sum, ratio
+from starmart.functions.money import amount_sum, discount_pct, money_sum, ratio
 from starmart.schemas import SHOP_DATES, SHOP_ORDERS, SHOP_USERS
 
 PRODUCT_COLUMNS = ["product_id", "product_name", "category", "brand", "price", "rating", "stock"]
@@ -43,7 +43,7 @@ def category_sums(orders: DataFrame, products: DataFrame, scope: Sequence[str] =
     discount = discount_pct("discounted_total", "total")
     sold = orders.groupBy(*product).agg(
         F.count("*").alias("total_orders"),
-        F.sum("total").alias("total_revenue"),
+        amount_sum("total").alias("total_revenue"),
         F.sum(discount).alias("discount_sum"),
         F.count(discount).alias("discount_count"),
     )

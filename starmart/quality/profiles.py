@@ -72,10 +72,13 @@ def lake_inventory(lake: Lake, dated_sources: frozenset[str] = frozenset({"shop"
         raise NothingLandedError(f"Nothing has landed in {lake.root.path}")
     described = []
     for table in tables:
-        rows = table.read_history() if table.source in dated_sources else table.read_rows()
-        types = F.create_map(*[F.lit(text.lower()) for column in rows.dtypes for text in column])
+        columns = table.types_in_files()
+        if table.source in dated_sources:
+            columns["snapshot_date"] = "date"
+        types = F.create_map(*[F.lit(text) for column in columns.items() for text in column])
+        counted = table.read_rows().agg(F.count("*").alias("row_count"))
         described.append(
-            rows.agg(F.count("*").alias("row_count")).select(
+            counted.select(
                 F.lit(table.source).alias("source_name"),
                 F.lit(table.name).alias("table_name"),
                 F.explode(types).alias("column_name", "data_type"),

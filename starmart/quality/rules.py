@@ -27,10 +27,18 @@ class NotNull:
     column: str
     name: ClassVar[str] = "not_null"
 
+    @property
+    def reason(self) -> str:
+        return f"null_{self.column}"
+
     def violations(self, models: Models, scope: Sequence[str] = ()) -> DataFrame:
         """The rows with a null."""
         return models[self.model].where(F.col(self.column).isNull())
 
+    def flag(self, rows: DataFrame, models: Models) -> DataFrame:
+        """Add a column, named after ``reason``, that says whether a row breaks this rule."""
+        return rows.withColumn(self.reason, F.isnull(self.column))
+
     def failures(self, models: Models, scope: Sequence[str] = ()) -> DataFrame:
         nulls = F.count_if(F.col(self.column).isNull())
         return models[self.model].groupBy(*scope).agg(nulls.alias("failures"))
@@ -70,6 +78,10 @@ class Relationship:
     parent_column: str | None = None
     name: ClassVar[str] = "relationships"
 
+    @property
+    def reason(self) -> str:
+        return f"unknown_{self.column}"
+
     def known_keys(self, models: Models, scope: Sequence[str] = ()) -> DataFrame:
         key = F.col(self.parent_column or self.column).alias(self.column)
         return models[self.parent].select(*scope, key).distinct()
@@ -79,29 +91,22 @@ class Relationship:
         known = self.known_keys(models, scope)
         return unmatched_rows(models[self.model], known, [*scope, self.column])
 
-    def tally(self, models: Models, scope: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
-        """The ``checked_rows``, ``null_rows`` and ``unknown_rows`` per ``scope`` and ``by``."""
-        keys = [*scope, self.column]
-        known = self.known_keys(models, scope).withColumn("_known", F.lit(True))
-        values = _rows_per_value(models[self.model], [*by, *keys]).join(known, keys, "left")
-        is_null = F.col(self.column).isNull()
-        counted = {
-            "checked_rows": F.lit(True),
-            "null_rows": is_null,
-            "unknown_rows": ~is_null & F.col("_known").isNull(),
-        }
-        return values.groupBy(*scope, *by).agg(
-            *[
-                F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0)).alias(name)
-                for name, condition in counted.items()
-            ]
-        )
+    def flag(self, rows: DataFrame, models: Models) -> DataFrame:
+        """Add a column, named after ``reason``, that says whether a row breaks this rule."""
+        known = self.known_keys(models)
+        return flag_unmatched(rows, known, [self.column], self.reason, keys_from=models[self.model])
 
     def failures(self, models: Models, scope: Sequence[str] = ()) -> DataFrame:
-        return self.tally(models, scope).select(*scope, F.col("unknown_rows").alias("failures"))
+        keys = [*scope, self.column]
+        known = self.known_keys(models, scope).withColumn("_known", F.lit(True))
+        values = _rows_per_value(models[self.model], keys).join(known, keys, "left")
+        is_orphan = F.col(self.column).isNotNull() & F.col("_known").isNull()
+        orphans = F.coalesce(F.sum(F.when(is_orphan, F.col("_rows"))), F.lit(0))
+        return values.groupBy(*scope).agg(orphans.alias("failures"))
 
 
-Rule = NotNull | Unique | Relationship
+RowRule = NotNull | Relationship
+Rule = RowRule | Unique
 
 SHOP_RULES: tuple[Rule, ...] = (
     NotNull("dim_products", "product_id"),
@@ -115,7 +120,7 @@ SHOP_RULES: tuple[Rule, ...] = (
     Relationship("fct_orders", "user_id", "dim_users"),
 )
 
-SALE_RULES: tuple[NotNull | Relationship, ...] = (
+SALE_RULES: tuple[RowRule, ...] = (
     NotNull("fct_sales", "prod_id"),
     Relationship("fct_sales", "prod_id", "dim_products"),
     NotNull("fct_sales", "cust_id"),
@@ -151,19 +156,18 @@ def all_passed(report: DataFrame) -> bool:
     return report.where(~F.col("passed")).isEmpty()
 
 
-def with_reasons(
-    rows: DataFrame, rules: Iterable[NotNull | Relationship], parents: Models
-) -> DataFrame:
+def with_flags(rows: DataFrame, rules: Iterable[RowRule], parents: Models) -> DataFrame:
+    """Add one column per rule, named after its ``reason``, that is true where a row breaks it."""
+    flagged = rows
+    for rule in rules:
+        flagged = rule.flag(flagged, {**parents, rule.model: rows})
+    return flagged
+
+
+def with_reasons(rows: DataFrame, rules: Sequence[RowRule], parents: Models) -> DataFrame:
     """Add ``reasons``, like ``unknown_prod_id,null_amount_sold``. It is empty for a valid row."""
-    checked, reasons = rows, []
-    for number, rule in enumerate(rules):
-        if isinstance(rule, NotNull):
-            reasons.append(F.when(F.isnull(rule.column), f"null_{rule.column}"))
-        else:
-            flag = f"_unknown_{number}"
-            checked = flag_unmatched(checked, rule.known_keys(parents), [rule.column], flag, rows)
-            reasons.append(F.when(F.col(flag), f"unknown_{rule.column}"))
-    return checked.select(*rows.columns, F.concat_ws(",", *reasons).alias("reasons"))
+    reasons = F.concat_ws(",", *[F.when(F.col(rule.reason), rule.reason) for rule in rules])
+    return with_flags(rows, rules, parents).select(*rows.columns, reasons.alias("reasons"))
 
 
 def _rows_per_value(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import nth_day
 from starmart.jobs.quarantine import quarantine_api_records
 from starmart.operators.calendar import FIRST_SHOP_DAY
+from starmart.operators.frames import present
 from starmart.quality.profiles import api_field_counts
 from starmart.queries.workspace import scratch_warehouse
 from starmart.sources import records
@@ -22,7 +23,7 @@ def rest_paged_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_page_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every entry of the product pages with its declared fields, null where unreadable."""
-    entries = _records(spark, folder, "products").dropna(subset=["record_index"])
+    entries = _records(spark, folder, "products").where(present("record_index"))
     return entries.select("response_id", F.col("record_index").cast("long"), "record.*")
 
 

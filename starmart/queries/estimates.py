@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.frames import present
 from starmart.operators.sampling import sample_rows
 from starmart.queries.workspace import scratch_warehouse
 from starmart.reports import estimates
@@ -33,7 +34,7 @@ def sampled_revenue_estimate(
     spark: SparkSession, folder: str, rate: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """Store a repeatable sample of the sales, and estimate each year's revenue from it."""
-    sales = Exports(spark, folder)["sales_facts"].dropna(subset=["time_id", "amount_sold"])
+    sales = Exports(spark, folder)["sales_facts"].where(present("time_id", "amount_sold"))
     sample = sample_rows(sales, rate, seed)
     stored = scratch_warehouse(spark).store("models", "sales_sample", sample)
     return estimates.yearly_revenue_preview(sales, stored, rate)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import iso_text, month_of, time_literal
-from starmart.functions.money import money_sum
+from starmart.functions.money import amount_sum, money_sum
 from starmart.jobs.attempts import finish_each
 from starmart.jobs.extract_sales import extract_sales, write_new_sales
 from starmart.jobs.extract_shops import extract_shops
@@ -66,7 +66,7 @@ def sales_incremental_extract(spark: SparkSession, folder: str) -> DataFrame:
                 F.lit(number).cast("long").alias("run_no"),
                 F.lit("full" if run.is_full else "incremental").alias("extract_mode"),
                 F.count("*").alias("row_count"),
-                money_sum("amount_sold").alias("amount_total"),
+                amount_sum("amount_sold").alias("amount_total"),
                 iso_text(time_literal(run.table.bookmark()).cast(MOMENT)).alias("bookmark"),
             )
         )
@@ -94,7 +94,7 @@ def lake_scan_history(spark: SparkSession, folder: str) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("cart_id").alias("cart_count"),
-            money_sum("total").alias("revenue"),
+            amount_sum("total").alias("revenue"),
         )
         .withColumn("is_latest", F.col(SNAPSHOT) == table.latest().snapshot_date)
     )
@@ -129,7 +129,7 @@ def lake_compaction(spark: SparkSession, folder: str) -> DataFrame:
     files = table.read_rows().withColumn("file", F.input_file_name())
     after = files.groupBy(sale_month).agg(
         F.count("*").alias("row_count"),
-        money_sum("amount_sold").alias("amount_total"),
+        amount_sum("amount_sold").alias("amount_total"),
         F.count_distinct("file").alias("file_count"),
     )
     return after.join(before, after.sale_month.eqNullSafe(before.sale_month)).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,10 @@ from starmart.plans.sales import revenue_lines, wide_sales
 from starmart.quality.profiles import null_counts
 from starmart.queries.workspace import FIRST_RUN, scratch_warehouse, staged_warehouse
 from starmart.reports.revenue import by_product
-from starmart.schemas import SALES, SALES_STAR, SHOP_STAR, Star
-from starmart.sources.exports import ExportedSales, Exports, committed
+from starmart.schemas import SALES, SALES_STAR, SHOP_STAR
+from starmart.sources.exports import Exports, committed
 from starmart.storage.warehouse import Warehouse
+from starmart.storage.writing import column_list
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,9 +47,7 @@ def build_star(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_staging_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a view over each staged sales table, and count the rows and nulls of its columns."""
-    source = ExportedSales(Exports(spark, folder))
-    staged = {name: source.dimension(name) for name in SALES_STAR.dimensions}
-    warehouse = staged_warehouse(spark, {**staged, "sales": source.facts(None)})
+    warehouse = _stage_in_place(Exports(spark, folder), SALES_STAR.tables)
     views = build.publish_staging_views(SALES_STAR, warehouse)
     return labelled({f"stg_{name}": null_counts(view) for name, view in views.items()}, "view_name")
 
@@ -89,32 +90,32 @@ def materialize_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def stg_shop_products(spark: SparkSession, folder: str) -> DataFrame:
     """The staging view of the shop's newest products."""
-    return _staging_view(SHOP_STAR, "products", Exports(spark, folder).latest("shop_products"))
+    return _shop_view(Exports(spark, folder), "products")
 
 
 def stg_shop_users(spark: SparkSession, folder: str) -> DataFrame:
     """The staging view of the shop's newest users."""
-    return _staging_view(SHOP_STAR, "users", Exports(spark, folder).latest("shop_users"))
+    return _shop_view(Exports(spark, folder), "users")
 
 
 def stg_shop_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The staging view of the shop's newest order lines."""
-    return _staging_view(SHOP_STAR, "orders", Exports(spark, folder).latest("shop_orders"))
+    return _shop_view(Exports(spark, folder), "orders")
 
 
 def stg_sales_products(spark: SparkSession, folder: str) -> DataFrame:
     """The staging view of the sales database's products."""
-    return _staging_view(SALES_STAR, "products", Exports(spark, folder)["sales_products"])
+    return _sales_view(Exports(spark, folder), "products")
 
 
 def stg_sales_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The staging view of the sales database's customers."""
-    return _staging_view(SALES_STAR, "customers", Exports(spark, folder)["sales_customers"])
+    return _sales_view(Exports(spark, folder), "customers")
 
 
 def stg_sales_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The staging view of the sales, which hides when they were committed."""
-    return _staging_view(SALES_STAR, "sales", Exports(spark, folder)["sales_facts"])
+    return _sales_view(Exports(spark, folder), "sales")
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,9 +203,23 @@ def _built_shop_star(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
-def _staging_view(star: Star, table: str, rows: DataFrame) -> DataFrame:
-    warehouse = staged_warehouse(rows.sparkSession, {table: rows})
-    return build.publish_staging_view(star, warehouse, table)
+def _shop_view(exports: Exports, table: str) -> DataFrame:
+    warehouse = staged_warehouse(exports.spark, {table: exports.latest(f"shop_{table}")})
+    return build.publish_staging_view(SHOP_STAR, warehouse, table)
+
+
+def _sales_view(exports: Exports, table: str) -> DataFrame:
+    return build.publish_staging_view(SALES_STAR, _stage_in_place(exports, [table]), table)
+
+
+def _stage_in_place(exports: Exports, tables: Iterable[str]) -> Warehouse:
+    """A scratch warehouse whose staging tables are the exported files of the sales tables."""
+    warehouse = scratch_warehouse(exports.spark)
+    for table in tables:
+        export = "sales_facts" if table == SALES_STAR.fact else f"sales_{table}"
+        columns = column_list(exports.as_stored(export).schema)
+        warehouse.table("staging", table).point_at(exports.path(export), columns)
+    return warehouse
 
 
 def _sales_with(exports: Exports, dimension: str) -> DataFrame:

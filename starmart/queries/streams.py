@@ -53,7 +53,7 @@ def stream_top_products(spark: SparkSession, folder: str) -> DataFrame:
     totals, best = warehouse.table("core", "weekly_totals"), warehouse.table("models", "top_names")
     products = tables["sales_products"]
     _feed_sales(tables, lambda stream: sales.sliding_top_products(stream, products, totals, best))
-    return best.read().drop(sales.QUARTER)
+    return best.read()
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:

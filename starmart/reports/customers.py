@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_number, month_of
-from starmart.functions.money import money_sum, or_zero, ratio
+from starmart.functions.money import amount_sum, money_sum, or_zero, ratio
 from starmart.operators.components import connected_components
+from starmart.operators.frames import present
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import running_totals
 from starmart.plans.sales import purchases
@@ -23,7 +24,7 @@ def revenue_ranking(sales: DataFrame) -> DataFrame:
     totals = (
         sales.where(F.col("cust_id").isNotNull())
         .groupBy("cust_id")
-        .agg(money_sum("amount_sold").alias("total_sold"))
+        .agg(amount_sum("amount_sold").alias("total_sold"))
         .where(F.col("total_sold") > 0)
     )
     totals = materialize(totals, "customer_totals")
@@ -52,7 +53,7 @@ def revenue_ranking(sales: DataFrame) -> DataFrame:
 def by_demographics(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers, buyers, sales and revenue by country, gender, decade of birth and income."""
     bought = sales.groupBy("cust_id").agg(
-        F.count("*").alias("sale_rows"), F.sum("amount_sold").alias("total_sold")
+        F.count("*").alias("sale_rows"), amount_sum("amount_sold").alias("total_sold")
     )
     year = F.col("cust_year_of_birth")
     decade = (year - F.pmod(year, F.lit(10))).alias("birth_decade")
@@ -73,7 +74,7 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     monthly = (
         purchases(sales)
         .groupBy("cust_id", month_of("day").alias("month"))
-        .agg(F.sum("amount_sold").alias("total_sold"))
+        .agg(amount_sum("amount_sold").alias("total_sold"))
     )
     # Both windows hold one row per calendar month.
     cohort = F.min("month").over(Window.partitionBy("cust_id"))
@@ -95,7 +96,7 @@ def purchase_summary(sales: DataFrame) -> DataFrame:
         .agg(
             F.max("day").alias("last_day"),
             F.count_distinct("day").alias("purchase_days"),
-            money_sum("amount_sold").alias("spend"),
+            amount_sum("amount_sold").alias("spend"),
         )
     )
     summary = materialize(summary, "purchase_summary")
@@ -157,7 +158,7 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
     for evidence in ("year", "city"):
         block = [*name, evidence]
         leaders = (
-            people.dropna(subset=block)
+            people.where(present(*block))
             .groupBy(*block)
             .agg(F.min("cust_id").alias(f"by_{evidence}"), F.count("*").alias("members"))
             .where(F.col("members") > 1)

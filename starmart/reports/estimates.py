@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_of
-from starmart.functions.money import or_zero
+from starmart.functions.money import amount_sum, or_zero
+from starmart.operators.frames import present
 from starmart.operators.joins import lookup
 
 # 2 ** 14 registers take at most 16 KB and give a standard error of 0.8%.
@@ -23,7 +24,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def monthly_buyer_sketches(sales: DataFrame) -> DataFrame:
     """Per channel and month, the number of sales and a mergeable HyperLogLog of the buyers."""
     return (
-        sales.dropna(subset=["cust_id", "time_id"])
+        sales.where(present("cust_id", "time_id"))
         .groupBy("channel_id", month_of("time_id").alias("sale_month"))
         .agg(
             F.count("*").alias("sale_rows"),
@@ -50,7 +51,7 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 
 def amount_quantiles(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Estimated median and upper percentiles of sale amounts, per category and channel."""
-    priced = sales.select("prod_id", "channel_id", "amount_sold").dropna(subset=["amount_sold"])
+    priced = sales.select("prod_id", "channel_id", "amount_sold").where(present("amount_sold"))
     estimates = F.percentile_approx("amount_sold", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         lookup(priced, products.select("prod_id", "prod_category"), "prod_id")
@@ -90,7 +91,7 @@ def yearly_revenue_preview(sales: DataFrame, sample: DataFrame, rate: float) ->
     year = F.year("time_id").cast("long").alias("sale_year")
     counts = sales.groupBy(year).agg(F.count("*").alias("sale_rows"))
     sampled = sample.groupBy(year).agg(
-        F.count("*").alias("sample_rows"), F.sum("amount_sold").alias("sample_sold")
+        F.count("*").alias("sample_rows"), amount_sum("amount_sold").alias("sample_sold")
     )
     return counts.join(sampled, "sale_year", "left").select(
         *counts.columns,

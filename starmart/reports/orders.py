@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.money import discount_pct, money_sum, or_zero, ratio
+from starmart.functions.money import amount_sum, discount_pct, money_sum, or_zero, ratio
+from starmart.operators.frames import present
 from starmart.operators.joins import as_of_join, lookup
 from starmart.schemas import MONEY_TOTAL
 
@@ -13,7 +14,7 @@ from starmart.schemas import MONEY_TOTAL
 def daily_orders(orders: DataFrame, dates: DataFrame) -> DataFrame:
     """Every day of the calendar with its ``order_lines`` and ``revenue``, 0 on quiet days."""
     daily = orders.groupBy(F.col("order_date").alias("date")).agg(
-        F.count("*").alias("order_lines"), F.sum("total").alias("revenue")
+        F.count("*").alias("order_lines"), amount_sum("total").alias("revenue")
     )
     return dates.join(daily, "date", "left").select(
         *dates.columns,
@@ -31,10 +32,10 @@ def cart_values(orders: DataFrame, users: DataFrame, dates: DataFrame) -> DataFr
     # A calendar has one row per day, so it stays small however many orders there are.
     quarters = F.broadcast(dates.select(F.col("date").alias("order_date"), "quarter"))
     carts = (
-        orders.dropna(subset=["cart_id", "total", "discounted_total"])
+        orders.where(present("cart_id", "total", "discounted_total"))
         .join(quarters, "order_date")
         .groupBy("user_id", "quarter", "cart_id")
-        .agg(F.sum("total").alias("gross"), F.sum("discounted_total").alias("net"))
+        .agg(amount_sum("total").alias("gross"), amount_sum("discounted_total").alias("net"))
     )
     return (
         lookup(carts, countries, "user_id", "left", skew_from=orders)

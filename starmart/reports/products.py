@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.money import discount_pct, money_sum, or_zero, ratio
+from starmart.functions.money import amount_sum, discount_pct, money_sum, or_zero, ratio
+from starmart.operators.frames import present
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import exact_medians
 from starmart.schemas import MONEY_TOTAL
@@ -23,7 +24,7 @@ def category_leaders(
     totals = (
         lookup(priced, times.select("time_id", "calendar_year"), "time_id")
         .groupBy("calendar_year", "prod_id")
-        .agg(F.sum("amount_sold").alias("total_sold"))
+        .agg(amount_sum("amount_sold").alias("total_sold"))
         .join(products, "prod_id")
         .groupBy("calendar_year", "prod_category", "prod_name")
         .agg(money_sum("total_sold").alias("total_sold"))
@@ -40,9 +41,9 @@ def category_leaders(
 def trailing_revenue(sales: DataFrame, days: int = 28) -> DataFrame:
     """Each product's revenue per day of sale, over the trailing ``days``, and so far."""
     daily = (
-        sales.dropna(subset=["prod_id", "time_id", "amount_sold"])
+        sales.where(present("prod_id", "time_id", "amount_sold"))
         .groupBy("prod_id", F.unix_date(F.to_date("time_id")).alias("day"))
-        .agg(money_sum("amount_sold").alias("day_sold"))
+        .agg(amount_sum("amount_sold").alias("day_sold"))
     )
     # A product has at most one row per calendar day here, however often it sells.
     timeline = Window.partitionBy("prod_id").orderBy("day")

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_number, month_of
-from starmart.functions.money import money_sum, ratio
+from starmart.functions.money import amount_sum, money_sum, ratio
+from starmart.operators.frames import present
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import largest_first
 from starmart.operators.rollups import rollups_with_distinct_count
@@ -20,7 +21,7 @@ from starmart.schemas import MONEY_TOTAL
 
 def total_by_label(sales: DataFrame, dimension: DataFrame, key: str, label: str) -> DataFrame:
     """``total_sold`` for each value of a dimension's column ``label`` that has a sale."""
-    per_key = sales.groupBy(key).agg(F.sum("amount_sold").alias("total_sold"))
+    per_key = sales.groupBy(key).agg(amount_sum("amount_sold").alias("total_sold"))
     labelled = per_key.join(dimension.select(key, label), key)
     return labelled.groupBy(label).agg(money_sum("total_sold").alias("total_sold"))
 
@@ -58,7 +59,7 @@ def channel_ranking(sales: DataFrame, channels: DataFrame) -> DataFrame:
 def daily_control_totals(sales: DataFrame) -> DataFrame:
     """Rows and money per ``sale_date``, undated ones included, for tying a copy to its source."""
     return sales.groupBy(F.to_date("time_id").alias("sale_date")).agg(
-        F.count("*").alias("row_count"), money_sum("amount_sold").alias("amount_total")
+        F.count("*").alias("row_count"), amount_sum("amount_sold").alias("amount_total")
     )
 
 
@@ -66,7 +67,7 @@ def channel_control_totals(sales: DataFrame, channels: DataFrame) -> DataFrame:
     """Rows, money and the newest time per channel id, null and unknown ones included."""
     measures = {
         "row_count": F.count("*"),
-        "amount_total": money_sum("amount_sold"),
+        "amount_total": amount_sum("amount_sold"),
         "last_time": F.max("time_id"),
     }
     totals = sales.groupBy("channel_id").agg(*[how.alias(name) for name, how in measures.items()])
@@ -80,9 +81,9 @@ def channel_growth(sales: DataFrame, channels: DataFrame) -> DataFrame:
     Growth is null when the month compared with has no sales or no positive total.
     """
     monthly = (
-        sales.dropna(subset=["time_id", "amount_sold"])
+        sales.where(present("time_id", "amount_sold"))
         .groupBy("channel_id", month_of("time_id").alias("sale_month"))
-        .agg(F.sum("amount_sold").alias("total_sold"))
+        .agg(amount_sum("amount_sold").alias("total_sold"))
         .join(channels, "channel_id")
         .groupBy("channel_desc", "sale_month")
         .agg(money_sum("total_sold").alias("total_sold"))
@@ -116,7 +117,7 @@ def hierarchy_rollup(sales: DataFrame, products: DataFrame, times: DataFrame) ->
         skew_from=sales,
     )
     per_buyer = placed.groupBy(*hierarchy, *yearly, "cust_id").agg(
-        F.count("*").alias("sale_rows"), F.sum("amount_sold").alias("total_sold")
+        F.count("*").alias("sale_rows"), amount_sum("amount_sold").alias("total_sold")
     )
     rolled_up = rollups_with_distinct_count(
         per_buyer,
@@ -140,7 +141,7 @@ def monthly_by_source(lines: DataFrame) -> DataFrame:
     monthly = lines.groupBy("source_name", month_of("day").alias("sale_month")).agg(
         F.count("*").alias("line_count"),
         F.sum("units").alias("units"),
-        F.sum("revenue").alias("revenue"),
+        amount_sum("revenue").alias("revenue"),
     )
     return (
         monthly.withColumn("source_name", F.explode(F.array("source_name", F.lit("all"))))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +55,15 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, shared_folder(spark)).temporary_child(f"{label}_{uuid.uuid4().hex}")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for reuse within a block. It leaves no files, which suits a micro-batch."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared space, and read that back.
 

@@ -35,11 +35,14 @@ class Exports:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(EXPORT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(EXPORT_SCHEMAS[name]).parquet(self.path(name))
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
     def as_stored(self, name: str) -> DataFrame:
         """A table with exactly the columns that its files have, declared or not."""
-        return lower_case_names(self.spark.read.parquet(f"{self.folder}/{name}.parquet"))
+        return lower_case_names(self.spark.read.parquet(self.path(name)))
 
     def latest(self, name: str) -> DataFrame:
         """The newest snapshot of one of the shop tables."""

@@ -218,6 +218,13 @@ class LakeTable:
             )
         )
 
+    def types_in_files(self) -> dict[str, str]:
+        """Each column's type according to the Parquet files; where they differ, the newest."""
+        layouts = {batch.columns: batch for batch in self.batches()}.values()
+        oldest_first = sorted(layouts, key=lambda batch: batch.snapshot_date)
+        schemas = [self.spark.read.parquet(batch.path).dtypes for batch in oldest_first]
+        return {name.lower(): data_type for schema in schemas for name, data_type in schema}
+
     def paths_in_use(self) -> list[str]:
         contents = self._contents()
         return [batch.path for batch in contents.batches] + list(contents.compacted_months.values())

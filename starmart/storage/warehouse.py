@@ -169,9 +169,9 @@ class StoredTable:
         layout = Layout(column_list(rows.schema), None, {WHOLE_TABLE: path})
         return self.publish(Version(self._next_number(), layout, count, count), batch, **notes)
 
-    def point_at(self, path: str, columns: str, row_count: int) -> Version:
+    def point_at(self, path: str, columns: str, row_count: int | None = None) -> Version:
         """Make existing Parquet files the whole table, without copying them."""
-        layout = Layout(columns, None, {WHOLE_TABLE: path})
+        layout = Layout(columns, None, {WHOLE_TABLE: Folder(self.spark, path).path})
         return self.publish(Version(self._next_number(), layout, 0, row_count))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> Version:

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.dates import monday_of, quarter_of, time_literal
-from starmart.functions.money import money_sum
+from starmart.functions.money import amount_sum, money_sum
 from starmart.jobs.merge import accumulate, add_up
-from starmart.operators.frames import labelled
-from starmart.quality.rules import Models, Relationship, Rule
-from starmart.session import materialize
+from starmart.operators.frames import present
+from starmart.quality.rules import Models, Relationship, Rule, with_flags
+from starmart.session import cached, shuffle_partitions
 from starmart.storage.warehouse import StoredTable
 from starmart.storage.writing import time_from_text, time_to_text
 from starmart.streaming.feeds import for_each_batch
@@ -30,7 +30,7 @@ QUARTER = "quarter_start"
 
 def _count_and_total(sales: DataFrame, *keys) -> DataFrame:
     return sales.groupBy(*keys).agg(
-        F.count("*").alias("sale_rows"), money_sum("amount_sold").alias("total_sold")
+        F.count("*").alias("sale_rows"), amount_sum("amount_sold").alias("total_sold")
     )
 
 
@@ -96,13 +96,13 @@ def close_days(
         totals = _count_and_total(dated.where(on_time), *keys)
         if still_open.exists():
             totals = add_up(still_open.read().unionByName(totals), keys)
-        totals = materialize(totals, "day_totals")
+        is_closed = closing_day <= time_literal(clock)
 
         # The open days go last, so a replayed batch starts from the same state as its first try.
         set_aside.append(dated.where(~on_time), batch)
-        is_closed = closing_day <= time_literal(clock)
-        closed.append(totals.where(is_closed), batch)
-        still_open.replace(totals.where(~is_closed), batch, clock=time_to_text(clock))
+        with cached(totals):
+            closed.append(totals.where(is_closed), batch)
+            still_open.replace(totals.where(~is_closed), batch, clock=time_to_text(clock))
 
     return for_each_batch(sales, still_open, close)
 
@@ -124,19 +124,22 @@ def sliding_top_products(
     def update(arrived: DataFrame, batch: int) -> None:
         if leaders.has_applied(batch):
             return
-        priced = arrived.dropna(subset=["time_id", "amount_sold"])
+        priced = arrived.where(present("time_id", "amount_sold"))
         named = (
             priced.groupBy(monday_of("time_id").alias("week"), "prod_id")
-            .agg(money_sum("amount_sold").alias("total_sold"))
+            .agg(amount_sum("amount_sold").alias("total_sold"))
             .join(products, "prod_id")
             .select(quarter_of("week").alias(QUARTER), "week", "prod_name", "total_sold")
         )
         accumulate(weekly, add_up(named, keys), keys, batch, QUARTER)
 
-        is_open = F.col(QUARTER) >= time_literal(_first_quarter_reached(priced, 7 * weeks))
-        best = best_of_windows(weekly.read().where(is_open), weeks, places)
-        best = best.withColumn(QUARTER, quarter_of("window_start")).where(is_open)
-        leaders.replace_partitions(best.hint("rebalance", QUARTER), QUARTER, batch=batch)
+        since = time_literal(_first_quarter_reached(priced, 7 * weeks) or date.max)
+        is_affected = F.col("window_start") >= since
+        recent = weekly.read().where(F.col(QUARTER) >= since)
+        best = best_of_windows(recent, weeks, places).where(is_affected)
+        if leaders.exists():
+            best = leaders.read().where(~is_affected).unionByName(best)
+        leaders.replace(best.hint("rebalance"), batch)
 
     return for_each_batch(sales, weekly, update)
 
@@ -149,7 +152,7 @@ def best_of_windows(weekly: DataFrame, weeks: int, places: int) -> DataFrame:
     )
     # With a name's weeks in one task, its windows are summed in place and only leaders move on.
     return (
-        weekly.repartition("prod_name")
+        weekly.repartition(shuffle_partitions(weekly.sparkSession), "prod_name")
         .withColumn("window_start", F.explode(starts))
         .groupBy("window_start", "prod_name")
         .agg(money_sum("total_sold").alias("total_sold"))
@@ -169,14 +172,24 @@ def count_rule_failures(
 ) -> DataStreamWriter:
     """Keep, per day of arrival and foreign key, how many sales have it null or unknown."""
     relationships = [rule for rule in rules if isinstance(rule, Relationship)]
+    tallies = [
+        F.struct(
+            F.lit(rule.column).alias("column_name"),
+            F.count("*").alias("checked_rows"),
+            F.count_if(F.isnull(rule.column)).alias("null_rows"),
+            F.count_if(rule.reason).alias("unknown_rows"),
+        )
+        for rule in relationships
+    ]
 
     def update(arrived: DataFrame, batch: int) -> None:
-        dated = arrived.withColumn("commit_date", F.to_date("committed_at"))
-        tallies = {
-            rule.column: rule.tally({**dimensions, rule.model: dated}, by=["commit_date"])
-            for rule in relationships
-        }
-        accumulate(counts, labelled(tallies, "column_name"), ["commit_date", "column_name"], batch)
+        daily = (
+            with_flags(arrived, relationships, dimensions)
+            .groupBy(F.to_date("committed_at").alias("commit_date"))
+            .agg(F.array(*tallies).alias("tallies"))
+            .select("commit_date", F.inline("tallies"))
+        )
+        accumulate(counts, daily, ["commit_date", "column_name"], batch)
 
     return for_each_batch(sales, counts, update)
 
@@ -184,10 +197,7 @@ def count_rule_failures(
 def with_alerts(counts: DataFrame, tolerated_share: Decimal = Decimal("0.02")) -> DataFrame:
     """The stored failure counts, with ``alert`` where more than a share of the sales failed."""
     failed = F.col("null_rows") + F.col("unknown_rows")
-    alert = (failed > F.col("checked_rows") * F.lit(tolerated_share)).alias("alert")
-    return counts.select(
-        "commit_date", "column_name", "checked_rows", "null_rows", "unknown_rows", alert
-    )
+    return counts.withColumn("alert", failed > F.col("checked_rows") * F.lit(tolerated_share))
 
 
 def customer_spells(sales: DataFrame, spells: StoredTable, gap_days: int = 30) -> DataStreamWriter:
@@ -200,7 +210,7 @@ def customer_spells(sales: DataFrame, spells: StoredTable, gap_days: int = 30) -
     def update(arrived: DataFrame, batch: int) -> None:
         if spells.has_applied(batch):
             return
-        dated = arrived.dropna(subset=["cust_id", "time_id"])
+        dated = arrived.where(present("cust_id", "time_id"))
         days = _count_and_total(dated, "cust_id", F.to_date("time_id").alias("first_day"))
         pieces, reachable = days.withColumn("last_day", F.col("first_day")), []
         if spells.exists():

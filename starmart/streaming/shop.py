@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.functions.money import or_zero
+from starmart.functions.money import amount_sum, or_zero
 from starmart.jobs.merge import accumulate, merge_partitions
-from starmart.operators.joins import lookup
 from starmart.operators.ranking import greatest_row
 from starmart.operators.snapshots import SNAPSHOT
 from starmart.plans.shop import category_sums
-from starmart.session import materialize
+from starmart.session import cached
 from starmart.sources import records
 from starmart.sources.pages import HTTP_OK, is_usable, newest_usable, parse_responses
 from starmart.storage.warehouse import StoredTable
@@ -36,24 +35,27 @@ def ingest_cart_pages(
     def newest_answers(summaries: DataFrame) -> DataFrame:
         return greatest_row(summaries, CART_PAGE, PAGE_MEASURES)
 
+    def take_carts(carts: DataFrame, batch: int) -> None:
+        merge_partitions(pages, _summarize(carts), SNAPSHOT, newest_answers, batch)
+        days = pages.changed_partitions()
+        new_lines = records.order_lines(carts, keep=[*CART_PAGE, "response_id"])
+        known = lines.read_partitions(days).unionByName(new_lines) if lines.exists() else new_lines
+        answers = pages.read_partitions(days).select("response_id")
+        current = known.join(answers, "response_id", "left_semi")
+        lines.replace_partitions(current, SNAPSHOT, days, batch)
+
     def ingest(arrived: DataFrame, batch: int) -> None:
         if lines.has_applied(batch):
             return
         is_cart_page = F.col("endpoint") == "carts"
-        judged = materialize(_judge_responses(arrived.where(is_cart_page)), "responses")
-        unusable = judged.where(F.col("reason").isNotNull()).select(*arrived.columns, "reason")
         others = arrived.where(~is_cart_page).withColumn("reason", F.lit("other_endpoint"))
-        set_aside.append(unusable.unionByName(others), batch)
-
-        carts = materialize(records.decode_records(newest_usable(judged), "carts"), "carts")
-        new_lines = records.order_lines(carts, keep=[*CART_PAGE, "response_id"])
-        merge_partitions(pages, _summarize(carts, new_lines), SNAPSHOT, newest_answers, batch)
-
-        days = pages.changed_partitions()
-        known = lines.read_partitions(days).unionByName(new_lines) if lines.exists() else new_lines
-        answers = pages.read_partitions(days).select("response_id")
-        current = lookup(known, answers, "response_id", "left_semi")
-        lines.replace_partitions(current, SNAPSHOT, days, batch)
+        with (
+            cached(_judge_responses(arrived.where(is_cart_page))) as judged,
+            cached(records.decode_records(newest_usable(judged), "carts")) as carts,
+        ):
+            unusable = judged.where(~is_usable()).select(*others.columns)
+            set_aside.append(unusable.unionByName(others), batch)
+            take_carts(carts, batch)
 
     return for_each_batch(responses, pages, ingest)
 
@@ -65,17 +67,19 @@ def _judge_responses(responses: DataFrame) -> DataFrame:
     return parse_responses(responses).withColumns({"reason": reason, "body": body})
 
 
-def _summarize(carts: DataFrame, lines: DataFrame) -> DataFrame:
-    answer = [*CART_PAGE, "response_id"]
-    counts = carts.groupBy(*answer).agg(
-        F.count_if(records.is_valid()).alias("valid_carts"),
-        F.count_if(~records.is_valid()).alias("invalid_carts"),
-    )
-    sold = lines.groupBy(*answer).agg(F.count("*").alias("lines"), F.sum("total").alias("total"))
-    return counts.join(sold, answer, "left").select(
-        *counts.columns,
-        F.coalesce("lines", F.lit(0)).alias("line_count"),
-        or_zero("total").alias("revenue"),
+def _summarize(carts: DataFrame) -> DataFrame:
+    """Per answer, its valid and invalid carts, and the lines and revenue of the valid ones."""
+    items = F.posexplode_outer(F.when(records.is_valid(), F.col("record.products.total")))
+    starts_cart = F.coalesce("place", F.lit(0)) == 0
+    return (
+        carts.select(*CART_PAGE, "response_id", "bad_fields", items.alias("place", "total"))
+        .groupBy(*CART_PAGE, "response_id")
+        .agg(
+            F.count_if(starts_cart & records.is_valid()).alias("valid_carts"),
+            F.count_if(~records.is_valid()).alias("invalid_carts"),
+            F.count("place").alias("line_count"),
+            or_zero(amount_sum("total")).alias("revenue"),
+        )
     )
 
 

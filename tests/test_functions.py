@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from starmart.functions import dates, money
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of, table_of
 
 
 def evaluate(spark, *columns) -> tuple:
@@ -34,6 +34,15 @@ def test_periods_start_where_the_calendar_says(spark):
     assert evaluate(spark, *starts) == (date(2024, 12, 23), date(2024, 12, 1), date(2024, 10, 1))
 
 
+def test_sums_of_amounts_are_exact_far_beyond_the_range_of_one(spark):
+    greatest = Decimal("9999999999999999.99")
+    amounts = [greatest] * 30 + [-greatest, Decimal("-10000000.01"), Decimal("0.29")]
+    rows = [*[(1, amount) for amount in amounts], (1, None), (2, None), (3, Decimal("-0.01"))]
+    grouped = table_of(spark, rows, "key long, amount decimal(18,2)").groupBy("key")
+    expected = [(1, sum(amounts)), (2, None), (3, Decimal("-0.01"))]
+    assert_rows(grouped.agg(money.amount_sum("amount")), expected)
+
+
 def test_a_discount_off_nothing_is_null(spark):
     net = F.lit(Decimal("30.00"))
     discounts = [money.discount_pct(net, F.lit(Decimal(gross))) for gross in ("40.00", "0.00")]
