@@ -18,6 +18,7 @@ from starmart.session import build_session
 from starmart.settings import TEXT_SETTINGS, Settings, SettingsError
 from starmart.storage.lake import NothingLandedError
 from starmart.storage.retention import unused_folders
+from starmart.storage.warehouse import MissingTableError
 
 PIPELINE_COMMANDS = {
     "run": "extract, load, build and test, then show the reports",
@@ -54,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return _run(options.command, open_pipeline(build_session(), settings), options.output)
     except SettingsError as error:
         parser.error(str(error))
-    except (TablesFailedError, NothingLandedError) as error:
+    except (TablesFailedError, NothingLandedError, MissingTableError) as error:
         print(error, file=sys.stderr)
         return 1
 

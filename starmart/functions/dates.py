@@ -56,9 +56,8 @@ def iso_text(moment: Column) -> Column:
     """Text like ``2024-06-30T08:15:00.000000``.
 
     ``date_format`` passes through the session's zone and would move times that fall in a
-    daylight-saving gap, so the text is put together from the parts.
+    daylight-saving gap, so the text is shaped from a plain cast.
     """
-    seconds = F.lpad(F.date_part(F.lit("SECOND"), moment).cast("string"), 9, "0")
-    day = F.to_date(moment).cast("string")
-    text = F.format_string("%sT%02d:%02d:%s", day, F.hour(moment), F.minute(moment), seconds)
-    return F.when(moment.isNotNull(), text)
+    text = F.translate(moment.cast("string"), " ", "T")
+    fraction = F.rpad(F.split_part(text, F.lit("."), F.lit(2)), 6, "0")
+    return F.concat(F.substring_index(text, ".", 1), F.lit("."), fraction)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import merges
 from starmart.plans.sales import monthly_product_sums
-from starmart.session import cached
+from starmart.session import materialized
 from starmart.storage.warehouse import StoredTable
 
 # When a snapshot repeats an id, the row that is greatest in these columns is taken.
@@ -75,9 +75,9 @@ def merge_partitions(
     if not table.exists():
         table.replace_partitions(incoming.hint("rebalance", period), period, batch=batch)
         return
-    with cached(incoming):
-        touched = [row[period] for row in incoming.select(period).distinct().collect()]
-        combined = combine(table.read_partitions(touched).unionByName(incoming))
+    with materialized(incoming, "incoming") as rows:
+        touched = [row[period] for row in rows.select(period).distinct().collect()]
+        combined = combine(table.read_partitions(touched).unionByName(rows))
         table.replace_partitions(combined.hint("rebalance", period), period, touched, batch)
 
 

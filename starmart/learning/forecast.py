@@ -1,7 +1,7 @@
 """Forecasts each channel's daily revenue.
 
 A single channel's days are noisy, but all channels share one rhythm. A Poisson regression learns
-that rhythm from total daily revenue, and each channel scales it to its own last year.
+that rhythm from total daily revenue, and each channel gets its share of the last year.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ YEAR_DAYS = 365
 RHYTHM_YEARS = 3
 MIN_RHYTHM_DAYS = 28
 SHRINKAGE = 0.002
+# A day counts for at most this many times the revenue that nine days in ten stay below.
+FREAK_FACTOR = 3
 
 
 def forecast_channel_revenue(
@@ -41,50 +43,54 @@ def forecast_channel_revenue(
     daily = materialize(daily, "daily_revenue")
     day = F.col("sale_date")
     history = daily.where(day < first_day)
-    rhythm = _rhythm(history, first_day, last_day)
+    expected = _expected_totals(history, first_day, last_day)
 
-    last_year = day.between(first_day - timedelta(YEAR_DAYS), first_day - timedelta(1))
-    level = F.sum(F.when(last_year, F.col("sold"))).alias("level")
-    levels = history.groupBy("channel_id").agg(level)
-    share_of_year = ratio("rhythm", rhythm.where(last_year).agg(F.sum("rhythm")).scalar())
-    # The rhythm has one row per day of a few years.
+    last_year = F.when(day >= first_day - timedelta(YEAR_DAYS), F.col("sold"))
+    levels = history.groupBy("channel_id").agg(F.sum(last_year).alias("level"))
+    share = ratio("level", levels.agg(F.sum(F.abs("level"))).scalar())
+    # There is one broadcast row per day of the forecast.
     return (
         levels.withColumn("sale_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
-        .join(F.broadcast(rhythm), "sale_date")
+        .join(F.broadcast(expected), "sale_date")
         .join(daily, ["channel_id", "sale_date"], "left")
         .select(
             "channel_id",
             "sale_date",
             or_zero("sold").alias("actual_sold"),
-            F.coalesce(F.col("level") * share_of_year, F.lit(0.0)).alias("forecast_sold"),
+            F.coalesce(share * F.col("expected"), F.lit(0.0)).alias("forecast_sold"),
         )
     )
 
 
-def _rhythm(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """How busy each past and coming day is expected to be, where 1 is an average day."""
+def _expected_totals(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The revenue ``expected`` from all channels together on each coming day."""
     totals = (
         history.where(F.col("sale_date") >= first_day - timedelta(RHYTHM_YEARS * YEAR_DAYS))
         .groupBy("sale_date")
         .agg(F.greatest(F.sum("sold").cast("double"), F.lit(0.0)).alias("sold"))
     )
+    # One freak day would otherwise bend the whole season and its weekday.
+    freak = totals.agg(F.percentile("sold", 0.9) * FREAK_FACTOR).scalar()
+    totals = materialize(totals.withColumn("sold", F.least("sold", freak)), "daily_totals")
     start, revenue = totals.agg(F.min("sale_date"), F.sum("sold")).first()
-    days = calendar(history.sparkSession, start or first_day, last_day).select(
-        F.col("date").alias("sale_date")
-    )
     known_days = (first_day - start).days if revenue else 0
+    mean = revenue / known_days if revenue else 0.0
+
+    dates = calendar(history.sparkSession, start or first_day, last_day)
+    days = dates.select(F.col("date").alias("sale_date"))
+    is_coming = F.col("sale_date") >= first_day
     if known_days < MIN_RHYTHM_DAYS:
-        return days.withColumn("rhythm", F.lit(1.0))
+        return days.where(is_coming).withColumn("expected", F.lit(mean))
 
     days = days.withColumn("features", _features(F.col("sale_date"), first_day, known_days))
     examples = (
-        days.where(F.col("sale_date") < first_day)
+        days.where(~is_coming)
         .join(totals, "sale_date", "left")
-        .withColumn("label", F.coalesce("sold", F.lit(0.0)) * (known_days / revenue))
+        .withColumn("label", F.coalesce("sold", F.lit(0.0)) / mean)
     )
     regression = GeneralizedLinearRegression(family="poisson", regParam=SHRINKAGE, tol=1e-3)
-    model = regression.fit(materialize(examples, "daily_totals"))
-    return model.transform(days).select("sale_date", F.col("prediction").alias("rhythm"))
+    predicted = regression.fit(examples).transform(days.where(is_coming))
+    return predicted.select("sale_date", (F.col("prediction") * mean).alias("expected"))
 
 
 def _features(day: Column, origin: date, known_days: int) -> Column:

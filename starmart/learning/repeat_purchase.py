@@ -1,7 +1,7 @@
 """Predicts which customers will buy again.
 
-The model is trained on the same question asked one period earlier, whose answers were all known
-by the cut-off. Later sales are used only to report what really happened.
+The model is trained on the same question asked in several earlier periods, whose answers were all
+known by the cut-off. Later sales are used only to report what really happened.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from starmart.functions.money import amount_sum
 from starmart.plans.sales import purchases
 from starmart.session import materialize
 
+TRAINING_PERIODS = 4
 MIN_EXAMPLES_PER_OUTCOME = 10
 SHRINKAGE = 0.003
 
@@ -29,12 +30,12 @@ def predict_repeat_purchases(
     With too few examples to learn from, the probability halves with each period of silence.
     """
     period = (last_day - first_day).days + 1
-    rehearsal = first_day - timedelta(period)
-    histories = _histories(sales, [rehearsal, first_day], period).join(
+    cut_offs = [first_day - timedelta(period * earlier) for earlier in range(TRAINING_PERIODS + 1)]
+    histories = _histories(sales, cut_offs, period).join(
         customers.select("cust_id", "cust_credit_limit"), "cust_id", "left"
     )
     histories = materialize(histories, "histories")
-    examples = histories.where(F.col("cut_off") == rehearsal)
+    examples = histories.where(F.col("cut_off") < first_day)
     asked = histories.where(F.col("cut_off") == first_day)
 
     outcomes = examples.agg(F.count_if("bought_again"), F.count_if(~F.col("bought_again"))).first()

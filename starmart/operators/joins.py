@@ -6,35 +6,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, TimestampNTZType
 
 from starmart.operators.frames import present
-from starmart.session import materialize, shuffle_partitions
+from starmart.session import estimated_bytes, materialize, shuffle_partitions
 
 SALT = "_salt"
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 1024
+_SAMPLED_BYTES = 64 << 20
+_LEAST_SAMPLED_SHARE = 0.02
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+    return estimated_bytes(table) <= limit
 
 
 class HotKeys:
     """The keys that would overfill a shuffle partition, and the salt that spreads their rows.
 
-    They are found by one pass of a frequent-items sketch. Missing a key or naming one too many
-    affects only the balance of a join, never its result. Without any, nothing is salted.
+    A frequent-items sketch finds them, in a sample if the rows are many. Missing a key or naming
+    one too many affects only the balance of a join, never its result. Without any, nothing is
+    salted.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         partitions = shuffle_partitions(rows.sparkSession)
         fingerprint = F.xxhash64(*keys)
         heaviest = F.call_function("approx_top_k", fingerprint, F.lit(MAX_HOT_KEYS))
-        candidates, total = rows.agg(heaviest, F.count("*")).first()
+        share = _SAMPLED_BYTES / max(estimated_bytes(rows.select(*keys)), _SAMPLED_BYTES)
+        sample = rows.sample(max(share, _LEAST_SAMPLED_SHARE), seed=0) if share < 1 else rows
+        candidates, total = sample.agg(heaviest, F.count("*")).first()
         hot = [key for key, count in candidates if count > 1 and count * partitions * 2 > total]
         self._is_hot = fingerprint.isin(hot)
         self._salts = min(4 * partitions, MAX_SALTS)
@@ -48,7 +52,7 @@ class HotKeys:
         """
         if SALT not in self.join_keys:
             return rows
-        salt = F.pmod(F.hash(F.spark_partition_id(), *_hashable(rows)), F.lit(self._salts))
+        salt = F.pmod(F.hash(F.spark_partition_id(), *_stable_columns(rows)), F.lit(self._salts))
         return rows.withColumn(SALT, F.when(self._is_hot, salt).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:
@@ -59,12 +63,10 @@ class HotKeys:
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
 
-def _hashable(rows: DataFrame) -> list[str]:
-    return [
-        field.name
-        for field in rows.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
-    ]
+def _stable_columns(rows: DataFrame) -> list[str]:
+    """The columns that hash alike in every attempt. Sums of doubles vary with their order."""
+    kinds = (IntegralType, DecimalType, StringType, DateType, TimestampNTZType)
+    return [field.name for field in rows.schema if isinstance(field.dataType, kinds)]
 
 
 def lookup(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.itemsets import LARGE_BASKET
 from starmart.operators.joins import HotKeys, lookup
-from starmart.session import materialize, shuffle_partitions
+from starmart.session import materialize, tasks_for
 
 SHARED_BASKETS = 8
 ITERATIONS_PER_CHECKPOINT = 5
@@ -94,9 +94,10 @@ def page_rank(linked: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     routes = common.drop("size").unionByName(private).withColumn("paid", 1 / F.col("strength"))
 
     scores = items.select("item", F.lit(even_share).alias("value"))
+    tasks = tasks_for(linked)
     with (
-        _Flow(routes, ["item"], ["basket", "private"], "paid") as paying,
-        _Flow(routes, ["basket", "private"], ["item"], "collected") as collecting,
+        _Flow(routes, ["item"], ["basket", "private"], "paid", tasks) as paying,
+        _Flow(routes, ["basket", "private"], ["item"], "collected", tasks) as collecting,
     ):
         for iteration in range(1, iterations + 1):
             received = collecting.carry(paying.carry(scores))
@@ -111,13 +112,16 @@ def page_rank(linked: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 class _Flow:
     """Weighted routes, salted, partitioned and cached once so that only values move afterwards."""
 
-    def __init__(self, routes: DataFrame, source: list[str], target: list[str], weight: str):
+    def __init__(
+        self, routes: DataFrame, source: list[str], target: list[str], weight: str, tasks: int
+    ) -> None:
         self._hot = HotKeys(routes, source)
         self._keys = self._hot.join_keys
         self._target = target
+        self._tasks = tasks
         self._routes = (
             self._hot.scatter(routes.select(*source, *target, F.col(weight).alias("weight")))
-            .repartition(shuffle_partitions(routes.sparkSession), *self._keys)
+            .repartition(tasks, *self._keys)
             .sortWithinPartitions(*self._keys)
         )
 
@@ -130,7 +134,8 @@ class _Flow:
 
     def carry(self, values: DataFrame) -> DataFrame:
         """Per target, the weighted sum of the ``value`` at its sources."""
-        sent = self._routes.join(self._hot.replicate(values).hint("merge"), self._keys)
+        placed = self._hot.replicate(values).repartition(self._tasks, *self._keys)
+        sent = self._routes.join(placed.hint("merge"), self._keys)
         return sent.groupBy(*self._target).agg(
             F.sum(F.col("weight") * F.col("value")).alias("value")
         )

@@ -29,6 +29,7 @@ from starmart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+PULL_OUTCOMES = "pull_outcomes"
 TEST_RESULTS = "test_results"
 
 
@@ -139,7 +140,11 @@ class ShopPipeline(Pipeline):
 
     def extract(self) -> DataFrame:
         dates = calendar(self.spark, self.settings.calendar_first, self.settings.calendar_last)
-        return extract_shops(self._responses(), self.lake, dates)
+        report = extract_shops(self._responses(), self.lake, dates)
+        pulls = self.warehouse.store("audit", PULL_OUTCOMES, report)
+        if refused := pulls.where(pulls.status.isin("incomplete", "invalid")).count():
+            log.warning("%d pulls did not land; see the audit table %s", refused, PULL_OUTCOMES)
+        return pulls
 
     def build(self) -> None:
         build.build_shop_star(self.warehouse, self.star)

@@ -60,7 +60,7 @@ def channel_slice_view(spark: SparkSession, folder: str) -> DataFrame:
     fact.append(committed(sales, before=FIRST_RUN).select(*SALES.names))
     build.publish_channel_view(warehouse, "web_shop_sales", "Web Shop")
     fact.append(committed(sales, since=FIRST_RUN).select(*SALES.names))
-    return warehouse.read("models", "web_shop_sales")
+    return warehouse.read_view("models", "web_shop_sales")
 
 
 def sales_wide_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,7 @@ def materialize_view(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = staged_warehouse(spark, {"sales": committed(sales, before=FIRST_RUN)})
     build.publish_staging_view(SALES_STAR, warehouse, "sales")
     warehouse.store("staging", "sales", committed(sales, since=FIRST_RUN))
-    return warehouse.read("models", "stg_sales")
+    return warehouse.read_view("models", "stg_sales")
 
 
 def stg_shop_products(spark: SparkSession, folder: str) -> DataFrame:

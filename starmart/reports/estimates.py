@@ -50,7 +50,10 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Estimated median and upper percentiles of sale amounts, per category and channel."""
+    """Estimated median and upper percentiles of sale amounts, per category and channel.
+
+    Each is an amount that occurs. The sketch holds doubles, so that is exact up to 15 digits.
+    """
     priced = sales.select("prod_id", "channel_id", "amount_sold").where(present("amount_sold"))
     estimates = F.percentile_approx("amount_sold", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.storage.folders import Folder
+from starmart.storage.folders import Folder, TemporaryFolder
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +17,7 @@ SESSION_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
+_BYTES_PER_TASK = 4 << 20
 
 
 def build_session(
@@ -35,6 +35,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which the optimizer plans, which for a scan is that of the files it reads."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """A number of partitions to fix by hand, where adaptive execution cannot choose it."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _BYTES_PER_TASK)
+    return min(wanted, shuffle_partitions(spark))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 
@@ -50,18 +62,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new folder in the shared space that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).temporary_child(f"{label}_{uuid.uuid4().hex}")
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for reuse within a block. It leaves no files, which suits a micro-batch."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    return TemporaryFolder(Folder(spark, shared_folder(spark)), label)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -70,7 +73,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()`` it also
     tells the optimizer the result's real size, on which later joins choose their strategy.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark, label) / "rows").path
+    return _stored_in(scratch_folder(rows.sparkSession, label), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a stream piles up no files."""
+    folder = scratch_folder(rows.sparkSession, label)
+    try:
+        yield _stored_in(folder, rows)
+    finally:
+        folder.discard()
+
+
+def _stored_in(folder: Folder, rows: DataFrame) -> DataFrame:
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

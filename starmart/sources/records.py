@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType
 from starmart.functions.dates import nth_day
 from starmart.functions.json_values import has_null, typed, untyped
 from starmart.operators.calendar import FIRST_SHOP_DAY
+from starmart.operators.frames import computed_once
 from starmart.schemas import API_RECORDS, OPTIONAL_API_FIELDS
 from starmart.sources.pages import page_records, usable_pages
 
@@ -55,19 +56,17 @@ def is_valid() -> Column:
 
 def rejected_records(responses: DataFrame, endpoint: str) -> DataFrame:
     """An endpoint's invalid records, with where they came from, what is wrong and their JSON."""
-
-    def judge(record: Column, index: Column) -> Column:
-        bad_fields = _bad_fields(record, endpoint).alias("bad_fields")
-        return F.struct(index.cast("long").alias("record_index"), bad_fields)
-
-    judged = F.transform(_typed_records(endpoint), judge)
-    rejects = F.filter(judged, lambda entry: entry["bad_fields"] != "")
-    as_sent = F.get(page_records("variant"), F.col("record_index").cast("int"))
+    verdicts = F.transform(_typed_records(endpoint), lambda record: _bad_fields(record, endpoint))
+    pages = computed_once(usable_pages(responses, endpoint), bad_fields=verdicts)
+    entries = F.arrays_zip("bad_fields", page_records("variant").alias("as_sent"))
+    origin = [*STORE_DAY, "response_id", "endpoint"]
     return (
-        usable_pages(responses, endpoint)
-        .select(*STORE_DAY, "response_id", "endpoint", "document", F.inline(rejects))
-        .withColumn("record_json", F.to_json(as_sent))
-        .drop("document")
+        pages.where(F.array_max("bad_fields") != "")
+        .select(*origin, F.posexplode(entries).alias("record_index", "entry"))
+        .select(*origin, F.col("record_index").cast("long"), "entry.*")
+        .where(~is_valid())
+        .withColumn("record_json", F.to_json("as_sent"))
+        .drop("as_sent")
     )
 
 

@@ -31,14 +31,6 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
-    def temporary_child(self, name: str) -> Folder:
-        """Make a subfolder that did not exist, to be removed when the application ends."""
-        child = self / name
-        if self._files.exists(child._location):
-            raise FileExistsError(child.path)
-        self._files.deleteOnExit(child.create()._location)
-        return child
-
     def subfolders(self) -> list[str]:
         """The names of the folders in this one, sorted."""
         if not self._files.exists(self._location):
@@ -82,3 +74,17 @@ class Folder:
             raise FileExistsError(target.path)
         if not self._files.rename(self._location, target._location):
             raise OSError(f"Could not move {self.path} to {target.path}")
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder. It is the only kind of folder that is ever removed."""
+
+    def __init__(self, parent: Folder, label: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{label}_{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder now. Otherwise that happens when the application ends."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

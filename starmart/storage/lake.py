@@ -194,7 +194,8 @@ class LakeTable:
         """Fold the deltas landed since the last compaction into files of one month each.
 
         Only the months that those deltas touch are rewritten. Readers change over from the
-        deltas to the new files in one step.
+        deltas to the new files in one step. The deltas stay, as the record of what arrived when
+        and for warehouses that have yet to load them.
         """
         contents = self._contents()
         deltas = contents.uncompacted

@@ -3,7 +3,7 @@
     staging  the batches being loaded, read in place from the lake
     core     dimensions that are replaced and facts that accumulate
     models   staging views, the star schema and marts
-    audit    test results and quarantined rows
+    audit    pull outcomes, test results and quarantined rows
 
 Each write goes to a new folder and is recorded in the table's journal before the catalog is
 pointed at it. A table can therefore be rebuilt from its own rows, a failed write leaves it as it
@@ -29,6 +29,10 @@ LAYERS = ("staging", "core", "models", "audit")
 LOAD_ID = "load_id"
 
 
+class MissingTableError(LookupError):
+    """A table is read before any job has written it."""
+
+
 class ColumnMismatchError(ValueError):
     """Rows do not have the columns of the table they are meant for."""
 
@@ -85,9 +89,11 @@ class Warehouse:
         return self._opened[qualified].refresh()
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """A table or view, by name."""
         return self.table(layer, name).read()
 
+    def read_view(self, layer: str, name: str) -> DataFrame:
+        return self.spark.table(self.qualified(layer, name))
+
     def store(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows``, and return it as read back."""
         table = self.table(layer, name)
@@ -96,9 +102,8 @@ class Warehouse:
 
     def publish_view(self, layer: str, name: str, query: str) -> DataFrame:
         """Define a view that stores no rows and follows the tables named in ``query``."""
-        view = self.qualified(layer, name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-        return self.spark.table(view)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {query}")
+        return self.read_view(layer, name)
 
     def tables(self) -> list[StoredTable]:
         """All stored tables, each registered in the catalog and so ready for SQL."""
@@ -148,7 +153,11 @@ class StoredTable:
         return self.exists() and not self.read().isEmpty()
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name).drop(LOAD_ID)
+        """The published rows. The ``load_id`` of appended ones is visible through SQL only."""
+        if not self.exists():
+            raise MissingTableError(f"{self.name} has not been loaded or built yet")
+        rows = self.spark.table(self.name)
+        return rows.drop(LOAD_ID) if self.version.layout.partition_column == LOAD_ID else rows
 
     def history(self) -> Iterator[Version]:
         """The published versions, newest first."""
@@ -267,6 +276,7 @@ class StoredTable:
         if shown != self.version:
             home, stamp = f"{self.folder.path}/data", f"{self.folder.path}@{self.version.number}"
             layouts = self.version.layout, shown and shown.layout
+            # Should registering fail halfway, the next attempt has to ask the catalog again.
             self._shown = None
             catalog.register(self.spark, self.name, home, *layouts, stamp)
         self._shown = self.version

@@ -20,7 +20,7 @@ from starmart.functions.money import amount_sum, money_sum
 from starmart.jobs.merge import accumulate, add_up
 from starmart.operators.frames import present
 from starmart.quality.rules import Models, Relationship, Rule, with_flags
-from starmart.session import cached, shuffle_partitions
+from starmart.session import materialized, tasks_for
 from starmart.storage.warehouse import StoredTable
 from starmart.storage.writing import time_from_text, time_to_text
 from starmart.streaming.feeds import for_each_batch
@@ -100,9 +100,9 @@ def close_days(
 
         # The open days go last, so a replayed batch starts from the same state as its first try.
         set_aside.append(dated.where(~on_time), batch)
-        with cached(totals):
-            closed.append(totals.where(is_closed), batch)
-            still_open.replace(totals.where(~is_closed), batch, clock=time_to_text(clock))
+        with materialized(totals, "day_totals") as days:
+            closed.append(days.where(is_closed), batch)
+            still_open.replace(days.where(~is_closed), batch, clock=time_to_text(clock))
 
     return for_each_batch(sales, still_open, close)
 
@@ -152,7 +152,7 @@ def best_of_windows(weekly: DataFrame, weeks: int, places: int) -> DataFrame:
     )
     # With a name's weeks in one task, its windows are summed in place and only leaders move on.
     return (
-        weekly.repartition(shuffle_partitions(weekly.sparkSession), "prod_name")
+        weekly.repartition(tasks_for(weekly), "prod_name")
         .withColumn("window_start", F.explode(starts))
         .groupBy("window_start", "prod_name")
         .agg(money_sum("total_sold").alias("total_sold"))

@@ -11,7 +11,7 @@ from starmart.jobs.merge import accumulate, merge_partitions
 from starmart.operators.ranking import greatest_row
 from starmart.operators.snapshots import SNAPSHOT
 from starmart.plans.shop import category_sums
-from starmart.session import cached
+from starmart.session import materialized
 from starmart.sources import records
 from starmart.sources.pages import HTTP_OK, is_usable, newest_usable, parse_responses
 from starmart.storage.warehouse import StoredTable
@@ -50,8 +50,8 @@ def ingest_cart_pages(
         is_cart_page = F.col("endpoint") == "carts"
         others = arrived.where(~is_cart_page).withColumn("reason", F.lit("other_endpoint"))
         with (
-            cached(_judge_responses(arrived.where(is_cart_page))) as judged,
-            cached(records.decode_records(newest_usable(judged), "carts")) as carts,
+            materialized(_judge_responses(arrived.where(is_cart_page)), "responses") as judged,
+            materialized(records.decode_records(newest_usable(judged), "carts"), "carts") as carts,
         ):
             unusable = judged.where(~is_usable()).select(*others.columns)
             set_aside.append(unusable.unionByName(others), batch)

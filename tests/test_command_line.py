@@ -20,6 +20,8 @@ def test_the_sales_stages_can_each_be_started_alone(spark, odd_folder, places, t
     common = ["--source", "sales", "--catalog-prefix", "by_stage", *places]
     assert main(["load", *common]) == 1
     assert "No snapshot of sales.times" in capsys.readouterr().err
+    assert main(["report", *common]) == 1
+    assert "fct_sales has not been loaded" in capsys.readouterr().err
 
     assert main(["extract", *common, "--exports", odd_folder]) == 0
     for command in ("compact", "load", "build", "history", "inventory", "unused"):
@@ -37,7 +39,7 @@ def test_a_second_shop_run_changes_no_table(spark, odd_folder, places):
     assert not pipeline.run()
     before = {table.name: rows_of(table.read()) for table in pipeline.warehouse.tables()}
     pipeline.run()
-    assert len(before) == 14
+    assert len(before) == 15
     for name, rows in before.items():
         assert_rows(spark.table(name).drop("load_id"), rows)
 

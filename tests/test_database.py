@@ -25,6 +25,7 @@ ROWS = [
     *[(n, -n * 3, RUSH_DAY, 1, 1, Decimal("0.10")) for n in range(200)],
     *[(n, None, RUSH_DAY + timedelta(n - 50), 2, 1, None) for n in range(100)],
     (1, 1, RUSH_DAY + timedelta(microseconds=1), 1, 1, Decimal("9999999999999999.99")),
+    (2**63 - 1, 2**63 - 1, RUSH_DAY, 1, 1, None),
     (1, 1, datetime(1901, 1, 1), 1, 1, Decimal("-0.01")),
     *[(None, None, None, None, None, None)] * 2,
 ]

@@ -3,13 +3,14 @@ from __future__ import annotations
 from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.jobs.attempts import TablesFailedError
 from starmart.jobs.extract_sales import extract_sales, write_new_sales
-from starmart.session import materialize, shared_folder
+from starmart.session import materialize, materialized, shared_folder
 from starmart.sources.exports import ExportedSales, Exports
 from starmart.storage.journal import ConcurrentWriteError
 from starmart.storage.lake import NothingLandedError
@@ -139,6 +140,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_result_kept_for_a_block_is_gone_afterwards(spark):
+    with materialized(spark.range(1), "probe") as rows:
+        files = [Path(urlsplit(file).path) for file in rows.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -58,6 +58,17 @@ def test_the_forecast_holds_up_against_last_years_mean(spark, request, tables, b
     assert error <= bound * sum((float(sold) - means[channel]) ** 2 for channel, _, sold, _ in rows)
 
 
+def test_one_freak_day_hardly_moves_the_forecast(spark, medium_folder):
+    tables = Exports(spark, medium_folder)
+    sales, rest = tables["sales_facts"], (tables["sales_channels"], LAST_QUARTER, YEAR_END)
+    rush = sales.withColumn("time_id", F.lit("2024-03-09").cast("timestamp_ntz"))
+    usual, disturbed = (
+        forecast_channel_revenue(history, *rest).groupBy("sale_date").sum("forecast_sold")
+        for history in (sales, sales.union(rush))
+    )
+    assert dict(rows_of(disturbed)) == pytest.approx(dict(rows_of(usual)), rel=0.1)
+
+
 def test_later_sales_never_reach_the_forecast(spark, small_folder):
     tables = Exports(spark, small_folder)
     sales, rest = tables["sales_facts"], (tables["sales_channels"], LAST_QUARTER, YEAR_END)
