@@ -23,7 +23,7 @@ from starmart.sources.exports import Exports
 
 
 def shop_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The outcome of each of the shop star's nine declared tests."""
+    """The outcome of each of the shop star's nine tests; ``all_passed`` gives the verdict."""
     return evaluate(SHOP_RULES, _shop_models(spark, folder))
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.calendar import calendar
+from starmart.operators.calendar import FIRST_SHOP_DAY, LAST_SHOP_DAY, calendar
 from starmart.operators.ranking import largest_first
 from starmart.plans.sales import revenue_lines
 from starmart.reports import baskets, customers, orders, products, revenue
@@ -124,9 +126,12 @@ def duplicate_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
     return customers.duplicate_groups(Exports(spark, folder)["sales_customers"])
 
 
-def calendar_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
+def calendar_daily_orders(
+    spark: SparkSession, folder: str, first: date = FIRST_SHOP_DAY, last: date = LAST_SHOP_DAY
+) -> DataFrame:
     """Order lines and revenue for every day of the shop calendar, quiet days included."""
-    return orders.daily_orders(Exports(spark, folder).latest("shop_orders"), calendar(spark))
+    lines = Exports(spark, folder).latest("shop_orders")
+    return orders.daily_orders(lines, calendar(spark, first, last))
 
 
 def cart_value_by_country(spark: SparkSession, folder: str) -> DataFrame:

@@ -204,6 +204,10 @@ class StoredTable:
             high_water=max(filter(None, [before.high_water, written.high_water]), default=None),
         )
 
+    def partitions(self) -> list[str]:
+        """The values, as text, of the partitions that the table has."""
+        return sorted(self.version.layout.paths) if self.version else []
+
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The rows of some partitions, without opening the others. None is a value too."""
         values = list(values)

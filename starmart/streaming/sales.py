@@ -215,7 +215,7 @@ def customer_spells(sales: DataFrame, spells: StoredTable, gap_days: int = 30) -
         pieces, reachable = days.withColumn("last_day", F.col("first_day")), []
         if spells.exists():
             since = _first_quarter_reached(dated, gap_days)
-            reachable = [day for day in spells.version.layout.paths if since and day >= str(since)]
+            reachable = [day for day in spells.partitions() if since and day >= str(since)]
             pieces = spells.read_partitions(reachable).drop(QUARTER).unionByName(pieces)
         joined = join_spells(pieces, gap_days).withColumn(QUARTER, quarter_of("last_day"))
         spells.replace_partitions(joined.hint("rebalance", QUARTER), QUARTER, reachable, batch)

@@ -13,7 +13,7 @@ from starmart.operators.snapshots import SNAPSHOT
 from starmart.plans.shop import category_sums
 from starmart.session import materialized
 from starmart.sources import records
-from starmart.sources.pages import HTTP_OK, is_usable, newest_usable, parse_responses
+from starmart.sources.pages import HTTP_OK, is_usable, parse_responses
 from starmart.storage.warehouse import StoredTable
 from starmart.streaming.feeds import for_each_batch
 
@@ -36,7 +36,7 @@ def ingest_cart_pages(
         return greatest_row(summaries, CART_PAGE, PAGE_MEASURES)
 
     def take_carts(carts: DataFrame, batch: int) -> None:
-        merge_partitions(pages, _summarize(carts), SNAPSHOT, newest_answers, batch)
+        merge_partitions(pages, newest_answers(_summarize(carts)), SNAPSHOT, newest_answers, batch)
         days = pages.changed_partitions()
         new_lines = records.order_lines(carts, keep=[*CART_PAGE, "response_id"])
         known = lines.read_partitions(days).unionByName(new_lines) if lines.exists() else new_lines
@@ -49,13 +49,11 @@ def ingest_cart_pages(
             return
         is_cart_page = F.col("endpoint") == "carts"
         others = arrived.where(~is_cart_page).withColumn("reason", F.lit("other_endpoint"))
-        with (
-            materialized(_judge_responses(arrived.where(is_cart_page)), "responses") as judged,
-            materialized(records.decode_records(newest_usable(judged), "carts"), "carts") as carts,
-        ):
-            unusable = judged.where(~is_usable()).select(*others.columns)
+        decoded = records.decode_records(_judge_responses(arrived.where(is_cart_page)), "carts")
+        with materialized(decoded, "carts") as carts:
+            unusable = carts.where(~is_usable()).select(*others.columns)
             set_aside.append(unusable.unionByName(others), batch)
-            take_carts(carts, batch)
+            take_carts(carts.where(is_usable()), batch)
 
     return for_each_batch(responses, pages, ingest)
 

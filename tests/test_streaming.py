@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from starmart.operators.frames import small_table
 from starmart.queries import sql_statement, streams
-from starmart.sources.exports import EXPORT_SCHEMAS
+from starmart.schemas import SHOP_ORDERS
+from starmart.sources.exports import EXPORT_SCHEMAS, Exports
 from starmart.storage.warehouse import StoredTable
-from starmart.streaming import feeds, sales
-from tests.support import assert_matches_sql, assert_rows
+from starmart.streaming import feeds, sales, shop
+from tests.support import assert_matches_sql, assert_rows, rows_of
 
 NEW_YEAR = datetime(2024, 1, 1)
 
@@ -68,6 +69,21 @@ def test_a_crash_after_each_write_of_a_batch_doubles_nothing(spark, odd_folder,
     assert_matches_sql(result, sql_statement(query.__name__), odd_folder)
 
 
+def test_stored_lines_are_those_of_each_pages_last_answer(spark, warehouse, odd_folder):
+    pages, lines, aside = (warehouse.table("core", name) for name in ("pages", "lines", "aside"))
+    responses = Exports(spark, odd_folder)["api_pages"]
+    feeds.backfill(
+        responses,
+        F.col("response_id") % 2,
+        lambda stream: shop.ingest_cart_pages(stream, pages, lines, aside),
+    )
+    stored = lines.read().select("store_id", "snapshot_date", *SHOP_ORDERS.names)
+    assert_matches_sql(stored, sql_statement("explode_cart_lines"), odd_folder)
+
+    errors = responses.where("endpoint = 'carts' AND http_status <> 200")
+    assert_rows(aside.read().where("reason = 'http_error'").drop("reason"), rows_of(errors))
+
+
 def test_a_late_sale_joins_two_spells_across_quarters(spark, warehouse):
     spells = warehouse.table("models", "spells")
     early, bridge = [(70, 0), (130, 0), (161, 0)], [(100, 0)]
