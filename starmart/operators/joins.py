@@ -12,6 +12,7 @@ from starmart.operators.frames import present
 from starmart.session import estimated_bytes, materialize, shuffle_partitions
 
 SALT = "_salt"
+MAX_BROADCAST_KEYS = 1_000_000
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 1024
 _SAMPLED_BYTES = 64 << 20
@@ -104,20 +105,23 @@ def flag_unmatched(
     """Add ``flag``: whether the row's key is free of nulls and yet absent from ``table``.
 
     Unmatched keys are usually few even when the table is huge. They are found among the distinct
-    keys and looked up in its place, so the rows themselves need no shuffle. When ``rows`` is
+    keys and counted, and if they are few, the rows themselves need no shuffle. When ``rows`` is
     costly to compute, ``keys_from`` names a cheaper table with the same keys.
     """
     keys, source = list(keys), rows if keys_from is None else keys_from
     known = table.select(*keys).distinct()
     if fits_broadcast(known):
-        listed = known.withColumn(flag, F.lit(False))
-        unlisted = present(*keys)
+        flagged = lookup(rows, known.withColumn(flag, F.lit(False)), keys, "left")
+        return flagged.withColumn(flag, F.coalesce(flag, present(*keys)))
+
+    used = source.where(present(*keys)).select(*keys).distinct()
+    missing = materialize(used.join(known, keys, "left_anti"), "missing_keys")
+    missing = missing.withColumn(flag, F.lit(True))
+    if missing.count() <= MAX_BROADCAST_KEYS:
+        flagged = rows.join(F.broadcast(missing), keys, "left")
     else:
-        missing = source.select(*keys).dropna().distinct().join(known, keys, "left_anti")
-        listed = materialize(missing, "missing_keys").withColumn(flag, F.lit(True))
-        unlisted = F.lit(False)
-    flagged = lookup(rows, listed, keys, "left", skew_from=source)
-    return flagged.withColumn(flag, F.coalesce(flag, unlisted))
+        flagged = lookup(rows, missing, keys, "left", skew_from=source)
+    return flagged.select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 
 def unmatched_rows(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -53,12 +53,18 @@ def test_salting_spreads_even_exact_copies(spread_spark):
     assert groups.agg(F.max("count")).first()[0] <= 3000 / 5
 
 
-def test_unmatched_rows_are_the_same_with_and_without_a_broadcast(spark, spread_spark):
+@pytest.mark.parametrize(
+    ("planning", "key_limit"), [("spark", 1000), ("spread_spark", 1000), ("spread_spark", 10)]
+)
+def test_unmatched_rows_are_the_same_whatever_fits_a_broadcast(
+    request, monkeypatch, planning, key_limit
+):
+    session = request.getfixturevalue(planning)
+    monkeypatch.setattr("starmart.operators.joins.MAX_BROADCAST_KEYS", key_limit)
+    rows = table_of(session, SKEWED_ROWS, "key long, note string")
+    known = table_of(session, [(2,), (2,), (3,), (None,)], "key long")
     expected = [row for row in SKEWED_ROWS if row[0] not in (None, 2, 3)]
-    for session in (spark, spread_spark):
-        rows = table_of(session, SKEWED_ROWS, "key long, note string")
-        known = table_of(session, [(2,), (2,), (3,), (None,)], "key long")
-        assert_rows(unmatched_rows(rows, known, ["key"]), expected)
+    assert_rows(unmatched_rows(rows, known, ["key"]), expected)
 
 
 def test_an_as_of_join_takes_the_same_day_but_never_a_later_one(spread_spark):
