@@ -27,6 +27,11 @@ class Folder:
     def name(self) -> str:
         return self._location.getName()
 
+    @property
+    def uri(self) -> str:
+        """The path with spaces and the like escaped."""
+        return self._location.toUri().toString()
+
     def create(self) -> Folder:
         self._files.mkdirs(self._location)
         return self
@@ -58,12 +63,15 @@ class Folder:
             stream.close()
 
     def write_new_text(self, name: str, text: str) -> None:
+        self.write_new_bytes(name, text.encode())
+
+    def write_new_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and never replace one."""
         target = self._new_path(self._location, name)
         draft = self._new_path(self._location, f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
