@@ -37,7 +37,7 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "foreigners", "citizens"),
     ("deaf", "blind", "disabled", "autistic", "elderly", "young"),
 )
-STEM_LETTERS = 4
+STEM_LENGTHS = (4, 5, 6, 7)
 MAX_SWEEPS = 60
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _REWRITES_AT_ONCE = 64
@@ -55,7 +55,7 @@ class Training:
     examples_per_class: int = 10_000
     max_features: int = 4096
     max_swaps: int = 100_000
-    lasso: float = 0.5
+    lasso: float = 0.2
     ridge: float = 0.02
     counterfactual: float = 1.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -142,12 +142,15 @@ def counterfactuals(text: str, terms: Sequence[Sequence[str]]) -> Iterator[tuple
 def _all_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every word, stem and pair of neighbouring words."""
     words = Words(texts)
-    rows, hashes = row_numbers(words.offsets), words.hashes()
-    stemmed, paired = words.ends - words.starts >= STEM_LETTERS, rows[1:] == rows[:-1]
-    stems = ~words.hashes(STEM_LETTERS)[stemmed]
-    pairs = (hashes[:-1] * HASH_BASE + hashes[1:])[paired]
-    rows = np.concatenate([rows, rows[stemmed], rows[1:][paired]])
-    return rows, np.concatenate([hashes, stems, pairs]).view(np.int64)
+    rows, lengths = row_numbers(words.offsets), words.ends - words.starts
+    *stems, whole = words.stem_hashes([*STEM_LENGTHS, len(words.points)])
+    paired = rows[1:] == rows[:-1]
+    kinds = [(rows, whole), (rows[1:][paired], (whole[:-1] * HASH_BASE + whole[1:])[paired])]
+    for length, hashes in zip(STEM_LENGTHS, stems, strict=True):
+        long_enough = np.flatnonzero(lengths >= length)
+        kinds.append((rows[long_enough], ~hashes[long_enough]))
+    rows, hashes = map(np.concatenate, zip(*kinds, strict=True))
+    return rows, hashes.view(np.int64)
 
 
 def _occurrences(texts: Sequence[str], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -33,18 +33,22 @@ class Words:
         self.text_starts = offsets_of([len(text) + 1 for text in texts]) + 1
         self.offsets = np.searchsorted(self.starts, self.text_starts)
 
-    def hashes(self, longest: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its stem of at most ``longest`` characters."""
-        all_ends = self.ends if longest is None else np.minimum(self.ends, self.starts + longest)
-        hashes = np.empty(len(self.starts), np.uint64)
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return self.stem_hashes([len(self.points)])[0]
+
+    def stem_hashes(self, lengths: Sequence[int]) -> np.ndarray:
+        """For each of the ``lengths``, a hash of at most that many characters of each word."""
+        hashes = np.empty((len(lengths), len(self.starts)), np.uint64)
         for part in slabs(self.starts, _SLAB):
             first = self.starts[part.start]
-            starts, ends = self.starts[part] - first, all_ends[part] - first
+            starts, ends = self.starts[part] - first, self.ends[part] - first
             size = int(ends[-1])
             powers, inverses = _powers(max(size, 2 * _SLAB))
             sums = np.zeros(size + 1, np.uint64)
             np.cumsum(self.points[first : first + size] * powers[:size], out=sums[1:])
-            hashes[part] = mix((sums[ends] - sums[starts]) * inverses[starts])
+            cuts = np.minimum(ends, np.add.outer(lengths, starts))
+            hashes[:, part] = mix((sums[cuts] - sums[starts]) * inverses[starts])
         return hashes
 
 
