@@ -55,31 +55,33 @@ class TreeSearch:
         self._query_ids, self._queries = query_ids, queries
         self._best = np.full((len(queries), self._k), -np.inf)
         self._best_ids = np.full((len(queries), self._k), _NO_ID)
+        self._first_leaf = np.zeros(len(queries), np.int64)
         everyone = np.arange(len(queries))
         self._descend(0, len(self._ids), everyone)
-        self._widen(0, len(self._ids), everyone, np.ones(len(queries), bool))
+        self._widen(0, len(self._ids), everyone)
         found = np.isfinite(self._best)
         return query_ids[found.nonzero()[0]], self._best_ids[found], self._best[found]
 
     def _descend(self, start: int, end: int, who: np.ndarray) -> None:
         if not len(who) or self._radii[start] < 0:
-            return self._offer(start, end, who)
+            self._first_leaf[who] = start
+            self._offer(start, end, who)
+            return
         self._offer(start, start + 1, who)
         inside, middle = self._beyond_radius(start, who) < 0, _middle(start, end)
         self._descend(start + 1, middle, who[inside])
         self._descend(middle, end, who[~inside])
 
-    def _widen(self, start: int, end: int, who: np.ndarray, been_here: np.ndarray) -> None:
+    def _widen(self, start: int, end: int, who: np.ndarray) -> None:
+        new_here = who[(self._first_leaf[who] < start) | (self._first_leaf[who] >= end)]
         if not len(who) or self._radii[start] < 0:
-            return self._offer(start, end, who[~been_here])
-        self._offer(start, start + 1, who[~been_here])
+            self._offer(start, end, new_here)
+            return
+        self._offer(start, start + 1, new_here)
         beyond, middle = self._beyond_radius(start, who), _middle(start, end)
-        halves = (start + 1, middle, beyond < 0), (middle, end, beyond >= 0)
-        for first, last, own_side in halves:
-            kth = self._best[who, -1]
-            in_reach = self._pruning * (np.abs(beyond) - _ROUNDING) <= _chord(kth)
-            enters = own_side | in_reach
-            self._widen(first, last, who[enters], (been_here & own_side)[enters])
+        for first, last, distance in ((start + 1, middle, beyond), (middle, end, -beyond)):
+            in_reach = self._pruning * (distance - _ROUNDING) <= _chord(self._best[who, -1])
+            self._widen(first, last, who[in_reach])
 
     def _beyond_radius(self, node: int, who: np.ndarray) -> np.ndarray:
         return _chord(self._queries.units[who] @ self._points.units[node]) - self._radii[node]
