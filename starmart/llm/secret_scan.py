@@ -57,8 +57,8 @@ FORMAT_RULES = (
         "private_key",
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]+-----END [A-Z ]{11,31}-----)?",
     ),
-    Rule("github", r"\bgh[opsu]_[A-Za-z0-9]{36,}"),
-    Rule("slack", r"\bxox[abp]-[A-Za-z0-9-]{10,}"),
+    Rule("github", r"(?<!\w)gh[opsu]_[A-Za-z0-9]{36,}"),
+    Rule("slack", r"(?<!\w)xox[abp]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
 )
 RULES = BASE_RULES + FORMAT_RULES
