@@ -87,7 +87,8 @@ def consistent_samples(shingles: np.ndarray, weights: np.ndarray, count: int) ->
     For every shingle and sample, r and c follow Gamma(2, 1) and beta is uniform. They come from
     hashes, so that all texts draw the same ones without sharing a table.
     """
-    seeds, samples = mix(np.arange(1, count + 1, dtype=np.uint64))[:, None], np.arange(count)
+    samples = np.arange(count)
+    seeds = mix((samples.astype(np.uint64) + 1) * HASH_BASE)[:, None]
     least, chosen = np.full(count, np.inf, np.float32), np.zeros(count, np.uint64)
     for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
         part = slice(start, start + _SHINGLES_AT_ONCE)
