@@ -1,43 +1,80 @@
-"""Learns product categories from names and descriptions with naive Bayes."""
+"""Learns product categories from names and descriptions with naive Bayes.
+
+The model is a table with one row per word, so the vocabulary grows with the catalogue and even a
+word seen once keeps its say.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-VOCABULARY_SIZE = 1 << 16
+from starmart.operators.joins import lookup
+from starmart.session import materialize
+
 _WORD = r"[\p{L}\p{N}]+"
 
 
 def predict_categories(training: DataFrame, products: DataFrame) -> DataFrame:
     """Add to ``products`` the ``predicted_category``, always one that ``training`` has.
 
-    It is null only when ``training`` has no categorised product.
+    It is null only when ``training`` has no categorised product. A tie goes to the first category.
+    """
+    votes, categories = _learn(training.where(F.col("prod_category").isNotNull()))
+    keyed = products.withColumn("_text", F.unhex(F.md5(F.array_join(_words(), " "))))
+    words = keyed.select("_text", F.explode(_words()).alias("word")).distinct()
+    evidence = (
+        lookup(words, votes, "word")
+        .select("_text", F.posexplode("votes").alias("place", "vote"))
+        .groupBy("_text", "vote.category")
+        .agg(F.sum("vote.weight").alias("weight"), F.count_if(F.col("place") == 0).alias("words"))
+    )
+    options = (
+        lookup(evidence, categories, "category")
+        .groupBy("_text")
+        .agg(
+            F.sum("words").alias("known_words"),
+            F.collect_list(F.struct("category", "weight", "prior", "word_cost")).alias("options"),
+        )
+    )
+
+    def costed(option: Column) -> Column:
+        cost = F.col("known_words") * option["word_cost"] - option["weight"] - option["prior"]
+        return F.struct(cost, option["category"].alias("category"))
+
+    best = F.array_min(F.transform("options", costed))["category"].alias("predicted_category")
+    return lookup(keyed, options.select("_text", best), "_text", "left").drop("_text")
+
+
+def _learn(training: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each word's ``votes`` for the categories that have it, and each category's constants.
+
+    With add-one smoothing, a word's log-likelihood is its vote, if any, less the ``word_cost``.
     """
-    training = training.where(F.col("prod_category").isNotNull()).withColumn("words", _words())
-    if training.isEmpty():
-        return products.withColumn("predicted_category", F.lit(None).cast("string"))
+    words = training.select(F.col("prod_category").alias("category"), F.explode(_words()))
+    counts = materialize(words.groupBy("category", F.col("col").alias("word")).count(), "counts")
+    vote = F.struct("category", _log(F.col("count") + 1).alias("weight"))
+    votes = materialize(counts.groupBy("word").agg(F.collect_list(vote).alias("votes")), "votes")
+    # The commonest word of a category is the marker, which each of its products has.
+    categories = counts.groupBy("category").agg(
+        _log(F.max("count")).alias("prior"), _log(F.sum("count") + votes.count()).alias("word_cost")
+    )
+    return votes, materialize(categories, "categories")
 
-    labels = StringIndexer(inputCol="prod_category", outputCol="label").fit(training)
-    # A word counts once per product, so that a long description cannot drown out the name.
-    vocabulary = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-    ).fit(training)
-    model = NaiveBayes().fit(vocabulary.transform(labels.transform(training)))
 
-    predicted = model.transform(vocabulary.transform(products.withColumn("words", _words())))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category")
-    named = names.setLabels(labels.labelsArray[0]).transform(predicted)
-    return named.select(*products.columns, "predicted_category")
+def _log(value: Column) -> Column:
+    """A logarithm in whole billionths, whose sums do not depend on their order."""
+    return (F.log(value) * 1e9).cast("long")
 
 
 def _words() -> Column:
-    """The words of name and description, told apart, and a marker so that no product has none."""
+    """The words of name and description, told apart, and a marker so that no product has none.
+
+    A word counts once per product, so that a long description cannot drown out the name.
+    """
 
     def words_of(text: str) -> Column:
         return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
 
     in_name = F.transform(words_of("prod_name"), lambda word: F.concat(F.lit("name:"), word))
-    return F.concat(F.array(F.lit("any:")), in_name, words_of("prod_desc"))
+    return F.array_distinct(F.concat(F.array(F.lit("any:")), in_name, words_of("prod_desc")))

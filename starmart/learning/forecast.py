@@ -1,13 +1,14 @@
 """Forecasts each channel's daily revenue.
 
 A single channel's days are noisy, but all channels share one rhythm. A Poisson regression learns
-that rhythm from total daily revenue, and each channel gets its share of the last year.
+that rhythm from the total revenue of every past day, and each channel gets its share of it. Days
+count for less as they age, and a robust loss keeps one freak day from bending its whole season.
 """
 
 from __future__ import annotations
 
 import math
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -19,12 +20,12 @@ from starmart.functions.money import amount_sum, or_zero, ratio
 from starmart.operators.calendar import calendar
 from starmart.session import materialize
 
-YEAR_DAYS = 365
-RHYTHM_YEARS = 3
-MIN_RHYTHM_DAYS = 28
-SHRINKAGE = 0.002
-# A day counts for at most this many times the revenue that nine days in ten stay below.
-FREAK_FACTOR = 3
+HALF_LIFE_DAYS = 365
+# Every effect is held back as if by this many days without it, which matters in a short history.
+PRIOR_DAYS = 1.0
+# An error of this many times the revenue that nine days in ten stay below halves a day's weight.
+ERROR_SCALE = 3
+ROBUST_FITS = 2
 
 
 def forecast_channel_revenue(
@@ -43,15 +44,15 @@ def forecast_channel_revenue(
     daily = materialize(daily, "daily_revenue")
     day = F.col("sale_date")
     history = daily.where(day < first_day)
-    expected = _expected_totals(history, first_day, last_day)
+    days = _fitted_days(history, first_day, last_day)
 
-    last_year = F.when(day >= first_day - timedelta(YEAR_DAYS), F.col("sold"))
-    levels = history.groupBy("channel_id").agg(F.sum(last_year).alias("level"))
+    # Both broadcasts have one row per calendar day.
+    weighted = history.join(F.broadcast(days), "sale_date").groupBy("channel_id")
+    levels = weighted.agg(F.sum(F.col("sold") * F.col("weight")).alias("level"))
     share = ratio("level", levels.agg(F.sum(F.abs("level"))).scalar())
-    # There is one broadcast row per day of the forecast.
     return (
         levels.withColumn("sale_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
-        .join(F.broadcast(expected), "sale_date")
+        .join(F.broadcast(days), "sale_date")
         .join(daily, ["channel_id", "sale_date"], "left")
         .select(
             "channel_id",
@@ -62,45 +63,51 @@ def forecast_channel_revenue(
     )
 
 
-def _expected_totals(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The revenue ``expected`` from all channels together on each coming day."""
-    totals = (
-        history.where(F.col("sale_date") >= first_day - timedelta(RHYTHM_YEARS * YEAR_DAYS))
-        .groupBy("sale_date")
-        .agg(F.greatest(F.sum("sold").cast("double"), F.lit(0.0)).alias("sold"))
-    )
-    # One freak day would otherwise bend the whole season and its weekday.
-    freak = totals.agg(F.percentile("sold", 0.9) * FREAK_FACTOR).scalar()
-    totals = materialize(totals.withColumn("sold", F.least("sold", freak)), "daily_totals")
-    start, revenue = totals.agg(F.min("sale_date"), F.sum("sold")).first()
-    known_days = (first_day - start).days if revenue else 0
-    mean = revenue / known_days if revenue else 0.0
-
-    dates = calendar(history.sparkSession, start or first_day, last_day)
-    days = dates.select(F.col("date").alias("sale_date"))
-    is_coming = F.col("sale_date") >= first_day
-    if known_days < MIN_RHYTHM_DAYS:
-        return days.where(is_coming).withColumn("expected", F.lit(mean))
-
-    days = days.withColumn("features", _features(F.col("sale_date"), first_day, known_days))
-    examples = (
-        days.where(~is_coming)
+def _fitted_days(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """For past and coming days, the revenue ``expected`` from all channels, and their ``weight``.
+
+    The Cauchy loss is minimised by fitting again with weights that fall with each day's error.
+    """
+    sold = F.greatest(F.sum("sold").cast("double"), F.lit(0.0)).alias("sold")
+    totals = history.groupBy("sale_date").agg(sold).where(F.col("sold") > 0)
+    start, unit = totals.agg(F.min("sale_date"), F.percentile("sold", 0.9)).first()
+    day = F.col("sale_date")
+    days = (
+        calendar(history.sparkSession, start or first_day, last_day)
+        .select(F.col("date").alias("sale_date"))
         .join(totals, "sale_date", "left")
-        .withColumn("label", F.coalesce("sold", F.lit(0.0)) / mean)
+        .select(
+            day,
+            (F.coalesce("sold", F.lit(0.0)) / (unit or 1)).alias("label"),
+            F.pow(0.5, F.datediff(F.lit(first_day), day) / HALF_LIFE_DAYS).alias("freshness"),
+        )
+    )
+    if not unit:
+        return days.select(day, F.lit(0.0).alias("expected"), F.lit(0.0).alias("weight"))
+
+    fitted = materialize(days, "daily_totals").withColumns(
+        {"features": _features(day, first_day), "prediction": F.lit(0.5)}
+    )
+    error = (F.col("label") - F.col("prediction")) / ERROR_SCALE
+    weight = (F.col("freshness") / (1 + error * error)).alias("weight")
+    known_days = fitted.where(day < first_day).agg(F.sum("freshness")).first()[0]
+    regression = GeneralizedLinearRegression(
+        family="poisson", weightCol="weight", regParam=PRIOR_DAYS / known_days, tol=1e-3
     )
-    regression = GeneralizedLinearRegression(family="poisson", regParam=SHRINKAGE, tol=1e-3)
-    predicted = regression.fit(examples).transform(days.where(is_coming))
-    return predicted.select("sale_date", (F.col("prediction") * mean).alias("expected"))
+    for _ in range(ROBUST_FITS):
+        weighted = fitted.withColumn("weight", weight).drop("prediction")
+        fitted = regression.fit(weighted.where(day < first_day)).transform(weighted)
+    return fitted.select(day, (F.col("prediction") * unit).alias("expected"), weight)
 
 
-def _features(day: Column, origin: date, known_days: int) -> Column:
-    """Weekday and quarter end; also season and trend, once there is the history to learn them."""
+def _features(day: Column, origin: date) -> Column:
+    """Weekday, quarter end, season and trend."""
     years = F.datediff(day, F.lit(origin)) / 365.25
     tomorrow = F.date_add(day, 1)
-    features = [F.weekday(day) == weekday for weekday in range(1, 7)]
-    if known_days >= YEAR_DAYS:
-        features.append(quarter_of(tomorrow) == tomorrow)
-        features += [wave(years * (2 * math.pi)) for wave in (F.sin, F.cos)]
-    if known_days >= 2 * YEAR_DAYS:
-        features.append(years)
+    features = [
+        *[F.weekday(day) == weekday for weekday in range(7)],
+        quarter_of(tomorrow) == tomorrow,
+        *[wave(years * (2 * math.pi)) for wave in (F.sin, F.cos)],
+        years,
+    ]
     return array_to_vector(F.array(*[feature.cast("double") for feature in features]))

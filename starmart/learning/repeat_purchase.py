@@ -1,24 +1,22 @@
 """Predicts which customers will buy again.
 
-The model is trained on the same question asked in several earlier periods, whose answers were all
+The model is trained on the same question asked in every earlier period, whose answers were all
 known by the cut-off. Later sales are used only to report what really happened.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import amount_sum
 from starmart.plans.sales import purchases
 from starmart.session import materialize
 
-TRAINING_PERIODS = 4
-MIN_EXAMPLES_PER_OUTCOME = 10
 SHRINKAGE = 0.003
 
 
@@ -27,53 +25,61 @@ def predict_repeat_purchases(
 ) -> DataFrame:
     """For each buyer before ``first_day``, the ``probability`` of buying from then to ``last_day``.
 
-    With too few examples to learn from, the probability halves with each period of silence.
+    With no earlier period to learn from, it is one half.
     """
-    period = (last_day - first_day).days + 1
-    cut_offs = [first_day - timedelta(period * earlier) for earlier in range(TRAINING_PERIODS + 1)]
-    histories = _histories(sales, cut_offs, period).join(
+    histories = _histories(sales, first_day, (last_day - first_day).days + 1).join(
         customers.select("cust_id", "cust_credit_limit"), "cust_id", "left"
     )
     histories = materialize(histories, "histories")
-    examples = histories.where(F.col("cut_off") < first_day)
+    probability = _fit_probability(histories.where(F.col("cut_off") < first_day))
     asked = histories.where(F.col("cut_off") == first_day)
-
-    outcomes = examples.agg(F.count_if("bought_again"), F.count_if(~F.col("bought_again"))).first()
-    if min(outcomes) < MIN_EXAMPLES_PER_OUTCOME:
-        probability = F.pow(0.5, F.datediff("cut_off", "last_day") / period)
-    else:
-        probability = _fit_probability(examples)
     return asked.select("cust_id", "last_day", "bought_again", probability.alias("probability"))
 
 
-def _histories(sales: DataFrame, cut_offs: list[date], period: int) -> DataFrame:
-    """Per cut-off and customer who had bought by then: their past, and what followed."""
+def _histories(sales: DataFrame, last_cut_off: date, length: int) -> DataFrame:
+    """Per customer, at the end of each period since their first: their past, and what followed."""
     days = purchases(sales).groupBy("cust_id", "day").agg(amount_sum("amount_sold").alias("spend"))
-    offset = F.datediff("day", "cut_off")
-    is_past = offset < 0
+    period = F.floor(F.datediff("day", F.lit(last_cut_off)) / length).cast("int").alias("period")
+    active = days.groupBy("cust_id", period).agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count("*").alias("days"),
+        F.sum("spend").alias("spend"),
+    )
+    # A customer has at most one row per period, which bounds these windows.
+    so_far = Window.partitionBy("cust_id").orderBy("period")
+    running = active.withColumns(
+        {
+            "first_day": F.min("first_day").over(so_far),
+            "purchase_days": F.sum("days").over(so_far),
+            "spend": F.sum("spend").over(so_far),
+            "next_active": F.lead("period").over(so_far),
+        }
+    )
+    following, asked = F.col("period") + 1, F.col("asked")
     return (
-        days.withColumn("cut_off", F.explode(F.lit(cut_offs)))
-        .groupBy("cust_id", "cut_off")
-        .agg(
-            F.min("day").alias("first_day"),
-            F.max(F.when(is_past, F.col("day"))).alias("last_day"),
-            F.count_if(is_past).alias("purchase_days"),
-            F.count_if(offset.between(-period, -1)).alias("recent_days"),
-            F.sum(F.when(is_past, F.col("spend"))).alias("spend"),
-            F.bool_or(offset.between(0, period - 1)).alias("bought_again"),
+        running.where(following <= 0)
+        .withColumn("asked", F.explode(F.sequence(following, F.least("next_active", F.lit(0)))))
+        .withColumns(
+            {
+                "cut_off": F.date_add(F.lit(last_cut_off), asked * length),
+                "recent_days": F.when(asked == following, F.col("days")).otherwise(0),
+                "bought_again": asked.eqNullSafe(F.col("next_active")),
+            }
         )
-        .where(F.col("purchase_days") > 0)
     )
 
 
 def _fit_probability(examples: DataFrame) -> Column:
     """A logistic regression, returned as a plain expression so that scoring stays in codegen."""
+    if not (count := examples.count()):
+        return F.lit(0.5)
     features = _features()
     labelled = examples.select(
         array_to_vector(F.array(*features)).alias("features"),
         F.col("bought_again").cast("double").alias("label"),
     )
-    model = LogisticRegression(regParam=SHRINKAGE, tol=1e-4).fit(labelled)
+    model = LogisticRegression(regParam=SHRINKAGE + 1 / count, tol=1e-4).fit(labelled)
     terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
     log_odds = sum((feature * weight for feature, weight in terms), F.lit(model.intercept))
     return 1 / (1 + F.exp(-log_odds))

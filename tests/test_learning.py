@@ -37,7 +37,9 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
-@pytest.mark.parametrize(("tables", "bound"), [("small_folder", 1.15), ("large_folder", 0.8)])
+@pytest.mark.parametrize(
+    ("tables", "bound"), [("small_folder", 1.15), ("medium_folder", 1.15), ("large_folder", 0.8)]
+)
 def test_the_forecast_holds_up_against_last_years_mean(spark, request, tables, bound):
     folder = request.getfixturevalue(tables)
     daily = """
@@ -69,6 +71,23 @@ def test_one_freak_day_hardly_moves_the_forecast(spark, medium_folder):
     assert dict(rows_of(disturbed)) == pytest.approx(dict(rows_of(usual)), rel=0.1)
 
 
+def test_the_oldest_sales_still_move_the_models(spark, small_folder):
+    tables = Exports(spark, small_folder)
+
+    def predictions(sales) -> tuple[float, float]:
+        forecast = forecast_channel_revenue(sales, tables["sales_channels"], LAST_QUARTER, YEAR_END)
+        again = predict_repeat_purchases(sales, tables["sales_customers"], LAST_HALF_YEAR, YEAR_END)
+        return (
+            forecast.agg(F.sum("forecast_sold")).first()[0],
+            again.where("cust_id > 0").agg(F.sum("probability")).first()[0],
+        )
+
+    sales = tables["sales_facts"]
+    strangers = sales.where("time_id < '2021-03-01'").withColumn("cust_id", -F.abs("cust_id"))
+    for usual, moved in zip(predictions(sales), predictions(sales.union(strangers)), strict=True):
+        assert moved != pytest.approx(usual, rel=1e-4)
+
+
 def test_later_sales_never_reach_the_forecast(spark, small_folder):
     tables = Exports(spark, small_folder)
     sales, rest = tables["sales_facts"], (tables["sales_channels"], LAST_QUARTER, YEAR_END)
@@ -102,14 +121,16 @@ def test_equal_customers_share_a_segment(spark):
         assert_rows(found, zip(spends, expected, strict=True))
 
 
-def test_repeat_purchases_are_ranked_and_calibrated(spark, medium_folder):
-    predicted = learning.repeat_purchase_model(spark, medium_folder)
+@pytest.mark.parametrize("tables", ["medium_folder", "large_folder"])
+def test_repeat_purchases_are_ranked_and_calibrated(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    predicted = learning.repeat_purchase_model(spark, folder)
     facts = f"""
         SELECT cust_id, max(day) FILTER (day < '2024-07-01') AS last_day,
                bool_or(day BETWEEN '2024-07-01' AND '2024-12-31') AS bought_again
         FROM {PURCHASES} GROUP BY cust_id HAVING last_day IS NOT NULL
     """
-    assert_matches_sql(predicted.drop("probability"), facts, medium_folder)
+    assert_matches_sql(predicted.drop("probability"), facts, folder)
 
     customers = predicted.toPandas()
     outcomes = customers.bought_again
@@ -162,8 +183,9 @@ def test_recommendations_beat_the_best_sellers(spark, medium_folder):
     assert len(late & set(rows_of(recommended.select("cust_id", "prod_id")))) > len(late & baseline)
 
 
-def test_most_held_out_categories_are_recovered(spark, medium_folder):
-    products = learning.product_category_fill(spark, medium_folder).toPandas()
+@pytest.mark.parametrize("tables", ["medium_folder", "large_folder"])
+def test_most_held_out_categories_are_recovered(spark, request, tables):
+    products = learning.product_category_fill(spark, request.getfixturevalue(tables)).toPandas()
     train, test = (products[products.split == split] for split in ("train", "test"))
     assert set(products.predicted_category) <= set(train.prod_category)
     assert (test.predicted_category == test.prod_category).mean() >= 0.65
@@ -176,3 +198,11 @@ def test_products_without_text_still_get_a_known_category(spark):
     assert_rows(predicted, [("",), ("",)])
     untrained = predict_categories(products.limit(0), products).select("predicted_category")
     assert_rows(untrained, [(None,), (None,)])
+
+
+def test_a_word_seen_once_counts_among_seventy_thousand_commoner_ones(spark):
+    columns = "prod_name string, prod_desc string, prod_category string"
+    common = " ".join(f"w{number}" for number in range(70_000))
+    training = table_of(spark, [("quill", common, "pens"), ("adze", common, "tools")], columns)
+    predicted = predict_categories(training, training.withColumn("prod_desc", F.lit("")))
+    assert predicted.where("predicted_category = prod_category").count() == 2
