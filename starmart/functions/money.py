@@ -17,11 +17,15 @@ def amount_sum(column: str) -> Column:
     """The exact sum of a column of single amounts, null if all are null.
 
     Spark adds wide decimals as objects, at about twice the cost of integers. The cents are
-    therefore added as two integers, billions and the rest, which leaves room for any total.
+    therefore added as two integers, billions and the rest, which leaves room for any total. A
+    column of another type, such as one with four places, is added as it is, and only its total is
+    rounded to cents. The optimizer keeps just the branch that applies.
     """
     cents = (F.col(column).cast(MONEY) * 100).cast("long")
     billions = F.sum(F.call_function("div", cents, F.lit(_BILLION))).cast("decimal(19,0)")
-    return ((billions * _BILLION + F.sum(cents % _BILLION)) * F.lit(_CENT)).cast(MONEY_TOTAL)
+    in_cents = ((billions * _BILLION + F.sum(cents % _BILLION)) * F.lit(_CENT)).cast(MONEY_TOTAL)
+    holds_cents = F.typeof(F.max(column)) == MONEY.simpleString()
+    return F.when(holds_cents, in_cents).otherwise(money_sum(column))
 
 
 def money_sum(subtotal: Column | str) -> Column:

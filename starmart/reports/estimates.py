@@ -13,11 +13,12 @@ from starmart.functions.dates import month_of
 from starmart.functions.money import amount_sum, or_zero
 from starmart.operators.frames import present
 from starmart.operators.joins import lookup
+from starmart.schemas import MONEY
 
 # 2 ** 14 registers take at most 16 KB and give a standard error of 0.8%.
 BUYER_SKETCH_BITS = 14
-# A quantile is off by at most one part in this many of the group's rows.
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this width takes about 100 KB. 99 in 100 of its ranks are off by under 0.07%.
+QUANTILE_SKETCH_WIDTH = 4096
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -52,17 +53,20 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 def amount_quantiles(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Estimated median and upper percentiles of sale amounts, per category and channel.
 
-    Each is an amount that occurs. The sketch holds doubles, so that is exact up to 15 digits.
+    The sketch holds whole cents, so each estimate is an amount that occurs, however large.
     """
     priced = sales.select("prod_id", "channel_id", "amount_sold").where(present("amount_sold"))
-    estimates = F.percentile_approx("amount_sold", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    cents = (F.col("amount_sold") * 100).cast("long")
+    sketch = F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_WIDTH)
+    estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUANTILES.values())))
+    amounts = [
+        (estimates[place] * F.lit(Decimal("0.01"))).cast(MONEY).alias(name)
+        for place, name in enumerate(QUANTILES)
+    ]
     return (
         lookup(priced, products.select("prod_id", "prod_category"), "prod_id")
         .groupBy("prod_category", "channel_id")
-        .agg(
-            F.count("*").alias("sale_rows"),
-            *[estimates[place].alias(name) for place, name in enumerate(QUANTILES)],
-        )
+        .agg(F.count("*").alias("sale_rows"), *amounts)
     )
 
 

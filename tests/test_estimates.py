@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
 from starmart.queries import estimates
-from tests.support import rows_of, sql_rows
+from starmart.reports.estimates import amount_quantiles
+from tests.support import assert_rows, rows_of, sql_rows, table_of
 
 
 @pytest.fixture(params=["odd_folder", "large_folder"])
@@ -49,6 +51,15 @@ def test_quantiles_are_real_amounts_near_their_place(spark, folder):
     assert not exact
 
 
+def test_quantiles_keep_every_digit_of_a_large_amount(spark):
+    amounts = [Decimal("1234567890123456.78"), Decimal("9999999999999999.99"), Decimal("-0.01")]
+    rows = [(1, channel, amount) for channel, amount in enumerate(amounts)]
+    sales = table_of(spark, rows, "prod_id long, channel_id long, amount_sold decimal(18,2)")
+    products = table_of(spark, [(1, "pens")], "prod_id long, prod_category string")
+    found = amount_quantiles(sales, products).select("p50", "p90", "p99")
+    assert_rows(found, [(amount,) * 3 for amount in amounts])
+
+
 def test_heavy_keys_miss_none_and_invent_none(spark, folder):
     statement = """
         SELECT name, value, count(*) FROM sales_facts
