@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.session import materialize
+from starmart.session import Passes, materialize
 
 # Weights are whole numbers, so that the order of summing can never tip a vote.
 _WEIGHT_SCALE = 1000
@@ -20,10 +20,11 @@ def communities(links: DataFrame, member: str, item: str, count: str, passes: in
     one join and one sum over the links, which are read several times.
     """
     weighted = _discount_hubs(links, member, item, count)
-    members = _vote(weighted.withColumn("community", F.col(item)), member)
+    votes = Passes("communities")
+    members = votes.store(_vote(weighted.withColumn("community", F.col(item)), member))
     for _ in range(passes - 1):
-        items = _vote(lookup(weighted, members, member), item)
-        members = _vote(lookup(weighted, items, item), member)
+        items = votes.store(_vote(lookup(weighted, members, member), item))
+        members = votes.store(_vote(lookup(weighted, items, item), member))
     return members
 
 
@@ -41,4 +42,4 @@ def _discount_hubs(links: DataFrame, member: str, item: str, count: str) -> Data
 def _vote(votes: DataFrame, node: str) -> DataFrame:
     tallies = votes.groupBy(node, "community").agg(F.sum("weight").alias("weight"))
     winner = F.max(F.struct("weight", "community"))["community"].alias("community")
-    return materialize(tallies.groupBy(node).agg(winner), "communities")
+    return tallies.groupBy(node).agg(winner)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.session import materialize
+from starmart.session import Passes, materialized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,21 +18,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     that a fresh hash puts first. That removes a constant share of the nodes, so even a long chain
     takes a logarithmic number of passes, each on a smaller graph than the last.
     """
-    merges = []
-    edges = _simplified(edges)
-    while not edges.isEmpty():
-        merge = materialize(_first_neighbours(edges, seed=len(merges)), "merged_nodes")
-        merges.append(merge)
-        renamed = edges
-        for end in ("a", "b"):
-            renamed = lookup(renamed, merge.toDF(end, f"_{end}"), end, skew_from=edges)
-        edges = _simplified(renamed.select(F.col("_a").alias("a"), F.col("_b").alias("b")))
-
-    components = merges.pop() if merges else edges.toDF("node", "component")
-    for merge in reversed(merges):
-        followed = lookup(merge, components.toDF("component", "_final"), "component", "left")
-        final = F.coalesce("_final", "component").alias("component")
-        components = materialize(followed.select("node", final), "components")
+    graphs, results, merges = Passes("edges"), Passes("components"), []
+    edges = graphs.store(_simplified(edges))
+    with ExitStack() as stored:
+        while not edges.isEmpty():
+            merge = _first_neighbours(edges, seed=len(merges))
+            merges.append(stored.enter_context(materialized(merge, "merged_nodes")))
+            renamed = edges
+            for end in ("a", "b"):
+                renamed = lookup(renamed, merges[-1].toDF(end, f"_{end}"), end, skew_from=edges)
+            edges = graphs.store(_simplified(renamed.select("_a", "_b").toDF("a", "b")))
+
+        components = edges.toDF("node", "component")
+        for merge in reversed(merges):
+            followed = lookup(merge, components.toDF("component", "_final"), "component", "left")
+            final = F.coalesce("_final", "component").alias("component")
+            components = results.store(followed.select("node", final))
     return components
 
 
@@ -38,7 +41,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.where(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )
-    return materialize(ordered.distinct(), "edges")
+    return ordered.distinct()
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Measures on the network of items that share baskets, without ever listing its links.
+"""Measures on the network of items that share baskets.
 
-A basket of n items stands for n * (n - 1) links. Both measures work on the n memberships instead.
+A basket of n items stands for n * (n - 1) links. PageRank works on the n memberships instead. The
+neighbour count unites bitmaps, which saves most where baskets are large or their ids lie close.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.itemsets import LARGE_BASKET
 from starmart.operators.joins import HotKeys, lookup
-from starmart.session import materialize, tasks_for
+from starmart.session import Passes, materialize, tasks_for
 
 SHARED_BASKETS = 8
 ITERATIONS_PER_CHECKPOINT = 5
@@ -94,7 +95,7 @@ def page_rank(linked: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     routes = common.drop("size").unionByName(private).withColumn("paid", 1 / F.col("strength"))
 
     scores = items.select("item", F.lit(even_share).alias("value"))
-    tasks = tasks_for(linked)
+    tasks, passes = tasks_for(linked), Passes("scores")
     with (
         _Flow(routes, ["item"], ["basket", "private"], "paid", tasks) as paying,
         _Flow(routes, ["basket", "private"], ["item"], "collected", tasks) as collecting,
@@ -105,7 +106,7 @@ def page_rank(linked: DataFrame, iterations: int = 20, damping: float = 0.85) ->
                 "value", (1 - damping) * even_share + damping * F.col("value")
             )
             if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-                scores = materialize(scores, "scores")
+                scores = passes.store(scores)
     return scores.withColumnRenamed("value", "score")
 
 

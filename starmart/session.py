@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -14,9 +14,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
+SCRATCH_VARIABLE = "STARMART_SCRATCH"
 _BYTES_PER_TASK = 4 << 20
 
 
@@ -50,7 +50,8 @@ def tasks_for(rows: DataFrame) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may go without the setting; it then gets a temporary folder.
+    Only a single-machine session may go without the setting. It then uses the folder named by the
+    variable ``STARMART_SCRATCH``, or else one inside Spark's warehouse folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -58,8 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
-    return context.getCheckpointDir()
+    return os.getenv(SCRATCH_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
@@ -86,6 +86,22 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         folder.discard()
 
 
+class Passes:
+    """:func:`materialize` for a loop, in which each result supersedes the one before."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._folder: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may derive from the previous result, and then remove that."""
+        previous, self._folder = self._folder, scratch_folder(rows.sparkSession, self._label)
+        stored = _stored_in(self._folder, rows)
+        if previous:
+            previous.discard()
+        return stored
+
+
 def _stored_in(folder: Folder, rows: DataFrame) -> DataFrame:
     path = f"{folder.path}/rows"
     rows.write.parquet(path)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from starmart.jobs.attempts import TablesFailedError
 from starmart.jobs.extract_sales import extract_sales, write_new_sales
-from starmart.session import materialize, materialized, shared_folder
+from starmart.session import Passes, materialize, materialized, shared_folder
 from starmart.sources.exports import ExportedSales, Exports
 from starmart.storage.journal import ConcurrentWriteError
 from starmart.storage.lake import NothingLandedError
 from starmart.storage.retention import unused_folders
-from tests.support import assert_rows, table_of
 from tests.odd_tables import write_tables
+from tests.support import assert_rows, table_of
 
 MONDAY, TUESDAY, WEDNESDAY = date(2025, 1, 6), date(2025, 1, 7), date(2025, 1, 8)
 
@@ -147,6 +147,14 @@ def test_a_result_kept_for_a_block_is_gone_afterwards(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_each_pass_of_a_loop_frees_the_one_before(spark):
+    passes = Passes("probe")
+    first = passes.store(spark.range(1))
+    files = [Path(urlsplit(file).path) for file in first.inputFiles()]
+    assert_rows(passes.store(first.union(first)), [(0,), (0,)])
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
