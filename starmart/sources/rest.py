@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starmart import schemas
+from starmart.operators.frames import expand, stack
+from starmart.operators.ranking import greatest_row
 from starmart.session import materialize
 from starmart.sources import http_client
 from starmart.sources.http_client import PageClient
-from starmart.sources.pages import PAGE, PULL, is_usable, needed_pages, parse_responses
+from starmart.sources.pages import PAGE, PULL, is_usable, parse_responses
 
 # The client travels with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(http_client)
 
+WAVE_GROWTH = 16
+
 
 def fetch_responses(
     stores: DataFrame,
@@ -40,21 +44,36 @@ def fetch_responses(
 def fetch_pulls(pulls: DataFrame, client: PageClient, parallel_requests: int = 8) -> DataFrame:
     """All HTTP responses, failed ones included, for pulls that each have a ``base_url``.
 
-    First pages are fetched first, and their totals decide which further pages are needed. At most
+    First pages are fetched first, and their totals decide which further pages are needed. Those
+    are asked for in growing waves. A pull ends early, and so stays incomplete, once its pages come
+    back empty or not at all, which keeps a false total from stalling the other pulls. At most
     ``parallel_requests`` are in flight, and a large collection is shared among all of them.
     """
-    first = _fetch(pulls.withColumn("page_skip", F.lit(0).cast("long")), client, parallel_requests)
-    totals = (
-        parse_responses(first)
-        .where(is_usable())
-        .groupBy(*PULL, "base_url")
-        .agg(F.max_by("stated_total", "response_id").alias("stated_total"))
+    names, size = [*PULL, "base_url"], client.page_size
+    pages, waves, fetched = pulls.withColumn("page_skip", F.lit(0).cast("long")), [], 1
+    while True:
+        waves.append(_fetch(pages, client, parallel_requests))
+        last_pages = greatest_row(
+            parse_responses(waves[-1]).where(is_usable()),
+            names,
+            ["page_skip", "response_id", "record_count", "stated_total"],
+        )
+        going = last_pages.where(F.col("record_count") > 0)
+        pulls = pulls.join(going, names, "left_semi") if fetched > 1 else last_pages
+        pulls = materialize(pulls.where(F.col("stated_total") > fetched * size), "open_pulls")
+        if pulls.isEmpty():
+            break
+        needed = F.call_function("div", F.col("stated_total") - 1, F.lit(size)) + 1
+        wave = pulls.withColumn("pages", F.least(needed, F.lit(fetched * WAVE_GROWTH)) - fetched)
+        pages = expand(wave, "pages", "page")
+        pages = pages.withColumn("page_skip", (F.col("page") + fetched) * size)
+        fetched *= WAVE_GROWTH
+
+    # Every wave numbers its responses from 0, so their ids are interleaved.
+    responses = stack(
+        wave.withColumn("response_id", F.col("response_id") * len(waves) + number)
+        for number, wave in enumerate(waves)
     )
-    further_pages = needed_pages(totals, client.page_size).where(F.col("page_skip") > 0)
-    further = _fetch(further_pages, client, parallel_requests)
-    # Both steps number their responses from 0, so one takes the even ids and the other the odd.
-    response_id = F.col("response_id") * 2 + (F.col("page_skip") > 0).cast("long")
-    responses = first.unionByName(further).withColumn("response_id", response_id)
     return responses.select(*schemas.API_RESPONSES.names)
 
 

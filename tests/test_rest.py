@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from starmart.sources import http_client
 from starmart.sources.http_client import NO_ANSWER, PageClient, http_get
-from starmart.sources.pages import account_for_pages
-from starmart.sources.rest import fetch_responses
+from starmart.sources.pages import account_for_pages, parse_responses
+from starmart.sources.rest import WAVE_GROWTH, fetch_responses
 from tests.support import assert_rows, table_of
 
 GOOD = (200, '{"users":[]}')
@@ -81,3 +81,17 @@ def test_collections_are_fetched_whole_by_a_limited_number_of_tasks(spark):
     tasks = responses.select(F.get_json_object("body", "$.task")).distinct()
     assert_rows(tasks, zip([None, "0", "1", "2"]))
     assert responses.select("response_id").distinct().count() == responses.count()
+
+
+def test_a_false_total_ends_with_the_records_and_stalls_no_other_store(spark):
+    def service(url, headers, timeout):
+        """Store 1 has 150 users and claims a trillion. Store 2 has 2,000 and says so."""
+        held, total = (150, 10**12) if "//1." in url else (2000, 2000)
+        skip = int(parse_qs(urlsplit(url).query)["skip"][0])
+        return 200, json.dumps({"users": [{}] * min(held - skip, 100), "total": total})
+
+    stores = [(store, f"https://{store}.example") for store in (1, 2)]
+    stores = table_of(spark, stores, "store_id long, base_url string")
+    responses = fetch_responses(stores, date(2025, 1, 1), ["users"], PageClient(transport=service))
+    pulls = parse_responses(responses).groupBy("store_id").agg(F.count("*"), F.sum("record_count"))
+    assert_rows(pulls, [(1, WAVE_GROWTH, 150), (2, 20, 2000)])
