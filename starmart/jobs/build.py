@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from starmart.jobs.attempts import finish_each
 from starmart.operators.frames import columns_among, require_columns
 from starmart.plans import shop
-from starmart.schemas import SALES, SHOP_STAR, Star
+from starmart.schemas import MONEY_TOTAL, SALES, SHOP_STAR, Star
 from starmart.storage.catalog import sql_text
 from starmart.storage.warehouse import Warehouse
 
@@ -19,7 +19,7 @@ def publish_staging_view(star: Star, warehouse: Warehouse, table: str) -> DataFr
     staging = warehouse.table("staging", table)
     staged, declared = staging.read(), star.tables[table].names
     require_columns(staged, declared, staging.name)
-    shown = ", ".join([*columns_among(staged, star.scope), *declared])
+    shown = ", ".join([*columns_among(staged, star.scope), *declared]) or "*"
     return warehouse.publish_view("models", f"stg_{table}", f"SELECT {shown} FROM {staging.name}")
 
 
@@ -34,17 +34,33 @@ def build_shop_star(warehouse: Warehouse, star: Star = SHOP_STAR) -> None:
     """Replace the staging views, the three dimensions, the order fact and the category mart."""
     views = publish_staging_views(star, warehouse)
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        return warehouse.store("models", name, rows)
-
+    dates = shop.date_dimension(views["dates"])
     planned = {
         "dim_products": shop.product_dimension(views["products"], star.scope),
         "dim_users": shop.user_dimension(views["users"], star.scope),
-        "dim_dates": shop.date_dimension(views["dates"]),
+        "dim_dates": dates,
+        "fct_orders": shop.order_fact(views["orders"], dates, star.scope),
     }
-    stored = finish_each(warehouse.spark, planned, lambda name: store(name, planned[name]))
-    fact = store("fct_orders", shop.order_fact(views["orders"], stored["dim_dates"], star.scope))
-    store(CATEGORY_MART, shop.category_mart(fact, stored["dim_products"], star.scope))
+    stored = finish_each(
+        warehouse.spark, planned, lambda name: warehouse.store("models", name, planned[name])
+    )
+    mart = shop.category_mart(stored["fct_orders"], stored["dim_products"], star.scope)
+    warehouse.store("models", CATEGORY_MART, mart)
+
+
+def publish_category_view(warehouse: Warehouse, view: str) -> DataFrame:
+    """Publish each category's order lines and revenue, as the staging views show them when read."""
+    # Lines are summed per product first, so that a best seller does not skew the join.
+    query = f"""
+        SELECT category, sum(lines) AS total_orders,
+               CAST(sum(revenue) AS {MONEY_TOTAL.simpleString()}) AS total_revenue
+        FROM (
+            SELECT product_id, count(*) AS lines, sum(total) AS revenue
+            FROM {warehouse.qualified("models", "stg_orders")} GROUP BY product_id
+        ) JOIN {warehouse.qualified("models", "stg_products")} USING (product_id)
+        GROUP BY category
+    """
+    return warehouse.publish_view("models", view, query)
 
 
 def publish_channel_view(warehouse: Warehouse, view: str, channel_desc: str) -> DataFrame:

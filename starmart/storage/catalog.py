@@ -53,7 +53,9 @@ def register(
     """Move ``table`` from the layout that it has ``shown`` so far to a new one.
 
     The tables are external, so none of these statements touches a data file. Running them again
-    after an interruption is harmless.
+    after an interruption is harmless. Replacing a table's rows or appending to them takes one
+    statement. Changing its columns or replacing partitions takes several, and a SQL query that
+    another session plans in between can see some of them done and others not.
     """
     is_new = shown is None or replace(shown, paths=layout.paths) != layout
     if is_new and not layout.partition_column:

@@ -49,11 +49,8 @@ class Folder:
         names = [name for name in self.subfolders() if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{self.path}/{name}" for name in names}
 
-    def count_files(self, pattern: str) -> int:
-        if not self._files.exists(self._location):
-            return 0
-        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        return len(self._files.listStatus(self._location, matching))
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._new_path(self._location, name))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._location, name))

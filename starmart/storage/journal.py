@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import cache
 
 from starmart.storage.folders import Folder
 
@@ -14,21 +15,49 @@ class ConcurrentWriteError(RuntimeError):
 class Journal:
     """Entries count from 1 and never change. The newest one is the table's present state.
 
+    Each entry has ``parts``, such as batches or partitions, that grow with the table. It stores
+    only how they differ from those of an earlier entry: its own number less the lowest set bit.
+    Most entries are therefore tiny, and any state is read from a logarithmic number of them.
+
     A table is meant to have one writer at a time. A second writer is noticed when it claims an
     entry number that is already taken.
     """
 
     def __init__(self, table_folder: Folder) -> None:
         self.folder = table_folder / "journal"
+        self._seen = 0
+        self._stored = cache(lambda number: json.loads(self.folder.read_text(_file(number))))
 
     def __len__(self) -> int:
-        return self.folder.count_files("*.json")
-
-    def read(self, number: int) -> dict:
-        return json.loads(self.folder.read_text(f"{number:010d}.json"))
-
-    def write(self, number: int, entry: dict) -> None:
+        """The number of entries, found by doubling and halving steps, without a listing."""
+        count, step = self._seen, 1
+        while self.folder.holds(_file(count + step)):
+            count, step = count + step, step * 2
+        while step := step // 2:
+            if self.folder.holds(_file(count + step)):
+                count += step
+        self._seen = count
+        return count
+
+    def read(self, number: int) -> tuple[dict, dict]:
+        """An entry's fields, and all of its parts."""
+        fields = dict(self._stored(number))
+        parts = self._inherited(number) | fields.pop("parts")
+        return fields, {name: part for name, part in parts.items() if part is not None}
+
+    def write(self, number: int, fields: dict, parts: dict) -> None:
+        inherited = self._inherited(number)
+        changes = {name: part for name, part in parts.items() if inherited.get(name) != part}
+        entry = {**fields, "parts": dict.fromkeys(inherited.keys() - parts.keys()) | changes}
         try:
-            self.folder.write_new_text(f"{number:010d}.json", json.dumps(entry) + "\n")
+            self.folder.write_new_text(_file(number), json.dumps(entry) + "\n")
         except FileExistsError as error:
             raise ConcurrentWriteError(f"Another writer has already recorded {error}") from error
+
+    def _inherited(self, number: int) -> dict:
+        base = number & (number - 1)
+        return self.read(base)[1] if base else {}
+
+
+def _file(number: int) -> str:
+    return f"{number:010d}.json"

@@ -37,7 +37,10 @@ class NothingLandedError(LookupError):
 
 @dataclass(frozen=True)
 class Batch:
-    """One snapshot or delta. It gets its ``number``, the order of landing, when published."""
+    """One snapshot or delta. It gets its ``number``, the order of landing, when published.
+
+    A delta that a stream landed also has the number of its ``micro_batch``.
+    """
 
     path: str
     snapshot_date: str
@@ -45,6 +48,7 @@ class Batch:
     row_count: int
     high_water: str | None = None
     number: int = 0
+    micro_batch: int | None = None
 
 
 @dataclass(frozen=True)
@@ -90,7 +94,7 @@ class LakeTable:
         self.spark = folder.spark
         self.source = source
         self.name = name
-        self._folder = folder
+        self.folder = folder
         self._landed = f"{folder.path}/landed"
         self._journal = Journal(folder)
 
@@ -128,6 +132,11 @@ class LakeTable:
         contents = self._contents()
         self._record(_Contents(contents.entry, _numbered([batch], contents)))
 
+    def land_micro_batch(self, rows: DataFrame, number: int, day: date, time_column: str) -> None:
+        """Land a stream's micro-batch as a delta, unless an earlier attempt already has."""
+        if all(batch.micro_batch != number for batch in self.batches()):
+            self.publish_deltas(replace(self.write(rows, day, time_column), micro_batch=number))
+
     def land_snapshot(self, rows: DataFrame, day: date) -> Batch:
         batch = self.write(rows, day)
         self.publish_snapshots(batch)
@@ -181,6 +190,14 @@ class LakeTable:
             return stack([no_rows(self.spark, declared), history], allow_missing=True)
         return history
 
+    def read_days(self, days: Sequence[date]) -> DataFrame:
+        """The batches of some days with their ``snapshot_date``. No other is even listed."""
+        wanted = {day.isoformat() for day in days}
+        batches = [batch for batch in self.batches() if batch.snapshot_date in wanted]
+        if not batches:
+            return self._read_together([self.latest()]).limit(0)
+        return self._read_together(batches)
+
     def read_rows(self) -> DataFrame:
         """Every landed row exactly once, from the compacted files where there are any."""
         contents = self._contents()
@@ -207,7 +224,7 @@ class LakeTable:
             touched = self._read_together(deltas).select(month.cast("string")).distinct().collect()
             months = {row[0] or NULL_PARTITION for row in touched}
             earlier = [path for name, path in contents.compacted_months.items() if name in months]
-        target = self._folder / f"compacted/{new_write_id()}"
+        target = self.folder / f"compacted/{new_write_id()}"
         rows = self._read_months_and_deltas(earlier, deltas).withColumn("lake_month", month)
         # Rebalancing merges small months into one task and splits a large month over many.
         rows.hint("rebalance", "lake_month").write.parquet(target.path, partitionBy="lake_month")
@@ -232,7 +249,7 @@ class LakeTable:
 
     def written_folders(self) -> list[str]:
         """The folder of every write, whether it is in use, superseded or was never finished."""
-        areas = [self._folder / "landed", self._folder / "compacted"]
+        areas = [self.folder / "landed", self.folder / "compacted"]
         return [f"{area.path}/{name}" for area in areas for name in area.subfolders()]
 
     def _read_months_and_deltas(self, months: list[str], deltas: list[Batch]) -> DataFrame:
@@ -260,12 +277,16 @@ class LakeTable:
         entry = len(self._journal)
         if not entry:
             return _Contents()
-        stored = self._journal.read(entry)
-        return _Contents(**{**stored, "batches": [Batch(**batch) for batch in stored["batches"]]})
+        fields, parts = self._journal.read(entry)
+        # A part is a batch under its number, or the path of a compacted month.
+        batches = [Batch(**part) for part in parts.values() if isinstance(part, dict)]
+        months = {name: part for name, part in parts.items() if isinstance(part, str)}
+        return _Contents(entry, sorted(batches, key=lambda batch: batch.number), months, **fields)
 
     def _record(self, contents: _Contents) -> None:
-        entry = contents.entry + 1
-        self._journal.write(entry, asdict(replace(contents, entry=entry)))
+        batches = {str(batch.number): asdict(batch) for batch in contents.batches}
+        fields = {"compacted_through": contents.compacted_through}
+        self._journal.write(contents.entry + 1, fields, batches | contents.compacted_months)
 
     def _nothing_landed(self) -> NothingLandedError:
         return NothingLandedError(f"No snapshot of {self.source}.{self.name} has landed")

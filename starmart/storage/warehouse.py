@@ -3,19 +3,21 @@
     staging  the batches being loaded, read in place from the lake
     core     dimensions that are replaced and facts that accumulate
     models   staging views, the star schema and marts
-    audit    pull outcomes, test results and quarantined rows
+    audit    pull outcomes, test results, quarantined rows, and the loads' own bookkeeping
 
 Each write goes to a new folder and is recorded in the table's journal before the catalog is
 pointed at it. A table can therefore be rebuilt from its own rows, a failed write leaves it as it
-was, and a session without a lasting metastore finds the tables again from their files.
+was, and a session without a lasting metastore finds tables and views again from their files.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, field, replace
 from itertools import islice
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from starmart.storage.folders import NULL_PARTITION, Folder
 from starmart.storage.journal import Journal
 from starmart.storage.writing import column_list, new_write_id, write_measured
 
+log = logging.getLogger(__name__)
+
 LAYERS = ("staging", "core", "models", "audit")
 LOAD_ID = "load_id"
 
@@ -61,11 +65,28 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, name: str) -> None:
         self.spark = spark
+        self.root = root
         self.name = identifier(name)
         self.folder = Folder(spark, root) / name
         self._created_layers: set[str] = set()
         self._opened: dict[str, StoredTable] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, name: str) -> Warehouse:
+        """The warehouse with all its stored tables and views in the catalog, ready for SQL."""
+        warehouse = cls(spark, root, name)
+        warehouse.tables()
+        warehouse._restore_views()
+        return warehouse
+
+    def close(self) -> None:
+        """Take the tables and views out of the catalog. Their files stay, for :meth:`open`."""
+        for layer, name, _ in self._view_definitions():
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(layer, name)}")
+        for table in self.tables():
+            self.spark.sql(f"DROP TABLE {table.name}")
+        self._opened.clear()
+
     def database(self, layer: str) -> str:
         """The name of a layer's database, which is created if it is missing."""
         if layer not in LAYERS:
@@ -101,8 +122,15 @@ class Warehouse:
         return table.read()
 
     def publish_view(self, layer: str, name: str, query: str) -> DataFrame:
-        """Define a view that stores no rows and follows the tables named in ``query``."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {query}")
+        """Define a view that stores no rows and follows the tables named in ``query``.
+
+        The definition is kept with the warehouse, from where :meth:`open` restores it.
+        """
+        self._define_view(layer, name, query)
+        journal = Journal(self.folder / f"views/{layer}.{name}")
+        entries = len(journal)
+        if not entries or journal.read(entries)[0]["query"] != query:
+            journal.write(entries + 1, {"query": query}, {})
         return self.read_view(layer, name)
 
     def tables(self) -> list[StoredTable]:
@@ -124,6 +152,36 @@ class Warehouse:
         table_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))
         return entries.select(table_name.alias("table_name"), "*")
 
+    def _define_view(self, layer: str, name: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {query}")
+
+    def _view_definitions(self) -> Iterator[tuple[str, str, str]]:
+        """The layer, name and query of each view."""
+        for view in (self.folder / "views").subfolders():
+            journal = Journal(self.folder / f"views/{view}")
+            if entries := len(journal):
+                yield *view.split("."), journal.read(entries)[0]["query"]
+
+    def _restore_views(self) -> None:
+        """Define the views that the catalog lacks. One that reads another waits for its turn."""
+        missing = [
+            (layer, name, query)
+            for layer, name, query in self._view_definitions()
+            if not self.spark.catalog.tableExists(self.qualified(layer, name))
+        ]
+        while missing:
+            errors = {}
+            for definition in missing:
+                try:
+                    self._define_view(*definition)
+                except AnalysisException as error:
+                    errors[definition] = error
+            if len(errors) == len(missing):
+                for (layer, name, _), error in errors.items():
+                    log.warning("The view %s.%s must be built again: %s", layer, name, error)
+                return
+            missing = list(errors)
+
 
 class StoredTable:
     """One warehouse table. ``version`` is its published state, or None before the first write."""
@@ -178,10 +236,15 @@ class StoredTable:
         layout = Layout(column_list(rows.schema), None, {WHOLE_TABLE: path})
         return self.publish(Version(self._next_number(), layout, count, count), batch, **notes)
 
-    def point_at(self, path: str, columns: str, row_count: int | None = None) -> Version:
+    def point_at(self, path: str, columns: str, row_count: int | None = None, **notes) -> Version:
         """Make existing Parquet files the whole table, without copying them."""
         layout = Layout(columns, None, {WHOLE_TABLE: Folder(self.spark, path).path})
-        return self.publish(Version(self._next_number(), layout, 0, row_count))
+        return self.publish(Version(self._next_number(), layout, 0, row_count), **notes)
+
+    def adopt(self, version: Version, **notes) -> Version:
+        """Make the files of a version, of this table or another, the whole table once more."""
+        rows = version.table_rows
+        return self.publish(Version(self._next_number(), version.layout, rows, rows), **notes)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> Version:
         """Add ``rows``, unless this batch has been applied before."""
@@ -189,12 +252,18 @@ class StoredTable:
             return self.version
         return self.publish(self.prepare_append(rows), batch)
 
-    def prepare_append(self, rows: DataFrame, time_column: str | None = None) -> Version:
-        """Write ``rows`` as a new load that nobody sees until it is passed to :meth:`publish`."""
+    def prepare_append(
+        self, rows: DataFrame, time_column: str | None = None, alone: bool = False
+    ) -> Version:
+        """Write ``rows`` as a new load that nobody sees until it is passed to :meth:`publish`.
+
+        A load that stands ``alone`` takes the place of all earlier ones.
+        """
         rows = self._aligned(rows, LOAD_ID)
         number, path = self._next_number(), self._new_path()
         written = write_measured(rows, path, time_column)
-        before = self.version or Version(0, Layout("", LOAD_ID, {}), 0, 0)
+        nothing = Version(0, Layout("", LOAD_ID, {}), 0, 0)
+        before = nothing if alone else self.version or nothing
         paths = before.layout.paths | ({str(number): path} if written.row_count else {})
         return Version(
             number,
@@ -248,7 +317,8 @@ class StoredTable:
         earlier = self.version.greatest_batch if self.version else None
         greatest = max((number for number in (earlier, batch) if number is not None), default=None)
         version = replace(version, batch=batch, greatest_batch=greatest, notes=notes)
-        self._journal.write(version.number, asdict(version))
+        fields = asdict(version)
+        self._journal.write(version.number, fields, parts=fields["layout"].pop("paths"))
         self.version = version
         self._update_catalog()
         return version
@@ -292,8 +362,8 @@ class StoredTable:
         return self._read_version(int(number)) if is_ours else None
 
     def _read_version(self, number: int) -> Version:
-        entry = self._journal.read(number)
-        return Version(**{**entry, "layout": Layout(**entry["layout"])})
+        fields, paths = self._journal.read(number)
+        return Version(**{**fields, "layout": Layout(**fields["layout"], paths=paths)})
 
     def _next_number(self) -> int:
         return self.version.number + 1 if self.version else 1

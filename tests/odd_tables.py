@@ -16,8 +16,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from starmart.schemas import MOMENT, TEXT, WHOLE, columns
 from starmart.sources.exports import EXPORT_SCHEMAS
 
+# A source that the library knows only through settings.
+WHOLESALE_SCHEMAS = {
+    "customer": columns(c_custkey=WHOLE, c_name=TEXT),
+    "part": columns(p_partkey=WHOLE, p_name=TEXT),
+    "nation": columns(n_nationkey=WHOLE, n_name=TEXT),
+    "supplier": columns(s_suppkey=WHOLE, s_name=TEXT),
+    "lineitem": columns(l_orderkey=WHOLE, l_shipdate=MOMENT),
+}
+TABLE_SCHEMAS = EXPORT_SCHEMAS | WHOLESALE_SCHEMAS
 LABELS = ["pen", "Pen", " pen", "", "café", "café", "～", "\U0001f33f", 'a"b\n', None]
 AMOUNTS = [*map(Decimal, ["0.00", "10.10", "20.20", "30.30", "-10.10", "0.01", "999.99"]), None]
 SNAPSHOTS = [date(2024, 2, 29), date(2024, 6, 30), date(2024, 9, 30), date(2025, 1, 7)]
@@ -33,7 +43,7 @@ SALE_DAYS = [
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """Write an export in which the tables that are not given are empty."""
     folder.mkdir(exist_ok=True)
-    for name, schema in EXPORT_SCHEMAS.items():
+    for name, schema in TABLE_SCHEMAS.items():
         rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
         table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
         pq.write_table(table, folder / f"{name}.parquet")
@@ -42,7 +52,19 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
 
 def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
-    return {**_sales_tables(chance), **_shop_tables(chance), "api_pages": _api_pages(chance)}
+    tables = {**_sales_tables(chance), **_shop_tables(chance), "api_pages": _api_pages(chance)}
+    return tables | _wholesale_tables(chance)
+
+
+def _wholesale_tables(chance: random.Random) -> dict[str, list[tuple]]:
+    pick, times = chance.choice, [None, *[datetime(2000, 1, 1) + timedelta(n) for n in (-1, 0, 1)]]
+    return {
+        name: [
+            (pick([*range(9), None]), pick(times if name == "lineitem" else LABELS))
+            for _ in range(chance.randint(10, 30))
+        ]
+        for name in WHOLESALE_SCHEMAS
+    }
 
 
 def _with_copies(rows: list[tuple], chance: random.Random) -> list[tuple]:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.operators.frames import small_table
-from starmart.sources.exports import EXPORT_SCHEMAS
 from starmart.storage.warehouse import Warehouse
+from tests.odd_tables import TABLE_SCHEMAS
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -20,7 +20,7 @@ _SPARK_TYPE_NAMES = {"varchar": "string", "timestamp": "timestamp_ntz"}
 def database_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of each exported table."""
     database = duckdb.connect()
-    for name in EXPORT_SCHEMAS:
+    for name in TABLE_SCHEMAS:
         path = Path(folder, f"{name}.parquet")
         database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return database
@@ -33,7 +33,7 @@ def table_of(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> Dat
 
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The same warehouse as a restarted job sees it, knowing only what is stored."""
-    return Warehouse(warehouse.spark, warehouse.folder.path.rpartition("/")[0], warehouse.name)
+    return Warehouse.open(warehouse.spark, warehouse.root, warehouse.name)
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:

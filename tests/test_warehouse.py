@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.storage import catalog
-from starmart.storage.journal import ConcurrentWriteError
+from starmart.storage.folders import Folder
+from starmart.storage.journal import ConcurrentWriteError, Journal
 from starmart.storage.warehouse import ColumnMismatchError
 from tests.support import assert_rows, reopened, table_of
 
@@ -63,6 +64,36 @@ def test_tables_are_found_again_when_the_catalog_is_lost(spark, warehouse):
     assert [table.read().count() for table in reopened(warehouse).tables()] == [1, 2]
 
 
+def test_views_come_back_in_any_order_and_a_broken_one_stops_no_other(spark, warehouse):
+    def over(view: str, layer: str, source: str, columns: str) -> None:
+        query = f"SELECT {columns} FROM {warehouse.qualified(layer, source)}"
+        warehouse.publish_view("models", view, query)
+
+    warehouse.store("staging", "numbers", spark.range(1).withColumn("extra", F.lit(0)))
+    over("lower", "staging", "numbers", "id")
+    over("lower", "staging", "numbers", "id + 1 AS id")
+    over("higher", "models", "lower", "id * 2 AS id")
+    over("broken", "staging", "numbers", "extra")
+    warehouse.store("staging", "numbers", spark.range(2))
+    warehouse.close()
+    assert not spark.catalog.listTables(warehouse.database("models"))
+    assert_rows(reopened(warehouse).read_view("models", "higher"), [(2,), (4,)])
+
+
+def test_a_long_journal_stays_small_and_gives_back_every_state(spark, tmp_path):
+    journal, parts, states = Journal(Folder(spark, str(tmp_path))), {}, []
+    for number in range(1, 201):
+        parts = {name: part for name, part in parts.items() if name != str(number // 3)}
+        parts |= {str(number): "x" * 100, "newest": number}
+        states.append(({"note": number}, parts))
+        journal.write(number, *states[-1])
+        assert len(journal) == number
+
+    journal = Journal(Folder(spark, str(tmp_path)))
+    assert [journal.read(number) for number in range(1, len(journal) + 1)] == states
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.json")) < 200 * 600
+
+
 def test_a_stop_between_journal_and_catalog_is_repaired_on_opening(spark, warehouse):
     table = warehouse.table("core", "fact")
     table.append(spark.range(1), batch=1)
