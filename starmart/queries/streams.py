@@ -23,9 +23,9 @@ DELIVERIES = 3
 
 def stream_sales_to_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Land a stream of sales exactly once, marking those committed over 48 hours late."""
-    target = (scratch_lake(spark).root / "sales/streamed_sales").path
-    _feed_sales(Exports(spark, folder), lambda stream: sales.land_sales(stream, target))
-    return spark.read.parquet(f"{target}/rows")
+    table = scratch_lake(spark).table("sales", "sales")
+    _feed_sales(Exports(spark, folder), lambda stream: sales.land_sales(stream, table))
+    return table.read_rows()
 
 
 def stream_daily_channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,9 +67,9 @@ def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_customer_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's spells of activity, which gaps of more than 30 days separate."""
-    spells = scratch_warehouse(spark).table("models", "customer_spells")
+    spells = sales.spell_log(scratch_warehouse(spark).table("models", "customer_spells"))
     _feed_sales(Exports(spark, folder), lambda stream: sales.customer_spells(stream, spells))
-    return spells.read().drop(sales.QUARTER)
+    return spells.read()
 
 
 def stream_cart_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +82,7 @@ def stream_cart_pages(spark: SparkSession, folder: str) -> DataFrame:
         _shuffled("response_id"),
         lambda stream: shop.ingest_cart_pages(stream, pages, lines, unusable),
     )
-    return pages.read().select(*shop.CART_PAGE, *shop.PAGE_MEASURES)
+    return shop.cart_page_log(pages).read().select(*shop.CART_PAGE, *shop.PAGE_MEASURES)
 
 
 def stream_category_mart(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +105,7 @@ def stream_user_upsert(spark: SparkSession, folder: str) -> DataFrame:
         _shuffled("user_id", SNAPSHOT),
         lambda stream: shop.upsert_users(stream, dimension),
     )
-    return dimension.read().select(*SHOP_USERS.names, SNAPSHOT)
+    return shop.user_log(dimension).read().select(*SHOP_USERS.names, SNAPSHOT)
 
 
 def _feed_sales(tables: Exports, job: StreamJob) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from starmart.session import scratch_folder
+from starmart.storage.lake import LakeTable
 from starmart.storage.warehouse import StoredTable
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
@@ -22,7 +23,7 @@ def read_arrivals(spark: SparkSession, inbox: str, schema: StructType, **options
 
 def for_each_batch(
     stream: DataFrame,
-    table: StoredTable,
+    table: StoredTable | LakeTable,
     apply: Callable[[DataFrame, int], object],
     mode: str = "append",
 ) -> DataStreamWriter:

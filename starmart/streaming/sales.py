@@ -1,32 +1,33 @@
 """Jobs over a stream of sales.
 
 Sales arrive up to months late and must all count, so these jobs set no watermark. State that grows
-with the data is kept in tables partitioned by quarter, of which a batch rewrites only the ones it
-touches, and not in the executors' state store.
+with the data is kept in tables and not in the executors' state store. A batch either appends to
+them or rewrites only the weeks that it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.functions.dates import monday_of, quarter_of, time_literal
+from starmart.functions.dates import monday_of, time_literal
 from starmart.functions.money import amount_sum, money_sum
 from starmart.jobs.merge import accumulate, add_up
+from starmart.operators.calendar import today
 from starmart.operators.frames import present
 from starmart.quality.rules import Models, Relationship, Rule, with_flags
 from starmart.session import materialized, tasks_for
+from starmart.storage.lake import LakeTable
 from starmart.storage.warehouse import StoredTable
 from starmart.storage.writing import time_from_text, time_to_text
+from starmart.streaming.change_log import ChangeLog
 from starmart.streaming.feeds import for_each_batch
 
-QUARTER = "quarter_start"
-
 
 def _count_and_total(sales: DataFrame, *keys) -> DataFrame:
     return sales.groupBy(*keys).agg(
@@ -34,10 +35,10 @@ def _count_and_total(sales: DataFrame, *keys) -> DataFrame:
     )
 
 
-def land_sales(sales: DataFrame, folder: str, late_hours: int = 48) -> DataStreamWriter:
-    """Append every sale exactly once to ``<folder>/rows``, with its ``sale_date`` and ``is_late``.
+def land_sales(sales: DataFrame, table: LakeTable, late_hours: int = 48) -> DataStreamWriter:
+    """Land every sale exactly once, with its ``sale_date`` and ``is_late``.
 
-    Spark's file sink lists the files of finished batches, and readers see only those.
+    Each micro-batch becomes a dated delta, which loads and compaction take like any other.
     """
     deadline = F.col("time_id") + F.make_dt_interval(hours=F.lit(late_hours))
     marked = sales.withColumns(
@@ -46,8 +47,11 @@ def land_sales(sales: DataFrame, folder: str, late_hours: int = 48) -> DataStrea
             "is_late": F.coalesce(F.col("committed_at") > deadline, F.lit(False)),
         }
     )
-    writer = marked.writeStream.format("parquet")
-    return writer.options(path=f"{folder}/rows", checkpointLocation=f"{folder}/progress")
+
+    def land(arrived: DataFrame, batch: int) -> None:
+        table.land_micro_batch(arrived, batch, today(), "time_id")
+
+    return for_each_batch(marked, table, land)
 
 
 def daily_channel_revenue(
@@ -117,9 +121,10 @@ def sliding_top_products(
 ) -> DataStreamWriter:
     """Keep the best-selling names of windows that start every Monday and last ``weeks``.
 
-    Only weekly totals are stored. The windows that a batch can have changed are ranked anew.
+    Only weekly totals are stored. A batch rewrites its own weeks, and just the windows that hold
+    one of them are ranked anew. ``leaders`` has a few rows per calendar week.
     """
-    keys = [QUARTER, "week", "prod_name"]
+    keys, steps = ["week", "prod_name"], [timedelta(weeks=step) for step in range(weeks)]
 
     def update(arrived: DataFrame, batch: int) -> None:
         if leaders.has_applied(batch):
@@ -129,14 +134,15 @@ def sliding_top_products(
             priced.groupBy(monday_of("time_id").alias("week"), "prod_id")
             .agg(amount_sum("amount_sold").alias("total_sold"))
             .join(products, "prod_id")
-            .select(quarter_of("week").alias(QUARTER), "week", "prod_name", "total_sold")
+            .select(*keys, "total_sold")
         )
-        accumulate(weekly, add_up(named, keys), keys, batch, QUARTER)
+        accumulate(weekly, add_up(named, keys), keys, batch, "week")
 
-        since = time_literal(_first_quarter_reached(priced, 7 * weeks) or date.max)
-        is_affected = F.col("window_start") >= since
-        recent = weekly.read().where(F.col(QUARTER) >= since)
-        best = best_of_windows(recent, weeks, places).where(is_affected)
+        touched = map(date.fromisoformat, weekly.changed_partitions())
+        starts = {week - step for week in touched for step in steps}
+        is_affected = F.col("window_start").isin(*starts)
+        needed = weekly.read_partitions({start + step for start in starts for step in steps})
+        best = best_of_windows(needed, weeks, places).where(is_affected)
         if leaders.exists():
             best = leaders.read().where(~is_affected).unionByName(best)
         leaders.replace(best.hint("rebalance"), batch)
@@ -162,11 +168,6 @@ def best_of_windows(weekly: DataFrame, weeks: int, places: int) -> DataFrame:
     )
 
 
-def _first_quarter_reached(sales: DataFrame, days_back: int) -> date | None:
-    """The start of the quarter that lies ``days_back`` before the earliest sale, if any."""
-    return sales.agg(quarter_of(F.date_sub(F.to_date(F.min("time_id")), days_back))).first()[0]
-
-
 def count_rule_failures(
     sales: DataFrame, rules: Iterable[Rule], dimensions: Models, counts: StoredTable
 ) -> DataStreamWriter:
@@ -200,32 +201,25 @@ def with_alerts(counts: DataFrame, tolerated_share: Decimal = Decimal("0.02")) -
     return counts.withColumn("alert", failed > F.col("checked_rows") * F.lit(tolerated_share))
 
 
-def customer_spells(sales: DataFrame, spells: StoredTable, gap_days: int = 30) -> DataStreamWriter:
-    """Keep each customer's spells: runs of sale days that are at most ``gap_days`` apart.
+def spell_log(spells: StoredTable, gap_days: int = 30) -> ChangeLog:
+    """Pieces of customers' spells: runs of sale days that are at most ``gap_days`` apart."""
+    return ChangeLog(spells, lambda pieces: join_spells(pieces, gap_days))
 
-    Spells are stored by the quarter they end in. One that ended more than a gap before a batch's
-    earliest sale cannot change, so its quarter is not read.
-    """
+
+def customer_spells(sales: DataFrame, spells: ChangeLog) -> DataStreamWriter:
+    """Add each batch's own spells to a :func:`spell_log`, which joins them to the earlier ones."""
 
     def update(arrived: DataFrame, batch: int) -> None:
-        if spells.has_applied(batch):
-            return
         dated = arrived.where(present("cust_id", "time_id"))
         days = _count_and_total(dated, "cust_id", F.to_date("time_id").alias("first_day"))
-        pieces, reachable = days.withColumn("last_day", F.col("first_day")), []
-        if spells.exists():
-            since = _first_quarter_reached(dated, gap_days)
-            reachable = [day for day in spells.partitions() if since and day >= str(since)]
-            pieces = spells.read_partitions(reachable).drop(QUARTER).unionByName(pieces)
-        joined = join_spells(pieces, gap_days).withColumn(QUARTER, quarter_of("last_day"))
-        spells.replace_partitions(joined.hint("rebalance", QUARTER), QUARTER, reachable, batch)
+        spells.add(spells.resolve(days.withColumn("last_day", F.col("first_day"))), batch)
 
-    return for_each_batch(sales, spells, update)
+    return for_each_batch(sales, spells.table, update)
 
 
 def join_spells(pieces: DataFrame, gap_days: int) -> DataFrame:
     """Join a customer's pieces of spells that overlap or lie at most ``gap_days`` apart."""
-    # A customer has at most two pieces per calendar day, which bounds these windows.
+    # Sales are summed per day first, so these windows do not grow with the number of sales.
     in_order = Window.partitionBy("cust_id").orderBy("first_day", "last_day")
     reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

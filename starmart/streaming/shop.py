@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.money import amount_sum, or_zero
-from starmart.jobs.merge import accumulate, merge_partitions
+from starmart.jobs.merge import accumulate
 from starmart.operators.ranking import greatest_row
 from starmart.operators.snapshots import SNAPSHOT
 from starmart.plans.shop import category_sums
@@ -15,6 +15,7 @@ from starmart.session import materialized
 from starmart.sources import records
 from starmart.sources.pages import HTTP_OK, is_usable, parse_responses
 from starmart.storage.warehouse import StoredTable
+from starmart.streaming.change_log import ChangeLog
 from starmart.streaming.feeds import for_each_batch
 
 # Of a user's rows, the one that is greatest in these columns is kept.
@@ -24,25 +25,35 @@ CART_PAGE = ["store_id", SNAPSHOT, "page_skip"]
 PAGE_MEASURES = ["response_id", "valid_carts", "invalid_carts", "line_count", "revenue"]
 
 
+def cart_page_log(pages: StoredTable) -> ChangeLog:
+    """Summaries of answers, of which each page's with the greatest id is current."""
+    return ChangeLog(pages, lambda rows: greatest_row(rows, CART_PAGE, [*PAGE_MEASURES, "batch"]))
+
+
+def cart_line_log(lines: StoredTable, pages: StoredTable) -> ChangeLog:
+    """Order lines, of which those that came with a page's current answer are current."""
+
+    def current(rows: DataFrame) -> DataFrame:
+        return rows.join(cart_page_log(pages).read(), ["response_id", "batch"], "left_semi")
+
+    return ChangeLog(lines, current)
+
+
 def ingest_cart_pages(
     responses: DataFrame, pages: StoredTable, lines: StoredTable, set_aside: StoredTable
 ) -> DataStreamWriter:
     """Keep each cart page's summary and order lines from its usable answer with the greatest id.
 
-    All other kinds of response go to ``set_aside`` with a ``reason``.
+    They are read through :func:`cart_page_log` and :func:`cart_line_log`. All other kinds of
+    response go to ``set_aside`` with a ``reason``.
     """
 
-    def newest_answers(summaries: DataFrame) -> DataFrame:
-        return greatest_row(summaries, CART_PAGE, PAGE_MEASURES)
-
     def take_carts(carts: DataFrame, batch: int) -> None:
-        merge_partitions(pages, newest_answers(_summarize(carts)), SNAPSHOT, newest_answers, batch)
-        days = pages.changed_partitions()
+        # The batch tells apart two deliveries of one answer.
+        stamp = {"batch": F.lit(batch).cast("long")}
         new_lines = records.order_lines(carts, keep=[*CART_PAGE, "response_id"])
-        known = lines.read_partitions(days).unionByName(new_lines) if lines.exists() else new_lines
-        answers = pages.read_partitions(days).select("response_id")
-        current = known.join(answers, "response_id", "left_semi")
-        lines.replace_partitions(current, SNAPSHOT, days, batch)
+        cart_page_log(pages).add(_summarize(carts).withColumns(stamp), batch)
+        cart_line_log(lines, pages).add(new_lines.withColumns(stamp), batch)
 
     def ingest(arrived: DataFrame, batch: int) -> None:
         if lines.has_applied(batch):
@@ -93,21 +104,16 @@ def maintain_category_sums(
     return for_each_batch(orders, sums, update)
 
 
+def user_log(dimension: StoredTable) -> ChangeLog:
+    """Rows of users, of which each user's from their newest snapshot is current."""
+    return ChangeLog(dimension, lambda rows: greatest_row(rows, ["user_id"], USER_PREFERENCE))
+
+
 def upsert_users(users: DataFrame, dimension: StoredTable) -> DataStreamWriter:
-    """Keep one row per user, from their newest snapshot. An old row never overwrites a newer."""
+    """Keep one row per user, read through :func:`user_log`. An old row never overwrites a newer."""
+    log = user_log(dimension)
 
     def upsert(arrived: DataFrame, batch: int) -> None:
-        if dimension.has_applied(batch):
-            return
-        arrived = arrived.where(F.col("user_id").isNotNull())
-        if not dimension.exists():
-            dimension.replace(greatest_row(arrived, ["user_id"], USER_PREFERENCE), batch)
-            return
-        # Users that the batch does not mention are copied over without being regrouped.
-        stored, mentioned = dimension.read(), arrived.select("user_id").distinct()
-        contenders = stored.join(mentioned, "user_id", "left_semi").unionByName(arrived)
-        winners = greatest_row(contenders, ["user_id"], USER_PREFERENCE)
-        others = stored.join(mentioned, "user_id", "left_anti")
-        dimension.replace(others.unionByName(winners), batch)
+        log.add(log.resolve(arrived.where(F.col("user_id").isNotNull())), batch)
 
     return for_each_batch(users, dimension, upsert)

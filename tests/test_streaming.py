@@ -10,15 +10,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from starmart.jobs.load import load_table
 from starmart.operators.frames import small_table
-from starmart.queries import sql_statement, streams
-from starmart.schemas import SHOP_ORDERS
+from starmart.queries import available_queries, sql_statement
+from starmart.schemas import SALES_STAR, SHOP_ORDERS
+from starmart.session import scratch_folder
 from starmart.sources.exports import EXPORT_SCHEMAS, Exports
+from starmart.storage.lake import LakeTable
 from starmart.storage.warehouse import StoredTable
 from starmart.streaming import feeds, sales, shop
-from tests.support import assert_matches_sql, assert_rows, rows_of
+from starmart.streaming.change_log import ChangeLog
+from tests.support import assert_matches_sql, assert_rows, rows_of, sql_rows, table_of
 
 NEW_YEAR = datetime(2024, 1, 1)
+STREAMS = [query for name, query in available_queries().items() if name.startswith("stream_")]
 
 
 def feed(spark, job, *deliveries: list[tuple[int, int]]) -> None:
@@ -32,26 +37,33 @@ def feed(spark, job, *deliveries: list[tuple[int, int]]) -> None:
     feeds.backfill(table, F.col("channel_id"), job)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        streams.stream_daily_channel_revenue,
-        streams.stream_daily_close,
-        streams.stream_top_products,
-        streams.stream_customer_spells,
-        streams.stream_cart_pages,
-        streams.stream_category_mart,
-    ],
-)
+def rows_written(table: StoredTable) -> list[int]:
+    return [version.rows_written for version in table.history()][::-1]
+
+
+def feed_again(rows, repeated, job) -> None:
+    """Deliver all rows, and then some of them a second time."""
+    inbox = scratch_folder(rows.sparkSession, "inbox").path
+    for number, delivery in enumerate((rows, repeated)):
+        delivery.write.parquet(f"{inbox}/{number}")
+        feeds.catch_up(job(feeds.read_arrivals(rows.sparkSession, inbox, rows.schema)))
+
+
+@pytest.mark.parametrize("query", STREAMS)
 def test_a_crash_after_each_write_of_a_batch_doubles_nothing(spark, odd_folder, query):
-    publish, catch_up, crashed = StoredTable.publish, feeds.catch_up, set()
+    catch_up, crashed = feeds.catch_up, set()
 
-    def publish_then_crash(table, version, batch=None, **notes):
-        published = publish(table, version, batch, **notes)
-        if batch == 1 and table.name not in crashed:
-            crashed.add(table.name)
-            raise OSError("power cut")
-        return published
+    def crashing_once(owner: type, method: str):
+        write = getattr(owner, method)
+
+        def write_then_crash(table, content, batch=None, *more, **notes):
+            written = write(table, content, batch, *more, **notes)
+            if batch == 1 and table.name not in crashed:
+                crashed.add(table.name)
+                raise OSError("power cut")
+            return written
+
+        return mock.patch.object(owner, method, write_then_crash)
 
     def restart_until_done(writer) -> None:
         try:
@@ -61,7 +73,8 @@ def test_a_crash_after_each_write_of_a_batch_doubles_nothing(spark, odd_folder,
             restart_until_done(writer)
 
     with (
-        mock.patch.object(StoredTable, "publish", publish_then_crash),
+        crashing_once(StoredTable, "publish"),
+        crashing_once(LakeTable, "land_micro_batch"),
         mock.patch.object(feeds, "catch_up", restart_until_done),
     ):
         result = query(spark, odd_folder)
@@ -77,20 +90,23 @@ def test_stored_lines_are_those_of_each_pages_last_answer(spark, warehouse, odd_
         F.col("response_id") % 2,
         lambda stream: shop.ingest_cart_pages(stream, pages, lines, aside),
     )
-    stored = lines.read().select("store_id", "snapshot_date", *SHOP_ORDERS.names)
-    assert_matches_sql(stored, sql_statement("explode_cart_lines"), odd_folder)
+    log, names = shop.cart_line_log(lines, pages), ["store_id", "snapshot_date", *SHOP_ORDERS.names]
+    assert_matches_sql(log.read().select(*names), sql_statement("explode_cart_lines"), odd_folder)
+    log.compact()
+    assert_matches_sql(lines.read().select(*names), sql_statement("explode_cart_lines"), odd_folder)
 
     errors = responses.where("endpoint = 'carts' AND http_status <> 200")
     assert_rows(aside.read().where("reason = 'http_error'").drop("reason"), rows_of(errors))
 
 
-def test_a_late_sale_joins_two_spells_across_quarters(spark, warehouse):
-    spells = warehouse.table("models", "spells")
+def test_a_late_sale_joins_two_spells_and_writes_one_row(spark, warehouse):
+    spells = sales.spell_log(warehouse.table("models", "spells"))
     early, bridge = [(70, 0), (130, 0), (161, 0)], [(100, 0)]
     feed(spark, lambda stream: sales.customer_spells(stream, spells), early, bridge)
     alone = date(2024, 6, 10)
     expected = [(date(2024, 3, 11), date(2024, 5, 10), 3), (alone, alone, 1)]
     assert_rows(spells.read().select("first_day", "last_day", "sale_rows"), expected)
+    assert rows_written(spells.table) == [3, 1]
 
 
 def test_a_closed_day_never_changes(spark, warehouse):
@@ -100,3 +116,55 @@ def test_a_closed_day_never_changes(spark, warehouse):
     assert_rows(closed.read(), [(date(2024, 1, 1), 1, 2, 2)])
     assert_rows(still_open.read(), [(date(2024, 1, 2), 1, 1, 1)])
     assert_rows(aside.read().select(F.day("committed_at")), [(9,), (4,)])
+
+
+def test_one_more_user_row_writes_one_row(spark, warehouse, small_folder):
+    users, table = Exports(spark, small_folder)["shop_users"], warehouse.table("core", "users")
+    feed_again(users, users.dropna().limit(1), lambda stream: shop.upsert_users(stream, table))
+    assert rows_written(table) == [shop.user_log(table).read().count(), 1]
+
+
+def test_one_more_cart_page_writes_only_its_own_lines(spark, warehouse, small_folder):
+    pages, lines, aside = (warehouse.table("core", name) for name in ("pages", "lines", "aside"))
+    responses = Exports(spark, small_folder)["api_pages"]
+    summaries = sql_rows(sql_statement("stream_cart_pages"), small_folder)
+    line_count, response_id = min((row[6], row[3]) for row in summaries if row[6])
+    feed_again(
+        responses,
+        responses.where(F.col("response_id") == response_id),
+        lambda stream: shop.ingest_cart_pages(stream, pages, lines, aside),
+    )
+    assert (rows_written(pages)[1:], rows_written(lines)[1:]) == ([1], [line_count])
+    assert shop.cart_line_log(lines, pages).read().count() == sum(row[6] for row in summaries)
+
+
+def test_one_late_sale_rewrites_its_week_and_ranks_its_windows(spark, warehouse):
+    weekly, leaders = warehouse.table("core", "weekly"), warehouse.table("models", "leaders")
+    products = table_of(spark, [(1, "pen")], "prod_id long, prod_name string")
+    with mock.patch.object(sales, "best_of_windows", wraps=sales.best_of_windows) as ranking:
+        feed(
+            spark,
+            lambda stream: sales.sliding_top_products(stream, products, weekly, leaders),
+            [(7 * week, 0) for week in range(30)],
+            [(70, 300)],
+        )
+    assert rows_written(weekly) == [30, 1]
+    assert ranking.call_args.args[0].count() == 7
+    totals = leaders.read().groupBy("total_sold").count()
+    assert_rows(totals, [(1, 2), (2, 2), (3, 2), (4, 23), (5, 4)])
+
+
+def test_a_log_is_compacted_when_it_has_grown_fourfold(spark, warehouse):
+    log = ChangeLog(warehouse.table("core", "log"), lambda rows: rows.distinct())
+    for batch in (0, 1, 2, 3, 4, 4, 5):
+        log.add(spark.range(2), batch)
+    assert [version.table_rows for version in log.table.history()] == [4, 2, 10, 8, 6, 4, 2]
+    assert_rows(log.read(), [(0,), (1,)])
+
+
+def test_streamed_sales_are_deltas_like_any_other(spark, lake, warehouse):
+    table = lake.table("sales", "sales")
+    feed(spark, lambda stream: sales.land_sales(stream, table), [(0, 0)], [(1, 1), (40, 40)])
+    table.compact("time_id")
+    assert (table.bookmark(), table.read_rows().count()) == (NEW_YEAR + timedelta(40), 3)
+    assert load_table(SALES_STAR, "sales", lake, warehouse).table_rows == 3
