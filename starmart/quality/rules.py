@@ -6,11 +6,12 @@ models that have those columns, so a calendar that all stores share is tested on
 
 from __future__ import annotations
 
+import tomllib
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import columns_among, stack
@@ -39,9 +40,9 @@ class NotNull:
         """Add a column, named after ``reason``, that says whether a row breaks this rule."""
         return rows.withColumn(self.reason, F.isnull(self.column))
 
-    def failures(self, models: Models, scope: Sequence[str] = ()) -> DataFrame:
-        nulls = F.count_if(F.col(self.column).isNull())
-        return models[self.model].groupBy(*scope).agg(nulls.alias("failures"))
+    def failures(self, value: Column, rows: Column, is_known: Column) -> Column:
+        """What a value on so many rows adds to the failures, or null."""
+        return F.when(value.isNull(), rows)
 
 
 @dataclass(frozen=True)
@@ -56,16 +57,15 @@ class Unique:
         """Each repeated value with its ``occurrences`` and their distinct ``versions``."""
         rows = models[self.model].where(F.col(self.column).isNotNull())
         return (
-            _rows_per_value(rows, rows.columns)
+            rows.groupBy(*rows.columns)
+            .agg(F.count("*").alias("_rows"))
             .groupBy(*scope, self.column)
             .agg(F.sum("_rows").alias("occurrences"), F.count("*").alias("versions"))
             .where(F.col("occurrences") > 1)
         )
 
-    def failures(self, models: Models, scope: Sequence[str] = ()) -> DataFrame:
-        is_repeated = F.col(self.column).isNotNull() & (F.col("_rows") > 1)
-        values = _rows_per_value(models[self.model], [*scope, self.column])
-        return values.groupBy(*scope).agg(F.count_if(is_repeated).alias("failures"))
+    def failures(self, value: Column, rows: Column, is_known: Column) -> Column:
+        return F.when(value.isNotNull() & (rows > 1), 1)
 
 
 @dataclass(frozen=True)
@@ -96,13 +96,8 @@ class Relationship:
         known = self.known_keys(models)
         return flag_unmatched(rows, known, [self.column], self.reason, keys_from=models[self.model])
 
-    def failures(self, models: Models, scope: Sequence[str] = ()) -> DataFrame:
-        keys = [*scope, self.column]
-        known = self.known_keys(models, scope).withColumn("_known", F.lit(True))
-        values = _rows_per_value(models[self.model], keys).join(known, keys, "left")
-        is_orphan = F.col(self.column).isNotNull() & F.col("_known").isNull()
-        orphans = F.coalesce(F.sum(F.when(is_orphan, F.col("_rows"))), F.lit(0))
-        return values.groupBy(*scope).agg(orphans.alias("failures"))
+    def failures(self, value: Column, rows: Column, is_known: Column) -> Column:
+        return F.when(value.isNotNull() & ~is_known, rows)
 
 
 RowRule = NotNull | Relationship
@@ -134,17 +129,35 @@ SALE_RULES: tuple[RowRule, ...] = (
 )
 
 
+def parse_rules(text: str) -> list[Rule]:
+    """The rules that a TOML document declares, in a table for each model::
+
+    [fct_orders]
+    not_null = ["cart_id"]
+    unique = []
+    relationships = { product_id = "dim_products", buyer = "dim_users.user_id" }
+    """
+    rules: list[Rule] = []
+    for model, declared in tomllib.loads(text).items():
+        if unknown := declared.keys() - {NotNull.name, Unique.name, Relationship.name}:
+            raise ValueError(f"{model} declares the unknown rules {', '.join(sorted(unknown))}")
+        for kind in (NotNull, Unique):
+            rules += [kind(model, column) for column in declared.get(kind.name, ())]
+        for column, parent in declared.get(Relationship.name, {}).items():
+            rules.append(Relationship(model, column, *parent.split(".")))
+    if not rules:
+        raise ValueError("No rule is declared")
+    return rules
+
+
 def evaluate(rules: Iterable[Rule], models: Models, scope: Sequence[str] = ()) -> DataFrame:
     """One row per rule and value of ``scope``, with its ``failures`` and whether it ``passed``."""
+    by_model: dict[str, list[Rule]] = {}
+    for rule in rules:
+        by_model.setdefault(rule.model, []).append(rule)
     outcomes = [
-        rule.failures(models, columns_among(models[rule.model], scope)).withColumns(
-            {
-                "model": F.lit(rule.model),
-                "column_name": F.lit(rule.column),
-                "rule": F.lit(rule.name),
-            }
-        )
-        for rule in rules
+        _failures(own, models, columns_among(models[model], scope))
+        for model, own in by_model.items()
     ]
     passed = (F.col("failures") == 0).alias("passed")
     report = stack(outcomes, allow_missing=True)
@@ -170,5 +183,55 @@ def with_reasons(rows: DataFrame, rules: Sequence[RowRule], parents: Models) ->
     return with_flags(rows, rules, parents).select(*rows.columns, reasons.alias("reasons"))
 
 
-def _rows_per_value(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+def _failures(rules: Sequence[Rule], models: Models, scope: Sequence[str]) -> DataFrame:
+    """The failures of all rules of one model, from a single scan of it.
+
+    One grouped count finds how many rows have each value of each tested column. The parents' keys
+    are grouped along with them, so that no join is needed either.
+    """
+    slots = {rule.column: f"_value{number}" for number, rule in enumerate(rules)}
+    numbers = {column: number for number, column in enumerate(slots)}
+    compared = {rule.column for rule in rules if not isinstance(rule, NotNull)}
+    tested = F.col("_tested")
+
+    def cell(column: str) -> Column:
+        value = F.col(column) if column in compared else F.when(F.isnotnull(column), True)
+        return F.when(tested == numbers[column], value).alias(slots[column])
+
+    cells = models[rules[0].model].withColumn("_tested", F.explode(F.lit([*numbers.values()])))
+    parents = [
+        models[rule.parent].select(
+            *scope,
+            F.lit(numbers[rule.column]).alias("_tested"),
+            F.col(rule.parent_column or rule.column).alias(slots[rule.column]),
+            F.lit(_bit(rule, rules)).alias("_parents"),
+        )
+        for rule in rules
+        if isinstance(rule, Relationship)
+    ]
+    own = cells.select(*scope, tested, *map(cell, slots), F.lit(0).alias("_parents"))
+    values = (
+        stack([own, *parents], allow_missing=True)
+        .groupBy(*scope, tested, *slots.values())
+        .agg(F.count_if(F.col("_parents") == 0).alias("_rows"), F.bit_or("_parents").alias("_in"))
+        .where(F.col("_rows") > 0)
+    )
+
+    def outcome(rule: Rule) -> Column:
+        is_known = F.col("_in").bitwiseAND(_bit(rule, rules)) != 0
+        failures = rule.failures(F.col(slots[rule.column]), F.col("_rows"), is_known)
+        total = F.sum(F.when(tested == numbers[rule.column], failures))
+        return F.struct(
+            F.lit(rule.model).alias("model"),
+            F.lit(rule.column).alias("column_name"),
+            F.lit(rule.name).alias("rule"),
+            F.coalesce(total, F.lit(0)).alias("failures"),
+        )
+
+    report = values.groupBy(*scope).agg(F.array(*map(outcome, rules)).alias("_outcomes"))
+    return report.select(*scope, F.inline("_outcomes"))
+
+
+def _bit(rule: Rule, rules: Sequence[Rule]) -> int:
+    """A bit that tells a rule from the others on its column."""
+    return 1 << [other for other in rules if other.column == rule.column].index(rule)
