@@ -9,26 +9,31 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructType
 
-_END_MARK = "end of document"
+_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]{1,3})?\z"
+_FAULTS = "array<struct<reason: string, field_name: string>>"
 
 
-def parse_document(text: Column) -> Column:
-    """Parse ``text`` as the first element of an array that ends in a known mark.
+def parse_document(spark: SparkSession, text: Column) -> Column:
+    """Parse ``text`` as the middle of an array that begins and ends with a hash of that text.
 
-    The parser stops after one value. Only reaching the mark proves that nothing trails it.
+    The parser stops after one value. Only reaching the second hash, which a text cannot hold of
+    itself, proves that nothing trails it. JSON lets an object repeat a key, and the last value
+    counts. Spark allows that only by a setting, which is turned on in the session given.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark, comma = F.xxhash64(text).cast("string"), F.lit(",")
+    return F.try_parse_json(F.concat(F.lit("["), mark, comma, text, comma, mark, F.lit("]")))
 
 
 def member(document: Column, name: Column, sql_type: str) -> Column:
     """A top-level member of a parsed document; null if the text was not one well-formed object."""
-    reached_mark = F.try_variant_get(document, "$[1]", "string") == _END_MARK
-    path = F.when(name.rlike('^[^"?]+$'), F.concat(F.lit('$[0]["'), name, F.lit('"]')))
-    return F.when(reached_mark, F.try_variant_get(document, path, sql_type))
+    opening, closing = (F.try_variant_get(document, path, "string") for path in ("$[0]", "$[2]"))
+    path = F.when(name.rlike('^[^"?]+$'), F.concat(F.lit('$[1]["'), name, F.lit('"]')))
+    return F.when(opening == closing, F.try_variant_get(document, path, sql_type))
 
 
 def untyped(data_type: DataType) -> str:
@@ -54,7 +59,13 @@ def typed(picked: Column, data_type: DataType) -> Column:
         text = picked.try_cast("string")
         is_nested = F.left(text, F.lit(1)).isin("{", "[") & (F.to_json(picked) == text)
         return F.when(~is_nested, text)
-    return picked.try_cast(data_type)
+    number = picked.try_cast(data_type)
+    if isinstance(data_type, LongType):
+        exact = picked.try_cast("decimal(38, 19)")
+        number = F.coalesce(number, F.when(exact % 1 == 0, exact.try_cast(data_type)))
+    if isinstance(data_type, DoubleType):
+        number = F.when(F.abs(number) < float("inf"), number)
+    return F.when(picked.rlike(_NUMBER), number)
 
 
 def has_null(value: Column, data_type: DataType) -> Column:
@@ -64,3 +75,32 @@ def has_null(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, ArrayType):
         return value.isNull() | F.exists(value, lambda item: has_null(item, data_type.elementType))
     return value.isNull()
+
+
+def field_faults(value: Column, required: StructType, prefix: str = "") -> Column:
+    """The ``reason`` and dotted ``field_name`` of each required field that a variant fails to give.
+
+    The reason is ``absent``, ``null_value`` or ``unreadable``. A value that is no object has all
+    its fields absent.
+    """
+
+    def faults(name: str, data_type: DataType) -> Column:
+        field, nested = F.try_variant_get(value, f"$.{name}", "variant"), f"{prefix}{name}."
+        if isinstance(data_type, StructType):
+            read, within = field.try_cast("struct<>"), field_faults(field, data_type, nested)
+        elif isinstance(data_type, ArrayType):
+            read = field.try_cast("array<variant>")
+            each = F.transform(read, lambda item: field_faults(item, data_type.elementType, nested))
+            within = F.array_distinct(F.flatten(each))
+        else:
+            read = typed(field.try_cast(untyped(data_type)), data_type)
+            within = F.array().cast(_FAULTS)
+        reason = (
+            F.when(field.isNull(), "absent")
+            .when(F.is_variant_null(field), "null_value")
+            .otherwise("unreadable")
+        )
+        fault = F.array(F.struct(reason.alias("reason"), F.lit(prefix + name).alias("field_name")))
+        return F.when(read.isNull(), fault).otherwise(within)
+
+    return F.concat(*[faults(field.name, field.dataType) for field in required])

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.jobs.attempts import finish_each
 from starmart.operators.frames import stack
 from starmart.quality.rules import Models, RowRule, with_reasons
 from starmart.schemas import API_RECORDS
-from starmart.sources.records import rejected_records
+from starmart.session import materialize
+from starmart.sources.records import read_records, rejected_records
 from starmart.storage.warehouse import StoredTable
 
 
@@ -33,6 +35,14 @@ def load_validated(
     fact.append(checked.where(is_valid).drop("reasons"), batch)
 
 
-def quarantine_api_records(responses: DataFrame, quarantine: StoredTable) -> None:
-    """Replace the quarantine with the invalid records of all endpoints, JSON included."""
-    quarantine.replace(stack(rejected_records(responses, endpoint) for endpoint in API_RECORDS))
+def decode_with_quarantine(
+    responses: DataFrame, quarantine: StoredTable, endpoints: Sequence[str] = tuple(API_RECORDS)
+) -> dict[str, DataFrame]:
+    """Each endpoint's records, decoded once. The invalid ones also replace the quarantine."""
+    decoded = finish_each(
+        responses.sparkSession,
+        endpoints,
+        lambda endpoint: materialize(read_records(responses, endpoint), endpoint),
+    )
+    quarantine.replace(stack(rejected_records(decoded[name], name) for name in endpoints))
+    return decoded

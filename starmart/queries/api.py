@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import nth_day
-from starmart.jobs.quarantine import quarantine_api_records
+from starmart.jobs.quarantine import decode_with_quarantine
 from starmart.operators.calendar import FIRST_SHOP_DAY
 from starmart.operators.frames import present
 from starmart.quality.profiles import api_field_counts
@@ -23,7 +23,8 @@ def rest_paged_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_page_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every entry of the product pages with its declared fields, null where unreadable."""
-    entries = _records(spark, folder, "products").where(present("record_index"))
+    decoded = records.read_records(Exports(spark, folder)["api_pages"], "products")
+    entries = decoded.where(present("record_index"))
     return entries.select("response_id", F.col("record_index").cast("long"), "record.*")
 
 
@@ -53,7 +54,7 @@ def order_date_from_id(spark: SparkSession, folder: str) -> DataFrame:
 def api_record_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the records that lack required fields; say where each is and what is wrong."""
     quarantine = scratch_warehouse(spark).table("audit", "rejected_records")
-    quarantine_api_records(Exports(spark, folder)["api_pages"], quarantine)
+    decode_with_quarantine(Exports(spark, folder)["api_pages"], quarantine)
     return quarantine.read().select("response_id", "record_index", "endpoint", "bad_fields")
 
 
@@ -63,4 +64,7 @@ def api_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, folder: str, endpoint: str) -> DataFrame:
-    return records.read_records(Exports(spark, folder)["api_pages"], endpoint)
+    """An endpoint's decoded records, after the invalid ones have been set aside."""
+    responses = Exports(spark, folder)["api_pages"]
+    quarantine = scratch_warehouse(spark).table("audit", "rejected_records")
+    return decode_with_quarantine(responses, quarantine, [endpoint])[endpoint]

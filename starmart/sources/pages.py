@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.json_values import member, parse_document
+from starmart.functions.json_values import member, parse_document, typed
 from starmart.operators.frames import computed_once, expand
+from starmart.schemas import WHOLE
 from starmart.session import materialize
 
 PAGE_SIZE = 100
@@ -22,8 +23,8 @@ PAGE = [*PULL, "page_skip"]
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add each response's parsed ``document``, its ``record_count`` and its ``stated_total``."""
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
-    parsed = computed_once(responses, document=parse_document(body))
-    total = member(F.col("document"), F.lit("total"), "string").try_cast("long")
+    parsed = computed_once(responses, document=parse_document(responses.sparkSession, body))
+    total = typed(member(F.col("document"), F.lit("total"), "string"), WHOLE)
     # Reading the records as empty structs counts them without copying them.
     count = F.array_size(page_records("struct<>")).cast("long")
     return computed_once(parsed, record_count=count, stated_total=total)

@@ -7,10 +7,10 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from starmart.functions.dates import nth_day
-from starmart.functions.json_values import has_null, typed, untyped
+from starmart.functions.json_values import field_faults, has_null, typed, untyped
 from starmart.operators.calendar import FIRST_SHOP_DAY
 from starmart.operators.frames import computed_once
 from starmart.schemas import API_RECORDS, OPTIONAL_API_FIELDS
@@ -23,26 +23,34 @@ def decode_records(pages: DataFrame, endpoint: str) -> DataFrame:
     """One row per entry of each page's array, next to the page's own columns.
 
     ``record`` has the entry's declared fields. ``bad_fields`` lists the required ones that are
-    absent, null or unreadable as their type, or have such a part. An empty page keeps one row,
-    with a null ``record_index``, because its stated total still counts.
+    absent, null or unreadable as their type, or have such a part; such an entry also keeps its
+    ``record_json``. An empty page keeps one row, with a null ``record_index``, because its stated
+    total still counts.
     """
-    entries = F.posexplode_outer(_typed_records(endpoint)).alias("record_index", "record")
-    bad_fields = F.when(F.col("record_index").isNotNull(), _bad_fields(F.col("record"), endpoint))
-    return pages.select("*", entries).drop("document").withColumn("bad_fields", bad_fields)
-
-
-def _typed_records(endpoint: str) -> Column:
     schema = API_RECORDS[endpoint]
-    return typed(page_records(untyped(schema)), ArrayType(schema))
+
+    def judged(record: Column) -> Column:
+        required = _required_fields(endpoint)
+        bad = [F.when(has_null(record[one.name], one.dataType), one.name) for one in required]
+        return F.struct(record.alias("record"), F.concat_ws(",", *bad).alias("bad_fields"))
+
+    decoded = F.transform(typed(page_records(untyped(schema)), ArrayType(schema)), judged)
+    # Only the rare page with an invalid entry is taken apart a second time.
+    is_spoiled = F.array_max("decoded.bad_fields") != ""
+    as_sent = F.when(is_spoiled, page_records("variant")).otherwise(F.array()).alias("as_sent")
+    entries = F.posexplode_outer(F.arrays_zip("decoded", as_sent)).alias("record_index", "entry")
+    own = pages.drop("document").columns
+    return (
+        computed_once(pages, decoded=decoded)
+        .select(*own, entries)
+        .select(*own, "record_index", "entry.decoded.*", "entry.as_sent")
+        .withColumn("record_json", F.when(~is_valid(), F.to_json("as_sent")))
+        .drop("as_sent")
+    )
 
 
-def _bad_fields(record: Column, endpoint: str) -> Column:
-    bad = [
-        F.when(has_null(record[field.name], field.dataType), field.name)
-        for field in API_RECORDS[endpoint]
-        if field.name not in OPTIONAL_API_FIELDS
-    ]
-    return F.concat_ws(",", *bad)
+def _required_fields(endpoint: str) -> StructType:
+    return StructType([one for one in API_RECORDS[endpoint] if one.name not in OPTIONAL_API_FIELDS])
 
 
 def read_records(responses: DataFrame, endpoint: str) -> DataFrame:
@@ -54,19 +62,18 @@ def is_valid() -> Column:
     return F.col("bad_fields") == ""
 
 
-def rejected_records(responses: DataFrame, endpoint: str) -> DataFrame:
-    """An endpoint's invalid records, with where they came from, what is wrong and their JSON."""
-    verdicts = F.transform(_typed_records(endpoint), lambda record: _bad_fields(record, endpoint))
-    pages = computed_once(usable_pages(responses, endpoint), bad_fields=verdicts)
-    entries = F.arrays_zip("bad_fields", page_records("variant").alias("as_sent"))
-    origin = [*STORE_DAY, "response_id", "endpoint"]
-    return (
-        pages.where(F.array_max("bad_fields") != "")
-        .select(*origin, F.posexplode(entries).alias("record_index", "entry"))
-        .select(*origin, F.col("record_index").cast("long"), "entry.*")
-        .where(~is_valid())
-        .withColumn("record_json", F.to_json("as_sent"))
-        .drop("as_sent")
+def rejected_records(records: DataFrame, endpoint: str) -> DataFrame:
+    """The invalid ones among decoded records: where they came from, their JSON and ``faults``."""
+    faults = field_faults(F.col("as_sent"), _required_fields(endpoint))
+    invalid = computed_once(records.where(~is_valid()), as_sent=F.try_parse_json("record_json"))
+    return invalid.select(
+        *STORE_DAY,
+        "response_id",
+        "endpoint",
+        F.col("record_index").cast("long"),
+        "bad_fields",
+        "record_json",
+        faults.alias("faults"),
     )
 
 

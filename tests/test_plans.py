@@ -8,8 +8,9 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import DataFrame
 
-from starmart.queries import api, merges, quality, reports
+from starmart.queries import merges, quality, reports
 from starmart.sources.exports import ExportedSales, Exports
+from starmart.sources.records import order_lines, read_records
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -44,7 +45,7 @@ def test_a_filter_on_the_snapshot_date_skips_folders(spark, lake):
 
 
 def test_pages_are_parsed_once_and_outside_python(spark, small_folder):
-    lines = api.explode_cart_lines(spark, small_folder)
+    lines = order_lines(read_records(Exports(spark, small_folder)["api_pages"], "carts"))
     operators = operators_of(lines)
     assert plan_of(lines).count("parseJson") == 1
     assert operators.count("Exchange") == 1
@@ -52,6 +53,12 @@ def test_pages_are_parsed_once_and_outside_python(spark, small_folder):
     assert not [name for name in operators if "Python" in name]
 
 
+def test_all_rules_of_a_fact_share_one_scan_and_need_no_join(spark, small_folder):
+    plan = plan_of(quality.quality_report(spark, small_folder))
+    assert plan.count("sales_facts.parquet") == 1
+    assert "Join" not in plan
+
+
 def test_losers_of_a_category_are_dropped_before_the_shuffle(spark, small_folder):
     operators = operators_of(reports.top_products_per_category(spark, small_folder))
     assert operators.count("WindowGroupLimit") == 2
