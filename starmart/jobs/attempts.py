@@ -16,11 +16,12 @@ Result = TypeVar("Result")
 
 
 class TablesFailedError(RuntimeError):
-    """Some tables of a job failed. The others were finished."""
+    """Some tables of a job failed. The others were finished, with these ``results``."""
 
-    def __init__(self, failures: Mapping[str, str]) -> None:
+    def __init__(self, failures: Mapping[str, str], results: Mapping | None = None) -> None:
         super().__init__("; ".join(f"{table}: {problem}" for table, problem in failures.items()))
         self.failures = dict(failures)
+        self.results = dict(results or {})
 
 
 def attempt_each(
@@ -44,7 +45,8 @@ def finish_each(
     errors = {name: error for name, error in outcomes.items() if isinstance(error, Exception)}
     if errors:
         problems = {name: describe(error) for name, error in errors.items()}
-        raise TablesFailedError(problems) from ExceptionGroup("causes", list(errors.values()))
+        results = {name: result for name, result in outcomes.items() if name not in errors}
+        raise TablesFailedError(problems, results) from ExceptionGroup("causes", [*errors.values()])
     return outcomes
 
 

@@ -6,22 +6,28 @@ are sorted, because a folder per store would mean millions of tiny files.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.jobs.attempts import finish_each
 from starmart.operators.calendar import calendar, today
-from starmart.operators.frames import labelled
+from starmart.operators.frames import labelled, stack
 from starmart.operators.joins import lookup
 from starmart.operators.snapshots import SNAPSHOT, snapshot_dates
 from starmart.schemas import API_RECORDS, STORES_STAR
 from starmart.session import materialize
 from starmart.sources import records
+from starmart.sources.pages import PULL
 from starmart.sources.records import STORE_DAY
 from starmart.storage.lake import Lake, LakeTable
+from starmart.storage.warehouse import StoredTable, Warehouse
+
+PULL_REFUSALS = "pull_refusals"
+REJECTED_RECORDS = "rejected_records"
 
 # The endpoint behind each lake table, and what turns its records into the table's rows.
 _PULLED_TABLES = {
@@ -31,78 +37,111 @@ _PULLED_TABLES = {
 }
 
 
-def extract_shops(responses: DataFrame, lake: Lake, dates: DataFrame | None = None) -> DataFrame:
+class _Endpoint(NamedTuple):
+    """What one endpoint's pulls came to."""
+
+    report: DataFrame
+    rejected: DataFrame
+    pulls: DataFrame
+
+
+def extract_shops(
+    responses: DataFrame, lake: Lake, warehouse: Warehouse, dates: DataFrame | None = None
+) -> DataFrame:
     """Land every sound pull, and report each pull's ``status`` and ``row_count`` in the lake.
 
     The status is ``incomplete`` (the records do not add up to the stated total), ``invalid`` (one
-    lacks a required field), ``empty`` or ``landed``. Landing a store's day again replaces just
-    that. The calendar ``dates`` is landed once per day and shared by all stores.
+    lacks a required field), ``empty`` or ``landed``. The warehouse's audit layer gets every reason
+    for a refusal in ``pull_refusals``, and the invalid records in ``rejected_records``. Extracting
+    a store's day again replaces just that. The calendar ``dates`` is landed once per day and
+    shared by all stores.
     """
     pulled = responses.where(F.col("endpoint").isin(*API_RECORDS))
     days = snapshot_dates(pulled) or [today()]
 
-    def extract(name: str) -> DataFrame:
+    def extract(name: str) -> _Endpoint | DataFrame:
         table = lake.table(STORES_STAR.name, name)
         if name in _PULLED_TABLES:
             return _land_pulls(pulled, table, days)
         return _land_calendar(calendar(lake.spark) if dates is None else dates, pulled, table, days)
 
-    report = labelled(finish_each(lake.spark, STORES_STAR.tables, extract), "table_name")
+    landed = finish_each(lake.spark, STORES_STAR.tables, extract)
+    endpoints = {name: landed[name] for name in _PULLED_TABLES}
+    findings = _findings(endpoints)
+    finish_each(
+        lake.spark,
+        findings,
+        lambda name: _replace_pulls(warehouse.table("audit", name), findings[name], pulled, days),
+    )
+    report = labelled(landed | {name: one.report for name, one in endpoints.items()}, "table_name")
     return report.select(*STORE_DAY, "table_name", "status", "row_count")
 
 
-def _judge_pulls(decoded: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``status`` of each pull that has a usable page."""
-    counted = decoded.groupBy(*STORE_DAY).agg(
-        F.count("record_index").eqNullSafe(F.max("stated_total")).alias("is_complete"),
-        F.count_if(~records.is_valid()).alias("invalid_records"),
-    )
-    filled = rows.select(*STORE_DAY, F.lit(True).alias("has_rows")).distinct()
+def _judge_pulls(decoded: DataFrame, responses: DataFrame, endpoint: str) -> DataFrame:
+    """The ``record_count``, ``stated_total`` and ``status`` of every pull, answered or not."""
+    has_rows = F.size("record.products") > 0 if endpoint == "carts" else F.isnotnull("record_index")
+    asked = responses.where(F.col("endpoint") == endpoint).select(*PULL)
+    count, total = F.count("record_index"), F.max("stated_total")
     status = (
-        F.when(~F.col("is_complete"), "incomplete")
-        .when(F.col("invalid_records") > 0, "invalid")
-        .when(F.col("has_rows").isNull(), "empty")
-        .otherwise("landed")
+        F.when(~count.eqNullSafe(total), "incomplete")
+        .when(F.bool_or(~records.is_valid()), "invalid")
+        .when(F.bool_or(has_rows), "landed")
+        .otherwise("empty")
+    )
+    return (
+        decoded.unionByName(asked, allowMissingColumns=True)
+        .groupBy(*PULL)
+        .agg(count.alias("record_count"), total.alias("stated_total"), status.alias("status"))
     )
-    return counted.join(filled, list(STORE_DAY), "left").select(*STORE_DAY, status.alias("status"))
 
 
-def _land_pulls(responses: DataFrame, table: LakeTable, days: Sequence[date]) -> DataFrame:
+def _land_pulls(responses: DataFrame, table: LakeTable, days: Sequence[date]) -> _Endpoint:
     endpoint, flatten = _PULLED_TABLES[table.name]
-    decoded = records.read_records(responses, endpoint).select(
-        *STORE_DAY, "stated_total", "record_index", "record", "bad_fields"
-    )
-    decoded = materialize(decoded, endpoint)
-    judged = materialize(_judge_pulls(decoded, flatten(decoded)), "pulls")
-    sound = judged.where(F.col("status") == "landed").select(*STORE_DAY)
+    decoded = materialize(records.read_records(responses, endpoint), endpoint)
+    pulls = materialize(_judge_pulls(decoded, responses, endpoint), "pulls")
+    sound = pulls.where(F.col("status") == "landed").select(*STORE_DAY)
 
     rows = lookup(flatten(decoded), sound, STORE_DAY, "left_semi")
     if table.batches():
-        rows = rows.unionByName(lookup(_on_days(table, days), sound, STORE_DAY, "left_anti"))
+        rows = rows.unionByName(lookup(table.read_days(days), sound, STORE_DAY, "left_anti"))
     table.land_snapshots(rows.sortWithinPartitions(SNAPSHOT, "store_id"), days)
 
-    pulls = responses.where(F.col("endpoint") == endpoint).select(*STORE_DAY).distinct()
-    counts = _on_days(table, days).groupBy(*STORE_DAY).agg(F.count("*").alias("rows"))
-    return (
-        pulls.join(judged, list(STORE_DAY), "left")
-        .join(counts, list(STORE_DAY), "left")
-        .select(
-            *STORE_DAY,
-            F.coalesce("status", F.lit("incomplete")).alias("status"),
-            F.when(F.col("status") == "landed", F.col("rows")).otherwise(0).alias("row_count"),
-        )
+    counts = table.read_days(days).groupBy(*STORE_DAY).agg(F.count("*").alias("rows"))
+    row_count = F.when(F.col("status") == "landed", F.col("rows")).otherwise(0).alias("row_count")
+    report = pulls.join(counts, list(STORE_DAY), "left").select(*STORE_DAY, "status", row_count)
+    return _Endpoint(report, records.rejected_records(decoded, endpoint), pulls)
+
+
+def _findings(endpoints: Mapping[str, _Endpoint]) -> dict[str, DataFrame]:
+    """The invalid records, and one row per refused pull, ``reason`` and ``field_name``."""
+    rejected = stack(endpoint.rejected for endpoint in endpoints.values())
+    pulls = stack(endpoint.pulls for endpoint in endpoints.values())
+    faults = (
+        rejected.select(*PULL, F.inline("faults"))
+        .groupBy(*PULL, "reason", "field_name")
+        .agg(F.count("*").alias("bad_records"))
+        .join(pulls.drop("status"), PULL)
     )
+    incomplete = pulls.where(F.col("status") == "incomplete").withColumnRenamed("status", "reason")
+    refusals = faults.unionByName(incomplete, allowMissingColumns=True)
+    return {REJECTED_RECORDS: rejected, PULL_REFUSALS: refusals}
+
+
+def _replace_pulls(
+    table: StoredTable, rows: DataFrame, responses: DataFrame, days: Sequence[date]
+) -> None:
+    """Put ``rows`` in place of what the table says about the pulls of these responses."""
+    if table.exists():
+        pulls = responses.select(*PULL).distinct()
+        rows = rows.unionByName(lookup(table.read_partitions(days), pulls, PULL, "left_anti"))
+    table.replace_partitions(rows, SNAPSHOT, days)
 
 
 def _land_calendar(
     dates: DataFrame, responses: DataFrame, table: LakeTable, days: Sequence[date]
 ) -> DataFrame:
     table.land_snapshots(dates.withColumn(SNAPSHOT, F.explode(F.lit(list(days)))))
-    counts = _on_days(table, days).groupBy(SNAPSHOT).agg(F.count("*").alias("row_count"))
+    counts = table.read_days(days).groupBy(SNAPSHOT).agg(F.count("*").alias("row_count"))
     store_days = responses.select(*STORE_DAY).distinct()
     # There is one broadcast row per day.
     return store_days.join(F.broadcast(counts), SNAPSHOT).withColumn("status", F.lit("landed"))
-
-
-def _on_days(table: LakeTable, days: Sequence[date]) -> DataFrame:
-    return table.read_history().where(F.col(SNAPSHOT).isin(list(days)))

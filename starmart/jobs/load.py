@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from starmart.jobs.attempts import TablesFailedError, attempt_each, describe
 from starmart.operators.frames import columns_among, no_rows, small_table
-from starmart.operators.high_water import above_high_water, later_than
-from starmart.operators.snapshots import SNAPSHOT, latest_snapshot
+from starmart.operators.high_water import above_own_marks, later_than
+from starmart.operators.joins import lookup
+from starmart.operators.snapshots import SNAPSHOT, snapshot_dates
 from starmart.schemas import TEXT, WHOLE, Star, columns
 from starmart.storage.lake import Batch, Lake, LakeTable, NothingLandedError
 from starmart.storage.warehouse import StoredTable, Version, Warehouse
@@ -96,62 +97,116 @@ def load_table(
         for batch in landed.batches(as_of):
             if batch.number > (last_loaded or 0):
                 stage_batch(landed, batch, staging)
-                append_fact(core, staging, star, batch.number, **notes)
+                append_fact(star, warehouse, batch.number, **notes)
         return core.version
 
-    stage_newest(star, landed, staging, as_of)
+    stage_newest(star, landed, warehouse, as_of)
     if name == star.fact:
-        return append_fact(core, staging, star, **notes)
-    version = core.replace(staging.read(), staged_rows=staging.version.table_rows, **notes)
-    log.info("Replaced %s with %d rows", core.name, version.table_rows)
-    return version
+        return append_fact(star, warehouse, **notes)
+    return replace_dimension(core, staging, **notes)
 
 
-def stage_batch(landed: LakeTable, batch: Batch, staging: StoredTable) -> None:
+def stage_batch(landed: LakeTable, batch: Batch, staging: StoredTable, **notes) -> None:
     """Make a lake batch the staging table. Its files never change, so they are not copied."""
     found = landed.read_batch(batch).count()
     if found != batch.row_count:
         raise DamagedBatchError(f"{batch.path} holds {found} of its {batch.row_count} rows")
-    staging.point_at(batch.path, batch.columns, batch.row_count)
+    staging.point_at(batch.path, batch.columns, batch.row_count, **notes)
 
 
 def stage_newest(
-    star: Star, landed: LakeTable, staging: StoredTable, as_of: date | None = None
+    star: Star, landed: LakeTable, warehouse: Warehouse, as_of: date | None = None
 ) -> None:
-    """Stage the newest snapshot, or for a star of many stores, each store's own newest."""
-    if as_of and not landed.batches(as_of):
+    """Stage the newest snapshot, or for a star of many stores, each store's own newest.
+
+    Nothing is read or written when nothing has landed since the last time.
+    """
+    staging, batches = warehouse.table("staging", landed.name), landed.batches(as_of)
+    if as_of and not batches:
         later = landed.batches()
         declared = no_rows(landed.spark, star.tables[landed.name])
         staging.replace(landed.read_batch(later[0]).limit(0) if later else declared)
         return
     batch = landed.latest(as_of)
+    lake_state = [batch.path, batches[-1].number]
+    if staging.exists() and staging.version.notes.get("lake_state") == lake_state:
+        return
     if star.scope and columns_among(landed.read_batch(batch), star.scope):
-        history = landed.read_history().where(F.col(SNAPSHOT) <= batch.snapshot_date)
-        staging.replace(latest_snapshot(history, star.scope))
+        known = _landed_days(star, landed, warehouse).where(F.col(SNAPSHOT) <= batch.snapshot_date)
+        newest = known.groupBy(*star.scope).agg(F.max(SNAPSHOT).alias(SNAPSHOT))
+        rows = lookup(landed.read_days(snapshot_dates(newest)), newest, newest.columns, "left_semi")
+        staging.replace(rows.drop(SNAPSHOT), lake_state=lake_state)
+    else:
+        stage_batch(landed, batch, staging, lake_state=lake_state)
+
+
+def _landed_days(star: Star, landed: LakeTable, warehouse: Warehouse) -> DataFrame:
+    """The days on which each store has rows. Only batches that are new to it are opened."""
+    index, batches = warehouse.table("audit", f"{landed.name}_days"), landed.batches()
+    seen = index.version.greatest_batch if index.exists() else 0
+    if batches[-1].number > seen:
+        kept = {batch.snapshot_date for batch in batches if batch.number <= seen}
+        new = [time_from_text(batch.snapshot_date) for batch in batches if batch.number > seen]
+        stores = landed.read_days(new).select(*star.scope, SNAPSHOT).distinct()
+        index.replace_partitions(stores, SNAPSHOT, {*index.partitions()} - kept, batches[-1].number)
+    return index.read()
+
+
+def replace_dimension(dimension: StoredTable, staging: StoredTable, **notes) -> Version:
+    """Make the staged rows the dimension, copying them only if they are new and lie in the lake."""
+    staged = staging.version
+    notes |= {"staged_rows": staged.table_rows, "staged_version": staged.number}
+    if dimension.exists() and dimension.version.notes.get("staged_version") == staged.number:
+        version = dimension.adopt(dimension.version, **notes)
+    elif staged.rows_written:
+        version = dimension.adopt(staged, **notes)
     else:
-        stage_batch(landed, batch, staging)
+        version = dimension.replace(staging.read(), **notes)
+    log.info("Replaced %s with %d rows", dimension.name, version.table_rows)
+    return version
 
 
-def rows_to_append(fact: StoredTable, staged: DataFrame, star: Star) -> DataFrame:
+def rows_to_append(star: Star, warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """All staged rows for a missing or empty fact, otherwise those above its high-water mark."""
+    fact = warehouse.table("core", star.core_name(star.fact))
     if not fact.exists() or not fact.version.table_rows:
         return staged
     if star.scope:
-        return above_high_water(staged, fact.read(), star.time_column, star.scope)
+        return above_own_marks(staged, _store_marks(star, warehouse), star.time_column, star.scope)
     return later_than(staged, star.time_column, time_from_text(fact.version.high_water))
 
 
-def append_fact(
-    fact: StoredTable, staging: StoredTable, star: Star, batch: int | None = None, **notes
-) -> Version:
+def append_fact(star: Star, warehouse: Warehouse, batch: int | None = None, **notes) -> Version:
     """Append the staging table's new rows. They and the raised mark take effect together."""
+    fact = warehouse.table("core", star.core_name(star.fact))
+    staging = warehouse.table("staging", star.fact)
     staged_rows = staging.version.table_rows
-    written = fact.prepare_append(rows_to_append(fact, staging.read(), star), star.time_column)
+    written = fact.prepare_append(rows_to_append(star, warehouse, staging.read()), star.time_column)
     version = fact.publish(written, batch, staged_rows=staged_rows, **notes)
     log.info("Appended %d of %d staged rows to %s", version.rows_written, staged_rows, fact.name)
+    if star.scope and version.rows_written:
+        _store_marks(star, warehouse)
     return version
 
 
+def _store_marks(star: Star, warehouse: Warehouse) -> DataFrame:
+    """Each store's ``high_water``, raised by just those loads that it does not cover yet.
+
+    The marks remember the last load that they cover, so a stop right after an append is made up
+    for by the next one.
+    """
+    fact = warehouse.table("core", star.core_name(star.fact))
+    marks = warehouse.table("audit", f"{star.fact}_marks")
+    covered = marks.version.greatest_batch if marks.exists() else 0
+    if loads := [load for load in map(int, fact.partitions()) if load > covered]:
+        moment = F.col(star.time_column).alias("high_water")
+        times = fact.read_partitions(loads).select(*star.scope, moment)
+        times = times.unionByName(marks.read()) if marks.exists() else times
+        raised = times.groupBy(*star.scope).agg(F.max("high_water").alias("high_water"))
+        marks.replace(raised, max(loads))
+    return marks.read()
+
+
 def load_log(warehouse: Warehouse) -> DataFrame:
     """The rows staged, loaded, skipped and held afterwards, for every load of every core table."""
     entries = warehouse.journal_entries("core", "load_date date, staged_rows bigint")

@@ -43,6 +43,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def is_known_empty(rows: DataFrame) -> bool:
+    """Whether the plan alone shows that there is no row, as it does after ``limit(0)``."""
+    most = rows._jdf.queryExecution().analyzed().maxRows()
+    return most.isDefined() and most.get() == 0
+
+
 def present(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
     return reduce(and_, map(F.isnotnull, columns))

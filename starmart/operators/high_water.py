@@ -27,19 +27,19 @@ def later_than(rows: DataFrame, time_column: str, mark: date | datetime | None)
     return rows.where(F.col(time_column) > time_literal(mark))
 
 
-def above_high_water(
-    staged: DataFrame, target: DataFrame, time_column: str, within: Sequence[str] = ()
+def above_high_water(staged: DataFrame, target: DataFrame, time_column: str) -> DataFrame:
+    """The staged rows that ``target`` would take: all if it is empty, else only later ones."""
+    mark = high_water_mark(target, time_column).first()
+    return later_than(staged, time_column, mark.high_water) if mark.row_count else staged
+
+
+def above_own_marks(
+    staged: DataFrame, marks: DataFrame, time_column: str, within: Sequence[str]
 ) -> DataFrame:
-    """The staged rows that ``target`` would take: all if it is empty, else only later ones.
-
-    With ``within``, each group of the target, such as a store, has a mark of its own.
-    """
-    marks = high_water_mark(target, time_column, within)
-    if not within:
-        mark = marks.first()
-        return later_than(staged, time_column, mark.high_water) if mark.row_count else staged
-    taken = F.col("row_count").isNull() | (F.col(time_column) > F.col("high_water"))
-    return lookup(staged, marks, within, "left").where(taken).select(*staged.columns)
+    """The same rule for groups, such as stores, that have a ``high_water`` once they have rows."""
+    marked = marks.select(*within, "high_water", F.lit(True).alias("has_rows"))
+    taken = F.col("has_rows").isNull() | (F.col(time_column) > F.col("high_water"))
+    return lookup(staged, marked, within, "left").where(taken).select(*staged.columns)
 
 
 def preview_append(staged: DataFrame, target: DataFrame, time_column: str) -> DataFrame:

@@ -14,15 +14,18 @@ from starmart.session import materialize
 SNAPSHOT = "snapshot_date"
 
 
-def latest_snapshot(snapshots: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The rows with the greatest snapshot date, overall or per ``within``, without that date."""
-    if within:
-        newest = snapshots.groupBy(*within).agg(F.max(SNAPSHOT).alias(SNAPSHOT))
-        return lookup(snapshots, newest, [*within, SNAPSHOT], "left_semi").drop(SNAPSHOT)
+def latest_snapshot(snapshots: DataFrame) -> DataFrame:
+    """The rows with the greatest snapshot date, without that date."""
     newest = snapshots.agg(F.max(SNAPSHOT)).scalar()
     return snapshots.where(F.col(SNAPSHOT) == newest).drop(SNAPSHOT)
 
 
+def oldest_snapshot(snapshots: DataFrame) -> DataFrame:
+    """The rows with the least snapshot date, without that date."""
+    oldest = snapshots.agg(F.min(SNAPSHOT)).scalar()
+    return snapshots.where(F.col(SNAPSHOT) == oldest).drop(SNAPSHOT)
+
+
 def snapshot_dates(snapshots: DataFrame) -> list[date]:
     """The snapshot dates, oldest first. There is at most one per calendar day."""
     return sorted(row[SNAPSHOT] for row in snapshots.select(SNAPSHOT).distinct().collect())

@@ -1,4 +1,4 @@
-"""The two pipelines, from a source to its reports.
+"""The pipelines, from a source to its reports.
 
 Stages hand over through the lake and the warehouse only, so each can run in a process of its own.
 """
@@ -8,14 +8,15 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
 from starmart.jobs import build
 from starmart.jobs.extract_sales import SalesSource, extract_sales
-from starmart.jobs.extract_shops import extract_shops
-from starmart.jobs.load import LoadReport, load_warehouse
+from starmart.jobs.extract_shops import PULL_REFUSALS, extract_shops
+from starmart.jobs.load import LoadReport, load_log, load_warehouse
 from starmart.operators.calendar import calendar
 from starmart.operators.frames import small_table
 from starmart.quality import rules
@@ -24,6 +25,7 @@ from starmart.settings import Settings, SettingsError
 from starmart.sources.database import SalesDatabase
 from starmart.sources.exports import ExportedSales, Exports
 from starmart.sources.rest import fetch_responses
+from starmart.storage.folders import Folder
 from starmart.storage.lake import Lake
 from starmart.storage.warehouse import Warehouse
 
@@ -45,7 +47,7 @@ class Pipeline(ABC):
         self.settings = settings
         self.lake = Lake(spark, settings.lake)
         name = f"{settings.catalog_prefix}_{self.star.name}"
-        self.warehouse = Warehouse(spark, settings.warehouse, name)
+        self.warehouse = Warehouse.open(spark, settings.warehouse, name)
 
     @abstractmethod
     def extract(self) -> DataFrame:
@@ -61,9 +63,11 @@ class Pipeline(ABC):
 
     def test(self) -> bool:
         """Run all declared rules, store their outcomes, and say whether all passed."""
-        names = [self.star.core_name(table) for table in self.star.tables]
+        declared = self._rules()
+        names = {rule.model for rule in declared}
+        names |= {rule.parent for rule in declared if isinstance(rule, rules.Relationship)}
         models = {name: self.warehouse.read(self.tested_layer, name) for name in names}
-        outcomes = rules.evaluate(self.declared_rules, models, self.star.scope)
+        outcomes = rules.evaluate(declared, models, self.star.scope)
         passed = rules.all_passed(self.warehouse.store("audit", TEST_RESULTS, outcomes))
         log.info("Data tests %s", "passed" if passed else "failed")
         return passed
@@ -88,16 +92,35 @@ class Pipeline(ABC):
         self.build()
         return self.test()
 
+    def _rules(self) -> Sequence[rules.Rule]:
+        if not self.settings.rules:
+            return self.declared_rules
+        folder, _, file = Folder(self.spark, self.settings.rules).path.rpartition("/")
+        try:
+            return rules.parse_rules(Folder(self.spark, f"{folder}/").read_text(file))
+        except ValueError as error:
+            raise SettingsError(f"{self.settings.rules}: {error}") from error
 
-class SalesPipeline(Pipeline):
-    """From the sales database to the four revenue reports."""
 
-    star = schemas.SALES_STAR
-    declared_rules = rules.SALE_RULES
+class DatabasePipeline(Pipeline):
+    """From the dimensions and the fact that the settings name, with all their columns."""
+
     tested_layer = "core"
 
+    def __init__(self, spark: SparkSession, settings: Settings) -> None:
+        star = self._declared_star(settings)
+        listed = star.dimensions if settings.dimensions is None else settings.dimensions
+        tables = {name: star.tables.get(name, schemas.columns()) for name in [*listed, star.fact]}
+        self.star = replace(star, tables=tables)
+        super().__init__(spark, settings)
+
+    @property
+    def declared_rules(self) -> Sequence[rules.Rule]:
+        """A row without a time is one that an incremental extract would have missed."""
+        return [rules.NotNull(self.star.core_name(self.star.fact), self.star.time_column)]
+
     def extract(self) -> DataFrame:
-        landed = extract_sales(self._source(), self.lake, self.settings.snapshot_date)
+        landed = extract_sales(self._source(), self.lake, self.settings.snapshot_date, self.star)
         schema = schemas.columns(table_name=schemas.TEXT, row_count=schemas.WHOLE)
         return small_table(self.spark, landed.items(), schema)
 
@@ -105,32 +128,57 @@ class SalesPipeline(Pipeline):
         build.publish_staging_views(self.star, self.warehouse)
 
     def reports(self) -> dict[str, DataFrame]:
-        sales, channels, products, times = (
-            self.warehouse.read("core", name)
-            for name in ("fct_sales", "dim_channels", "dim_products", "dim_times")
-        )
-        return {
-            "channel": revenue.by_channel(sales, channels),
-            "top_products": revenue.top_products(sales, products),
-            "year": revenue.by_year(sales, times),
-            "channel_rank": revenue.channel_ranking(sales, channels),
-        }
+        return {"loads": load_log(self.warehouse)}
+
+    def _declared_star(self, settings: Settings) -> schemas.Star:
+        return schemas.Star(settings.source, {}, settings.fact, settings.time_column, True)
+
+    def _exported(self, exports: Exports) -> SalesSource:
+        """Such an export has no commit times, so it is wound back by the fact's own."""
+        before, moment = self.settings.committed_before, self.star.time_column
+        return ExportedSales(exports, before, "", self.star.fact, moment, arrival_column=moment)
 
     def _source(self) -> SalesSource:
         settings = self.settings
         if settings.exports:
-            return ExportedSales(Exports(self.spark, settings.exports), settings.committed_before)
+            return self._exported(Exports(self.spark, settings.exports))
         if not settings.jdbc_url:
-            raise SettingsError("Extracting sales needs the setting jdbc_url or exports")
+            raise SettingsError(f"Extracting {settings.source} needs jdbc_url or exports")
         return SalesDatabase(
             self.spark,
             settings.jdbc_url,
             settings.jdbc_options,
             settings.jdbc_schema,
-            connections=settings.connections,
+            self.star.fact,
+            self.star.time_column,
+            settings.connections,
         )
 
 
+class SalesPipeline(DatabasePipeline):
+    """From the sales database to the four revenue reports."""
+
+    declared_rules = rules.SALE_RULES
+
+    def reports(self) -> dict[str, DataFrame]:
+        sales, channels, products, times = (
+            self.warehouse.read("core", name)
+            for name in ("fct_sales", "dim_channels", "dim_products", "dim_times")
+        )
+        return {
+            "channel": revenue.by_channel(sales, channels),
+            "top_products": revenue.top_products(sales, products),
+            "year": revenue.by_year(sales, times),
+            "channel_rank": revenue.channel_ranking(sales, channels),
+        }
+
+    def _declared_star(self, settings: Settings) -> schemas.Star:
+        return schemas.SALES_STAR
+
+    def _exported(self, exports: Exports) -> SalesSource:
+        return ExportedSales(exports, self.settings.committed_before)
+
+
 class ShopPipeline(Pipeline):
     """From the paged APIs of one or many stores to each store's category mart."""
 
@@ -140,10 +188,10 @@ class ShopPipeline(Pipeline):
 
     def extract(self) -> DataFrame:
         dates = calendar(self.spark, self.settings.calendar_first, self.settings.calendar_last)
-        report = extract_shops(self._responses(), self.lake, dates)
+        report = extract_shops(self._responses(), self.lake, self.warehouse, dates)
         pulls = self.warehouse.store("audit", PULL_OUTCOMES, report)
         if refused := pulls.where(pulls.status.isin("incomplete", "invalid")).count():
-            log.warning("%d pulls did not land; see the audit table %s", refused, PULL_OUTCOMES)
+            log.warning("%d pulls did not land; see the audit table %s", refused, PULL_REFUSALS)
         return pulls
 
     def build(self) -> None:
@@ -172,7 +220,12 @@ PIPELINES = {"sales": SalesPipeline, "shop": ShopPipeline}
 
 
 def open_pipeline(spark: SparkSession, settings: Settings) -> Pipeline:
-    """The pipeline that ``settings.source`` names."""
-    if settings.source not in PIPELINES:
-        raise SettingsError(f"Unknown source {settings.source!r}; use {' or '.join(PIPELINES)}")
-    return PIPELINES[settings.source](spark, settings)
+    """The pipeline that ``settings.source`` names. A new name needs a fact and its time column."""
+    if settings.source in PIPELINES:
+        return PIPELINES[settings.source](spark, settings)
+    if settings.fact and settings.time_column:
+        return DatabasePipeline(spark, settings)
+    raise SettingsError(
+        f"Unknown source {settings.source!r}; use {' or '.join(PIPELINES)}, "
+        "or name its fact and time_column"
+    )

@@ -9,7 +9,7 @@ from starmart.functions.dates import iso_text, month_of, time_literal
 from starmart.functions.money import amount_sum, money_sum
 from starmart.jobs.attempts import finish_each
 from starmart.jobs.extract_sales import extract_sales, write_new_sales
-from starmart.jobs.extract_shops import extract_shops
+from starmart.jobs.extract_shops import PULL_REFUSALS, extract_shops
 from starmart.operators.calendar import today
 from starmart.operators.frames import labelled, no_rows, stack
 from starmart.operators.snapshots import SNAPSHOT, snapshot_on
@@ -20,10 +20,12 @@ from starmart.queries.workspace import (
     SECOND_RUN,
     land_all_snapshots,
     scratch_lake,
+    scratch_warehouse,
 )
 from starmart.reports.revenue import daily_control_totals
 from starmart.schemas import MOMENT, MONEY, SALES, SALES_STAR
 from starmart.sources.exports import EXPORT_SCHEMAS, ExportedSales, Exports
+from starmart.sources.pages import PULL
 from starmart.storage.writing import time_from_text
 
 # The column whose sum shows that a table's money has landed to the cent.
@@ -36,7 +38,16 @@ _MONEY_COLUMNS = {
 
 def shop_extract_to_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Land each store's API pulls as dated snapshots, and report what became of every pull."""
-    return extract_shops(Exports(spark, folder)["api_pages"], scratch_lake(spark))
+    responses = Exports(spark, folder)["api_pages"]
+    return extract_shops(responses, scratch_lake(spark), scratch_warehouse(spark))
+
+
+def shop_pull_refusals(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the API extract, and return every reason that it stored for refusing a pull."""
+    warehouse = scratch_warehouse(spark)
+    extract_shops(Exports(spark, folder)["api_pages"], scratch_lake(spark), warehouse)
+    findings = ["reason", "field_name", "bad_records", "record_count", "stated_total"]
+    return warehouse.read("audit", PULL_REFUSALS).select(*PULL, *findings)
 
 
 def sales_extract_to_lake(spark: SparkSession, folder: str) -> DataFrame:

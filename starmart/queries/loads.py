@@ -1,21 +1,23 @@
-"""Queries that load a warehouse from the lake, up to the two whole pipelines."""
+"""Queries that load a warehouse from the lake, up to whole pipelines."""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.jobs import load
-from starmart.jobs.attempts import finish_each
+from starmart.jobs.attempts import TablesFailedError, finish_each
 from starmart.jobs.lookback import reload_recent_days
 from starmart.jobs.quarantine import load_validated
 from starmart.operators import high_water
 from starmart.operators.calendar import calendar, today
-from starmart.operators.frames import stack
+from starmart.operators.frames import small_table, stack
 from starmart.operators.snapshots import SNAPSHOT, snapshot_dates, snapshot_on
-from starmart.pipelines import open_pipeline
+from starmart.pipelines import Pipeline, open_pipeline
 from starmart.plans.shop import product_dimension
 from starmart.quality.rules import SALE_RULES
 from starmart.queries.workspace import (
@@ -28,7 +30,7 @@ from starmart.queries.workspace import (
     scratch_warehouse,
 )
 from starmart.reports.revenue import daily_control_totals
-from starmart.schemas import SALES, SALES_STAR, SHOP_STAR
+from starmart.schemas import MOMENT, SALES, SALES_STAR, SHOP_STAR, TEXT, WHOLE, columns
 from starmart.sources.exports import Exports, committed
 from starmart.storage.writing import time_from_text
 
@@ -78,7 +80,7 @@ def orders_load_restart(spark: SparkSession, folder: str) -> DataFrame:
 
     # The interrupted load gets half of its rows into files, and never publishes them.
     fact = warehouse.table("core", "fct_orders")
-    new_rows = load.rows_to_append(fact, landed.read_latest(), SHOP_STAR)
+    new_rows = load.rows_to_append(SHOP_STAR, warehouse, landed.read_latest())
     fact.prepare_append(new_rows.sample(0.5, seed=0), SHOP_STAR.time_column)
 
     for _ in ("restart", "replay"):
@@ -150,3 +152,38 @@ def sales_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
         heading = [F.lit(name).alias("report"), F.col(label).cast("string").alias("label")]
         reports.append(report.select(*heading, *measures))
     return stack(reports, allow_missing=True)
+
+
+def configured_source_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract and load order items twice from settings alone, with a changed list of dimensions."""
+    settings = scratch_settings(spark, "wholesale", folder)
+    settings = replace(settings, fact="lineitem", time_column="l_shipdate")
+    runs = [
+        {"dimensions": ["customer", "part", "nation"], "committed_before": datetime(2000, 1, 1)},
+        {"dimensions": ["part", "depot", "supplier"]},
+    ]
+    rows, ever_listed = [], {}
+    for number, changes in enumerate(runs, 1):
+        pipeline = open_pipeline(spark, replace(settings, **changes))
+        try:
+            landed = dict(pipeline.extract().collect())
+        except TablesFailedError as error:
+            landed = error.results
+        star = replace(pipeline.star, tables={name: pipeline.star.tables[name] for name in landed})
+        load.load_warehouse(star, pipeline.lake, pipeline.warehouse).check()
+        ever_listed |= pipeline.star.tables
+        states = finish_each(spark, ever_listed, partial(_table_state, pipeline, landed))
+        rows += [(number, name, *state) for name, state in states.items()]
+    counts = dict.fromkeys(["landed_rows", "table_rows", "key_count"], WHOLE)
+    schema = columns(run_no=WHOLE, table_name=TEXT, status=TEXT, **counts, bookmark=MOMENT)
+    return small_table(spark, rows, schema)
+
+
+def _table_state(pipeline: Pipeline, landed: dict[str, int], name: str) -> tuple:
+    """A table's status, landed rows, rows, distinct keys and bookmark after a run."""
+    if name in pipeline.star.tables and name not in landed:
+        return "failed", None, None, None, None
+    table = pipeline.warehouse.read("core", pipeline.star.core_name(name))
+    counts = table.agg(F.count("*"), F.count_distinct(table[0])).first()
+    bookmark = pipeline.lake.table(pipeline.star.name, name).bookmark()
+    return "loaded" if name in landed else "kept", landed.get(name, 0), *counts, bookmark

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from starmart.functions import dates
 from starmart.functions.money import discount_pct
 from starmart.jobs import build
+from starmart.jobs.attempts import finish_each
 from starmart.operators.calendar import calendar, days_spanning, describe_days
 from starmart.operators.frames import labelled
 from starmart.operators.joins import lookup
+from starmart.operators.snapshots import oldest_snapshot
 from starmart.plans import shop
 from starmart.plans.sales import revenue_lines, wide_sales
 from starmart.quality.profiles import null_counts
@@ -63,6 +65,24 @@ def channel_slice_view(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read_view("models", "web_shop_sales")
 
 
+def warehouse_reopen(spark: SparkSession, folder: str) -> DataFrame:
+    """One model as a table and as a view, after a later session has staged newer snapshots."""
+    exports, names = Exports(spark, folder), ("orders", "products")
+    oldest = {name: oldest_snapshot(exports[f"shop_{name}"]) for name in names}
+    first = staged_warehouse(spark, oldest)
+    for name in names:
+        build.publish_staging_view(SHOP_STAR, first, name)
+    first.store("models", "category_table", build.publish_category_view(first, "category_view"))
+    first.close()
+
+    later = Warehouse.open(spark, first.root, first.name)
+    finish_each(
+        spark, names, lambda name: later.store("staging", name, exports.latest(f"shop_{name}"))
+    )
+    kinds = {kind: later.qualified("models", f"category_{kind}") for kind in ("table", "view")}
+    return labelled({kind: spark.table(name) for kind, name in kinds.items()}, "model_kind")
+
+
 def sales_wide_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the sales with their channel, product, calendar and customer attributes."""
     exports = Exports(spark, folder)

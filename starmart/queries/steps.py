@@ -87,9 +87,9 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def staging_load(spark: SparkSession, folder: str) -> DataFrame:
     """The staging table of users, once it has been pointed at the lake's newest snapshot."""
-    staging = scratch_warehouse(spark).table("staging", "users")
-    load.stage_newest(SHOP_STAR, _landed_shop_table(spark, folder, "users"), staging)
-    return staging.read()
+    warehouse = scratch_warehouse(spark)
+    load.stage_newest(SHOP_STAR, _landed_shop_table(spark, folder, "users"), warehouse)
+    return warehouse.read("staging", "users")
 
 
 def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -12,9 +12,18 @@ from starmart.operators.calendar import FIRST_SHOP_DAY, LAST_SHOP_DAY, today
 PREFIX = "STARMART_"
 JDBC_OPTION_PREFIX = f"{PREFIX}JDBC_OPTION_"
 
+
+def _names(text: str) -> tuple[str, ...]:
+    return tuple(text.replace(",", " ").split())
+
+
 # The settings that can be given as text: how each is read, and what it means.
 TEXT_SETTINGS = {
-    "source": (str, "which pipeline to run: sales or shop"),
+    "source": (str, "which pipeline to run: sales, shop, or a new name for tables of your own"),
+    "dimensions": (_names, "the dimensions to extract and load, separated by commas"),
+    "fact": (str, "the fact among tables of your own"),
+    "time_column": (str, "the column by which that fact grows"),
+    "rules": (str, "TOML file of data tests to run in place of the built-in ones"),
     "lake": (str, "root folder of the lake"),
     "warehouse": (str, "root folder of the warehouse"),
     "catalog_prefix": (str, "start of the warehouse's database names"),
@@ -24,7 +33,7 @@ TEXT_SETTINGS = {
     "jdbc_schema": (str, "schema that holds the sales tables"),
     "api_url": (str, "base address of a single shop's API"),
     "stores": (str, "Parquet table of store_id and base_url, for many shops"),
-    "connections": (int, "most queries or requests open on the source at once"),
+    "connections": (int, "most requests open at once, or queries on any one table"),
     "snapshot_date": (date.fromisoformat, "day under which a live source is landed"),
     "calendar_first": (date.fromisoformat, "first day of the shop calendar"),
     "calendar_last": (date.fromisoformat, "last day of the shop calendar"),
@@ -54,6 +63,10 @@ class Settings:
     snapshot_date: date = field(default_factory=today)
     calendar_first: date = FIRST_SHOP_DAY
     calendar_last: date = LAST_SHOP_DAY
+    dimensions: Sequence[str] | None = None
+    fact: str | None = None
+    time_column: str | None = None
+    rules: str | None = None
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ, **given) -> Settings:

@@ -67,14 +67,28 @@ def committed(
 
 @dataclass(frozen=True)
 class ExportedSales:
-    """The sales database as an export shows it, optionally wound back for a backfill."""
+    """A database as an export shows it, optionally wound back for a backfill.
+
+    The files of dimensions start with ``prefix``. ``arrival_column`` says when a row of the fact
+    reached the database.
+    """
 
     exports: Exports
     committed_before: datetime | None = None
+    prefix: str = "sales_"
+    fact: str = "sales_facts"
+    time_column: str = "time_id"
+    arrival_column: str = "committed_at"
 
     def dimension(self, name: str) -> DataFrame:
-        return self.exports.as_stored(f"sales_{name}")
+        return self.exports.as_stored(self.prefix + name)
 
     def facts(self, after: datetime | None) -> DataFrame:
-        sales = committed(self.exports.as_stored("sales_facts"), before=self.committed_before)
-        return later_than(sales, "time_id", after) if after else sales
+        rows = self.exports.as_stored(self.fact)
+        if self.committed_before:
+            rows = rows.where(F.col(self.arrival_column) < time_literal(self.committed_before))
+        if after is None:
+            return rows
+        # The files' statistics answer this, with hardly a row being read.
+        newer = later_than(rows, self.time_column, after)
+        return newer.limit(0) if newer.isEmpty() else newer

@@ -6,12 +6,15 @@ import json
 from datetime import date, datetime
 from decimal import Decimal
 
-from starmart.jobs.extract_shops import extract_shops
-from starmart.operators.frames import small_table
+from starmart.jobs.extract_shops import PULL_REFUSALS, REJECTED_RECORDS, extract_shops
+from starmart.jobs.quarantine import decode_with_quarantine
+from starmart.operators.frames import small_table, stack
+from starmart.queries import sql_statement
 from starmart.schemas import API_RESPONSES
 from starmart.sources import records
+from starmart.sources.exports import Exports
 from starmart.sources.pages import account_for_pages, usable_pages
-from tests.support import assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows, rows_of
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
 
@@ -47,6 +50,8 @@ def test_only_well_formed_bodies_with_the_array_are_usable(spark):
         '{"products":{}}',
         '{"products":null}',
         '[{"products":[]}]',
+        '{"products":[]},"end of document"] junk',
+        '{"products":[]},0] junk',
         "",
     ]
     usable = usable_pages(first_pages(spark, dict(enumerate(bodies))), "products")
@@ -70,8 +75,12 @@ def test_unreadable_values_reject_their_record_and_no_other(spark):
         product(price="1e16"),
         product(title='"{not nested}"', category='""', id="3.0"),
         '"text"',
+        *[product(rating=text) for text in ('"4d"', '"NaN"', '"inf"', '"1e999"')],
+        product(stock="1e2", id='"12E1"'),
+        product(stock="1.5e0", id='" 7"', price='"+1"'),
     ]
-    rejected = records.rejected_records(first_pages(spark, {1: page(*entries)}), "products")
+    decoded = records.read_records(first_pages(spark, {1: page(*entries)}), "products")
+    rejected = records.rejected_records(decoded, "products")
     found = rows_of(rejected.select("record_index", "bad_fields", "record_json"))
     assert {index: fields for index, fields, _ in found} == {
         0: "id",
@@ -79,8 +88,30 @@ def test_unreadable_values_reject_their_record_and_no_other(spark):
         3: "title,category",
         4: "price",
         6: "id,title,category,price,rating,stock",
+        **dict.fromkeys(range(7, 11), "rating"),
+        12: "id,price,stock",
     }
     assert all(json.loads(kept) == json.loads(entries[index]) for index, _, kept in found)
+    valid = records.product_rows(decoded).select("product_id", "stock")
+    assert_rows(valid, [(1, 3), (3, 3), (120, 100)])
+
+
+def test_a_repeated_key_costs_no_page_in_any_session(spark):
+    session = spark.newSession()
+    assert session.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    body = page(product(meta='{"a":1,"a":2}'), product(stock='5,"stock":6'))
+    decoded = records.read_records(first_pages(session, {1: body}), "products")
+    assert_rows(records.product_rows(decoded).select("stock"), [(3,), (6,)])
+
+
+def test_valid_and_quarantined_records_add_up_to_all(spark, warehouse, odd_folder):
+    quarantine = warehouse.table("audit", "rejected")
+    decoded = decode_with_quarantine(Exports(spark, odd_folder)["api_pages"], quarantine)
+    sides = [quarantine.read(), *[rows.where(records.is_valid()) for rows in decoded.values()]]
+    assert not any(side.isEmpty() for side in sides)
+    statement = f"SELECT response_id, record_index FROM ({sql_statement('parts/records')})"
+    together = stack(side.select("response_id", "record_index") for side in sides)
+    assert_matches_sql(together, statement, odd_folder)
 
 
 def test_totals_decide_how_many_pages_are_needed(spark):
@@ -89,12 +120,12 @@ def test_totals_decide_how_many_pages_are_needed(spark):
     assert_rows(pages, [(-5, 1), (0, 1), (100, 1), (101, 2), (250, 3)])
 
 
-def test_a_rerun_replaces_only_the_days_and_stores_that_land(spark, lake):
+def test_a_rerun_replaces_only_the_days_and_stores_that_land(spark, lake, warehouse):
     old = {store: page(product(title='"old"')) for store in (1, 2, 3)}
-    extract_shops(first_pages(spark, old).union(first_pages(spark, old, TUESDAY)), lake)
+    extract_shops(first_pages(spark, old).union(first_pages(spark, old, TUESDAY)), lake, warehouse)
 
     again = {1: page(product(title='"new"')), 2: page(product(title="null"))}
-    report = extract_shops(first_pages(spark, again, TUESDAY), lake)
+    report = extract_shops(first_pages(spark, again, TUESDAY), lake, warehouse)
 
     assert_rows(
         report.where("table_name = 'products'").select("store_id", "status", "row_count"),
@@ -104,3 +135,12 @@ def test_a_rerun_replaces_only_the_days_and_stores_that_land(spark, lake):
     expected = [(store, MONDAY, "old") for store in old]
     expected += [(1, TUESDAY, "new"), (2, TUESDAY, "old"), (3, TUESDAY, "old")]
     assert_rows(landed.select("store_id", "snapshot_date", "product_name"), expected)
+
+
+def test_a_rerun_replaces_the_findings_of_its_own_pulls(spark, lake, warehouse):
+    spoiled = {store: page(product(title="null")) for store in (1, 2, 3)}
+    for bodies in (spoiled, {1: page(product()), 2: spoiled[2]}):
+        extract_shops(first_pages(spark, bodies), lake, warehouse)
+    refusals = warehouse.read("audit", PULL_REFUSALS).select("store_id", "reason", "field_name")
+    assert_rows(refusals, [(2, "null_value", "title"), (3, "null_value", "title")])
+    assert_rows(warehouse.read("audit", REJECTED_RECORDS).select("store_id"), [(2,), (3,)])

@@ -39,11 +39,29 @@ def test_a_second_shop_run_changes_no_table(spark, odd_folder, places):
     assert not pipeline.run()
     before = {table.name: rows_of(table.read()) for table in pipeline.warehouse.tables()}
     pipeline.run()
-    assert len(before) == 15
+    assert len(before) == 21
     for name, rows in before.items():
         assert_rows(spark.table(name).drop("load_id"), rows)
 
 
+def test_own_tables_are_tested_by_rules_from_a_file(spark, odd_folder, places, tmp_path, capsys):
+    source = ["--source", "own", "--fact", "lineitem", "--time-column", "l_shipdate"]
+    common = [*source, "--dimensions", "part,nation", *places]
+    assert main(["run", *common, "--exports", odd_folder]) == 0
+    assert spark.table("starmart_own_models.stg_part").columns == ["p_partkey", "p_name"]
+
+    rules = tmp_path / "the rules.toml"
+    rules.write_text('[dim_part]\nrelationships = { p_partkey = "dim_part.p_partkey" }')
+    assert main(["test", *common, "--rules", str(rules)]) == 0
+    rules.write_text('[dim_nation]\nunique = ["n_nationkey"]')
+    assert main(["test", *common, "--rules", str(rules)]) == 1
+    assert "n_nationkey" in capsys.readouterr().out
+    rules.write_text('[dim_nation]\npositive = ["n_nationkey"]')
+    with pytest.raises(SystemExit):
+        main(["test", *common, "--rules", str(rules)])
+    assert "unknown rules positive" in capsys.readouterr().err
+
+
 def test_an_unknown_source_is_rejected(spark, places, capsys):
     with pytest.raises(SystemExit):
         main(["run", "--source", "ledger", *places])

@@ -11,14 +11,16 @@ import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from starmart.functions.money import amount_sum
 from starmart.operators.frames import small_table
 from starmart.pipelines import open_pipeline
 from starmart.schemas import SALES, SALES_STAR
 from starmart.settings import Settings
 from starmart.sources.database import SalesDatabase, plan_slices
 from starmart.sources.exports import Exports
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, table_of
 
 RUSH_DAY = datetime(2024, 6, 30)
 ROWS = [
@@ -72,6 +74,25 @@ def test_the_pipeline_carries_the_database_unchanged_into_the_warehouse(
     assert_rows(pipeline.warehouse.read("core", "dim_products"), products)
 
 
+def test_a_dimension_is_read_in_even_slices(spark, url, odd_folder):
+    customers = SalesDatabase(spark, url, schema="retail", connections=4).dimension("customers")
+    assert_rows(customers, rows_of(Exports(spark, odd_folder)["sales_customers"]))
+    assert_rows(customers.groupBy(F.spark_partition_id()).count(), enumerate([15] * 4))
+
+
+def test_a_fact_of_ones_own_with_dates_and_four_places(spark, url, tmp_path):
+    places = str(tmp_path / "lake"), str(tmp_path / "warehouse")
+    settings = Settings("tolls", *places, jdbc_url=url, fact="passages", time_column="passed_on")
+    for day in (date(2024, 1, 1), date(2024, 1, 2)):
+        rows = [(number, day, Decimal("0.0040")) for number in range(500)]
+        passages = table_of(spark, rows, "GATE long, PASSED_ON date, FEE decimal(12,4)")
+        passages.coalesce(1).write.jdbc(url, "passages", mode="append")
+        pipeline = open_pipeline(spark, settings)
+        assert pipeline.run()
+    fact = pipeline.warehouse.read("core", "fct_passages")
+    assert_rows(fact.agg(F.count("*"), amount_sum("fee")), [(1000, Decimal("4.00"))])
+
+
 def test_credentials_stay_out_of_messages_and_names_out_of_sql(spark):
     # The password is made up for this test.
     database = SalesDatabase(spark, "jdbc:none;password=made-up", {"password": "made-up"})

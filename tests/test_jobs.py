@@ -15,10 +15,14 @@ from starmart.jobs.attempts import TablesFailedError
 from starmart.jobs.load import load_log, load_table, load_warehouse
 from starmart.jobs.lookback import reload_recent_days
 from starmart.jobs.quarantine import load_validated
+from starmart.operators.calendar import calendar
 from starmart.operators.frames import MissingColumnsError
 from starmart.quality.rules import NotNull, Relationship, Unique, all_passed, evaluate
+from starmart.queries import sql_statement
+from starmart.queries.workspace import staged_warehouse
 from starmart.schemas import SALES_STAR, STORES_STAR
-from tests.support import assert_rows, reopened, rows_of, table_of
+from starmart.sources.exports import Exports
+from tests.support import assert_matches_sql, assert_rows, reopened, rows_of, table_of
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
 FIRST, SECOND, THIRD = (datetime(2020, 1, day) for day in (1, 2, 3))
@@ -65,6 +69,60 @@ def test_each_store_has_its_own_newest_snapshot_and_mark(spark, lake, warehouse)
     assert_rows(warehouse.read("core", "fct_orders"), [*snapshots[MONDAY], (2, late), (3, None)])
 
 
+def test_a_load_opens_only_the_days_it_needs_and_never_the_old_fact(spark, lake, warehouse):
+    table, days = lake.table("shop", "orders"), [MONDAY + timedelta(n) for n in range(10)]
+
+    def land(day: date) -> None:
+        rows = [(1, day), (2, day)] if day == days[2] else [(1, day)]
+        table.land_snapshot(table_of(spark, rows, "store_id long, order_date date"), day)
+
+    for day in days[:-1]:
+        land(day)
+    first = load_table(STORES_STAR, "orders", lake, warehouse)
+    # Whatever the next load has no need for is corrupted on purpose.
+    needless = [batch.path for batch in table.batches() if batch.snapshot_date != str(days[2])]
+    for folder in [*needless, *first.layout.paths.values()]:
+        for file in Path(folder.removeprefix("file:")).glob("part-*"):
+            file.write_text("not Parquet")
+    land(days[-1])
+
+    assert load_table(STORES_STAR, "orders", lake, warehouse).rows_written == 1
+    assert_rows(warehouse.read("staging", "orders"), [(1, days[-1]), (2, days[2])])
+
+
+def test_marks_that_were_not_stored_are_made_up_for(spark, lake, warehouse):
+    rows = table_of(spark, [(1, MONDAY)], "store_id long, order_date date")
+    lake.table("shop", "orders").land_snapshot(rows, MONDAY)
+    marks = warehouse.table("audit", "orders_marks")
+    with mock.patch.object(marks, "publish", side_effect=OSError), pytest.raises(OSError):
+        load_table(STORES_STAR, "orders", lake, warehouse)
+    assert load_table(STORES_STAR, "orders", lake, reopened(warehouse)).table_rows == 1
+
+
+def test_an_unchanged_dimension_is_logged_but_not_copied_again(spark, lake, warehouse):
+    lake.table("sales", "channels").land_snapshot(spark.range(3), MONDAY)
+    first, second = (load_table(SALES_STAR, "channels", lake, warehouse) for _ in range(2))
+    lake.table("sales", "channels").land_snapshot(spark.range(4), MONDAY)
+    third = load_table(SALES_STAR, "channels", lake, warehouse)
+    assert first.layout == second.layout != third.layout
+    assert_rows(load_log(warehouse).select("load_no", "loaded_rows"), [(1, 3), (2, 3), (3, 4)])
+
+
+def test_the_built_star_holds_the_right_values(spark, odd_folder):
+    exports = Exports(spark, odd_folder)
+    staged = {name: exports.latest(f"shop_{name}") for name in ("products", "users", "orders")}
+    warehouse = staged_warehouse(spark, staged | {"dates": calendar(spark)})
+    build.build_shop_star(warehouse)
+    for model in ("dim_products", "dim_users", "fct_orders", build.CATEGORY_MART):
+        statement = sql_statement(model.removeprefix("mart_"))
+        assert_matches_sql(warehouse.read("models", model), statement, odd_folder)
+    year = [date(2024, 1, 1) + timedelta(number) for number in range(366)]
+    assert_rows(
+        warehouse.read("models", "dim_dates"),
+        [(int(f"{d:%Y%m%d}"), d, d.day, d.month, d.year, (d.month + 2) // 3) for d in year],
+    )
+
+
 def test_damaged_and_missing_tables_stop_no_other_and_keep_their_rows(spark, lake, warehouse):
     def land_dimensions(rows: int, day: date) -> dict[str, list[Path]]:
         batches = {
