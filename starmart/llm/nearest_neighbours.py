@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.tasks import ship_package
 from starmart.llm.vantage_tree import TreeSearch, build_tree
-from starmart.llm.vectors import Matrix, vectors_by_id
+from starmart.llm.vectors import Matrix, usable_vector
+from starmart.operators.frames import present
 from starmart.session import materialize, shuffle_partitions
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -38,8 +39,9 @@ def build_index(
 ) -> TreeIndex:
     """Build and store the trees, which any number of searches can then use.
 
-    Null ids and vectors without a direction are left out, and a repeated id counts once (see
-    :func:`vectors_by_id`). Vectors of different lengths go into trees of their own.
+    Null ids and vectors without a direction (see :func:`usable_vector`) are left out. A repeated
+    id counts once, with its vector that sorts first. Vectors of different lengths go into trees of
+    their own. Other columns are ignored, and an empty table gives an empty index.
     """
     ship_package(rows.sparkSession)
     shards = rows.count() // shard_size + 1
@@ -98,7 +100,8 @@ def search_index(
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    usable = vectors_by_id(rows, key, vector).where(F.isnotnull("vector"))
+    named = rows.select(F.col(key).cast("long").alias("id"), usable_vector(vector).alias("vector"))
+    usable = named.groupBy("id").agg(F.min("vector").alias("vector")).where(present("id", "vector"))
     return usable.withColumn("dimensions", F.size("vector"))
 
 

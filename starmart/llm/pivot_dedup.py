@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.links import local_components, smallest_linked
 from starmart.llm.tasks import grid_cells, parts_needed, ship_package
-from starmart.llm.vectors import Matrix, vectors_by_id
+from starmart.llm.vectors import Matrix, usable_vector
 from starmart.operators.joins import lookup
 from starmart.session import materialize, shuffle_partitions
 
@@ -54,42 +54,41 @@ def embedding_duplicates(
     vector: str = "embedding",
     index: PivotIndex = PivotIndex(),
 ) -> DataFrame:
-    """For each ``key``: its ``n_links``, its ``component_id`` and whether it is ``kept``.
+    """For each row: its ``key``, ``n_links`` and ``component_id``, and whether it is ``kept``.
 
-    Vectors are linked if the index pairs them and their cosine is at least ``threshold``; equal
-    ones always are. A component is named after its smallest id, which is the one kept. Vectors
-    without a direction link with nothing, and those of different lengths not with each other. A
-    repeated id counts once and null ids are left out (see :func:`vectors_by_id`).
+    Rows are linked if the index pairs them and their cosine is at least ``threshold``. Equal
+    vectors always are, so the repeats of a row link with each other. A component is named after
+    its smallest non-null key, and ``kept`` says that the row has that key. Vectors without a
+    direction (see :func:`usable_vector`) link with nothing, and those of different lengths not
+    with each other. Other columns are ignored, and an empty table gives an empty result.
     """
     ship_package(rows.sparkSession)
-    members = vectors_by_id(rows, key, vector).withColumn(
-        "fingerprint", F.unhex(F.sha2(F.col("vector").cast("string"), 256))
-    )
-    members = materialize(members, "vectors")
+    members = rows.select(F.col(key).alias("id"), usable_vector(vector).alias("vector"))
+    fingerprint = F.unhex(F.sha2(F.col("vector").cast("string"), 256))
+    members = materialize(members.withColumn("fingerprint", fingerprint), "vectors")
     usable = members.where(F.isnotnull("fingerprint"))
     kinds = usable.groupBy("fingerprint").agg(
-        F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
-    kinds = materialize(kinds, "distinct_vectors")
+    kinds = materialize(kinds.withColumn("node", F.monotonically_increasing_id()), "kinds")
 
-    found = materialize(_search(kinds.drop("fingerprint"), threshold, index), "vector_links")
+    found = materialize(_search(kinds, threshold, index), "vector_links")
     forest = found.where(F.col("node") != F.col("root")).select("node", "root").toDF("a", "b")
-    outcomes = (
-        kinds.drop("vector")
-        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(smallest_linked(forest), "node", "left")
-        .select(
-            "fingerprint",
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component", "node").alias("component_id"),
-        )
+    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
+    linked = kinds.select("node", "id").join(degrees, "node").join(smallest_linked(forest), "node")
+    linked = materialize(linked, "linked_vectors")
+    names = linked.groupBy("component").agg(F.min("id").alias("name"))
+    outcomes = kinds.join(lookup(linked.drop("id"), names, "component"), "node", "left").select(
+        "fingerprint",
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("name", "id").alias("component_id"),
     )
-    linked = lookup(usable.drop("vector"), outcomes, "fingerprint").drop("fingerprint")
+    placed = lookup(usable.drop("vector"), outcomes, "fingerprint").drop("fingerprint")
     alone = members.where(F.isnull("fingerprint")).select(
         "id", F.lit(0).alias("n_links"), F.col("id").alias("component_id")
     )
-    result = linked.unionByName(alone).withColumn("kept", F.col("id") == F.col("component_id"))
-    return result.withColumnRenamed("id", key)
+    kept = F.col("id").eqNullSafe(F.col("component_id"))
+    return placed.unionByName(alone).withColumn("kept", kept).withColumnRenamed("id", key)
 
 
 def spread_pivots(sample: np.ndarray, threshold: float) -> np.ndarray:
@@ -147,7 +146,7 @@ def _describe(kinds: DataFrame, threshold: float, index: PivotIndex) -> DataFram
     count, longest = kinds.agg(F.count("*"), F.max(F.size("vector"))).first()
     wanted = math.ceil(index.pivots_per_root * math.sqrt(count))
     size = min(wanted, index.max_pivot_values // (longest or 1))
-    sample = kinds.orderBy(F.xxhash64("node"), "node").limit(size).toArrow()
+    sample = kinds.orderBy("fingerprint").limit(size).select("vector").toArrow()
     pivots = {
         length: spread_pivots(Matrix(alike["vector"]).units.astype(np.float32), threshold)
         for length, alike in _by_length(sample)
@@ -161,8 +160,9 @@ def _describe(kinds: DataFrame, threshold: float, index: PivotIndex) -> DataFram
                 lists = pa.FixedSizeListArray.from_arrays(orders.ravel(), orders.shape[1])
                 yield alike.append_column("pivots", lists.cast(pa.list_(pa.int32())))
 
-    schema = ", ".join([*map(" ".join, kinds.dtypes), "pivots array<int>"])
-    return kinds.mapInArrow(describe, schema)
+    vectors = kinds.select("node", "copies", "vector")
+    schema = ", ".join([*map(" ".join, vectors.dtypes), "pivots array<int>"])
+    return vectors.mapInArrow(describe, schema)
 
 
 def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:

@@ -4,23 +4,20 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _VALUES_AT_ONCE = 1 << 20
 
 
-def vectors_by_id(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    """One row per non-null ``id``, with its ``vector`` if that has a direction, else null.
+def usable_vector(column: str) -> Column:
+    """The vector if it has a direction, else null.
 
-    A vector has none if it is null, empty or zero, or holds a null or non-finite component. An id
-    that comes with several vectors keeps the one that sorts first.
+    It has none if it is null, empty or zero, or holds a null or non-finite component.
     """
-    values = F.col(vector)
+    values = F.col(column)
     finite = F.forall(values, lambda value: F.abs(value) < float("inf"))
-    usable = F.when(finite & F.exists(values, lambda value: value != 0), values)
-    named = rows.select(F.col(key).cast("long").alias("id"), usable.alias("vector"))
-    return named.where(F.isnotnull("id")).groupBy("id").agg(F.min("vector").alias("vector"))
+    return F.when(finite & F.exists(values, lambda value: value != 0), values)
 
 
 class Matrix:

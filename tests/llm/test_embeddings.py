@@ -102,4 +102,5 @@ def test_duplicates_among_odd_and_repeated_rows_and_clashing_columns(spark):
     rows = [*enumerate(NO_DIRECTION), (9, [0.0, -0.0]), *usable, (None, [1.0, 0.0])]
     rows = table_of(spark, [(*row, 1, 1) for row in rows], f"{COLUMNS}, node int, kept int")
     alone = [(key, 0, key, True) for key in (*range(len(NO_DIRECTION)), 9, 12)]
-    assert_rows(embedding_duplicates(rows), [*alone, (10, 1, 10, True), (11, 1, 10, False)])
+    together = [(key, 3, 10, key == 10) for key in (10, 10, 11, None)]
+    assert_rows(embedding_duplicates(rows), alone + together)
