@@ -46,7 +46,11 @@ class Vocabulary:
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Add ``token_ids``, packed as little-endian 32-bit integers. A null or empty text has none."""
+    """Add ``token_ids``, packed as little-endian 32-bit integers, without a shuffle.
+
+    A null or empty text has none. Texts and pieces of any length are encoded whole, repeated rows
+    all stay, an older column of that name is replaced, and an empty table stays empty.
+    """
     ids = map_chunks(
         docs.sparkSession, whole_text(text), lambda texts: codec(vocabulary).encode(texts), "binary"
     )

@@ -96,7 +96,8 @@ def identify_languages(
     ``lang_pred`` is the first. Ties go to the label that sorts first. ``score`` is its share,
     lowered as far as a language outside the set fits as well, or the letters are new to the model.
     A text that is null or has no letter gets ``und``, 0 and an empty list, as does every text
-    under a model that knows no language.
+    under a model that knows no language. Texts of any length are read whole, repeated rows all
+    stay, columns with the new names are replaced, and an empty table stays empty.
     """
     verdict = map_chunks(
         docs.sparkSession,

@@ -45,8 +45,9 @@ def find_licenses(
     A notice has a ``license``, the share of its template's words that were aligned as
     ``coverage``, and its ``start`` and exclusive ``end`` in code points. Case, punctuation and line
     breaks are ignored. Of notices that overlap, the one with most aligned words, less the missing
-    ones, stays; ties go to the licence that sorts first. A null or empty text has none. There is no
-    shuffle.
+    ones, stays; ties go to the licence that sorts first. A null or empty text has none. Texts of
+    any length are read whole, repeated rows all stay, columns with the new names are replaced, and
+    an empty table stays empty. There is no shuffle.
     """
     patterns = [_Pattern(template) for template in templates]
     notices = map_chunks(

@@ -112,8 +112,10 @@ def find_secrets(
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every whole match in the row's text.
 
     Offsets count code points from 0, and the end is exclusive. Spans are ordered by start and then
-    by rule, and those of different rules may overlap. A null or empty text has none. ``postings``
-    is a stored :func:`trigram_postings` of the same rows, if there is one.
+    by rule, and those of different rules may overlap. A null or empty text has none. Texts of any
+    length are read whole, rows with null or repeated keys all stay, an older column ``secrets`` is
+    replaced, and an empty table stays empty. ``postings`` is a stored :func:`trigram_postings` of
+    the same rows, if there is one.
     """
     row = F.col("row").withField("secrets", F.col("secrets"))
     return _scan(docs, rules, key, text, postings).select(row.alias("row")).select("row.*")

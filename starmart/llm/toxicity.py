@@ -118,7 +118,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` on.
 
-    Null and empty texts get the score of a text with nothing toxic in it. There is no shuffle.
+    Null and empty texts get the score of a text with nothing toxic in it. Texts of any length are
+    read whole, repeated rows all stay, columns with the new names are replaced, and an empty table
+    stays empty. There is no shuffle.
     """
     score = map_chunks(
         docs.sparkSession,

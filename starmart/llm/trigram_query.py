@@ -60,7 +60,7 @@ def _item(kind, argument) -> tuple[set[str] | None, Query]:
         return None if None in strings else set().union(*strings), query
     if kind in _REPEATS:
         least, most, body = argument
-        # Three rounds show every trigram that further ones could make mandatory.
+        # Three repeats show every trigram that further ones could make mandatory.
         strings, query = _sequence(list(body) * min(max(least, 1), 3))
         if least == 0:
             return strings | {""} if strings and most == 1 else None, ANY_TEXT

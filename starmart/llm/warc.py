@@ -82,7 +82,9 @@ class WebArchive:
         Of the pages with one payload of at least ``min_revisit_bytes``, that with the largest key,
         and then URL, is the response, and the others revisit it. A null key is the smallest, a null
         page is empty, and a null URL is written as ``about:blank``. Rows that agree in all three
-        are one capture, and each gets the same record. A folder with an index is refused.
+        are one capture, and each gets the same record. Pages of any size are written whole, other
+        columns are ignored, and an empty table gives an empty index. A folder that already has an
+        index is refused.
         """
         rows = pages.select(
             F.struct(

@@ -59,7 +59,8 @@ def near_duplicate_classes(
     A class holds the texts that chains of near duplicates join. Case and punctuation are ignored.
     A text without words is a duplicate only of equal texts, and null equals empty. ``kept`` says
     that the key is the class id, so repeats of a row share it. Null keys name a class only if it
-    has no other.
+    has no other. Texts of any length are compared whole, a similarity right at the threshold
+    links, other columns are ignored, and an empty table gives an empty result.
     """
     members, classes = _classify(docs, key, text, how)
     classed = lookup(members, classes, "fingerprint")
@@ -70,7 +71,10 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", how: MinHash = MinHash()
 ) -> DataFrame:
-    """Exactly one row of each class, with all its columns: one with the smallest key."""
+    """Exactly one row of each class, with all its columns, whatever they are called.
+
+    It has the smallest key. Among rows that share that key, the text with the least digest wins.
+    """
     _, classes = _classify(docs, key, text, how)
     rows = docs.select(
         _fingerprint(text).alias("fingerprint"), F.col(key).alias("key"), F.struct("*").alias("row")

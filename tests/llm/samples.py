@@ -13,8 +13,9 @@ ODD_TEXTS = [
     "\n\t \r\n",
     "?!... 123",
     "a",
-    "It's  they'll x y \x1c\x00 z  \n\n end  ",
-    "İSTANBUL Straße ΟΔΟΣ é ́x 漢字かな 🙂👍🏽 ﻿ ٣٤",
+    "Ça, ÉTÉ. straße,, Þorn... ÿ×ÿ dog's e.g.",
+    "It's  they'll\u00a0x\u2003y \x1c\x00 z  \n\n end  ",
+    "İSTANBUL Straße ΟΔΟΣ e\u0301 \u0301x 漢字かな 🙂👍🏽 \ufeff ٣٤",
     "<|endoftext|> and<|startoftext|>x <|ENDOFTEXT|>",
 ]
 

@@ -38,7 +38,7 @@ def expected_ids(vocabulary):
 
 
 @settings(deadline=None, max_examples=300)
-@given(texts=st.lists(st.text() | st.text("ab 'st\n\t.1é \x1c\x85"), min_size=1, max_size=30))
+@given(texts=st.lists(st.text() | st.text("ab 'st\n\t.1é\u00a0\x1c\x85"), min_size=1, max_size=30))
 def test_any_text_gets_the_ids_of_the_library_and_comes_back(vocabulary, expected_ids, texts):
     ids = codec(vocabulary).encode(pa.array(texts))
     assert ids.to_pylist() == list(map(expected_ids, texts))
@@ -63,7 +63,8 @@ def test_unknown_ids_are_refused(vocabulary):
 
 def test_odd_long_and_repeated_rows_and_clashing_columns(spark, vocabulary, expected_ids):
     texts = [*ODD_TEXTS, *ODD_TEXTS, f"{prose(1000, 3)}\n" * 400]
-    docs = table_of(spark, [(text, 0, 0) for text in texts], "text string, token_ids int, decoded int")
+    columns = "text string, token_ids int, decoded int"
+    docs = table_of(spark, [(text, 0, 0) for text in texts], columns)
     found = decode_ids(encode_texts(docs, vocabulary), vocabulary)
     assert_rows(found, [(text, expected_ids(text), (text or "").encode()) for text in texts])
     no_ids = table_of(spark, [(None,)], "token_ids binary")

@@ -43,7 +43,7 @@ def test_a_full_memo_forgets_words_but_not_results():
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     # A deliberately corrupted text, made up for the test.
     broken = table_of(spark, [(b"a\xffb",)], "text binary")
-    assert_rows(broken.select(whole_text("text")), [("a�b",)])
+    assert_rows(broken.select(whole_text("text")), [("a\ufffdb",)])
 
 
 @pytest.mark.parametrize("links_per_task", [10, 1000])

@@ -27,7 +27,8 @@ def identified(spark, model, *texts):
 
 
 def test_held_out_documents_are_recognised(spark, medium_folder):
-    found = language_mixtures(spark, medium_folder).join(corpus_table(spark, medium_folder), "doc_id")
+    documents = corpus_table(spark, medium_folder)
+    found = language_mixtures(spark, medium_folder).join(documents, "doc_id")
     right = (F.col("lang") == F.col("lang_pred")).cast("int")
     assert found.where("held_out").agg(F.avg(right)).first()[0] > 0.98
 
@@ -56,7 +57,7 @@ def test_a_long_text_is_read_to_its_end(spark, model):
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    rows = identified(spark, model, None, "", " \n", "12 + 3!", "́🙂")
+    rows = identified(spark, model, None, "", " \n", "12 + 3!", "\u0301🙂")
     assert {(row.lang_pred, row.score, len(row.mixture)) for row in rows} == {("und", 0, 0)}
 
 
@@ -66,7 +67,8 @@ def test_an_unknown_script_gets_a_learned_label_without_confidence(spark, model)
 
 
 def test_ties_repeats_and_clashing_columns(spark):
-    twins = table_of(spark, [("abc", "y", "old"), ("abc", "x", "old")], "text string, lang string, score string")
+    rows = [("abc", "y", "old"), ("abc", "x", "old")]
+    twins = table_of(spark, rows, "text string, lang string, score string")
     found = identify_languages(twins, train_language_model(twins))
     assert_rows(found.select("lang_pred", "score"), [("x", 0.5)] * 2)
 

@@ -59,7 +59,8 @@ def test_an_edited_notice_at_the_end_of_a_long_text(spark):
 
 
 def test_fragments_and_scattered_words_are_no_notice(spark):
-    texts = [MIT[200:400], " ".join(MIT.split()[::-1]), "mit einer neuen License", "all", "rights reserved"]
+    backwards = " ".join(MIT.split()[::-1])
+    texts = [MIT[200:400], backwards, "mit einer neuen License", "all", "rights reserved"]
     assert not any(row.notices for row in scanned(spark, *texts, *ODD_TEXTS))
 
 

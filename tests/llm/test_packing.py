@@ -18,6 +18,7 @@ from tests.llm.samples import ODD_TEXTS, prose
 from tests.support import assert_rows, table_of
 
 CAPACITY = 30
+COLUMNS = "doc_id long, text string"
 
 
 @cache
@@ -70,7 +71,8 @@ def test_bulk_best_fit_equals_item_by_item(sizes):
         if fullest:
             loads.remove(fullest)
         loads.append(fullest + size)
-    assert sorted(map(sum, each_bin(best_fit_decreasing(Counter(sizes), CAPACITY)))) == sorted(loads)
+    plan = best_fit_decreasing(Counter(sizes), CAPACITY)
+    assert sorted(map(sum, each_bin(plan))) == sorted(loads)
 
 
 def test_the_plan_for_billions_of_pieces_stays_small():
@@ -90,7 +92,7 @@ def test_pieces_hold_the_ids_of_the_tokenizer(spark, file):
         for piece, start in enumerate(range(0, len(ids), 64)):
             own = ids[start : start + 64]
             expected.append((key, piece, start, len(own), own.tobytes()))
-    docs = table_of(spark, [(*row, 1, 1) for row in rows], "doc_id long, text string, piece int, key int")
+    docs = table_of(spark, [(*row, 1, 1) for row in rows], f"{COLUMNS}, piece int, key int")
     assert_rows(cut_pieces(docs, tokenizer_file(file), capacity=64), expected)
 
 
@@ -110,7 +112,7 @@ def test_impossible_lengths_are_refused(spark, length):
 
 
 def test_sequences_are_assembled_from_their_pieces(spark):
-    docs = table_of(spark, [(key, prose(key, key)) for key in range(30)], "doc_id long, text string")
+    docs = table_of(spark, [(key, prose(key, key)) for key in range(30)], COLUMNS)
     packed = pack_pieces(cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), 32), 32)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     for piece in packed.collect():

@@ -28,7 +28,7 @@ from tests.support import assert_rows, table_of
 COLUMNS = "doc_id long, text string"
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "X7" * 8
 FRAGMENTS = [
-    *["token", "TOKEN", "Api_Key", "apikey", "passwd", "secret", "ſecret", "toKen"],
+    *["token", "TOKEN", "Api_Key", "apikey", "passwd", "secret", "ſecret", "to\u212aen"],
     *["=", ":", " = ", '": "', "'", " ", "\n", "🙂", "İ", "abc", "abcdefg", "AKIA", HEX[:23]],
     *[HEX, ACCESS, "ghp_" + "x" * 36, "xoxb-" + "0" * 12, "-----BEGIN RSA PRIVATE KEY-----"],
 ]
@@ -114,8 +114,8 @@ def test_rules_without_trigrams_need_no_index(spark):
 
 def test_overlapping_secrets_get_one_mask_and_other_columns_stay(spark):
     cases = {
-        f'🙂 token = "{HEX}"﻿ é {ACCESS}': '🙂 [SECRET]"﻿ é [SECRET]',
-        f"{HEX}﻿{HEX}": "[SECRET]﻿[SECRET]",
+        f'🙂 token = "{HEX}"\ufeff é {ACCESS}': '🙂 [SECRET]"\ufeff é [SECRET]',
+        f"{HEX}\ufeff{HEX}": "[SECRET]\ufeff[SECRET]",
         **{text: text for text in ODD_TEXTS},
     }
     columns = f"{COLUMNS}, secrets int, rules int, document int, row int"

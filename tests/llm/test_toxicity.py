@@ -52,7 +52,8 @@ def test_the_penalty_removes_false_alarms_on_neutral_mentions(biased, model):
 
 
 def test_stems_and_word_pairs_count(model):
-    assert (model.scores(["so idiotic", "Shut up!", "up shut"]) > 0.5).tolist() == [True, True, False]
+    flagged = model.scores(["so idiotic", "Shut up!", "up shut"]) > 0.5
+    assert flagged.tolist() == [True, True, False]
 
 
 def test_sentences_are_rewritten_with_each_other_group_and_with_none():

@@ -41,7 +41,8 @@ def files_of(archive: WebArchive) -> dict[str, Path]:
 
 
 def test_odd_pages_come_back_with_copies_as_revisits(spread_spark, tmp_path):
-    pages = table_of(spread_spark, [(*row, 1, 1) for row in PAGES], f"{COLUMNS}, digest int, page int")
+    rows = [(*row, 1, 1) for row in PAGES]
+    pages = table_of(spread_spark, rows, f"{COLUMNS}, digest int, page int")
     pages.write.parquet(f"{tmp_path}/pages.parquet")
     expected = []
     for key, _, html in PAGES:
