@@ -2,7 +2,9 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder whose
 labelled documents train the models. Its result is written as Parquet and read back for the next.
-All but the last return the columns that they were given, whatever those are called.
+All but the last return the columns that they were given, whatever those are called. Every
+stage reads texts of any length whole, takes null and repeated ids like any other, and turns an
+empty table into an empty one.
 """
 
 from __future__ import annotations
