@@ -54,6 +54,13 @@ def present(*columns: str) -> Column:
     return reduce(and_, map(F.isnotnull, columns))
 
 
+def is_among(column: str, values: Iterable) -> Column:
+    """Whether the column has one of the values. None is a value too."""
+    values = list(values)
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return listed | F.isnull(column) if None in values else listed
+
+
 def require_columns(rows: DataFrame, names: Sequence[str], table: str) -> None:
     """Raise, naming what is absent, unless ``rows`` has all the named columns."""
     present = {name.lower() for name in rows.columns}

@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.jobs import load
+from starmart.functions.money import amount_sum, or_zero
+from starmart.jobs import load, repair
 from starmart.jobs.attempts import TablesFailedError, finish_each
 from starmart.jobs.lookback import reload_recent_days
 from starmart.jobs.quarantine import load_validated
 from starmart.operators import high_water
 from starmart.operators.calendar import calendar, today
-from starmart.operators.frames import small_table, stack
+from starmart.operators.frames import is_among, small_table, stack
 from starmart.operators.snapshots import SNAPSHOT, snapshot_dates, snapshot_on
 from starmart.pipelines import Pipeline, open_pipeline
 from starmart.plans.shop import product_dimension
@@ -31,6 +32,7 @@ from starmart.queries.workspace import (
 )
 from starmart.reports.revenue import daily_control_totals
 from starmart.schemas import MOMENT, SALES, SALES_STAR, SHOP_STAR, TEXT, WHOLE, columns
+from starmart.session import materialize
 from starmart.sources.exports import Exports, committed
 from starmart.storage.writing import time_from_text
 
@@ -125,6 +127,27 @@ def sales_lookback_reload(spark: SparkSession, folder: str) -> DataFrame:
     return daily_control_totals(fact.read())
 
 
+def sales_fact_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day of a fact that two bookmark runs left, before and after its repair."""
+    sales = Exports(spark, folder)["sales_facts"]
+    fact = scratch_warehouse(spark).table("core", "fct_sales")
+    first, others = committed(sales, before=SECOND_RUN), committed(sales, since=SECOND_RUN)
+    second = high_water.above_high_water(others, first.dropna(subset="time_id"), "time_id")
+    repair.store_days(fact, first.union(second).select(*SALES.names))
+
+    def totals(moment: str) -> DataFrame:
+        rows, amount = F.count("*").alias(f"rows_{moment}"), amount_sum("amount_sold")
+        return fact.read().groupBy(repair.DAY).agg(rows, amount.alias(f"amount_{moment}"))
+
+    before = materialize(totals("before"), "days_before")
+    repaired = is_among(repair.DAY, repair.repair_days(fact, sales.select(*SALES.names)))
+    both = stack([before, totals("after")], allow_missing=True)
+    return both.groupBy(repair.DAY, repaired.eqNullSafe(True).alias("repaired")).agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows_before", "rows_after")],
+        *[or_zero(F.sum(name)).alias(name) for name in ("amount_before", "amount_after")],
+    )
+
+
 def shop_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Run the shop pipeline from raw API pages, and return each store's category mart."""
     pipeline = open_pipeline(spark, scratch_settings(spark, "shop", folder))

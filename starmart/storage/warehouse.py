@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import is_among
 from starmart.storage import catalog
 from starmart.storage.catalog import WHOLE_TABLE, Layout, identifier, sql_text
 from starmart.storage.folders import NULL_PARTITION, Folder
@@ -279,10 +280,7 @@ class StoredTable:
 
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The rows of some partitions, without opening the others. None is a value too."""
-        values = list(values)
-        column = F.col(self.version.layout.partition_column)
-        wanted = column.isin([value for value in values if value is not None])
-        return self.read().where(wanted | column.isNull() if None in values else wanted)
+        return self.read().where(is_among(self.version.layout.partition_column, values))
 
     def changed_partitions(self) -> list[str | None]:
         """The partitions that the newest write added, replaced or cleared."""

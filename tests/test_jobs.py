@@ -10,7 +10,7 @@ from unittest import mock
 
 import pytest
 
-from starmart.jobs import build, merge
+from starmart.jobs import build, merge, repair
 from starmart.jobs.attempts import TablesFailedError
 from starmart.jobs.load import load_log, load_table, load_warehouse
 from starmart.jobs.lookback import reload_recent_days
@@ -243,3 +243,19 @@ def test_a_lookback_follows_its_rule_when_the_source_also_loses_days(spark, ware
             expected = source
         reload_recent_days(fact, table_of(spark, zip(source), "time_id timestamp_ntz"), days=5)
         assert_rows(fact.read().select("time_id"), zip(expected))
+
+
+def test_a_repair_reloads_just_the_days_that_differ(spark, warehouse):
+    fact, columns = warehouse.table("core", "fact"), "time_id timestamp_ntz, a long, b long"
+    days = [FIRST + timedelta(number) for number in range(5)]
+    same = [(days[0], 1, None)] * 2
+    stored = [(days[1], 1, None), *[(days[2], 1, 1)] * 2, (days[3], 1, 1)]
+    source = [(days[1], None, 1), *[(days[2], 2, 2)] * 2, (days[4], 1, 1), (None, 1, 1)]
+    repair.store_days(fact, table_of(spark, same + stored, columns))
+    untouched = fact.version.layout.paths["2020-01-01"]
+
+    rows = table_of(spark, same + source, columns)
+    assert set(repair.repair_days(fact, rows)) == {None, *[day.date() for day in days[1:]]}
+    assert repair.repair_days(fact, rows) == []
+    assert_rows(fact.read().drop(repair.DAY), same + source)
+    assert (fact.version.number, fact.version.layout.paths["2020-01-01"]) == (2, untouched)
