@@ -6,7 +6,7 @@ are sorted, because a folder per store would mean millions of tiny files.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -26,6 +26,7 @@ from starmart.sources.records import STORE_DAY
 from starmart.storage.lake import Lake, LakeTable
 from starmart.storage.warehouse import StoredTable, Warehouse
 
+PULL_OUTCOMES = "pull_outcomes"
 PULL_REFUSALS = "pull_refusals"
 REJECTED_RECORDS = "rejected_records"
 
@@ -40,7 +41,6 @@ _PULLED_TABLES = {
 class _Endpoint(NamedTuple):
     """What one endpoint's pulls came to."""
 
-    report: DataFrame
     rejected: DataFrame
     pulls: DataFrame
 
@@ -51,30 +51,35 @@ def extract_shops(
     """Land every sound pull, and report each pull's ``status`` and ``row_count`` in the lake.
 
     The status is ``incomplete`` (the records do not add up to the stated total), ``invalid`` (one
-    lacks a required field), ``empty`` or ``landed``. The warehouse's audit layer gets every reason
-    for a refusal in ``pull_refusals``, and the invalid records in ``rejected_records``. Extracting
-    a store's day again replaces just that. The calendar ``dates`` is landed once per day and
-    shared by all stores.
+    lacks a required field), ``empty`` or ``landed``. The warehouse's audit layer gets this report
+    in ``pull_outcomes``, every reason for a refusal in ``pull_refusals``, and the invalid records
+    in ``rejected_records``. Extracting a store's day again replaces just that. The calendar
+    ``dates`` is landed once per day and shared by all stores.
     """
     pulled = responses.where(F.col("endpoint").isin(*API_RECORDS))
     days = snapshot_dates(pulled) or [today()]
 
-    def extract(name: str) -> _Endpoint | DataFrame:
+    def extract(name: str) -> _Endpoint | None:
         table = lake.table(STORES_STAR.name, name)
         if name in _PULLED_TABLES:
             return _land_pulls(pulled, table, days)
-        return _land_calendar(calendar(lake.spark) if dates is None else dates, pulled, table, days)
+        year = calendar(lake.spark) if dates is None else dates
+        return table.land_snapshots(year.withColumn(SNAPSHOT, F.explode(F.lit(days))))
 
     landed = finish_each(lake.spark, STORES_STAR.tables, extract)
-    endpoints = {name: landed[name] for name in _PULLED_TABLES}
-    findings = _findings(endpoints)
-    finish_each(
-        lake.spark,
-        findings,
-        lambda name: _replace_pulls(warehouse.table("audit", name), findings[name], pulled, days),
-    )
-    report = labelled(landed | {name: one.report for name, one in endpoints.items()}, "table_name")
-    return report.select(*STORE_DAY, "table_name", "status", "row_count")
+    pulls = labelled({name: landed[name].pulls for name in _PULLED_TABLES}, "table_name")
+    rejected = stack(landed[name].rejected for name in _PULLED_TABLES)
+
+    def record(name: str) -> None:
+        table = warehouse.table("audit", name)
+        if name == PULL_OUTCOMES:
+            table.replace(_outcomes(pulls, lake, days))
+        else:
+            rows = rejected if name == REJECTED_RECORDS else _refusals(pulls, rejected)
+            _replace_pulls(table, rows, pulls, days)
+
+    finish_each(lake.spark, [PULL_REFUSALS, PULL_OUTCOMES, REJECTED_RECORDS], record)
+    return warehouse.read("audit", PULL_OUTCOMES)
 
 
 def _judge_pulls(decoded: DataFrame, responses: DataFrame, endpoint: str) -> DataFrame:
@@ -105,43 +110,45 @@ def _land_pulls(responses: DataFrame, table: LakeTable, days: Sequence[date]) ->
     if table.batches():
         rows = rows.unionByName(lookup(table.read_days(days), sound, STORE_DAY, "left_anti"))
     table.land_snapshots(rows.sortWithinPartitions(SNAPSHOT, "store_id"), days)
+    return _Endpoint(records.rejected_records(decoded, endpoint), pulls)
 
-    counts = table.read_days(days).groupBy(*STORE_DAY).agg(F.count("*").alias("rows"))
-    row_count = F.when(F.col("status") == "landed", F.col("rows")).otherwise(0).alias("row_count")
-    report = pulls.join(counts, list(STORE_DAY), "left").select(*STORE_DAY, "status", row_count)
-    return _Endpoint(report, records.rejected_records(decoded, endpoint), pulls)
 
+def _outcomes(pulls: DataFrame, lake: Lake, days: Sequence[date]) -> DataFrame:
+    """Each pull's status, and each store's calendar, with the rows that the lake now has."""
+    key, row_count = [*STORE_DAY, "table_name"], F.count("*").alias("row_count")
+
+    def stored(name: str) -> DataFrame:
+        return lake.table(STORES_STAR.name, name).read_days(days)
+
+    rows = labelled({name: stored(name).select(*STORE_DAY) for name in _PULLED_TABLES}, key[-1])
+    counted = pulls.join(rows.groupBy(*key).agg(row_count), key, "left")
+    landed = F.when(F.col("status") == "landed", F.col("row_count")).otherwise(0)
+    report = counted.select(*key, "status", landed.alias("row_count"))
+    dates = stored("dates").groupBy(SNAPSHOT).agg(row_count)
+    # There is one broadcast row per day.
+    calendars = pulls.select(*STORE_DAY).distinct().join(F.broadcast(dates), SNAPSHOT)
+    labels = {"table_name": F.lit("dates"), "status": F.lit("landed")}
+    return report.unionByName(calendars.withColumns(labels))
 
-def _findings(endpoints: Mapping[str, _Endpoint]) -> dict[str, DataFrame]:
-    """The invalid records, and one row per refused pull, ``reason`` and ``field_name``."""
-    rejected = stack(endpoint.rejected for endpoint in endpoints.values())
-    pulls = stack(endpoint.pulls for endpoint in endpoints.values())
+
+def _refusals(pulls: DataFrame, rejected: DataFrame) -> DataFrame:
+    """One row per refused pull, ``reason`` and ``field_name``."""
+    counts = [*PULL, "record_count", "stated_total"]
     faults = (
         rejected.select(*PULL, F.inline("faults"))
         .groupBy(*PULL, "reason", "field_name")
         .agg(F.count("*").alias("bad_records"))
-        .join(pulls.drop("status"), PULL)
+        .join(pulls.select(*counts), PULL)
     )
-    incomplete = pulls.where(F.col("status") == "incomplete").withColumnRenamed("status", "reason")
-    refusals = faults.unionByName(incomplete, allowMissingColumns=True)
-    return {REJECTED_RECORDS: rejected, PULL_REFUSALS: refusals}
+    status = F.col("status")
+    incomplete = pulls.where(status == "incomplete").select(*counts, status.alias("reason"))
+    return faults.unionByName(incomplete, allowMissingColumns=True)
 
 
 def _replace_pulls(
-    table: StoredTable, rows: DataFrame, responses: DataFrame, days: Sequence[date]
+    table: StoredTable, rows: DataFrame, pulls: DataFrame, days: Sequence[date]
 ) -> None:
-    """Put ``rows`` in place of what the table says about the pulls of these responses."""
+    """Put ``rows`` in place of what the table says about these pulls."""
     if table.exists():
-        pulls = responses.select(*PULL).distinct()
         rows = rows.unionByName(lookup(table.read_partitions(days), pulls, PULL, "left_anti"))
     table.replace_partitions(rows, SNAPSHOT, days)
-
-
-def _land_calendar(
-    dates: DataFrame, responses: DataFrame, table: LakeTable, days: Sequence[date]
-) -> DataFrame:
-    table.land_snapshots(dates.withColumn(SNAPSHOT, F.explode(F.lit(list(days)))))
-    counts = table.read_days(days).groupBy(SNAPSHOT).agg(F.count("*").alias("row_count"))
-    store_days = responses.select(*STORE_DAY).distinct()
-    # There is one broadcast row per day.
-    return store_days.join(F.broadcast(counts), SNAPSHOT).withColumn("status", F.lit("landed"))

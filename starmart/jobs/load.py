@@ -13,7 +13,7 @@ from starmart.jobs.attempts import TablesFailedError, attempt_each, describe
 from starmart.operators.frames import columns_among, no_rows, small_table
 from starmart.operators.high_water import above_own_marks, later_than
 from starmart.operators.joins import lookup
-from starmart.operators.snapshots import SNAPSHOT, snapshot_dates
+from starmart.operators.snapshots import SNAPSHOT
 from starmart.schemas import TEXT, WHOLE, Star, columns
 from starmart.storage.lake import Batch, Lake, LakeTable, NothingLandedError
 from starmart.storage.warehouse import StoredTable, Version, Warehouse
@@ -132,24 +132,40 @@ def stage_newest(
     if staging.exists() and staging.version.notes.get("lake_state") == lake_state:
         return
     if star.scope and columns_among(landed.read_batch(batch), star.scope):
-        known = _landed_days(star, landed, warehouse).where(F.col(SNAPSHOT) <= batch.snapshot_date)
-        newest = known.groupBy(*star.scope).agg(F.max(SNAPSHOT).alias(SNAPSHOT))
-        rows = lookup(landed.read_days(snapshot_dates(newest)), newest, newest.columns, "left_semi")
+        newest = _newest_days(star, landed, batches, warehouse)
+        rows = landed.read_days([*map(time_from_text, newest.partitions())])
+        rows = lookup(rows, newest.read(), [*star.scope, SNAPSHOT], "left_semi")
         staging.replace(rows.drop(SNAPSHOT), lake_state=lake_state)
     else:
         stage_batch(landed, batch, staging, lake_state=lake_state)
 
 
-def _landed_days(star: Star, landed: LakeTable, warehouse: Warehouse) -> DataFrame:
-    """The days on which each store has rows. Only batches that are new to it are opened."""
-    index, batches = warehouse.table("audit", f"{landed.name}_days"), landed.batches()
-    seen = index.version.greatest_batch if index.exists() else 0
-    if batches[-1].number > seen:
-        kept = {batch.snapshot_date for batch in batches if batch.number <= seen}
-        new = [time_from_text(batch.snapshot_date) for batch in batches if batch.number > seen]
-        stores = landed.read_days(new).select(*star.scope, SNAPSHOT).distinct()
-        index.replace_partitions(stores, SNAPSHOT, {*index.partitions()} - kept, batches[-1].number)
-    return index.read()
+def _newest_days(
+    star: Star, landed: LakeTable, batches: list[Batch], warehouse: Warehouse
+) -> StoredTable:
+    """A table of each store's newest day among ``batches``, partitioned by that day.
+
+    Only the batches that it has not seen are opened. All are read again only when a store has lost
+    its newest day, by a replay of the past or because that day was landed again without it.
+    """
+    table = warehouse.table("audit", f"{landed.name}_newest_days")
+    number, day = table.version.notes["seen_up_to"] if table.exists() else (0, "")
+    days = {batch.snapshot_date for batch in batches}
+    older = [batch for batch in batches if batch.number <= number and batch.snapshot_date <= day]
+    seen = {batch.snapshot_date for batch in older}
+
+    def stores_on(some_days: set[str]) -> DataFrame:
+        return landed.read_days([*map(time_from_text, some_days)]).select(*star.scope, SNAPSHOT)
+
+    stores = stores_on(days - seen)
+    if table.exists():
+        replaced = table.read_partitions({*table.partitions()} - seen)
+        is_sound = replaced.join(stores.distinct(), stores.columns, "left_anti").isEmpty()
+        stores = stores.unionByName(table.read()) if is_sound else stores_on(days)
+    newest = stores.groupBy(*star.scope).agg(F.max(SNAPSHOT).alias(SNAPSHOT))
+    seen_up_to = [batches[-1].number, max(days)]
+    table.replace_partitions(newest, SNAPSHOT, table.partitions(), seen_up_to=seen_up_to)
+    return table
 
 
 def replace_dimension(dimension: StoredTable, staging: StoredTable, **notes) -> Version:

@@ -31,7 +31,6 @@ from starmart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-PULL_OUTCOMES = "pull_outcomes"
 TEST_RESULTS = "test_results"
 
 
@@ -188,8 +187,7 @@ class ShopPipeline(Pipeline):
 
     def extract(self) -> DataFrame:
         dates = calendar(self.spark, self.settings.calendar_first, self.settings.calendar_last)
-        report = extract_shops(self._responses(), self.lake, self.warehouse, dates)
-        pulls = self.warehouse.store("audit", PULL_OUTCOMES, report)
+        pulls = extract_shops(self._responses(), self.lake, self.warehouse, dates)
         if refused := pulls.where(pulls.status.isin("incomplete", "invalid")).count():
             log.warning("%d pulls did not land; see the audit table %s", refused, PULL_REFUSALS)
         return pulls

@@ -66,15 +66,9 @@ def rejected_records(records: DataFrame, endpoint: str) -> DataFrame:
     """The invalid ones among decoded records: where they came from, their JSON and ``faults``."""
     faults = field_faults(F.col("as_sent"), _required_fields(endpoint))
     invalid = computed_once(records.where(~is_valid()), as_sent=F.try_parse_json("record_json"))
-    return invalid.select(
-        *STORE_DAY,
-        "response_id",
-        "endpoint",
-        F.col("record_index").cast("long"),
-        "bad_fields",
-        "record_json",
-        faults.alias("faults"),
-    )
+    origin = [*STORE_DAY, "response_id", "endpoint", F.col("record_index").cast("long")]
+    explained = computed_once(invalid, faults=faults)
+    return explained.select(*origin, "bad_fields", "record_json", "faults")
 
 
 def product_rows(records: DataFrame, keep: Sequence[str] = STORE_DAY) -> DataFrame:

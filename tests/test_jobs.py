@@ -90,6 +90,25 @@ def test_a_load_opens_only_the_days_it_needs_and_never_the_old_fact(spark, lake,
     assert_rows(warehouse.read("staging", "orders"), [(1, days[-1]), (2, days[2])])
 
 
+def test_a_store_that_loses_its_newest_day_falls_back_to_an_older_one(spark, lake, warehouse):
+    table = lake.table("shop", "users")
+
+    def land(day: date, *stores: int) -> None:
+        rows = [(store, day) for store in stores]
+        table.land_snapshot(table_of(spark, rows, "store_id long, seen date"), day)
+
+    def loaded(as_of: date | None = None) -> dict[int, date]:
+        load_table(STORES_STAR, "users", lake, warehouse, as_of)
+        return dict(rows_of(warehouse.read("core", "dim_users")))
+
+    land(TUESDAY, 1, 2)
+    land(MONDAY, 1, 2)
+    for day in (TUESDAY, MONDAY, TUESDAY):
+        assert loaded(as_of=day) == {1: day, 2: day}
+    land(TUESDAY, 1)
+    assert loaded() == {1: TUESDAY, 2: MONDAY}
+
+
 def test_marks_that_were_not_stored_are_made_up_for(spark, lake, warehouse):
     rows = table_of(spark, [(1, MONDAY)], "store_id long, order_date date")
     lake.table("shop", "orders").land_snapshot(rows, MONDAY)
