@@ -7,6 +7,8 @@ partitioned. Spark then numbers the pieces of each length and deals them to the
 
 from __future__ import annotations
 
+import re
+import struct
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
@@ -30,7 +32,7 @@ from starmart.session import materialize
 
 SEQUENCE_TOKENS = 2048
 PIECES_PER_TASK = 100_000
-_WORDS_AT_ONCE = 2000
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 _SLOTS = "length long, first_rank long, pieces long, first_sequence long, each long, offset long"
 
 
@@ -153,26 +155,44 @@ def _ranked_within_length(rows: DataFrame, counts: dict[int, int], per_task: int
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
-    """From texts to packed ids. A tokenizer that drops white space is asked once for each word."""
+    """From texts to packed ids.
+
+    A tokenizer that drops white space is asked once for each distinct word. Plain words go straight
+    to its model, spelled as its earlier steps spell their letters, since those steps take most of
+    the time. A probe tests both shortcuts, and any other tokenizer gets whole texts.
+    """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenize = tokenizer.model.tokenize
+    letters = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+    spelling = {ord(letter): _spelled(letter, tokenizer) for letter in letters}
 
     def encode_text(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID).tobytes()
-
-    def encode_words(words: list[str]) -> list[bytes]:
-        packed = []
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[start : start + _WORDS_AT_ONCE]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            rows = pack_rows(np.array(encoding.ids, TOKEN_ID), offsets)
-            packed.extend(rows.to_numpy(zero_copy_only=False))
-        return packed
-
-    probe = " One  word,\tthen 2\r\n\nmore. "
-    if encode_text(probe) != b"".join(encode_words(probe.split())):
+        return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def encode_word(word: str) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return encode_text(word)
+        ids = [token.id for token in tokenize(plain[1].translate(spelling))]
+        return _packed(ids) + endings[plain[2]]
+
+    endings = {mark: encode_text(mark) for mark in ("", ".", ",")}
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = " ".join([" One  word,\tthen 2\r\n\nmore.", letters, *added, ""])
+    if encode_text(probe) != b"".join(map(encode_word, probe.split())):
         return lambda texts: pa.array(map(encode_text, texts.to_pylist()), pa.binary())
-    memo = WordMemo(encode_words)
+    memo = WordMemo(lambda words: list(map(encode_word, words)))
     return lambda texts: memo.encode(pc.ascii_split_whitespace(texts))
+
+
+def _spelled(letter: str, tokenizer: Tokenizer) -> str:
+    if tokenizer.normalizer:
+        letter = tokenizer.normalizer.normalize_str(letter)
+    if tokenizer.pre_tokenizer:
+        return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+    return letter
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
