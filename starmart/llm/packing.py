@@ -28,7 +28,7 @@ from starmart.llm.tasks import chunks, ship_package, whole_text
 from starmart.llm.word_memo import TOKEN_ID, WordMemo
 from starmart.operators.frames import small_table
 from starmart.operators.joins import lookup
-from starmart.session import materialize
+from starmart.session import materialize, shuffle_partitions
 
 SEQUENCE_TOKENS = 2048
 PIECES_PER_TASK = 100_000
@@ -48,7 +48,8 @@ def cut_pieces(
 
     The result has the ``key``, the ``piece`` from 0, its ``start`` and ``length`` in tokens, and
     its ``token_ids`` as little-endian 32-bit integers. A null or empty text gives one piece with
-    just the end id. Rows with a null or repeated key are cut like any other.
+    just the end id. Rows with a null or repeated key are cut like any other, other columns are
+    ignored, and an empty table gives no piece.
     """
     ship_package(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -84,7 +85,8 @@ def pack_pieces(
 
     Sequences are numbered from 0 without gaps. Repeated rows get places of their own. Rows of
     equal length are ordered by a hash of their values, so a rerun gives the same result. A length
-    that is null, below 1 or above ``capacity`` is an error.
+    that is null, below 1 or above ``capacity`` is an error. Older columns with the new names are
+    replaced.
     """
     spark = pieces.sparkSession
     rows = pieces.select(F.col("length").cast("long"), F.struct("*").alias("row"))
@@ -138,6 +140,7 @@ def _slots(plan: Sequence[Bins]) -> Iterator[tuple[int, ...]]:
 
 def _ranked_within_length(rows: DataFrame, counts: dict[int, int], per_task: int) -> DataFrame:
     """Number the rows of each length from 0, with a common length salted over many tasks."""
+    per_task = min(per_task, sum(counts.values()) // shuffle_partitions(rows.sparkSession) + 1)
     needed = [(length, -(-count // per_task)) for length, count in counts.items()]
     salts = small_table(rows.sparkSession, needed, StructType.fromDDL("length long, salts long"))
     salted = (
