@@ -2,7 +2,8 @@
 
 A pattern splits a text into pieces. Within a piece, the neighbouring tokens whose union has the
 lowest rank are merged, leftmost first, until no union is a token. The ids are those that the
-tiktoken library gives for the same ranks and pattern, without special tokens.
+tiktoken library gives for the same ranks and pattern, without special tokens. Only characters
+too new for its Unicode tables can be split otherwise.
 """
 
 from __future__ import annotations

@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from starmart.llm.corpus import corpus_table
 from starmart.llm.nearest_neighbours import build_index, search_index
