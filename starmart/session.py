@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,7 @@ SESSION_DEFAULTS = {
 }
 SCRATCH_VARIABLE = "STARMART_SCRATCH"
 _BYTES_PER_TASK = 4 << 20
+_step_cleanup: ContextVar[ExitStack | None] = ContextVar("step_cleanup", default=None)
 
 
 def build_session(
@@ -75,7 +78,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()`` it also
     tells the optimizer the result's real size, on which later joins choose their strategy.
     """
-    return _stored_in(scratch_folder(rows.sparkSession, label), rows)
+    folder = scratch_folder(rows.sparkSession, label)
+    if cleanup := _step_cleanup.get():
+        cleanup.callback(folder.discard)
+    return _stored_in(folder, rows)
+
+
+def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Materialize a function's result, and then remove all that it materialized on the way."""
+
+    @wraps(step)
+    def run(*arguments, **options) -> DataFrame:
+        with ExitStack() as cleanup:
+            outer = _step_cleanup.set(cleanup)
+            try:
+                result = step(*arguments, **options)
+            finally:
+                _step_cleanup.reset(outer)
+            return materialize(result, step.__name__.strip("_"))
+
+    return run
 
 
 @contextmanager

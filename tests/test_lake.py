@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.jobs.attempts import TablesFailedError
 from starmart.jobs.extract_sales import extract_sales, write_new_sales
-from starmart.session import Passes, materialize, materialized, shared_folder
+from starmart.session import Passes, materialize, materialized, shared_folder, stored_step
 from starmart.sources.exports import ExportedSales, Exports
 from starmart.storage.journal import ConcurrentWriteError
 from starmart.storage.lake import NothingLandedError
@@ -155,6 +155,19 @@ def test_each_pass_of_a_loop_frees_the_one_before(spark):
     assert files and not any(file.exists() for file in files)
 
 
+def test_a_stored_step_leaves_only_its_result(spark):
+    files = []
+
+    @stored_step
+    def doubled(depth: int):
+        rows = doubled(depth - 1) if depth else materialize(spark.range(1), "probe")
+        files.extend(Path(urlsplit(file).path) for file in rows.inputFiles())
+        return rows.union(rows)
+
+    assert doubled(1).count() == 4
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
