@@ -3,14 +3,19 @@
 Nearly all shingles of a corpus are distinct, so their counts can be neither broadcast nor cheaply
 joined row by row. Distinct texts are therefore dealt into blocks. Each block sends its distinct
 shingles, packed and already counted, to the buckets that add them up, and gets the totals back in
-the same order. A shingle that every text has thus costs its bucket one entry per block.
+the same order.
+
+A task exchanges messages with at most ``MAX_FAN`` others, which keeps the messages long and leaves
+even a shingle that every text has with that many entries. Past so many blocks (16 GB of text), the
+messages pass through relays that merge and forward them. One level of relays serves up to 70 TB.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +28,11 @@ from starmart.llm.tasks import chunks, ship_package
 from starmart.llm.words import HASH_BASE, Words
 
 BLOCK_BYTES = 4 << 20
-BLOCKS_PER_BUCKET = 2
-# The first three bytes of a shingle's hash choose its bucket, and the other five name it there.
-_NAME_BYTES = 5
+MAX_FAN = 4096
+# A bucket stands for the first bytes of its shingles' hashes, so the last five name them there.
+_BUCKET_NAME_BYTES = 5
+_QUESTIONS = "asker long, hash_range long, names binary, counts binary"
+_ANSWERS = "asker long, hash_range long, counts binary"
 _REMEMBERED_TEXTS = 200_000
 
 
@@ -57,6 +64,7 @@ def map_weighted_texts(
     function: Callable[[WeightedTexts], pa.Table],
     schema: str,
     block_bytes: int = BLOCK_BYTES,
+    max_fan: int = MAX_FAN,
 ) -> DataFrame:
     """Apply ``function`` to the weighted shingles of each distinct text that has a word.
 
@@ -65,26 +73,15 @@ def map_weighted_texts(
     """
     ship_package(texts.sparkSession)
     block_count = distinct_bytes // block_bytes + 1
-    bucket_count = math.ceil(block_count / BLOCKS_PER_BUCKET)
+    hops = next(hops for hops in count(1) if max_fan**hops >= block_count)
+    first_hop = _Hop(fan=int(block_count ** (1 / hops)) + 1, number=1, last=hops)
 
     def ask(block: pa.Table) -> pa.Table:
-        shingled = _Shingled(block, width)
-        buckets = ((shingled.distinct >> 40) * bucket_count >> 24).astype(np.int64)
-        starts = np.flatnonzero(np.diff(buckets, prepend=-1))
-        offsets = np.append(starts, len(buckets))
-        names = shingled.distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_NAME_BYTES]
-        return pa.table(
-            {
-                "block": pa.repeat(block["block"][0], len(starts)),
-                "bucket": buckets[starts],
-                "names": pack_rows(names, offsets),
-                "counts": pack_rows(np.bincount(shingled.codes).astype(np.float32), offsets),
-            }
-        )
+        shingled, asker = _Shingled(block, width), block["block"][0]
+        return first_hop.questions(asker, shingled.distinct, np.bincount(shingled.codes))
 
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
-        shingled = _Shingled(block, width)
-        totals, _ = unpack_rows(answers.sort_by("bucket")["counts"], np.float32)
+        shingled, totals = _Shingled(block, width), _in_asked_order(answers)
         frequencies, shingles = totals[shingled.codes], shingled.distinct[shingled.codes]
         weights = tf_idf(shingled.repeats, frequencies, distinct_texts).astype(np.float32)
         return function(
@@ -98,11 +95,73 @@ def map_weighted_texts(
         .withColumn("block", F.pmod(F.xxhash64("fingerprint"), F.lit(block_count)))
         .groupBy("block")
     )
-    questions = blocks.applyInArrow(ask, "block long, bucket long, names binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(
-        _add_up, "block long, bucket long, counts binary"
-    )
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(weigh, schema)
+    answers = first_hop.answers(blocks.applyInArrow(ask, _QUESTIONS))
+    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(weigh, schema)
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """One step towards the buckets. It splits each range of hashes, and joins askers, ``fan``-fold.
+
+    Every task on the way therefore holds about as many shingles as one block.
+    """
+
+    fan: int
+    number: int
+    last: int
+
+    @property
+    def name_bytes(self) -> int:
+        return _BUCKET_NAME_BYTES if self.number == self.last else 8
+
+    def questions(self, asker: pa.Scalar, shingles: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Sorted, distinct shingles with their counts, as one message per range of hashes."""
+        hash_ranges = ((shingles >> 32) * self.fan**self.number >> 32).astype(np.int64)
+        starts = np.flatnonzero(np.diff(hash_ranges, prepend=-1))
+        offsets = np.append(starts, len(shingles))
+        names = shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : self.name_bytes]
+        return pa.table(
+            {
+                "asker": pa.repeat(asker, len(starts)),
+                "hash_range": hash_ranges[starts],
+                "names": pack_rows(names, offsets),
+                "counts": pack_rows(counts.astype(np.float32), offsets),
+            }
+        )
+
+    def answers(self, questions: DataFrame) -> DataFrame:
+        """Each question with the totals over the corpus in place of its own counts."""
+        relay = F.call_function("div", F.col("asker"), F.lit(self.fan))
+        received = questions.withColumn("relay", relay).groupBy("hash_range", "relay")
+        if self.number == self.last:
+            return received.applyInArrow(lambda asked: self._reply(asked), _ANSWERS)
+
+        onward = replace(self, number=self.number + 1)
+        forwarded = received.applyInArrow(
+            lambda asked: onward.questions(asked["relay"][0], *self._merge(asked)[:2]), _QUESTIONS
+        )
+        wider_range = F.call_function("div", F.col("hash_range"), F.lit(self.fan))
+        returned = onward.answers(forwarded).withColumn("wider_range", wider_range)
+        return received.cogroup(returned.groupBy("wider_range", "asker")).applyInArrow(
+            lambda asked, answers: self._reply(asked, _in_asked_order(answers)), _ANSWERS
+        )
+
+    def _merge(self, asked: pa.Table) -> tuple[np.ndarray, ...]:
+        """The distinct shingles, their summed counts, and which of them each message names."""
+        counts, offsets = unpack_rows(asked["counts"], np.float32)
+        names = unpack_rows(asked["names"], np.uint8)[0].reshape(len(counts), -1)
+        names = np.pad(names, [(0, 0), (0, 8 - self.name_bytes)]).view("<u8").ravel()
+        shingles, codes = np.unique(names, return_inverse=True)
+        return shingles, np.bincount(codes, counts), codes, offsets
+
+    def _reply(self, asked: pa.Table, totals: np.ndarray | None = None) -> pa.Table:
+        _, sums, codes, offsets = self._merge(asked)
+        counts = pack_rows((sums if totals is None else totals).astype(np.float32)[codes], offsets)
+        return asked.select(["asker", "hash_range"]).append_column("counts", counts)
+
+
+def _in_asked_order(answers: pa.Table) -> np.ndarray:
+    return unpack_rows(answers.sort_by("hash_range")["counts"], np.float32)[0]
 
 
 class _Shingled:
@@ -147,13 +206,3 @@ def _hash_words(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
             fingerprints = batch["fingerprint"][part].filter(worded)
             packed = pack_rows(padded, offsets)
             yield pa.record_batch({"fingerprint": fingerprints, "words": packed})
-
-
-def _add_up(questions: pa.Table) -> pa.Table:
-    """Answer each block's counts with the totals over all blocks."""
-    counts, offsets = unpack_rows(questions["counts"], np.float32)
-    names = np.zeros((len(counts), 8), np.uint8)
-    names[:, :_NAME_BYTES] = unpack_rows(questions["names"], np.uint8)[0].reshape(-1, _NAME_BYTES)
-    _, codes = np.unique(names.view("<u8").ravel(), return_inverse=True)
-    totals = np.bincount(codes, counts).astype(np.float32)[codes]
-    return questions.select(["block", "bucket"]).append_column("counts", pack_rows(totals, offsets))

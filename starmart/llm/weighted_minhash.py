@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import mix, offsets_of, pack_rows, ranges, unpack_rows
 from starmart.llm.links import smallest_linked
-from starmart.llm.shingle_weights import BLOCK_BYTES, WeightedTexts, map_weighted_texts
+from starmart.llm.shingle_weights import BLOCK_BYTES, MAX_FAN, WeightedTexts, map_weighted_texts
 from starmart.llm.tasks import grid_cells, parts_needed, whole_text
 from starmart.llm.words import HASH_BASE
 from starmart.operators.joins import lookup
@@ -39,8 +39,8 @@ _SKETCH = (
 class MinHash:
     """What counts as a near duplicate, and how the search is cut into tasks.
 
-    The default bands miss a pair at the threshold once in 14,000 times. ``block_bytes`` and
-    ``tile_shingles`` bound the memory of a task and have no effect on the result.
+    The default bands miss a pair at the threshold once in 14,000 times. The last three fields
+    bound what one task holds and have no effect on the result.
     """
 
     shingle_words: int = 5
@@ -48,6 +48,7 @@ class MinHash:
     bands: int = 24
     band_samples: int = 5
     block_bytes: int = BLOCK_BYTES
+    max_fan: int = MAX_FAN
     tile_shingles: int = 250_000
 
 
@@ -142,6 +143,7 @@ def _classify(docs: DataFrame, key: str, text: str, how: MinHash) -> tuple[DataF
         lambda block: _sketch(block, how),
         _SKETCH,
         how.block_bytes,
+        how.max_fan,
     )
     sketches = materialize(sketches.withColumn("node", F.monotonically_increasing_id()), "sketches")
     linked = sketches.select("node", "fingerprint").join(_components(sketches, how), "node")

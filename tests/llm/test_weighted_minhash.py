@@ -5,9 +5,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starmart.llm.arrays import mix
+from starmart.llm.shingle_weights import map_weighted_texts
 from starmart.llm.weighted_minhash import (
     MinHash,
     consistent_samples,
@@ -68,6 +70,24 @@ def test_classes_equal_those_of_all_pairs(spread_spark, corpus, how):
     assert_rows(found, [(row, name, row == name) for row, name in enumerate(expected)])
 
 
+@pytest.mark.parametrize("max_fan", [3, 6, 100])
+def test_frequencies_are_exact_through_any_number_of_relays(spark, max_fan):
+    texts = [prose(60, seed, "ab") for seed in range(80)]
+    rows = [(text.encode(), text) for text in texts * 2]
+    found = map_weighted_texts(
+        table_of(spark, rows, "fingerprint binary, text string"),
+        distinct_texts=len(texts),
+        distinct_bytes=sum(map(len, texts)),
+        width=1,
+        function=lambda block: pa.table({"frequency": block.frequencies}),
+        schema="frequency float",
+        block_bytes=1500,
+        max_fan=max_fan,
+    )
+    frequencies = Counter(word for text in texts for word in set(text.split()))
+    assert_rows(found, [(float(frequencies[word]),) for word in frequencies.elements()])
+
+
 def test_samples_agree_as_often_as_the_weighted_similarity_says():
     chance, shingles = np.random.default_rng(0), mix(np.arange(1, 601, dtype=np.uint64))
     one, other = chance.uniform(0.5, 6, (2, 600))
