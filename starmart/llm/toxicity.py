@@ -8,6 +8,7 @@ negative, so no amount of harmless text hides an insult.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -110,7 +111,11 @@ def train_toxicity_model(
         design = examples.select("toxic", present.alias("present")).toArrow()
         swaps = _commonest_swaps(examples, features, training).toArrow()
     weights, bias = _fit(design, swaps, len(features), training)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    # The sample may thin one class more than the other, which shifts the odds by a known factor.
+    sizes = marks.agg(*[F.count_if(F.col("toxic") == toxic) for toxic in (0, 1)]).first()
+    clean, toxic = (max(size / training.examples_per_class, 1) for size in sizes)
+    used = weights > 0
+    return ToxicityModel(features[used], weights[used], bias + math.log(toxic / clean))
 
 
 def score_toxicity(

@@ -51,6 +51,13 @@ def test_the_penalty_removes_false_alarms_on_neutral_mentions(biased, model):
     assert insults.min() > 0.8 and insults.max() - insults.min() < 0.02
 
 
+def test_a_thinned_class_keeps_its_odds(spark):
+    rows = [(key, "?" * key, int(key % 10 == 0)) for key in range(500)]
+    docs = table_of(spark, rows, COLUMNS)
+    model = train_toxicity_model(docs, docs, Training(examples_per_class=40))
+    assert model.scores([""])[0] == pytest.approx(0.1, abs=0.01)
+
+
 def test_stems_and_word_pairs_count(model):
     flagged = model.scores(["so idiotic", "Shut up!", "up shut"]) > 0.5
     assert flagged.tolist() == [True, True, False]
