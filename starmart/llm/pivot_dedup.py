@@ -25,7 +25,7 @@ from starmart.llm.links import local_components, smallest_linked
 from starmart.llm.tasks import grid_cells, parts_needed, ship_package
 from starmart.llm.vectors import Matrix, usable_vector
 from starmart.operators.joins import lookup
-from starmart.session import materialize, shuffle_partitions
+from starmart.session import materialize, shuffle_partitions, stored_step
 
 _CELLS_AT_ONCE = 1 << 20
 _ROUNDING = 1e-9
@@ -72,11 +72,7 @@ def embedding_duplicates(
     )
     kinds = materialize(kinds.withColumn("node", F.monotonically_increasing_id()), "kinds")
 
-    found = materialize(_search(kinds, threshold, index), "vector_links")
-    forest = found.where(F.col("node") != F.col("root")).select("node", "root").toDF("a", "b")
-    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = kinds.select("node", "id").join(degrees, "node").join(smallest_linked(forest), "node")
-    linked = materialize(linked, "linked_vectors")
+    linked = _linked_vectors(kinds, threshold, index)
     names = linked.groupBy("component").agg(F.min("id").alias("name"))
     outcomes = kinds.join(lookup(linked.drop("id"), names, "component"), "node", "left").select(
         "fingerprint",
@@ -118,6 +114,15 @@ def nearest_pivots(units: np.ndarray, pivots: np.ndarray, prefix: int) -> np.nda
     return orders
 
 
+@stored_step
+def _linked_vectors(kinds: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """The distinct vectors that have ``links`` to other ones, each with its ``component``."""
+    found = materialize(_search(kinds, threshold, index), "vector_links")
+    forest = found.where(F.col("node") != F.col("root")).select("node", "root").toDF("a", "b")
+    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
+    return kinds.select("node", "id").join(degrees, "node").join(smallest_linked(forest), "node")
+
+
 def _search(kinds: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """Per tile and linked ``node``: its ``links`` there, and the ``root`` of its local tree."""
     described = materialize(_describe(kinds, threshold, index), "permutations")
