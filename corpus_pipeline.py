@@ -9,6 +9,8 @@ empty table into an empty one.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,9 @@ from starmart.llm.secret_scan import MASK, redact_secrets
 from starmart.llm.toxicity import score_toxicity
 from starmart.llm.weighted_minhash import drop_near_duplicates
 from starmart.llm.word_memo import tokenizer_file
-from starmart.session import materialize
+from starmart.session import build_session, scratch_folder
+from starmart.storage.folders import Folder
+from starmart.storage.writing import new_write_id
 
 MIN_LANGUAGE_SCORE = 0.25
 
@@ -64,14 +68,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, and return where their pieces were packed."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take the folder's documents through all stages, and return where their pieces were packed.
+
+    Each stage's result is kept under its name in ``output``, or else in a scratch folder. Given
+    the same ``output`` again, the run goes on after the last stage that had finished.
+    """
+    results = Folder(spark, output) if output else scratch_folder(spark, "pipeline")
     docs = corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if not results.holds(name):
+            draft = results / f"draft_{new_write_id()}"
+            stage(spark, docs, sf_dir).write.parquet(draft.path)
+            draft.move_to(results / name)
+        docs = spark.read.parquet((results / name).path)
     return docs
 
 
 def _with_whole_rows(docs: DataFrame) -> DataFrame:
     """The text beside its whole row, so that an operator's columns replace none of the row's."""
     return docs.select("text", F.struct("*").alias("row"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of every stage")
+    options = parser.parse_args()
+    run(build_session(), options.corpus, options.output)
+
+
+if __name__ == "__main__":
+    main()
