@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import inspect
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from starmart.llm import queries
 from starmart.llm.corpus import corpus_table
 from starmart.session import materialize
 from tests.llm.samples import edited
-from tests.support import table_of
+from tests.support import assert_rows, rows_of, table_of
 
 QUERIES = [
     member
@@ -60,9 +61,14 @@ def test_each_stage_acts_on_what_is_meant_for_it_and_on_nothing_else(spark, medi
     assert {row.doc_id for row in after["packing"]} == {None, 1, 3}
 
 
-def test_most_of_a_corpus_reaches_the_sequences(spark, small_folder):
-    packed = corpus_pipeline.run(spark, small_folder).where("piece = 0").count()
-    assert 0.75 < packed / corpus_table(spark, small_folder).count() < 0.95
+def test_most_of_a_corpus_is_packed_and_no_stage_is_done_twice(spark, small_folder, tmp_path):
+    packed = corpus_pipeline.run(spark, small_folder, str(tmp_path))
+    documents = corpus_table(spark, small_folder)
+    assert 0.75 < packed.where("piece = 0").count() / documents.count() < 0.95
+
+    forbidden = [(name, None) for name, _ in corpus_pipeline.STAGES]
+    with mock.patch.object(corpus_pipeline, "STAGES", forbidden):
+        assert_rows(corpus_pipeline.run(spark, small_folder, str(tmp_path)), rows_of(packed))
 
 
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
