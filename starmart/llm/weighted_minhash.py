@@ -25,7 +25,7 @@ from starmart.llm.shingle_weights import BLOCK_BYTES, MAX_FAN, WeightedTexts, ma
 from starmart.llm.tasks import grid_cells, parts_needed, whole_text
 from starmart.llm.words import HASH_BASE
 from starmart.operators.joins import lookup
-from starmart.session import materialize
+from starmart.session import materialize, shuffle_partitions
 
 _ROUNDING = 1e-6
 _SHINGLES_AT_ONCE = 256
@@ -241,11 +241,7 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
 def _verified_links(members: DataFrame, sketches: DataFrame, how: MinHash) -> DataFrame:
     """Links that join each ``probe`` to the components of its ``group`` that it resembles."""
     members = materialize(members.distinct(), "group_members")
-    probe_size = F.sum(F.when(F.col("probe"), F.col("size")))
-    grids = members.groupBy("group").agg(
-        parts_needed(probe_size, how.tile_shingles).alias("rows"),
-        parts_needed(F.sum("size"), how.tile_shingles).alias("columns"),
-    )
+    grids = _grids(members, how.tile_shingles)
     row = F.when(F.col("probe"), F.pmod(F.hash("node"), F.col("rows")))
     column = F.pmod(F.hash("node"), F.col("columns"))
     cells = (
@@ -260,6 +256,21 @@ def _verified_links(members: DataFrame, sketches: DataFrame, how: MinHash) -> Da
     return materialize(links, "links")
 
 
+def _grids(members: DataFrame, tile: int) -> DataFrame:
+    """Into how many ``rows`` of probes and ``columns`` of members each group is cut.
+
+    No part outgrows a tile. A group that would still hold up its stage gets more columns, as long
+    as the copies of its probes stay smaller than the group itself.
+    """
+    size, probe_size = F.sum("size"), F.sum(F.when(F.col("probe"), F.col("size")))
+    fair_share = (members.agg(size).first()[0] or 0) // shuffle_partitions(members.sparkSession) + 1
+    balanced = F.least(parts_needed(size, fair_share), (size / probe_size).cast("int"))
+    return members.groupBy("group").agg(
+        parts_needed(probe_size, tile).alias("rows"),
+        F.greatest(parts_needed(size, tile), balanced).alias("columns"),
+    )
+
+
 def _link_cell(cell: pa.Table, threshold: float) -> pa.Table:
     """A forest of the links from probes to targets, by exact weighted Jaccard similarity."""
     shingles, offsets = unpack_rows(cell["shingles"], np.uint64)
