@@ -25,7 +25,7 @@ from starmart.llm.shingle_weights import BLOCK_BYTES, MAX_FAN, WeightedTexts, ma
 from starmart.llm.tasks import grid_cells, parts_needed, whole_text
 from starmart.llm.words import HASH_BASE
 from starmart.operators.joins import lookup
-from starmart.session import materialize, shuffle_partitions
+from starmart.session import materialize, shuffle_partitions, stored_step
 
 _ROUNDING = 1e-6
 _SHINGLES_AT_ONCE = 256
@@ -133,8 +133,21 @@ def _classify(docs: DataFrame, key: str, text: str, how: MinHash) -> tuple[DataF
     members = materialize(sized, "fingerprints")
     summary = F.min("key").alias("key"), F.max("bytes").alias("bytes")
     texts = materialize(members.groupBy("fingerprint").agg(*summary), "distinct_texts")
-    count, size = texts.agg(F.count("*"), F.sum("bytes")).first()
+    linked = _linked_texts(rows, texts, how)
+    first = F.min(F.struct(F.isnull("key"), "key", "fingerprint")).alias("first")
+    named = lookup(linked, linked.groupBy("component").agg(first), "component")
+    classes = texts.join(named.select("fingerprint", "first"), "fingerprint", "left").select(
+        "fingerprint",
+        F.coalesce("first.key", "key").alias("class_id"),
+        F.expr("first IS NULL OR first.fingerprint = fingerprint").alias("names_class"),
+    )
+    return members.drop("bytes"), classes
+
 
+@stored_step
+def _linked_texts(rows: DataFrame, texts: DataFrame, how: MinHash) -> DataFrame:
+    """The distinct texts that have a near duplicate, each with its ``component``."""
+    count, size = texts.agg(F.count("*"), F.sum("bytes")).first()
     sketches = map_weighted_texts(
         rows,
         count,
@@ -147,15 +160,7 @@ def _classify(docs: DataFrame, key: str, text: str, how: MinHash) -> tuple[DataF
     )
     sketches = materialize(sketches.withColumn("node", F.monotonically_increasing_id()), "sketches")
     linked = sketches.select("node", "fingerprint").join(_components(sketches, how), "node")
-    linked = materialize(linked.join(texts, "fingerprint"), "linked_texts")
-    first = F.min(F.struct(F.isnull("key"), "key", "fingerprint")).alias("first")
-    named = lookup(linked, linked.groupBy("component").agg(first), "component")
-    classes = texts.join(named.select("fingerprint", "first"), "fingerprint", "left").select(
-        "fingerprint",
-        F.coalesce("first.key", "key").alias("class_id"),
-        F.expr("first IS NULL OR first.fingerprint = fingerprint").alias("names_class"),
-    )
-    return members.drop("bytes"), classes
+    return linked.join(texts, "fingerprint")
 
 
 def _sketch(block: WeightedTexts, how: MinHash) -> pa.Table:
