@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import is_among
+from starmart.session import tasks_for
 from starmart.storage.warehouse import StoredTable
 
 DAY = "sale_date"
@@ -24,7 +25,7 @@ class RepairError(RuntimeError):
 
 def store_days(fact: StoredTable, rows: DataFrame, time_column: str = "time_id") -> None:
     """Replace the days that ``rows`` has. Undated rows form a day of their own."""
-    fact.replace_partitions(_dated(rows, time_column).hint("rebalance", DAY), DAY)
+    fact.replace_partitions(_by_day(_dated(rows, time_column)), DAY)
 
 
 def repair_days(
@@ -34,7 +35,7 @@ def repair_days(
     source = _dated(source, time_column)
     if days := differing_days(fact.read(), source):
         fresh = source.where(is_among(DAY, days))
-        fact.replace_partitions(fresh.hint("rebalance", DAY), DAY, emptied=days)
+        fact.replace_partitions(_by_day(fresh), DAY, emptied=days)
         if left := differing_days(fact.read_partitions(days), fresh):
             raise RepairError(f"{len(left)} days of {fact.name} still differ from the source")
     return days
@@ -56,3 +57,8 @@ def differing_days(stored: DataFrame, source: DataFrame) -> list[date | None]:
 
 def _dated(rows: DataFrame, time_column: str) -> DataFrame:
     return rows.withColumn(DAY, F.to_date(time_column))
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Even ranges of days, in which most days make one file and a rush day spans several tasks."""
+    return rows.repartitionByRange(tasks_for(rows), DAY, F.hash(*rows.columns))
