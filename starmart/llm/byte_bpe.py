@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import offsets_of, pack_rows, ranges, unpack_rows
-from starmart.llm.tasks import map_chunks, whole_text
+from starmart.llm.tasks import PerTask, map_chunks, whole_text
 from starmart.llm.word_memo import TOKEN_ID, WordMemo
 
 # The split pattern that goes with the public 50,000-token byte-level vocabularies.
@@ -52,8 +51,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     A null or empty text has none. Texts and pieces of any length are encoded whole, repeated rows
     all stay, an older column of that name is replaced, and an empty table stays empty.
     """
+    codec = PerTask(Codec, vocabulary)
     ids = map_chunks(
-        docs.sparkSession, whole_text(text), lambda texts: codec(vocabulary).encode(texts), "binary"
+        docs.sparkSession, whole_text(text), lambda texts: codec.value.encode(texts), "binary"
     )
     return docs.withColumn("token_ids", ids)
 
@@ -64,29 +64,25 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids")
     Null ids give no bytes, and an id outside the vocabulary is an error. The result is binary
     because a slice of a text's ids may end within a character.
     """
+    codec = PerTask(Codec, vocabulary)
     decoded = map_chunks(
-        rows.sparkSession, F.col(ids), lambda packed: codec(vocabulary).decode(packed), "binary"
+        rows.sparkSession, F.col(ids), lambda packed: codec.value.decode(packed), "binary"
     )
     return rows.withColumn("decoded", decoded)
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """:func:`encode_texts` and then :func:`decode_ids`, in one visit to Python."""
+    codec = PerTask(Codec, vocabulary)
 
     def both(texts: pa.Array) -> pa.Array:
-        ids = codec(vocabulary).encode(texts)
-        return pa.StructArray.from_arrays([ids, codec(vocabulary).decode(ids)], ["ids", "decoded"])
+        ids = codec.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.value.decode(ids)], ["ids", "decoded"])
 
     result = map_chunks(docs.sparkSession, whole_text(text), both, "ids binary, decoded binary")
     return docs.withColumns({"token_ids": result["ids"], "decoded": result["decoded"]})
 
 
-@lru_cache(maxsize=1)
-def codec(vocabulary: Vocabulary) -> Codec:
-    """The codec of a vocabulary, which a Python worker keeps from task to task."""
-    return Codec(vocabulary)
-
-
 class Codec:
     """Encodes and decodes Arrow arrays."""
 

@@ -8,6 +8,7 @@ language joins the document's set only if the likelihood gains more than a penal
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import offsets_of, ranges, slabs
-from starmart.llm.tasks import chunks, map_chunks, ship_package, whole_text
+from starmart.llm.tasks import chunks, map_chunks, prepare_session, whole_text
 from starmart.llm.words import LETTERS, Words
 from starmart.session import materialized
 
@@ -63,7 +64,7 @@ def train_language_model(
     Tasks add up their counts first, so a dominant language is no hot key. More than
     ``max_languages`` labels are refused, which bounds the model.
     """
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     labelled = docs.where(F.col(lang).isNotNull()).select(
         F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text")
     )
@@ -187,22 +188,26 @@ def _word_evidence(
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = defaultdict(lambda: np.zeros((ORDERS, 1 << CELL_BITS)))
     for batch in batches:
-        for language in batch["lang"].unique():
+        for language in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            counts = np.zeros((ORDERS, 1 << CELL_BITS))
-            for chunk in chunks(texts):
-                words = Words(texts[chunk].to_pylist(), LETTERS)
-                codes, examples = _distinct(words)
-                uses = np.bincount(codes).astype(float)
-                for part, offsets, cells in _ngram_cells(words, examples, _SLAB_VALUES):
-                    weights = np.repeat(uses[part], np.diff(offsets))
-                    counts += [np.bincount(order, weights, 1 << CELL_BITS) for order in cells]
-            counts[:, 0] = 0
-            used = np.flatnonzero(counts)
-            yield pa.record_batch(
-                {"lang": pa.repeat(language, len(used)), "cell": used, "count": counts.flat[used]}
-            )
+            for part in chunks(texts):
+                _add_ngrams(Words(texts[part].to_pylist(), LETTERS), totals[language])
+    for language, counts in totals.items():
+        counts[:, 0] = 0
+        used = np.flatnonzero(counts)
+        yield pa.record_batch(
+            {"lang": pa.repeat(language, len(used)), "cell": used, "count": counts.flat[used]}
+        )
+
+
+def _add_ngrams(words: Words, counts: np.ndarray) -> None:
+    codes, examples = _distinct(words)
+    uses = np.bincount(codes).astype(float)
+    for part, offsets, cells in _ngram_cells(words, examples, _SLAB_VALUES):
+        weights = np.repeat(uses[part], np.diff(offsets))
+        counts += [np.bincount(order, weights, 1 << CELL_BITS) for order in cells]
 
 
 def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tasks import ship_package
+from starmart.llm.tasks import prepare_session
 from starmart.operators.components import connected_components
 from starmart.operators.joins import lookup
 from starmart.session import materialize
@@ -25,7 +25,7 @@ def smallest_linked(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
     Both give the same result.
     """
     if links.count() <= links_per_task:
-        ship_package(links.sparkSession)
+        prepare_session(links.sparkSession)
         named = links.select("a", "b").coalesce(1).mapInArrow(_unite, "node long, component long")
     else:
         groups = connected_components(links).withColumnRenamed("component", "group")

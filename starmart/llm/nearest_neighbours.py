@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.tasks import ship_package
+from starmart.llm.tasks import prepare_session
 from starmart.llm.vantage_tree import TreeSearch, build_tree
 from starmart.llm.vectors import Matrix, usable_vector
 from starmart.operators.frames import present
@@ -43,7 +43,7 @@ def build_index(
     id counts once, with its vector that sorts first. Vectors of different lengths go into trees of
     their own. Other columns are ignored, and an empty table gives an empty index.
     """
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     shards = rows.count() // shard_size + 1
     members = _usable(rows, key, vector).withColumn("shard", _part(shards))
 
@@ -76,7 +76,7 @@ def search_index(
     """
     if k < 1 or pruning < 1:
         raise ValueError("k and pruning must be at least 1")
-    ship_package(queries.sparkSession)
+    prepare_session(queries.sparkSession)
 
     def search(tree: pa.Table, block: pa.Table) -> pa.Table:
         if not len(tree) or not len(block):

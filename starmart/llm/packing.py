@@ -11,7 +11,6 @@ import re
 import struct
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +23,7 @@ from tokenizers import Tokenizer
 
 from starmart.llm.arrays import offsets_of, pack_rows, ranges, row_numbers, unpack_rows
 from starmart.llm.bin_packing import Bins, plan_bins
-from starmart.llm.tasks import chunks, ship_package, whole_text
+from starmart.llm.tasks import PerTask, chunks, prepare_session, whole_text
 from starmart.llm.word_memo import TOKEN_ID, WordMemo
 from starmart.operators.frames import small_table
 from starmart.operators.joins import lookup
@@ -51,14 +50,13 @@ def cut_pieces(
     just the end id. Rows with a null or repeated key are cut like any other, other columns are
     ignored, and an empty table gives no piece.
     """
-    ship_package(docs.sparkSession)
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    prepare_session(docs.sparkSession)
+    encoder = PerTask(_encoder, Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(definition)
         for batch in batches:
             for part in chunks(batch["text"]):
-                ids, offsets = unpack_rows(encode(batch["text"][part]), TOKEN_ID)
+                ids, offsets = unpack_rows(encoder.value(batch["text"][part]), TOKEN_ID)
                 ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
                 counts = -(-totals // capacity)
                 rows, pieces = row_numbers(offsets_of(counts)), ranges(0, counts)
@@ -156,7 +154,6 @@ def _ranked_within_length(rows: DataFrame, counts: dict[int, int], per_task: int
     return started.select("length", "row", (F.col("ranks_before") + within - 1).alias("rank"))
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     """From texts to packed ids.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.links import local_components, smallest_linked
-from starmart.llm.tasks import grid_cells, parts_needed, ship_package
+from starmart.llm.tasks import grid_cells, parts_needed, prepare_session
 from starmart.llm.vectors import Matrix, usable_vector
 from starmart.operators.joins import lookup
 from starmart.session import materialize, shuffle_partitions, stored_step
@@ -62,7 +62,7 @@ def embedding_duplicates(
     direction (see :func:`usable_vector`) link with nothing, and those of different lengths not
     with each other. Other columns are ignored, and an empty table gives an empty result.
     """
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     members = rows.select(F.col(key).alias("id"), usable_vector(vector).alias("vector"))
     fingerprint = F.unhex(F.sha2(F.col("vector").cast("string"), 256))
     members = materialize(members.withColumn("fingerprint", fingerprint), "vectors")

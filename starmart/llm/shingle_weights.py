@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import mix, offsets_of, pack_rows, ranges, row_numbers, unpack_rows
-from starmart.llm.tasks import chunks, ship_package
+from starmart.llm.tasks import chunks, prepare_session
 from starmart.llm.words import HASH_BASE, Words
 
 BLOCK_BYTES = 4 << 20
@@ -71,7 +71,7 @@ def map_weighted_texts(
     ``texts`` has a ``text`` and its ``fingerprint``. A shingle is a run of ``width`` words, or all
     the words of a shorter text.
     """
-    ship_package(texts.sparkSession)
+    prepare_session(texts.sparkSession)
     block_count = distinct_bytes // block_bytes + 1
     hops = next(hops for hops in count(1) if max_fan**hops >= block_count)
     first_hop = _Hop(fan=int(block_count ** (1 / hops)) + 1, number=1, last=hops)

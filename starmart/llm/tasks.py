@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 from pathlib import Path
 from weakref import WeakSet
 
@@ -18,11 +19,23 @@ import starmart
 from starmart.llm.arrays import slabs
 from starmart.session import scratch_folder
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts: WeakSet = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Make the session ready for Python tasks over long texts.
+
+    Unless it says otherwise, Arrow batches are held to a few chunks. By default they reach 64 MB,
+    of which the JVM and Python each keep several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(4 * CHUNK_BYTES))
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send starmart to the executors, once, so that they need no installed copy of it."""
     context, package = spark.sparkContext, Path(starmart.__file__).parent
     # A package that is no folder came in an archive, which spark-submit has already sent.
@@ -52,7 +65,7 @@ def map_chunks(
     spark: SparkSession, values: Column, function: Callable[[pa.Array], pa.Array], result: str
 ) -> Column:
     """The column of type ``result`` that ``function`` computes from chunks of ``values``."""
-    ship_package(spark)
+    prepare_session(spark)
 
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -62,6 +75,17 @@ def map_chunks(
     return F.arrow_udf(over_chunks, result)(values)
 
 
+class PerTask:
+    """Something that each task makes when it first needs it, and that goes when the task ends."""
+
+    def __init__(self, make: Callable, *arguments) -> None:
+        self._make = partial(make, *arguments)
+
+    @cached_property
+    def value(self):
+        return self._make()
+
+
 def parts_needed(size: Column, part_size: int) -> Column:
     """Into how many parts of about ``part_size`` something of this size is split."""
     return F.greatest(F.ceil(size / part_size), F.lit(1)).cast("int")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import row_numbers
-from starmart.llm.tasks import chunks, map_chunks, ship_package, whole_text
+from starmart.llm.tasks import chunks, map_chunks, prepare_session, whole_text
 from starmart.llm.words import HASH_BASE, Words
 from starmart.operators.frames import stack
 from starmart.session import materialized
@@ -89,7 +89,7 @@ def train_toxicity_model(
     Null keys and other labels are ignored. Copies of a text count once, and where labels disagree
     about it, toxic wins. Without any toxic example, no text scores 0.5 or more.
     """
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     marks = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).dropna()
     sample = stack(
         marks.where(F.col("toxic") == toxic)

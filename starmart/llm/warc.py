@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starmart.llm.tasks import chunks, ship_package, whole_text
+from starmart.llm.tasks import chunks, prepare_session, whole_text
 from starmart.llm.warc_records import Capture, info_record, page_record, parse_record
 from starmart.operators.joins import lookup
 from starmart.session import materialized, shuffle_partitions
@@ -65,7 +65,7 @@ class WebArchive:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        ship_package(spark)
+        prepare_session(spark)
 
     def write(
         self,

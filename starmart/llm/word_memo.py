@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 # Token ids are stored the way training jobs map them into memory: little-endian, 32 bits each.
 TOKEN_ID = "<u4"
 TOKEN_BYTES = 4
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

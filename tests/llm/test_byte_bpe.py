@@ -10,7 +10,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starmart.llm.byte_bpe import Codec, Vocabulary, codec, decode_ids, encode_texts
+from starmart.llm.byte_bpe import Codec, Vocabulary, decode_ids, encode_texts
 from starmart.llm.corpus import corpus_table
 from starmart.llm.queries import byte_bpe_round_trip
 from starmart.llm.word_memo import TOKEN_ID, tokenizer_file
@@ -32,6 +32,11 @@ def vocabulary() -> Vocabulary:
     return Vocabulary.from_file(tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
+@pytest.fixture(scope="module")
+def codec(vocabulary) -> Codec:
+    return Codec(vocabulary)
+
+
 @pytest.fixture(scope="module")
 def expected_ids(vocabulary):
     return library_encoder(vocabulary)
@@ -39,15 +44,15 @@ def expected_ids(vocabulary):
 
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(st.text() | st.text("ab 'st\n\t.1é\u00a0\x1c\x85"), min_size=1, max_size=30))
-def test_any_text_gets_the_ids_of_the_library_and_comes_back(vocabulary, expected_ids, texts):
-    ids = codec(vocabulary).encode(pa.array(texts))
+def test_any_text_gets_the_ids_of_the_library_and_comes_back(codec, expected_ids, texts):
+    ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == list(map(expected_ids, texts))
-    assert codec(vocabulary).decode(ids).to_pylist() == [text.encode() for text in texts]
+    assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
-def test_ties_merge_leftmost_also_in_very_long_pieces(vocabulary, expected_ids):
+def test_ties_merge_leftmost_also_in_very_long_pieces(codec, expected_ids):
     texts = [*["a" * size for size in range(70)], "=" * 20_001, "".join(words(5000, 1)), " " * 999]
-    assert codec(vocabulary).encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
 def test_another_vocabulary_and_pattern():
@@ -56,9 +61,9 @@ def test_another_vocabulary_and_pattern():
     assert Codec(other).encode(pa.array(texts)).to_pylist() == [*map(library_encoder(other), texts)]
 
 
-def test_unknown_ids_are_refused(vocabulary):
+def test_unknown_ids_are_refused(codec):
     with pytest.raises(IndexError):
-        codec(vocabulary).decode(pa.array([np.array([60_000], TOKEN_ID).tobytes()]))
+        codec.decode(pa.array([np.array([60_000], TOKEN_ID).tobytes()]))
 
 
 def test_odd_long_and_repeated_rows_and_clashing_columns(spark, vocabulary, expected_ids):
