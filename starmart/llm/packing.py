@@ -11,6 +11,7 @@ import re
 import struct
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -161,9 +162,7 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     to its model, spelled as its earlier steps spell their letters, since those steps take most of
     the time. A probe tests both shortcuts, and any other tokenizer gets whole texts.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    tokenizer = _tokenizer(definition)
     tokenize = tokenizer.model.tokenize
     letters = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
     spelling = {ord(letter): _spelled(letter, tokenizer) for letter in letters}
@@ -186,6 +185,15 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     return lambda texts: memo.encode(pc.ascii_split_whitespace(texts))
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> Tokenizer:
+    """One for all tasks of a worker, because the library never frees an instance's own cache."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _spelled(letter: str, tokenizer: Tokenizer) -> str:
     if tokenizer.normalizer:
         letter = tokenizer.normalizer.normalize_str(letter)
