@@ -179,10 +179,26 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     endings = {mark: encode_text(mark) for mark in ("", ".", ",")}
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     probe = " ".join([" One  word,\tthen 2\r\n\nmore.", letters, *added, ""])
-    if encode_text(probe) != b"".join(map(encode_word, probe.split())):
-        return lambda texts: pa.array(map(encode_text, texts.to_pylist()), pa.binary())
     memo = WordMemo(lambda words: list(map(encode_word, words)))
-    return lambda texts: memo.encode(pc.ascii_split_whitespace(texts))
+    if memo.encode(_words(pa.array([probe])))[0].as_py() != encode_text(probe):
+        return lambda texts: pa.array(map(encode_text, texts.to_pylist()), pa.binary())
+    return lambda texts: memo.encode(_words(texts))
+
+
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Split at white space and before a word's comma or full stop, and undo initial capitals.
+
+    A word then has one form where it had six. Only ASCII between ASCII is touched, which no
+    normalisation combines with its neighbours.
+    """
+    data, offsets = unpack_rows(texts.cast(pa.binary()), np.uint8)
+    small, capital = (data - ord(first) < 26 for first in "aA")
+    initials = np.flatnonzero((data[:-2] == ord(" ")) & capital[1:-1] & small[2:]) + 1
+    marks = np.flatnonzero(small[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))) + 1
+    data = data.copy()
+    data[initials] += ord("a") - ord("A")
+    spaced = pack_rows(np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets))
+    return pc.ascii_split_whitespace(spaced.view(pa.string()))
 
 
 @lru_cache(maxsize=1)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 from functools import cache
 
@@ -96,6 +97,16 @@ def test_pieces_hold_the_ids_of_the_tokenizer(spark, file):
     assert_rows(cut_pieces(docs, tokenizer_file(file), capacity=64), expected)
 
 
+def test_the_word_shortcuts_change_no_id(spark):
+    chance, path = random.Random(0), tokenizer_file("word_bpe_49k.json")
+    parts = [*"aAjJsS.,'1 \nÉé<", " ", " The", "\u030c", "\u00a0", "<|endoftext|>"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(5000)]
+    encodings = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    expected = [np.array([*encoding.ids, 0], TOKEN_ID).tobytes() for encoding in encodings]
+    pieces = cut_pieces(table_of(spark, enumerate(texts), COLUMNS), path)
+    assert_rows(pieces.select("doc_id", "token_ids"), enumerate(expected))
+
+
 def test_a_hot_length_repeated_rows_and_clashing_columns(spread_spark):
     lengths = [7] * 200 + [3] * 200 + [10] * 30 + [4, 6] * 5
     columns = "length int, offset string, rank string, row string"
