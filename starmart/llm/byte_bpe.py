@@ -2,8 +2,7 @@
 
 A pattern splits a text into pieces. Within a piece, the neighbouring tokens whose union has the
 lowest rank are merged, leftmost first, until no union is a token. The ids are those that the
-tiktoken library gives for the same ranks and pattern, without special tokens. Only characters
-too new for its Unicode tables can be split otherwise.
+tiktoken library gives for the same ranks and pattern, without special tokens.
 """
 
 from __future__ import annotations
@@ -18,11 +17,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import offsets_of, pack_rows, ranges, unpack_rows
+from starmart.llm.splitting import Splitter
 from starmart.llm.tasks import PerTask, map_chunks, whole_text
 from starmart.llm.word_memo import TOKEN_ID, WordMemo
 
@@ -93,9 +92,8 @@ class Codec:
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
         self._byte_ranks = np.array([self._ranks[bytes([byte])] for byte in range(256)])
         self._pairs = PairRanks(self._ranks)
-        self._pattern = regex.compile(vocabulary.pattern)
-        if self._pattern.groups:
-            raise ValueError("The split pattern must not capture; write its groups as (?:...)")
+        self._splitter = Splitter(vocabulary.pattern)
+        self._has_usual_pattern = vocabulary.pattern == SPLIT_PATTERN
         self._memo = WordMemo(self._encode_segments)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -116,7 +114,7 @@ class Codec:
         """
         data, offsets = unpack_rows(texts.cast(pa.binary()), np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._pattern.pattern == SPLIT_PATTERN:
+        if self._has_usual_pattern:
             is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1].view(np.int8) > ord(" "))
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -124,7 +122,7 @@ class Codec:
         return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), segments)
 
     def _encode_segments(self, segments: list[str]) -> list[bytes]:
-        split = list(map(self._pattern.findall, segments))
+        split = self._splitter.split(segments)
         ids, offsets = self._encode_pieces(list(map(str.encode, chain.from_iterable(split))))
         packed = pack_rows(ids.astype(TOKEN_ID), offsets[offsets_of(list(map(len, split)))])
         return packed.to_numpy(zero_copy_only=False).tolist()

@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -55,6 +57,13 @@ def test_ties_merge_leftmost_also_in_very_long_pieces(codec, expected_ids):
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_every_letter_and_digit_ends_a_word_where_the_library_does(codec, expected_ids):
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The apostrophe starts a token after a letter, and joins the piece of any unknown character.
+    texts = ["'s".join(characters[start : start + 200]) for start in range(0, len(characters), 199)]
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_another_vocabulary_and_pattern():
     other = Vocabulary.from_file(tokenizer_file("byte_bpe_multi_50k.tiktoken"), r"\S+\s?|\s")
     texts = [*filter(None, ODD_TEXTS), prose(500, 2)]
