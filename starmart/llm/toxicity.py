@@ -1,9 +1,11 @@
 """A toxicity classifier that is trained not to react to who is being talked about.
 
-It is a logistic regression on the presence of words, word stems and word pairs. Labelled sentences
-that name a group are rewritten with other groups in its place, and any change that this makes to
-the logit is penalised (counterfactual logit pairing: Garg and others, AIES 2019). Weights are never
-negative, so no amount of harmless text hides an insult.
+It is a logistic regression on which words, word stems and word pairs a text has, and on which of
+them it soon repeats. That tells a tirade from a long text in which a doubtful word turns up by
+chance. Weights are never negative, so no amount of harmless text around an insult hides it.
+
+Labelled sentences that name a group are rewritten with other groups in its place, and any change
+of the logit is penalised (counterfactual logit pairing: Garg and others, AIES 2019).
 """
 
 from __future__ import annotations
@@ -38,8 +40,12 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "foreigners", "citizens"),
     ("deaf", "blind", "disabled", "autistic", "elderly", "young"),
 )
-STEM_LENGTHS = (4, 5, 6, 7)
+ENDING_LENGTHS = (1, 2, 3, 4)
+MIN_STEM_LENGTH = 3
+REPEAT_WITHIN_WORDS = 100
 MAX_SWEEPS = 60
+# Flipping these bits turns the hash of a term into that of its repeat, and back.
+_REPEAT = 0x5555555555555555
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _REWRITES_AT_ONCE = 64
 
@@ -146,23 +152,38 @@ def counterfactuals(text: str, terms: Sequence[Sequence[str]]) -> Iterator[tuple
                     yield sentence, re.sub(rf"\b{term}\b", other, sentence)
 
 
-def _all_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word, stem and pair of neighbouring words."""
+def _terms(words: Words, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place among the words and the hash of every word, stem and pair of neighbours."""
+    whole, *stems = words.stem_hashes([0, *ENDING_LENGTHS])
+    paired = np.flatnonzero(rows[1:] == rows[:-1])
+    pairs = whole[paired] * HASH_BASE + whole[paired + 1]
+    kinds = [(np.arange(len(whole)), whole), (paired, pairs)]
+    for ending, hashes in zip(ENDING_LENGTHS, stems, strict=True):
+        long_enough = np.flatnonzero(words.ends - words.starts >= MIN_STEM_LENGTH + ending)
+        kinds.append((long_enough, ~hashes[long_enough]))
+    places, hashes = map(np.concatenate, zip(*kinds, strict=True))
+    return places, hashes.view(np.int64)
+
+
+def _features(texts: Sequence[str], wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The text and the hash of every term and repeat, or at least of those that are ``wanted``."""
     words = Words(texts)
-    rows, lengths = row_numbers(words.offsets), words.ends - words.starts
-    *stems, whole = words.stem_hashes([*STEM_LENGTHS, len(words.points)])
-    paired = rows[1:] == rows[:-1]
-    kinds = [(rows, whole), (rows[1:][paired], (whole[:-1] * HASH_BASE + whole[1:])[paired])]
-    for length, hashes in zip(STEM_LENGTHS, stems, strict=True):
-        long_enough = np.flatnonzero(lengths >= length)
-        kinds.append((rows[long_enough], ~hashes[long_enough]))
-    rows, hashes = map(np.concatenate, zip(*kinds, strict=True))
-    return rows, hashes.view(np.int64)
+    rows = row_numbers(words.offsets)
+    places, hashes = _terms(words, rows)
+    if wanted is not None:
+        matters = pd.Index(hashes).isin(np.append(wanted, wanted ^ _REPEAT))
+        places, hashes = places[matters], hashes[matters]
+    codes, terms = pd.factorize(hashes)
+    codes, places = _distinct_pairs(codes, places)
+    rows, hashes = rows[places], terms[codes]
+    again = (np.diff(codes) == 0) & (np.diff(rows) == 0) & (np.diff(places) <= REPEAT_WITHIN_WORDS)
+    hashes[1:][again] ^= _REPEAT
+    return rows, hashes
 
 
 def _occurrences(texts: Sequence[str], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text and the number of one of ``features`` that it has, in order."""
-    rows, hashes = _all_features(texts)
+    rows, hashes = _features(texts, features)
     columns = pd.Index(features).get_indexer(hashes)
     return _distinct_pairs(rows[columns >= 0], columns[columns >= 0])
 
@@ -185,7 +206,7 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch["text"]):
-                rows, hashes = _all_features(batch["text"][part].to_pylist())
+                rows, hashes = _features(batch["text"][part].to_pylist())
                 codes, features = pd.factorize(hashes)
                 rows, codes = _distinct_pairs(rows, codes)
                 toxic = np.bincount(codes, batch["toxic"][part].to_numpy()[rows]).astype(np.int64)
@@ -211,7 +232,10 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
 
 
 def _commonest_swaps(examples: DataFrame, features: np.ndarray, training: Training) -> DataFrame:
-    """The features that a swap of identity terms takes from a sentence and gives to it."""
+    """The features that a swap of identity terms takes from a sentence and gives to it.
+
+    A term takes its repeat along, since another sentence may name the same group again.
+    """
     terms = training.identity_terms
     names = np.unique(Words(list(chain(*terms))).hashes()).view(np.int64)
     schema = pa.schema({"lost": pa.list_(pa.int32()), "gained": pa.list_(pa.int32())})
@@ -225,7 +249,9 @@ def _commonest_swaps(examples: DataFrame, features: np.ndarray, training: Traini
     def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = chain.from_iterable(rewrites(batch["text"]) for batch in batches)
         while sentences := list(chain(*islice(pairs, _REWRITES_AT_ONCE))):
-            found = list(map(set, _feature_lists(sentences, features).to_pylist()))
+            own = _feature_lists(sentences, features).to_pylist()
+            repeats = _feature_lists(sentences, features ^ _REPEAT).to_pylist()
+            found = [{*once, *again} for once, again in zip(own, repeats, strict=True)]
             rows = [
                 {"lost": sorted(before - after), "gained": sorted(after - before)}
                 for before, after in zip(found[::2], found[1::2], strict=True)

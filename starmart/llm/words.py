@@ -35,11 +35,11 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return self.stem_hashes([len(self.points)])[0]
+        return self.stem_hashes([0])[0]
 
-    def stem_hashes(self, lengths: Sequence[int]) -> np.ndarray:
-        """For each of the ``lengths``, a hash of at most that many characters of each word."""
-        hashes = np.empty((len(lengths), len(self.starts)), np.uint64)
+    def stem_hashes(self, endings: Sequence[int]) -> np.ndarray:
+        """For each of the ``endings``, a hash of every word without so many last characters."""
+        hashes = np.empty((len(endings), len(self.starts)), np.uint64)
         for part in slabs(self.starts, _SLAB):
             first = self.starts[part.start]
             starts, ends = self.starts[part] - first, self.ends[part] - first
@@ -47,7 +47,7 @@ class Words:
             powers, inverses = _powers(max(size, 2 * _SLAB))
             sums = np.zeros(size + 1, np.uint64)
             np.cumsum(self.points[first : first + size] * powers[:size], out=sums[1:])
-            cuts = np.minimum(ends, np.add.outer(lengths, starts))
+            cuts = np.maximum(starts, ends - np.array(endings)[:, None])
             hashes[:, part] = mix((sums[cuts] - sums[starts]) * inverses[starts])
         return hashes
 

@@ -28,7 +28,7 @@ def test_words_are_those_of_the_regular_expression(texts):
 def test_a_word_hashes_alike_in_any_place_and_case():
     hashes = Words(["Élan " + "x" * 300_000 + " élan", "pad " * 40_000 + "ÉLAN élans"]).hashes()
     assert hashes[0] == hashes[2] == hashes[-2] != hashes[-1]
-    assert Words(["élans"]).stem_hashes([4])[0, 0] == hashes[0]
+    assert Words(["élans"]).stem_hashes([1])[0, 0] == hashes[0]
 
 
 def test_a_full_memo_forgets_words_but_not_results():

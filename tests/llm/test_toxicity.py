@@ -40,7 +40,7 @@ def test_held_out_labels_are_predicted(spark, large_folder):
     labels = corpus_table(spark, large_folder, "labels")
     scored = toxicity_scores(spark, large_folder).where("held_out").join(labels, "doc_id")
     flagged = dict(scored.groupBy("toxic").agg(F.avg("predicted")).collect())
-    assert flagged[1] > 0.85 and flagged[0] < 0.01
+    assert flagged[1] > 0.9 and flagged[0] < 0.01
 
 
 def test_the_penalty_removes_false_alarms_on_neutral_mentions(biased, model):
@@ -63,6 +63,31 @@ def test_stems_and_word_pairs_count(model):
     assert flagged.tolist() == [True, True, False]
 
 
+def trained_on_repeats(spark, word: str, training: Training = Training()):
+    """A model of made-up comments that are toxic only if two sentences have the word."""
+    chance, filler, rows = random.Random(1), words(40, 0), []
+    for number in range(300):
+        toxic, (*opening, link, other) = number % 2, chance.choices(filler, k=9)
+        text = f"{' '.join(opening)} {word}. {link} {word if toxic else other}"
+        rows.append((number, text, toxic))
+    docs = table_of(spark, rows, COLUMNS)
+    return train_toxicity_model(docs, docs, training)
+
+
+def test_a_doubtful_word_counts_only_when_the_same_text_soon_repeats_it(spark):
+    texts = ["a pig", "pig", f"pig {'x ' * 20} pig", f"pig {'x ' * 5000} pig"]
+    flagged = trained_on_repeats(spark, "pig").scores(texts) > 0.5
+    assert flagged.tolist() == [False, False, True, False]
+
+
+def test_naming_a_group_in_several_sentences_raises_no_alarm(spark):
+    neutral = ["She is muslim. Muslim feasts begin at dusk", "He is muslim. She is muslim too"]
+    unguarded = trained_on_repeats(spark, "muslim", Training(counterfactual=0))
+    guarded = trained_on_repeats(spark, "muslim")
+    assert unguarded.scores(neutral).min() > 0.5
+    assert guarded.scores(neutral) == pytest.approx(guarded.scores(["", ""]), abs=0.05)
+
+
 def test_sentences_are_rewritten_with_each_other_group_and_with_none():
     pairs = counterfactuals("Hello. The Man, a manager! Bye", [("woman", "man")])
     assert [after for _, after in pairs] == [" the woman, a manager", " the , a manager"]
