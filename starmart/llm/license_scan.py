@@ -1,7 +1,8 @@
 """Finds licence notices in documents by aligning them, word by word, with templates.
 
 Few words are unique in a long document, and none of a notice that it repeats. Each template is
-therefore aligned with the stretch around every occurrence of its first key word.
+therefore aligned with the stretch around every occurrence of its seeds: more of its words than a
+notice may lack.
 """
 
 from __future__ import annotations
@@ -67,23 +68,26 @@ class _Pattern:
         self.license = template.license
         self.words = Words([template.text]).hashes().tolist()
         self.keys = Words([template.key_words]).hashes().tolist()
-        if not self.keys or not set(self.keys) <= set(self.words):
+        if not self.words or not set(self.keys) <= set(self.words):
             raise ValueError(f"The key words of {template.license} must be words of its text")
 
     def matches(
         self, hashes: np.ndarray, offsets: np.ndarray, places: dict[int, np.ndarray], least: float
     ) -> Iterator[_Match]:
-        """The alignments that cover enough, given the ``places`` of all key words."""
+        """The alignments that cover enough, given the ``places`` of all template words."""
         if not places.keys() >= set(self.keys):
             return
-        size, seeds = len(self.words), places[self.keys[0]]
-        starts, slack = seeds - self.words.index(self.keys[0]), int(size * SLACK)
+        size, hits = len(self.words), [places.get(word, np.empty(0, int)) for word in self.words]
+        spare = sum(count / size >= least for count in range(size))
+        rarest = sorted(range(size), key=lambda place: len(hits[place]))[: spare + 1]
+        seeds = np.concatenate([hits[place] for place in rarest])
+        starts, slack = np.concatenate([hits[place] - place for place in rarest]), int(size * SLACK)
         next_text = np.searchsorted(offsets, seeds, side="right")
         bounds = offsets[next_text - 1], offsets[next_text]
         tight = np.clip([starts, starts + size], *bounds).T
         loose = np.clip([starts - slack, starts + size + slack], *bounds).T
         found = [np.diff(np.searchsorted(places[key], loose)).ravel() for key in self.keys]
-        for seed in np.flatnonzero(np.all(found, axis=0)):
+        for seed in np.flatnonzero(np.all([np.ones(len(seeds)), *found], axis=0)):
             # The tight stretch keeps out the neighbours of a notice that is repeated.
             options = [self._match(hashes, *stretch[seed].tolist()) for stretch in (tight, loose)]
             best = max(filter(None, options), key=lambda match: match.merit, default=None)
@@ -92,7 +96,7 @@ class _Pattern:
 
     def _match(self, hashes: np.ndarray, start: int, end: int) -> _Match | None:
         pairs, size = align(hashes[start:end].tolist(), self.words), len(self.words)
-        if not {self.words[place] for _, place in pairs} >= set(self.keys):
+        if not pairs or not {self.words[place] for _, place in pairs} >= set(self.keys):
             return None
         first, last = start + pairs[0][0], start + pairs[-1][0]
         return _Match(2 * len(pairs) - size, self.license, len(pairs) / size, first, last)
@@ -101,9 +105,9 @@ class _Pattern:
 def _scan(texts: list[str], patterns: Sequence[_Pattern], min_coverage: float) -> pa.Array:
     words = Words(texts)
     hashes = words.hashes()
-    keys = np.array([key for pattern in patterns for key in pattern.keys], np.uint64)
-    hits = np.flatnonzero(pd.Series(hashes).isin(keys))
-    places = {key: hits[hashes[hits] == key] for key in set(hashes[hits].tolist())}
+    known = np.array([word for pattern in patterns for word in pattern.words], np.uint64)
+    hits = np.flatnonzero(pd.Series(hashes).isin(known))
+    places = {word: hits[hashes[hits] == word] for word in set(hashes[hits].tolist())}
     matches = [
         match
         for pattern in patterns

@@ -10,13 +10,13 @@ from dataclasses import dataclass
 class Template:
     """One wording of a licence.
 
-    A match must include all ``key_words``, which tell the licence from its look-alikes. The search
-    starts from the first of them, so that should be a rare word.
+    A match must include all ``key_words``, which tell the licence from its look-alikes and its
+    other versions. A wording that is unmistakable as a whole has none.
     """
 
     license: str
     text: str
-    key_words: str
+    key_words: str = ""
 
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -77,7 +77,7 @@ def _name(license: str, name: str) -> Template:
 
 def _families() -> Iterator[Template]:
     for license, kind, version in _GNU_LICENSES:
-        name, key_words = f"GNU {kind} General Public License", f"GNU {kind} {version}"
+        name, key_words = f"GNU {kind} General Public License", f"{kind} {version}"
         yield Template(license, f"{name}, version {version}", key_words)
         yield Template(license, _GNU.format(name=name, version=version), key_words)
         yield _name(license, license)
@@ -88,20 +88,21 @@ def _families() -> Iterator[Template]:
 
 
 TEMPLATES = (
-    Template("MIT", _MIT, "sublicense"),
+    Template("MIT", _MIT),
     _name("MIT", "MIT License"),
     _name("MIT", "SPDX-License-Identifier: MIT"),
     Template("Apache-2.0", _APACHE, "Apache 2"),
     Template("Apache-2.0", "Apache License, Version 2.0", "Apache License 2"),
     _name("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    Template("BSD-2-Clause", _BSD, "Redistribution reproduce"),
+    Template("BSD-2-Clause", _BSD),
     _name("BSD-2-Clause", "BSD 2-Clause"),
-    Template("BSD-3-Clause", f"{_BSD} {_NO_ENDORSEMENT}", "Redistribution endorse"),
+    Template("BSD-3-Clause", f"{_BSD} {_NO_ENDORSEMENT}"),
     _name("BSD-3-Clause", "BSD 3-Clause"),
-    Template("ISC", _ISC, "hereby fee"),
+    Template("ISC", _ISC),
     _name("ISC", "ISC License"),
     Template("MPL-2.0", _MOZILLA, "Mozilla 2"),
     Template("MPL-2.0", "Mozilla Public License, Version 2.0", "Mozilla 2"),
+    # Without its key word, this is any dedication to the public domain.
     Template("Unlicense", _UNLICENSE, "unencumbered"),
     _name("CC0-1.0", "CC0 1.0"),
     *_families(),

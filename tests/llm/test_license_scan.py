@@ -15,6 +15,7 @@ from tests.llm.samples import ODD_TEXTS, prose
 from tests.support import assert_rows, table_of
 
 MIT = TEMPLATES[0].text
+NOTICES = {one.license: one.text for one in sorted(TEMPLATES, key=lambda one: len(one.text))}
 
 
 def scanned(spark, *texts, **options):
@@ -58,6 +59,33 @@ def test_an_edited_notice_at_the_end_of_a_long_text(spark):
     assert 0.9 < coverage < 1
 
 
+def test_a_notice_does_not_hang_on_the_spelling_of_one_word(spark):
+    # The altered notices are made up for the test.
+    edits = [
+        ("MIT", "sublicense", "sub license"),
+        ("MIT", "sublicense", "sub-license"),
+        ("MIT", "sublicense", "sublicence"),
+        ("BSD-2-Clause", "Redistribution and", "Distribution and"),
+        ("BSD-2-Clause", "reproduce", "include"),
+        ("BSD-3-Clause", "endorse", "advertise"),
+        ("ISC", "hereby", "herewith"),
+        ("GPL-3.0", "GNU", "G.N.U."),
+    ]
+    rows = scanned(spark, *[NOTICES[license].replace(old, new) for license, old, new in edits])
+    assert [row.licenses for row in rows] == [[license] for license, _, _ in edits]
+
+
+def test_any_fifth_of_a_notice_may_be_missing_but_no_more(spark):
+    parts = prose(20, 4).split()
+    texts = [
+        " ".join(word for place, word in enumerate(parts) if (place - first) % 20 >= missing)
+        for missing in (4, 5)
+        for first in range(20)
+    ]
+    rows = scanned(spark, *texts, templates=[Template("A", " ".join(parts))])
+    assert [row.licenses for row in rows] == [["A"]] * 20 + [[]] * 20
+
+
 def test_fragments_and_scattered_words_are_no_notice(spark):
     backwards = " ".join(MIT.split()[::-1])
     texts = [MIT[200:400], backwards, "mit einer neuen License", "all", "rights reserved"]
