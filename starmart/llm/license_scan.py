@@ -1,38 +1,41 @@
 """Finds licence notices in documents by aligning them, word by word, with templates.
 
 Few words are unique in a long document, and none of a notice that it repeats. Each template is
-therefore aligned with the stretch around every occurrence of its seeds: more of its words than a
-notice may lack.
+therefore sought around every occurrence of its seeds: more of its words than a notice may lack.
+There, each chain of its words marks out a stretch, however long, for a patience alignment.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.arrays import row_numbers
+from starmart.llm.chains import Hits, best_chains, reach
 from starmart.llm.license_templates import TEMPLATES, Template
-from starmart.llm.patience import align
+from starmart.llm.patience import Pair, align
 from starmart.llm.tasks import map_chunks, whole_text
 from starmart.llm.words import Words
 
-# On either side of the key word, a notice may be longer than its template by this share of it.
-SLACK = 0.25
+# What the gaps of a notice may cost for each aligned word but two, since two may meet by chance.
+GAP_ALLOWANCE = 2 / 3
+_SENTENCE_END = regex.compile(r"(?i)[.!?](?<!\b(?:\p{L}|inc|ltd|co|corp|etc)\.)\s|\n[^\S\n]*\n")
 _NOTICE = {"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}
 
 
 class _Match(NamedTuple):
-    merit: int
+    merit: float
     license: str
     coverage: float
-    first_word: int
-    last_word: int
+    places: list[int]
 
 
 def find_licenses(
@@ -45,10 +48,11 @@ def find_licenses(
 
     A notice has a ``license``, the share of its template's words that were aligned as
     ``coverage``, and its ``start`` and exclusive ``end`` in code points. Case, punctuation and line
-    breaks are ignored. Of notices that overlap, the one with most aligned words, less the missing
-    ones, stays; ties go to the licence that sorts first. A null or empty text has none. Texts of
-    any length are read whole, repeated rows all stay, columns with the new names are replaced, and
-    an empty table stays empty. There is no shuffle.
+    breaks are ignored, except that inserted words cost more where a sentence ends among them. Of
+    notices that share a word, the one with most aligned words, less the missing ones and the cost
+    of its gaps, stays; ties go to the licence that sorts first. A null or empty text has none.
+    Texts of any length are read whole, repeated rows all stay, columns with the new names are
+    replaced, and an empty table stays empty. There is no shuffle.
     """
     patterns = [_Pattern(template) for template in templates]
     notices = map_chunks(
@@ -69,57 +73,94 @@ class _Pattern:
         self.words = Words([template.text]).hashes().tolist()
         self.keys = Words([template.key_words]).hashes().tolist()
         if not self.words or not set(self.keys) <= set(self.words):
-            raise ValueError(f"The key words of {template.license} must be words of its text")
-
-    def matches(
-        self, hashes: np.ndarray, offsets: np.ndarray, places: dict[int, np.ndarray], least: float
-    ) -> Iterator[_Match]:
-        """The alignments that cover enough, given the ``places`` of all template words."""
-        if not places.keys() >= set(self.keys):
-            return
-        size, hits = len(self.words), [places.get(word, np.empty(0, int)) for word in self.words]
-        spare = sum(count / size >= least for count in range(size))
-        rarest = sorted(range(size), key=lambda place: len(hits[place]))[: spare + 1]
-        seeds = np.concatenate([hits[place] for place in rarest])
-        starts, slack = np.concatenate([hits[place] - place for place in rarest]), int(size * SLACK)
-        next_text = np.searchsorted(offsets, seeds, side="right")
-        bounds = offsets[next_text - 1], offsets[next_text]
-        tight = np.clip([starts, starts + size], *bounds).T
-        loose = np.clip([starts - slack, starts + size + slack], *bounds).T
-        found = [np.diff(np.searchsorted(places[key], loose)).ravel() for key in self.keys]
-        for seed in np.flatnonzero(np.all([np.ones(len(seeds)), *found], axis=0)):
-            # The tight stretch keeps out the neighbours of a notice that is repeated.
-            options = [self._match(hashes, *stretch[seed].tolist()) for stretch in (tight, loose)]
-            best = max(filter(None, options), key=lambda match: match.merit, default=None)
-            if best and best.coverage >= least:
-                yield best
-
-    def _match(self, hashes: np.ndarray, start: int, end: int) -> _Match | None:
-        pairs, size = align(hashes[start:end].tolist(), self.words), len(self.words)
-        if not pairs or not {self.words[place] for _, place in pairs} >= set(self.keys):
+            raise ValueError(f"{template.license} needs a text that has all its key words")
+        self.distinct, self.uses = np.unique(np.array(self.words, np.uint64), return_counts=True)
+
+    def needed(self, least: float) -> int:
+        """The fewest aligned words that cover enough."""
+        size = len(self.words)
+        return 1 + sum(count / size < least for count in range(1, size + 1))
+
+    def candidates(self, counts: dict[int, np.ndarray], needed: int) -> np.ndarray:
+        """The passages with the key words and enough others, given each word's count in each."""
+        shared = sum(np.minimum(counts[word], uses) for word, uses in Counter(self.words).items())
+        return np.flatnonzero(np.all([shared >= needed, *map(counts.get, self.keys)], axis=0))
+
+    def matches(self, hashes: np.ndarray, sentences: np.ndarray, needed: int) -> Iterator[_Match]:
+        """The alignments with one text that cover enough."""
+        for places in self._near_seeds(hashes, needed):
+            hits = Hits(hashes[places], places, sentences[places])
+            for chain in best_chains(hits, self.words):
+                if len(chain) >= needed:
+                    first, last = chain[0][0], chain[-1][0]
+                    pairs = align(hits.words[first : last + 1].tolist(), self.words)
+                    aligned = [(first + hit, place) for hit, place in pairs]
+                    # Where no word is unique, patience finds no anchor and the chain does better.
+                    options = [self._match(hits, option, needed) for option in (aligned, chain)]
+                    if best := max(filter(None, options), key=lambda m: m.merit, default=None):
+                        yield best
+
+    def _near_seeds(self, hashes: np.ndarray, needed: int) -> Iterator[np.ndarray]:
+        """The places of the template's words, in runs that hold every chain through a seed."""
+        places = np.flatnonzero(np.isin(hashes, self.distinct))
+        codes = np.searchsorted(self.distinct, hashes[places])
+        rarest = np.argsort(np.bincount(codes, minlength=len(self.uses)) / self.uses, kind="stable")
+        spare, span = len(self.words) - needed, reach(len(self.words))
+        enough = np.searchsorted(np.cumsum(self.uses[rarest]), spare, side="right") + 1
+        seeds = np.flatnonzero(np.isin(codes, rarest[:enough]))
+        around = np.array([seeds - span, seeds + span + 1])
+        nearby = {
+            word: np.diff(np.searchsorted(np.flatnonzero(codes == code), around), axis=0)[0]
+            for code, word in enumerate(self.distinct.tolist())
+        }
+        if len(seeds := seeds[self.candidates(nearby, needed)]):
+            for run in np.split(seeds, np.flatnonzero(np.diff(seeds) > 2 * span) + 1):
+                yield places[max(run[0] - span, 0) : run[-1] + span + 1]
+
+    def _match(self, hits: Hits, pairs: list[Pair], needed: int) -> _Match | None:
+        if len(pairs) < needed or not {self.words[place] for _, place in pairs} >= set(self.keys):
             return None
-        first, last = start + pairs[0][0], start + pairs[-1][0]
-        return _Match(2 * len(pairs) - size, self.license, len(pairs) / size, first, last)
+        used, size = np.array([hit for hit, _ in pairs]), len(self.words)
+        cost = hits.gap_costs(used[:-1], used[1:]).sum()
+        if cost > GAP_ALLOWANCE * max(len(pairs) - 2, 0):
+            return None
+        merit = 2 * len(pairs) - size - cost
+        return _Match(merit, self.license, len(pairs) / size, hits.places[used].tolist())
 
 
 def _scan(texts: list[str], patterns: Sequence[_Pattern], min_coverage: float) -> pa.Array:
     words = Words(texts)
     hashes = words.hashes()
-    known = np.array([word for pattern in patterns for word in pattern.words], np.uint64)
-    hits = np.flatnonzero(pd.Series(hashes).isin(known))
-    places = {word: hits[hashes[hits] == word] for word in set(hashes[hits].tolist())}
-    matches = [
-        match
-        for pattern in patterns
-        for match in pattern.matches(hashes, words.offsets, places, min_coverage)
-    ]
-
-    claimed, notices = np.zeros(len(hashes), bool), defaultdict(list)
-    for _, license, coverage, first, last in sorted(matches, key=lambda m: (-m.merit, m.license)):
-        if not claimed[first : last + 1].any():
-            claimed[first : last + 1] = True
-            row = np.searchsorted(words.offsets, first, side="right") - 1
-            start, end = np.array([words.starts[first], words.ends[last]]) - words.text_starts[row]
-            notices[row].append((license, coverage, start, end))
-    in_order = [sorted(notices[row], key=lambda notice: notice[2]) for row in range(len(texts))]
-    return pa.array(in_order, pa.list_(pa.struct(_NOTICE)))
+    counts = _counts(hashes, words.offsets, {word for one in patterns for word in one.words})
+    sought: dict[int, list[tuple[_Pattern, int]]] = {}
+    for pattern in patterns:
+        needed = pattern.needed(min_coverage)
+        for row in pattern.candidates(counts, needed).tolist():
+            sought.setdefault(row, []).append((pattern, needed))
+
+    notices = [[] for _ in texts]
+    for row, likely in sought.items():
+        own, origin = slice(*words.offsets[row : row + 2]), words.text_starts[row]
+        starts, ends = words.starts[own] - origin, words.ends[own] - origin
+        breaks = [found.start() for found in _SENTENCE_END.finditer(texts[row])]
+        sentences, claimed = np.searchsorted(breaks, starts), set()
+        matches = [
+            match
+            for pattern, needed in likely
+            for match in pattern.matches(hashes[own], sentences, needed)
+        ]
+        for _, license, coverage, places in sorted(matches, key=lambda m: (-m.merit, m.license)):
+            if claimed.isdisjoint(places):
+                claimed.update(places)
+                notices[row].append((license, coverage, starts[places[0]], ends[places[-1]]))
+        notices[row].sort(key=lambda notice: notice[2])
+    return pa.array(notices, pa.list_(pa.struct(_NOTICE)))
+
+
+def _counts(hashes: np.ndarray, offsets: np.ndarray, wanted: set[int]) -> dict[int, np.ndarray]:
+    """How often each text has each of the ``wanted`` words."""
+    known, texts = list(wanted), len(offsets) - 1
+    codes = pd.Index(np.array(known, np.uint64)).get_indexer(hashes)
+    cells = (codes * texts + row_numbers(offsets))[codes >= 0]
+    table = np.bincount(cells, minlength=len(known) * texts).reshape(len(known), texts)
+    return dict(zip(known, table, strict=True))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,13 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+# A term in an unknown spelling would pass for inserted words, and leave a freer licence.
+_SPELLINGS = {
+    "ShareAlike": ("Share Alike",),
+    "NonCommercial": ("Non Commercial",),
+    "NoDerivatives": ("No Derivatives", "No Derivative Works", "NoDerivs", "No Derivs"),
+}
+
 
 def _name(license: str, name: str) -> Template:
     """A name so short that every word of it counts."""
@@ -82,9 +90,11 @@ def _families() -> Iterator[Template]:
         yield Template(license, _GNU.format(name=name, version=version), key_words)
         yield _name(license, license)
     for code, terms in _CREATIVE_COMMONS.items():
+        spellings = [(term, *_SPELLINGS.get(term, ())) for term in terms.split("-")]
         for version in ("3.0", "4.0"):
             yield _name(f"CC-{code}-{version}", f"CC {code} {version}")
-            yield _name(f"CC-{code}-{version}", f"Creative Commons {terms} {version}")
+            for spelled in map("-".join, product(*spellings)):
+                yield _name(f"CC-{code}-{version}", f"Creative Commons {spelled} {version}")
 
 
 TEMPLATES = (

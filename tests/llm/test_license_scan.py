@@ -86,6 +86,54 @@ def test_any_fifth_of_a_notice_may_be_missing_but_no_more(spark):
     assert [row.licenses for row in rows] == [["A"]] * 20 + [[]] * 20
 
 
+def test_the_header_for_version_3_only(spark):
+    header = (
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation, version 3."
+    )
+    [row] = scanned(spark, header)
+    assert row.notices == [("GPL-3.0", 1.0, header.index("GNU"), len(header) - 1)]
+
+
+def test_a_clause_of_any_length_may_be_inserted(spark):
+    # The altered notices are made up for the test.
+    halves = [
+        ("GPL-2.0", "GNU General Public License of Example Inc.", "version 2"),
+        ("LGPL-3.0", "GNU Lesser General Public License", "version 3"),
+        ("Apache-2.0", "Apache License", "Version 2.0"),
+        ("MIT", *MIT.rstrip(".").split(", including")),
+    ]
+    cases = [
+        (license, f"{head} {prose(length, 5)} {tail}")
+        for license, head, tail in halves
+        for length in (3, 40, 5000)
+    ]
+    rows = scanned(spark, *[text for _, text in cases])
+    found = [[(one.license, one.start, one.end) for one in row.notices] for row in rows]
+    assert found == [[(license, 0, len(text))] for license, text in cases]
+
+
+def test_gaps_neither_invent_nor_hide_a_licence(spark):
+    # The notices are made up for the test.
+    cases = {
+        "See the GNU General Public License. Our editor is now in version 3.": [],
+        "The GNU General Public License is printed at the end of chapter 3": [],
+        "GNU General Public License version 2, as our editor in version 3": ["GPL-2.0"],
+        "GNU General Public License (once the MIT License), version 3": ["GPL-3.0", "MIT"],
+        "Creative Commons Attribution-Share Alike 3.0": ["CC-BY-SA-3.0"],
+        "Creative Commons Attribution Non-Commercial No Derivs 3.0": ["CC-BY-NC-ND-3.0"],
+    }
+    assert [row.licenses for row in scanned(spark, *cases)] == list(cases.values())
+
+
+def test_edited_neighbours_are_not_joined_into_one_notice(spark):
+    # The altered notices are made up for the test.
+    one, two = MIT.replace("shall be included", "goes"), MIT.replace("free of charge", "gratis")
+    [row] = scanned(spark, f"{one} {two}")
+    spans = [(0, len(one) - 1), (len(one) + 1, len(one) + len(two))]
+    assert [(notice.start, notice.end) for notice in row.notices] == spans
+
+
 def test_fragments_and_scattered_words_are_no_notice(spark):
     backwards = " ".join(MIT.split()[::-1])
     texts = [MIT[200:400], backwards, "mit einer neuen License", "all", "rights reserved"]
