@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import row_numbers
+from starmart.llm.arrays import row_numbers, slabs
 from starmart.llm.tasks import chunks, map_chunks, prepare_session, whole_text
 from starmart.llm.words import HASH_BASE, Words
 from starmart.operators.frames import stack
@@ -48,6 +48,7 @@ MAX_SWEEPS = 60
 _REPEAT = 0x5555555555555555
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _REWRITES_AT_ONCE = 64
+_SCREENED_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -55,13 +56,11 @@ class Training:
     """The bounds and penalties of a fit.
 
     At most ``examples_per_class`` labelled documents of each class are used, picked by a hash of
-    their ids. They give at most ``max_features`` features and ``max_swaps`` distinct changes of
-    features, the commonest ones. Nothing else reaches the process that fits the weights.
+    their ids. All their features that lean towards the toxic ones, and all distinct changes that
+    swaps make to those, reach the process that fits the weights. The lasso decides which matter.
     """
 
     examples_per_class: int = 10_000
-    max_features: int = 4096
-    max_swaps: int = 100_000
     lasso: float = 0.2
     ridge: float = 0.02
     counterfactual: float = 1.0
@@ -107,7 +106,7 @@ def train_toxicity_model(
     texts = docs.select(F.col(key).alias("key"), whole_text(text).alias("text"))
     labelled = texts.join(F.broadcast(sample), "key").groupBy("text")
     with materialized(labelled.agg(F.max("toxic").alias("toxic")), "examples") as examples:
-        features = _telling_features(examples, training.max_features)
+        features = pd.Index(_telling_features(examples))
         present = map_chunks(
             docs.sparkSession,
             F.col("text"),
@@ -115,13 +114,13 @@ def train_toxicity_model(
             "array<int>",
         )
         design = examples.select("toxic", present.alias("present")).toArrow()
-        swaps = _commonest_swaps(examples, features, training).toArrow()
+        swaps = _counted_swaps(examples, features, training).toArrow()
     weights, bias = _fit(design, swaps, len(features), training)
     # The sample may thin one class more than the other, which shifts the odds by a known factor.
     sizes = marks.agg(*[F.count_if(F.col("toxic") == toxic) for toxic in (0, 1)]).first()
     clean, toxic = (max(size / training.examples_per_class, 1) for size in sizes)
     used = weights > 0
-    return ToxicityModel(features[used], weights[used], bias + math.log(toxic / clean))
+    return ToxicityModel(features.to_numpy()[used], weights[used], bias + math.log(toxic / clean))
 
 
 def score_toxicity(
@@ -183,8 +182,11 @@ def _features(texts: Sequence[str], wanted: np.ndarray | None = None) -> tuple[n
 
 def _occurrences(texts: Sequence[str], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text and the number of one of ``features`` that it has, in order."""
-    rows, hashes = _features(texts, features)
-    columns = pd.Index(features).get_indexer(hashes)
+    return _numbered(*_features(texts, features), pd.Index(features))
+
+
+def _numbered(rows: np.ndarray, hashes: np.ndarray, features: pd.Index) -> tuple[np.ndarray, ...]:
+    columns = features.get_indexer(hashes)
     return _distinct_pairs(rows[columns >= 0], columns[columns >= 0])
 
 
@@ -194,14 +196,15 @@ def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _feature_lists(texts: Sequence[str], features: np.ndarray) -> pa.Array:
-    rows, columns = _occurrences(texts, features)
+def _feature_lists(texts: Sequence[str], features: pd.Index, flip: int = 0) -> pa.Array:
+    rows, hashes = _features(texts)
+    rows, columns = _numbered(rows, hashes ^ flip, features)
     offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), columns.astype(np.int32))
 
 
-def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features that lean most surely towards the toxic examples by a G-test, surest first."""
+def _telling_features(examples: DataFrame) -> np.ndarray:
+    """All features that lean towards the toxic examples, the surest by a G-test first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,10 +231,10 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
         .where("leans_toxic")
         .orderBy(F.desc("evidence"), "id")
     )
-    return np.array([row.id for row in ranked.limit(limit).collect()], np.int64)
+    return ranked.select("id").toArrow()["id"].to_numpy()
 
 
-def _commonest_swaps(examples: DataFrame, features: np.ndarray, training: Training) -> DataFrame:
+def _counted_swaps(examples: DataFrame, features: pd.Index, training: Training) -> DataFrame:
     """The features that a swap of identity terms takes from a sentence and gives to it.
 
     A term takes its repeat along, since another sentence may name the same group again.
@@ -250,7 +253,7 @@ def _commonest_swaps(examples: DataFrame, features: np.ndarray, training: Traini
         pairs = chain.from_iterable(rewrites(batch["text"]) for batch in batches)
         while sentences := list(chain(*islice(pairs, _REWRITES_AT_ONCE))):
             own = _feature_lists(sentences, features).to_pylist()
-            repeats = _feature_lists(sentences, features ^ _REPEAT).to_pylist()
+            repeats = _feature_lists(sentences, features, _REPEAT).to_pylist()
             found = [{*once, *again} for once, again in zip(own, repeats, strict=True)]
             rows = [
                 {"lost": sorted(before - after), "gained": sorted(after - before)}
@@ -260,22 +263,29 @@ def _commonest_swaps(examples: DataFrame, features: np.ndarray, training: Traini
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     swaps = examples.select("text").mapInArrow(changes, "lost array<int>, gained array<int>")
-    counted = swaps.groupBy("lost", "gained").count()
-    return counted.orderBy(F.desc("count"), "lost", "gained").limit(training.max_swaps)
+    return swaps.groupBy("lost", "gained").count().orderBy("lost", "gained")
 
 
 def _fit(design: pa.Table, swaps: pa.Table, size: int, how: Training) -> tuple[np.ndarray, float]:
     """Minimise log loss, elastic net and the squared logit gaps of swaps, by coordinate descent."""
     toxic = design["toxic"].to_numpy()
-    holders = _rows_by_feature(design["present"], size)
-    losers, gainers = (_rows_by_feature(swaps[side], size) for side in ("lost", "gained"))
+    holders = _RowsByFeature(design["present"], size)
+    losers, gainers = (_RowsByFeature(swaps[side], size) for side in ("lost", "gained"))
     stiffness = how.counterfactual * swaps["count"].to_numpy()
     weights, bias = np.zeros(size), float(np.log((toxic.sum() + 0.5) / ((1 - toxic).sum() + 1)))
     logits, gaps = np.full(len(toxic), bias), np.zeros(len(swaps))
 
+    def movable() -> Iterator[int]:
+        """The features that have a weight or would gain one, screened just before their turn."""
+        for part in slabs(holders.offsets[1:], _SCREENED_AT_ONCE):
+            pulls = stiffness * gaps
+            slopes = holders.sums(_sigmoid(logits) - toxic, part) + how.lasso
+            slopes += losers.sums(pulls, part) - gainers.sums(pulls, part)
+            yield from part.start + np.flatnonzero((slopes < 0) | (weights[part] > 0))
+
     for sweep in range(MAX_SWEEPS):
         # Most weights stay at zero, and are looked at again only now and then.
-        for feature in range(size) if sweep % 10 == 0 else np.flatnonzero(weights):
+        for feature in movable() if sweep % 10 == 0 else np.flatnonzero(weights):
             rows, lost, gained = holders[feature], losers[feature], gainers[feature]
             scores = _sigmoid(logits[rows])
             slope = (scores - toxic[rows]).sum() + how.lasso + how.ridge * weights[feature]
@@ -296,11 +306,26 @@ def _fit(design: pa.Table, swaps: pa.Table, size: int, how: Training) -> tuple[n
     return weights, bias
 
 
-def _rows_by_feature(lists: pa.ChunkedArray, size: int) -> list[np.ndarray]:
-    lists = lists.combine_chunks()
-    features, rows = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
-    ends = np.cumsum(np.bincount(features, minlength=size))
-    return np.split(rows[np.argsort(features, kind="stable")], ends[:-1])
+class _RowsByFeature:
+    """For each of ``size`` features, the rows whose lists have it."""
+
+    def __init__(self, lists: pa.ChunkedArray, size: int) -> None:
+        lists = lists.combine_chunks()
+        pairs = lists.flatten().to_numpy().astype(np.int64)
+        pairs <<= 32
+        pairs |= np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
+        pairs.sort()
+        self.offsets = np.searchsorted(pairs, np.arange(size + 1) << 32)
+        self.rows = pairs.astype(np.int32)
+
+    def __getitem__(self, feature: int) -> np.ndarray:
+        return self.rows[self.offsets[feature] : self.offsets[feature + 1]]
+
+    def sums(self, values: np.ndarray, features: slice) -> np.ndarray:
+        """The sum of ``values`` over the rows of each of a run of features."""
+        offsets = self.offsets[features.start : features.stop + 1]
+        own = values[self.rows[offsets[0] : offsets[-1]]]
+        return np.bincount(row_numbers(offsets), own, len(offsets) - 1)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -58,6 +58,17 @@ def test_a_thinned_class_keeps_its_odds(spark):
     assert model.scores([""])[0] == pytest.approx(0.1, abs=0.01)
 
 
+def test_thousands_of_distinct_insults_are_all_learned(spark):
+    # The insults and the harmless words are made up for the test.
+    insults, harmless = words(5000, 1, "abcdefghijklm"), words(5000, 2, "nopqrstuvwxyz")
+    texts = [(word + mark, 1) for word in insults for mark in ".!"]
+    texts += [(word + mark, 0) for word in harmless for mark in ".!"]
+    docs = table_of(spark, [(key, *row) for key, row in enumerate(texts)], COLUMNS)
+    model = train_toxicity_model(docs, docs)
+    assert (model.scores(insults) > 0.5).sum() == len(insults)
+    assert model.scores(harmless).max() < 0.5
+
+
 def test_stems_and_word_pairs_count(model):
     flagged = model.scores(["so idiotic", "Shut up!", "up shut"]) > 0.5
     assert flagged.tolist() == [True, True, False]
