@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import corpus_table, language_model, toxicity_model
-from starmart.llm.language_id import identify_languages
+from starmart.llm.language_id import identify_languages, language_fit
 from starmart.llm.packing import packing_manifest
 from starmart.llm.secret_scan import MASK, redact_secrets
 from starmart.llm.toxicity import score_toxicity
@@ -26,12 +26,16 @@ from starmart.storage.folders import Folder
 from starmart.storage.writing import new_write_id
 
 MIN_LANGUAGE_SCORE = 0.25
+# The score only compares the learned languages with each other, so gibberish can reach it too.
+MIN_LANGUAGE_FIT = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in a language of the corpus."""
-    identified = identify_languages(_with_whole_rows(docs), language_model(spark, sf_dir))
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    model = language_model(spark, sf_dir)
+    identified = identify_languages(_with_whole_rows(docs), model)
+    fits = language_fit(identified, model) >= MIN_LANGUAGE_FIT
+    return identified.where((F.col("score") >= MIN_LANGUAGE_SCORE) & fits).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,10 +17,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import offsets_of, ranges, slabs
+from starmart.llm.arrays import offsets_of, ranges, row_numbers, slabs
 from starmart.llm.tasks import chunks, map_chunks, prepare_session, whole_text
 from starmart.llm.words import LETTERS, Words
 from starmart.session import materialized
@@ -41,11 +41,15 @@ _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "mixture"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-likelihoods by n-gram order, hashed n-gram and language: 1 MB for each language."""
+    """Log-likelihoods by n-gram order, hashed n-gram and language: 1 MB for each language.
+
+    ``usual`` is their mean over the training texts, by order and language.
+    """
 
     languages: list[str]
     log_likelihoods: np.ndarray
     known_letters: np.ndarray
+    usual: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -85,7 +89,8 @@ def train_language_model(
     # One floor for all languages, so that an n-gram which none of them has favours none.
     floor = SMOOTHING / np.median(sizes, axis=2, keepdims=True) if languages else 1.0
     logs = np.log1p(counts / sizes / floor).astype(np.float32)
-    return LanguageModel(languages, logs, counts[0].any(axis=1))
+    usual = (counts / sizes * logs).sum(axis=1)
+    return LanguageModel(languages, logs, counts[0].any(axis=1), usual)
 
 
 def identify_languages(
@@ -109,6 +114,21 @@ def identify_languages(
     return docs.withColumns({name: verdict[name] for name in _VERDICT.names})
 
 
+def language_fit(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column:
+    """How likely a text's words are in absolute terms, each in the language that suits it best.
+
+    The log-likelihood of a word's longest n-grams is taken as a share of what is usual in the
+    language, and averaged over the words. Those with a digit are numbers or codes, and are left
+    out. Text like that which was learned has about 1, and text with no known n-gram has 0.
+    """
+    return map_chunks(
+        docs.sparkSession,
+        whole_text(text),
+        lambda texts: pa.array(_fits(texts.to_pylist(), model)),
+        "double",
+    )
+
+
 def fit_mixture(likelihoods: np.ndarray, to_beat: float = -np.inf) -> tuple[np.ndarray, float]:
     """The likeliest proportions of the columns, by EM over the rows, and their log-likelihood.
 
@@ -170,6 +190,25 @@ def _verdicts(texts: list[str], model: LanguageModel, penalty: Penalty) -> Itera
         yield model.languages[first], min(float(score), 1.0), mixture
 
 
+def _fits(texts: list[str], model: LanguageModel) -> np.ndarray:
+    words = Words(texts, LETTERS)
+    codes, examples = _distinct(words)
+    fits, usual = np.empty(len(examples)), np.where(model.usual > 0, model.usual, 1)
+    slab = _SLAB_VALUES // max(len(model.languages), 1)
+    for part, offsets, cells in _ngram_cells(words, examples, slab):
+        lengths = np.diff(offsets)
+        longest = np.minimum(lengths, ORDERS) - 1
+        orders = np.repeat(longest, lengths)
+        logs = model.log_likelihoods[orders, np.choose(orders, cells)]
+        shares = np.add.reduceat(logs, offsets[:-1]) / usual[longest]
+        fits[part] = shares.max(axis=1, initial=0) / (lengths - longest)
+    digits = Words(texts, r"\p{N}").points
+    plain = (digits[words.starts - 1] == 0) & (digits[words.ends] == 0)
+    rows = row_numbers(words.offsets)[plain]
+    sums = np.bincount(rows, fits[codes[plain]], len(texts))
+    return sums / np.maximum(np.bincount(rows, minlength=len(texts)), 1)
+
+
 def _word_evidence(
     words: Words, examples: np.ndarray, model: LanguageModel
 ) -> tuple[np.ndarray, np.ndarray]:

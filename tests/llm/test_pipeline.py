@@ -10,7 +10,7 @@ import corpus_pipeline
 from starmart.llm import queries
 from starmart.llm.corpus import corpus_table
 from starmart.session import materialize
-from tests.llm.samples import edited
+from tests.llm.samples import edited, prose
 from tests.support import assert_rows, rows_of, table_of
 
 QUERIES = [
@@ -61,6 +61,20 @@ def test_each_stage_acts_on_what_is_meant_for_it_and_on_nothing_else(spark, medi
     assert {row.doc_id for row in after["packing"]} == {None, 1, 3}
 
 
+def test_known_letters_do_not_make_a_known_language(spark, medium_folder):
+    # The gibberish and the Polish and Finnish sentences are made up for the test.
+    foreign = [
+        prose(200, 1),
+        "asdf qwer zxcv hjkl sdfg wert xcvb",
+        "Wczoraj wieczorem poszlismy nad jezioro i patrzylismy jak slonce zachodzi za lasem",
+        "Eilen illalla kävelimme pitkin järven rantaa ja katselimme kuinka aurinko laski",
+    ]
+    known = corpus_table(spark, medium_folder).select("text", F.lit(True).alias("known"))
+    unknown = table_of(spark, [(text, False) for text in foreign], "text string, known boolean")
+    kept = corpus_pipeline.keep_known_languages(spark, known.union(unknown), medium_folder)
+    assert dict(kept.groupBy("known").count().collect()) == {True: known.count()}
+
+
 def test_most_of_a_corpus_is_packed_and_no_stage_is_done_twice(spark, small_folder, tmp_path):
     packed = corpus_pipeline.run(spark, small_folder, str(tmp_path))
     documents = corpus_table(spark, small_folder)
