@@ -20,18 +20,17 @@ LINKS_PER_TASK = 1_000_000
 def smallest_linked(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each ``node`` at an end of a link, the smallest one that it reaches, as ``component``.
 
-    ``links`` is a stored table of two different integers ``a`` and ``b``. It is counted: up to
-    ``links_per_task`` links are united by one task, and more by contraction over the cluster.
-    Both give the same result.
+    ``links`` is a stored table of two different integers ``a`` and ``b``. Each task unites
+    its own links, about ``links_per_task`` at a time, and the resulting forests are joined by
+    contraction over the cluster.
     """
-    if links.count() <= links_per_task:
-        prepare_session(links.sparkSession)
-        named = links.select("a", "b").coalesce(1).mapInArrow(_unite, "node long, component long")
-    else:
-        groups = connected_components(links).withColumnRenamed("component", "group")
-        names = groups.groupBy("group").agg(F.min("node").alias("component"))
-        named = lookup(groups, names, "group").drop("group")
-    return materialize(named, "components")
+    prepare_session(links.sparkSession)
+    forests = links.select("a", "b").mapInArrow(
+        lambda batches: _forests(batches, links_per_task), "a long, b long"
+    )
+    groups = connected_components(forests).withColumnRenamed("component", "group")
+    names = groups.groupBy("group").agg(F.min("node").alias("component"))
+    return materialize(lookup(groups, names, "group").drop("group"), "components")
 
 
 def local_components(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
@@ -45,10 +44,23 @@ def local_components(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
     return labels
 
 
-def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
+def _forests(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= at_once:
+            yield from _unite(held)
+            held, size = [], 0
+    yield from _unite(held)
+
+
+def _unite(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links from each node to the smallest one that it reaches within these batches."""
+    if batches:
         links = pa.Table.from_batches(batches)
         ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]).astype(np.int64)
         nodes, numbers = np.unique(ends, return_inverse=True)
         labels = local_components(*numbers.reshape(2, -1), len(nodes))
-        yield pa.record_batch({"node": nodes, "component": nodes[labels]})
+        led = nodes != nodes[labels]
+        yield pa.record_batch({"a": nodes[led], "b": nodes[labels[led]]})

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,6 +13,7 @@ from starmart.llm.links import smallest_linked
 from starmart.llm.tasks import whole_text
 from starmart.llm.word_memo import WordMemo
 from starmart.llm.words import LETTERS_AND_DIGITS, Words
+from starmart.operators.components import connected_components
 from tests.llm.samples import smallest_reachable
 from tests.support import assert_rows, table_of
 
@@ -46,6 +49,16 @@ def test_bytes_that_are_not_utf8_are_replaced(spark):
     assert_rows(broken.select(whole_text("text")), [("a\ufffdb",)])
 
 
+def test_even_few_links_are_united_by_partition_and_then_over_the_cluster(spark):
+    # Four partitions, each with one triangle that shares a corner with the next.
+    links = spark.range(4, numPartitions=4).selectExpr(
+        "stack(3, 2 * id, 2 * id + 1, 2 * id + 1, 2 * id + 2, 2 * id, 2 * id + 2) AS (a, b)"
+    )
+    with mock.patch("starmart.llm.links.connected_components", wraps=connected_components) as spy:
+        assert_rows(smallest_linked(links), [(node, 0) for node in range(9)])
+    assert [call.args[0].count() for call in spy.call_args_list] == [8]
+
+
 @pytest.mark.parametrize("links_per_task", [10, 1000])
 def test_components_do_not_depend_on_where_they_are_united(spark, links_per_task):
     ends = np.random.default_rng(0).integers(60, size=(45, 2))
