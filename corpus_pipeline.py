@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import corpus_table, language_model, toxicity_model
-from starmart.llm.language_id import identify_languages, language_fit
+from starmart.llm.language_id import identify_languages
 from starmart.llm.packing import packing_manifest
 from starmart.llm.secret_scan import MASK, redact_secrets
 from starmart.llm.toxicity import score_toxicity
@@ -33,8 +33,8 @@ MIN_LANGUAGE_FIT = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in a language of the corpus."""
     model = language_model(spark, sf_dir)
-    identified = identify_languages(_with_whole_rows(docs), model)
-    fits = language_fit(identified, model) >= MIN_LANGUAGE_FIT
+    identified = identify_languages(_with_whole_rows(docs), model, with_fit=True)
+    fits = F.col("fit") >= MIN_LANGUAGE_FIT
     return identified.where((F.col("score") >= MIN_LANGUAGE_SCORE) & fits).select("row.*")
 
 

@@ -19,10 +19,12 @@ from itertools import chain, islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import row_numbers, slabs
+from starmart.llm.arrays import offsets_of, ranges, row_numbers, slabs
 from starmart.llm.tasks import chunks, map_chunks, prepare_session, whole_text
 from starmart.llm.words import HASH_BASE, Words
 from starmart.operators.frames import stack
@@ -49,6 +51,7 @@ _REPEAT = 0x5555555555555555
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _REWRITES_AT_ONCE = 64
 _SCREENED_AT_ONCE = 1 << 14
+_SORTED_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -106,21 +109,17 @@ def train_toxicity_model(
     texts = docs.select(F.col(key).alias("key"), whole_text(text).alias("text"))
     labelled = texts.join(F.broadcast(sample), "key").groupBy("text")
     with materialized(labelled.agg(F.max("toxic").alias("toxic")), "examples") as examples:
-        features = pd.Index(_telling_features(examples))
-        present = map_chunks(
-            docs.sparkSession,
-            F.col("text"),
-            lambda chunk: _feature_lists(chunk.to_pylist(), features),
-            "array<int>",
-        )
-        design = examples.select("toxic", present.alias("present")).toArrow()
-        swaps = _counted_swaps(examples, features, training).toArrow()
-    weights, bias = _fit(design, swaps, len(features), training)
+        features = _telling_features(examples)
+        numbers = docs.sparkSession.sparkContext.broadcast(_FeatureNumbers(features))
+        targets, holders = _design(examples, numbers, len(features))
+        swaps = _counted_swaps(examples, numbers, training).toArrow()
+        numbers.destroy()
+    weights, bias = _fit(targets, holders, swaps, len(features), training)
     # The sample may thin one class more than the other, which shifts the odds by a known factor.
     sizes = marks.agg(*[F.count_if(F.col("toxic") == toxic) for toxic in (0, 1)]).first()
     clean, toxic = (max(size / training.examples_per_class, 1) for size in sizes)
     used = weights > 0
-    return ToxicityModel(features.to_numpy()[used], weights[used], bias + math.log(toxic / clean))
+    return ToxicityModel(features[used], weights[used], bias + math.log(toxic / clean))
 
 
 def score_toxicity(
@@ -182,11 +181,11 @@ def _features(texts: Sequence[str], wanted: np.ndarray | None = None) -> tuple[n
 
 def _occurrences(texts: Sequence[str], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text and the number of one of ``features`` that it has, in order."""
-    return _numbered(*_features(texts, features), pd.Index(features))
+    rows, hashes = _features(texts, features)
+    return _numbered(rows, pd.Index(features).get_indexer(hashes))
 
 
-def _numbered(rows: np.ndarray, hashes: np.ndarray, features: pd.Index) -> tuple[np.ndarray, ...]:
-    columns = features.get_indexer(hashes)
+def _numbered(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _distinct_pairs(rows[columns >= 0], columns[columns >= 0])
 
 
@@ -196,9 +195,29 @@ def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _feature_lists(texts: Sequence[str], features: pd.Index, flip: int = 0) -> pa.Array:
+class _FeatureNumbers:
+    """Finds the places of hashes among ``features`` by bisection, with -1 for any other hash.
+
+    Every worker holds all the millions of features of a fit. This takes 12 bytes for each, where
+    a hash table takes 30 to 50.
+    """
+
+    def __init__(self, features: np.ndarray) -> None:
+        self.numbers = np.argsort(features).astype(np.int32)
+        self.hashes = features[self.numbers]
+
+    def __getitem__(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(hashes), -1)
+        codes, distinct = pd.factorize(hashes, sort=True)
+        places = np.searchsorted(self.hashes[:-1], distinct)
+        return np.where(self.hashes[places] == distinct, self.numbers[places], -1)[codes]
+
+
+def _feature_lists(texts: Sequence[str], numbers: _FeatureNumbers, flip: int = 0) -> pa.Array:
     rows, hashes = _features(texts)
-    rows, columns = _numbered(rows, hashes ^ flip, features)
+    hashes ^= flip
+    rows, columns = _numbered(rows, numbers[hashes])
     offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), columns.astype(np.int32))
 
@@ -234,7 +253,21 @@ def _telling_features(examples: DataFrame) -> np.ndarray:
     return ranked.select("id").toArrow()["id"].to_numpy()
 
 
-def _counted_swaps(examples: DataFrame, features: pd.Index, training: Training) -> DataFrame:
+def _design(
+    examples: DataFrame, numbers: Broadcast, size: int
+) -> tuple[np.ndarray, _RowsByFeature]:
+    """The label of each example, and the examples that have each of ``size`` features."""
+    present = map_chunks(
+        examples.sparkSession,
+        F.col("text"),
+        lambda chunk: _feature_lists(chunk.to_pylist(), numbers.value),
+        "array<int>",
+    )
+    design = examples.select("toxic", present.alias("present")).toArrow()
+    return design["toxic"].to_numpy(), _RowsByFeature(design["present"], size)
+
+
+def _counted_swaps(examples: DataFrame, numbers: Broadcast, training: Training) -> DataFrame:
     """The features that a swap of identity terms takes from a sentence and gives to it.
 
     A term takes its repeat along, since another sentence may name the same group again.
@@ -252,8 +285,8 @@ def _counted_swaps(examples: DataFrame, features: pd.Index, training: Training)
     def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = chain.from_iterable(rewrites(batch["text"]) for batch in batches)
         while sentences := list(chain(*islice(pairs, _REWRITES_AT_ONCE))):
-            own = _feature_lists(sentences, features).to_pylist()
-            repeats = _feature_lists(sentences, features, _REPEAT).to_pylist()
+            own = _feature_lists(sentences, numbers.value).to_pylist()
+            repeats = _feature_lists(sentences, numbers.value, _REPEAT).to_pylist()
             found = [{*once, *again} for once, again in zip(own, repeats, strict=True)]
             rows = [
                 {"lost": sorted(before - after), "gained": sorted(after - before)}
@@ -266,10 +299,10 @@ def _counted_swaps(examples: DataFrame, features: pd.Index, training: Training)
     return swaps.groupBy("lost", "gained").count().orderBy("lost", "gained")
 
 
-def _fit(design: pa.Table, swaps: pa.Table, size: int, how: Training) -> tuple[np.ndarray, float]:
+def _fit(
+    toxic: np.ndarray, holders: _RowsByFeature, swaps: pa.Table, size: int, how: Training
+) -> tuple[np.ndarray, float]:
     """Minimise log loss, elastic net and the squared logit gaps of swaps, by coordinate descent."""
-    toxic = design["toxic"].to_numpy()
-    holders = _RowsByFeature(design["present"], size)
     losers, gainers = (_RowsByFeature(swaps[side], size) for side in ("lost", "gained"))
     stiffness = how.counterfactual * swaps["count"].to_numpy()
     weights, bias = np.zeros(size), float(np.log((toxic.sum() + 0.5) / ((1 - toxic).sum() + 1)))
@@ -310,13 +343,23 @@ class _RowsByFeature:
     """For each of ``size`` features, the rows whose lists have it."""
 
     def __init__(self, lists: pa.ChunkedArray, size: int) -> None:
-        lists = lists.combine_chunks()
-        pairs = lists.flatten().to_numpy().astype(np.int64)
-        pairs <<= 32
-        pairs |= np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
-        pairs.sort()
-        self.offsets = np.searchsorted(pairs, np.arange(size + 1) << 32)
-        self.rows = pairs.astype(np.int32)
+        lengths = pc.list_value_length(lists).to_numpy()
+        self.rows = np.empty(lengths.sum(), np.int32)
+        kind = np.int32 if len(self.rows) < 1 << 31 else np.int64
+        self.offsets = np.zeros(size + 1, kind)
+        for chunk in lists.chunks:
+            np.add.at(self.offsets[1:], chunk.flatten().to_numpy(), kind(1))
+        self.offsets = np.cumsum(self.offsets, dtype=kind)
+        filled = self.offsets.copy()
+        # Sorting all the lists at once would take several times their size.
+        for part in slabs(np.cumsum(lengths), _SORTED_AT_ONCE):
+            features, rows = _distinct_pairs(
+                pc.list_flatten(lists[part]).to_numpy().astype(np.int64),
+                part.start + row_numbers(offsets_of(lengths[part])),
+            )
+            features, counts = np.unique(features, return_counts=True)
+            self.rows[ranges(filled[features], counts)] = rows
+            filled[features] += counts
 
     def __getitem__(self, feature: int) -> np.ndarray:
         return self.rows[self.offsets[feature] : self.offsets[feature + 1]]

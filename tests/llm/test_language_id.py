@@ -5,9 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import corpus_table
-from starmart.llm.language_id import fit_mixture, identify_languages, train_language_model
+from starmart.llm.language_id import (
+    fit_mixture,
+    identify_languages,
+    language_fit,
+    train_language_model,
+)
 from starmart.llm.queries import language_mixtures
-from tests.llm.samples import prose
+from tests.llm.samples import ODD_TEXTS, prose
 from tests.support import assert_rows, table_of
 
 # Three made-up languages that share their vowels.
@@ -66,6 +71,14 @@ def test_an_unknown_script_gets_a_learned_label_without_confidence(spark, model)
     assert row.lang_pred in LETTERS and row.score < 0.1
 
 
+def test_the_fit_is_the_same_beside_the_verdict_as_on_its_own(spark, model):
+    texts = [*ODD_TEXTS, prose(50, 9, LETTERS["aa"]), prose(50, 9)]
+    docs = table_of(spark, enumerate(texts), "id int, text string")
+    apart = identify_languages(docs, model).withColumn("fit", language_fit(docs, model))
+    together = identify_languages(docs, model, with_fit=True)
+    assert together.orderBy("id").collect() == apart.orderBy("id").collect()
+
+
 def test_ties_repeats_and_clashing_columns(spark):
     rows = [("abc", "y", "old"), ("abc", "x", "old")]
     twins = table_of(spark, rows, "text string, lang string, score string")

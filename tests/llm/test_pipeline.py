@@ -75,6 +75,12 @@ def test_known_letters_do_not_make_a_known_language(spark, medium_folder):
     assert dict(kept.groupBy("known").count().collect()) == {True: known.count()}
 
 
+def test_the_language_stage_needs_one_python_worker_per_task(spark, small_folder, capsys):
+    documents = corpus_table(spark, small_folder)
+    corpus_pipeline.keep_known_languages(spark, documents, small_folder).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_most_of_a_corpus_is_packed_and_no_stage_is_done_twice(spark, small_folder, tmp_path):
     packed = corpus_pipeline.run(spark, small_folder, str(tmp_path))
     documents = corpus_table(spark, small_folder)

@@ -1,13 +1,24 @@
 from __future__ import annotations
 
+import pickle
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import corpus_table
 from starmart.llm.queries import toxicity_scores
-from starmart.llm.toxicity import Training, counterfactuals, score_toxicity, train_toxicity_model
+from starmart.llm.toxicity import (
+    Training,
+    _FeatureNumbers,
+    _RowsByFeature,
+    counterfactuals,
+    score_toxicity,
+    train_toxicity_model,
+)
 from tests.llm.samples import ODD_TEXTS, prose, words
 from tests.support import table_of
 
@@ -69,6 +80,34 @@ def test_thousands_of_distinct_insults_are_all_learned(spark):
     assert model.scores(harmless).max() < 0.5
 
 
+def with_peak_bytes(compute):
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_worker_finds_features_in_less_than_twice_their_size():
+    features = np.random.default_rng(0).permutation(1_000_000) * 2 - 1_000_000
+    places = [7, features.argmin(), features.argmax(), 7]
+    hashes = np.array([*features[places], 1, -(1 << 63), (1 << 63) - 1])
+    sent = pickle.dumps(_FeatureNumbers(features), pickle.HIGHEST_PROTOCOL)
+    found, peak = with_peak_bytes(lambda: pickle.loads(sent)[hashes])
+    assert found.tolist() == [*places, -1, -1, -1]
+    assert peak < 2 * features.nbytes
+
+
+def test_feature_lists_are_inverted_in_less_than_twice_their_size():
+    present = np.random.default_rng(0).random((4000, 2000)) < 0.5
+    present[5], present[:, 9] = False, False
+    lists = pa.array(map(np.flatnonzero, present), pa.list_(pa.int32()))
+    chunked = pa.chunked_array([lists[:1500], lists[1500:]])
+    holders, peak = with_peak_bytes(lambda: _RowsByFeature(chunked, 2000))
+    assert all(np.array_equal(holders[n], np.flatnonzero(has)) for n, has in enumerate(present.T))
+    assert peak < 2 * lists.nbytes
+
+
 def test_stems_and_word_pairs_count(model):
     flagged = model.scores(["so idiotic", "Shut up!", "up shut"]) > 0.5
     assert flagged.tolist() == [True, True, False]
