@@ -14,6 +14,7 @@ from urllib.request import Request, urlopen
 import pyarrow as pa
 
 NO_ANSWER = 0
+BATCH_CHARACTERS = 1 << 20
 _TEMPORARY_STATUSES = frozenset({NO_ANSWER, 408, 429, *range(500, 600)})
 
 Transport = Callable[[str, Mapping[str, str], float], tuple[int, str | None]]
@@ -55,14 +56,21 @@ class PageClient:
                 return
 
     def fetch(self, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator:
-        """Turn page requests into responses, one request at a time."""
+        """Turn page requests into responses, one request at a time.
+
+        Responses are handed on together, as soon as their bodies reach ``BATCH_CHARACTERS``.
+        """
         for batch in batches:
+            responses, held = [], 0
             for page in batch.to_pylist():
                 answers = self.attempts(page["base_url"], page["endpoint"], page["page_skip"])
-                responses = [
-                    {**page, "http_status": status, "fetched_at": _now(), "body": body}
-                    for status, body in answers
-                ]
+                for status, body in answers:
+                    responses.append(dict(page, http_status=status, fetched_at=_now(), body=body))
+                    held += len(body or "")
+                if held >= BATCH_CHARACTERS:
+                    yield pa.RecordBatch.from_pylist(responses, schema)
+                    responses, held = [], 0
+            if responses:
                 yield pa.RecordBatch.from_pylist(responses, schema)
 
 

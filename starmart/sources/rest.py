@@ -80,6 +80,8 @@ def fetch_pulls(pulls: DataFrame, client: PageClient, parallel_requests: int = 8
 def _fetch(pages: DataFrame, client: PageClient, parallel_requests: int) -> DataFrame:
     """Fetch pages and store the answers, so that no later step asks the service again."""
     requests = pages.select(*PAGE, "base_url").repartition(parallel_requests, *PAGE)
+    # A task finishes one address before the next, so a pooling transport can reuse what it opened.
+    requests = requests.sortWithinPartitions("base_url", "endpoint", "page_skip")
     answer = schemas.extended(
         requests.schema, http_status=schemas.WHOLE, fetched_at=schemas.MOMENT, body=schemas.TEXT
     )

@@ -9,6 +9,7 @@ from unittest import mock
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -49,6 +50,36 @@ def test_http_get_sends_headers_and_timeout_and_returns_errors_as_answers():
     assert urlopen.call_args.kwargs == {"timeout": 3}
 
 
+@pytest.mark.parametrize(("padding", "batch_sizes"), [(0, [10]), (600_000, [4, 4, 2])])
+def test_responses_are_handed_on_in_batches_of_bounded_size(padding, batch_sizes):
+    answers = [(503, None), (200, GOOD[1] + " " * padding)]
+    client = PageClient(transport=mock.Mock(side_effect=answers * 5), first_pause_seconds=0)
+    pull = {"base_url": "https://shop.example", "endpoint": "users"}
+    pages = pa.RecordBatch.from_pylist([{**pull, "page_skip": skip} for skip in range(5)])
+    schema = pa.schema({"page_skip": pa.int64(), "http_status": pa.int64(), "body": pa.string()})
+    batches = list(client.fetch([pages], schema))
+    assert [batch.num_rows for batch in batches] == batch_sizes
+    found = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+    assert found == [(skip, *answer) for skip in range(5) for answer in answers]
+
+
+def test_a_task_finishes_one_address_before_the_next(spark):
+    connections = []
+
+    def service(url, headers, timeout):
+        """Keeps one connection open, and says how many it has needed so far."""
+        if connections[-1:] != [urlsplit(url).hostname]:
+            connections.append(urlsplit(url).hostname)
+        return 200, json.dumps({"users": [], "total": 0, "connections": len(connections)})
+
+    stores = [(store, f"https://{store % 2}.example/{store}") for store in range(20)]
+    stores = table_of(spark, stores, "store_id long, base_url string")
+    client = PageClient(transport=service)
+    responses = fetch_responses(stores, date(2025, 1, 1), ["users"], client, parallel_requests=1)
+    per_connection = responses.groupBy(F.get_json_object("body", "$.connections")).count()
+    assert_rows(per_connection, [("1", 10), ("2", 10)])
+
+
 def test_collections_are_fetched_whole_by_a_limited_number_of_tasks(spark):
     asked = set()
 
