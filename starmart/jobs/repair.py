@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import is_among
@@ -17,6 +17,7 @@ from starmart.session import tasks_for
 from starmart.storage.warehouse import StoredTable
 
 DAY = "sale_date"
+Checksums = dict[date | None, list[int]]
 
 
 class RepairError(RuntimeError):
@@ -29,30 +30,48 @@ def store_days(fact: StoredTable, rows: DataFrame, time_column: str = "time_id")
 
 
 def repair_days(
-    fact: StoredTable, source: DataFrame, time_column: str = "time_id"
+    fact: StoredTable,
+    source: DataFrame,
+    time_column: str = "time_id",
+    summary: DataFrame | None = None,
 ) -> list[date | None]:
-    """Reload the days with missing, surplus or changed rows, check them, and return them."""
-    source = _dated(source, time_column)
-    if days := differing_days(fact.read(), source):
+    """Reload the days with missing, surplus or changed rows, check them, and return them.
+
+    A caller that holds :func:`summarize_days` of the fact as it now stands can pass it as
+    ``summary``, which spares a scan of the fact.
+    """
+    stored, source = fact.read(), _dated(source, time_column)
+    held = _checksums(summarize_days(stored) if summary is None else summary)
+    wanted = _checksums(summarize_days(source.select(*stored.columns)))
+    if days := differing_days(held, wanted):
         fresh = source.where(is_among(DAY, days))
         fact.replace_partitions(_by_day(fresh), DAY, emptied=days)
-        if left := differing_days(fact.read_partitions(days), fresh):
+        reloaded = _checksums(summarize_days(fact.read_partitions(days)))
+        if left := differing_days(reloaded, {day: wanted[day] for day in days if day in wanted}):
             raise RepairError(f"{len(left)} days of {fact.name} still differ from the source")
     return days
 
 
-def differing_days(stored: DataFrame, source: DataFrame) -> list[date | None]:
-    """The days on which the two do not hold the same rows equally often."""
+def summarize_days(rows: DataFrame, *measures: Column) -> DataFrame:
+    """Each day's checksum over all columns, and any other ``measures`` from the same scan."""
     # A hash skips nulls, so their places are hashed too.
-    digest = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns))
-    parts = [F.lit(1), F.shiftright(digest, 32), digest % (1 << 31)]
+    digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return rows.groupBy(DAY).agg(
+        F.count("*").alias("rows"),
+        F.sum(F.shiftright(digest, 32)).alias("high"),
+        F.sum(digest % (1 << 31)).alias("low"),
+        *measures,
+    )
+
+
+def differing_days(stored: Checksums, source: Checksums) -> list[date | None]:
+    """The days on which the two do not hold the same rows equally often."""
+    return [day for day in stored | source if stored.get(day) != source.get(day)]
 
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(DAY, *[part * sign for part in parts]).toDF(DAY, "rows", "high", "low")
 
-    balance = signed(stored, 1).union(signed(source, -1)).groupBy(DAY).sum("rows", "high", "low")
+def _checksums(summary: DataFrame) -> Checksums:
     # There is one row per calendar day.
-    return [day for day, *sums in balance.collect() if any(sums)]
+    return {day: sums for day, *sums in summary.select(DAY, "rows", "high", "low").collect()}
 
 
 def _dated(rows: DataFrame, time_column: str) -> DataFrame:

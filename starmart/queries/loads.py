@@ -135,14 +135,22 @@ def sales_fact_repair(spark: SparkSession, folder: str) -> DataFrame:
     second = high_water.above_high_water(others, first.dropna(subset="time_id"), "time_id")
     repair.store_days(fact, first.union(second).select(*SALES.names))
 
-    def totals(moment: str) -> DataFrame:
+    def totals(stored: DataFrame, moment: str) -> DataFrame:
         rows, amount = F.count("*").alias(f"rows_{moment}"), amount_sum("amount_sold")
-        return fact.read().groupBy(repair.DAY).agg(rows, amount.alias(f"amount_{moment}"))
-
-    before = materialize(totals("before"), "days_before")
-    repaired = is_among(repair.DAY, repair.repair_days(fact, sales.select(*SALES.names)))
-    both = stack([before, totals("after")], allow_missing=True)
-    return both.groupBy(repair.DAY, repaired.eqNullSafe(True).alias("repaired")).agg(
+        return repair.summarize_days(stored, rows, amount.alias(f"amount_{moment}"))
+
+    before = materialize(totals(fact.read(), "before"), "days_before")
+    days = repair.repair_days(fact, sales.select(*SALES.names), summary=before)
+    repaired = is_among(repair.DAY, days).eqNullSafe(True)
+    # A day that was not reloaded keeps its files, and so its totals.
+    carried_over = before.withColumns(
+        {
+            "rows_after": F.when(~repaired, F.col("rows_before")),
+            "amount_after": F.when(~repaired, F.col("amount_before")),
+        }
+    )
+    both = stack([carried_over, totals(fact.read_partitions(days), "after")], allow_missing=True)
+    return both.groupBy(repair.DAY, repaired.alias("repaired")).agg(
         *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows_before", "rows_after")],
         *[or_zero(F.sum(name)).alias(name) for name in ("amount_before", "amount_after")],
     )

@@ -7,7 +7,9 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.frames import small_table
@@ -31,6 +33,16 @@ def table_of(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> Dat
     return small_table(spark, rows, StructType.fromDDL(columns))
 
 
+def counted(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``reads`` whenever a job takes it in."""
+
+    def count(_) -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean", useArrow=False)(rows.columns[0]))
+
+
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The same warehouse as a restarted job sees it, knowing only what is stored."""
     return Warehouse.open(warehouse.spark, warehouse.root, warehouse.name)

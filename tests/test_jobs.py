@@ -18,11 +18,12 @@ from starmart.jobs.quarantine import load_validated
 from starmart.operators.calendar import calendar
 from starmart.operators.frames import MissingColumnsError
 from starmart.quality.rules import NotNull, Relationship, Unique, all_passed, evaluate
-from starmart.queries import sql_statement
+from starmart.queries import loads, sql_statement
 from starmart.queries.workspace import staged_warehouse
 from starmart.schemas import SALES_STAR, STORES_STAR
 from starmart.sources.exports import Exports
-from tests.support import assert_matches_sql, assert_rows, reopened, rows_of, table_of
+from starmart.storage.warehouse import StoredTable
+from tests.support import assert_matches_sql, assert_rows, counted, reopened, rows_of, table_of
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
 FIRST, SECOND, THIRD = (datetime(2020, 1, day) for day in (1, 2, 3))
@@ -278,3 +279,46 @@ def test_a_repair_reloads_just_the_days_that_differ(spark, warehouse):
     assert repair.repair_days(fact, rows) == []
     assert_rows(fact.read().drop(repair.DAY), same + source)
     assert (fact.version.number, fact.version.layout.paths["2020-01-01"]) == (2, untouched)
+
+
+def test_a_repair_report_reads_a_matching_day_once(spark, odd_folder):
+    read, reads = StoredTable.read, spark.sparkContext.accumulator(0)
+    with mock.patch.object(StoredTable, "read", lambda table: counted(read(table), reads)):
+        days = loads.sales_fact_repair(spark, odd_folder).collect()
+    assert {day.repaired for day in days} == {True, False}
+    reloaded = sum(day.rows_after for day in days if day.repaired)
+    assert reads.value == sum(day.rows_before for day in days) + 2 * reloaded
+
+
+@pytest.mark.parametrize(
+    ("stored", "source", "differing"),
+    [
+        ([], [], []),
+        ([], [(None, None)], [None]),
+        ([(None, None)], [], [None]),
+        ([(None, None)] * 2, [(None, None)] * 2, []),
+        ([(None, 1), (FIRST, 1)], [(None, 1), (FIRST, 1), (FIRST, 1)], [FIRST.date()]),
+    ],
+)
+def test_a_repair_takes_null_repeated_and_no_rows(spark, warehouse, stored, source, differing):
+    fact, columns = warehouse.table("core", "fact"), "time_id timestamp_ntz, a long"
+    repair.store_days(fact, table_of(spark, stored, columns))
+    reordered = table_of(spark, source, columns).select("a", "time_id")
+    assert repair.repair_days(fact, reordered) == differing
+    assert_rows(fact.read().drop(repair.DAY), source)
+
+
+def test_a_repair_fails_when_a_reloaded_day_still_differs(spark, warehouse):
+    fact, columns = warehouse.table("core", "fact"), "time_id timestamp_ntz, a long"
+    repair.store_days(fact, table_of(spark, [(FIRST, 1)], columns))
+    source = table_of(spark, [(FIRST, 1), (SECOND, 1), (SECOND, 2), (THIRD, 1)], columns)
+    write = fact.replace_partitions
+
+    def lose_a_row(rows, *more, **options):
+        return write(rows.where("a = 1"), *more, **options)
+
+    with (
+        mock.patch.object(fact, "replace_partitions", lose_a_row),
+        pytest.raises(repair.RepairError, match="^1 days"),
+    ):
+        repair.repair_days(fact, source)
