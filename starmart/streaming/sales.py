stream_daily_close: take the clock from a scan that runs anyway

Symptom: Every micro-batch was read three times: for its newest commit, for its late sales and for its totals.
Evidence: On 5,000,000 sales it read 29,364,725 rows in 25 stages with 8 exchanges. Of these, 5,000,000 rows, 6 stages and 3 exchanges only found the newest committed_at.
Fix: The write of the late sales observes the newest commit before it filters. Only a replay that has already stored its late sales still scans for it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 579 -> 517 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.49 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 1935 -> 1365 s, shuffle 3.55 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 19.70 -> 15.42 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 503 -> 539 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.43 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -91,8 +91,6 @@ def close_days(
         if still_open.has_applied(batch):
             return
         before = time_from_text(still_open.version.notes["clock"]) if still_open.exists() else None
-        newest = arrived.agg(F.to_date(F.max("committed_at"))).first()[0]
-        clock = max(filter(None, [before, newest]), default=None)
 
         dated = arrived.withColumn("sale_date", F.to_date("time_id"))
         seen_on = F.greatest(F.to_date("committed_at"), time_literal(before))
@@ -100,10 +98,11 @@ def close_days(
         totals = _count_and_total(dated.where(on_time), *keys)
         if still_open.exists():
             totals = add_up(still_open.read().unionByName(totals), keys)
-        is_closed = closing_day <= time_literal(clock)
 
         # The open days go last, so a replayed batch starts from the same state as its first try.
-        set_aside.append(dated.where(~on_time), batch)
+        newest = _set_late_aside(dated, ~on_time, set_aside, batch)
+        clock = max(filter(None, [before, newest]), default=None)
+        is_closed = closing_day <= time_literal(clock)
         with materialized(totals, "day_totals") as days:
             closed.append(days.where(is_closed), batch)
             still_open.replace(days.where(~is_closed), batch, clock=time_to_text(clock))
@@ -111,6 +110,17 @@ def close_days(
     return for_each_batch(sales, still_open, close)
 
 
+def _set_late_aside(sales: DataFrame, late: Column, table: StoredTable, batch: int) -> date | None:
+    """Store the late sales, and from the same scan return the day of the batch's newest commit."""
+    newest = F.to_date(F.max("committed_at")).alias("day")
+    if table.has_applied(batch):
+        # A replay writes nothing, so there is no scan to observe.
+        return sales.agg(newest).first()["day"]
+    commits = Observation()
+    table.append(sales.observe(commits, newest).where(late), batch)
+    return commits.get["day"]
+
+
 def sliding_top_products(
     sales: DataFrame,
     products: DataFrame,

@@ -20,7 +20,7 @@ from starmart.storage.lake import LakeTable
 from starmart.storage.warehouse import StoredTable
 from starmart.streaming import feeds, sales, shop
 from starmart.streaming.change_log import ChangeLog
-from tests.support import assert_matches_sql, assert_rows, rows_of, sql_rows, table_of
+from tests.support import assert_matches_sql, assert_rows, counted, rows_of, sql_rows, table_of
 
 NEW_YEAR = datetime(2024, 1, 1)
 STREAMS = [query for name, query in available_queries().items() if name.startswith("stream_")]
@@ -118,6 +118,29 @@ def test_a_closed_day_never_changes(spark, warehouse):
     assert_rows(aside.read().select(F.day("committed_at")), [(9,), (4,)])
 
 
+def test_closing_days_takes_no_scan_of_its_own_for_the_clock(spark, warehouse):
+    tables = [warehouse.table("core", name) for name in ("done", "open", "late")]
+    reads = spark.sparkContext.accumulator(0)
+    deliveries = [(0, 0), (1, 1)], [(8, 8)]
+    feed(spark, lambda stream: sales.close_days(counted(stream, reads), *tables), *deliveries)
+    assert_rows(tables[0].read(), [(date(2024, 1, 1), 1, 1, 1)])
+    assert reads.value == 2 * sum(map(len, deliveries))
+
+
+def test_an_undated_sale_closes_a_day_of_null_and_repeated_sales(spark, warehouse):
+    closed, still_open, aside = (warehouse.table("core", name) for name in ("done", "open", "late"))
+    blank = (None, None, NEW_YEAR, 0, None, None, NEW_YEAR)
+    undated = (1, 1, None, 1, 1, Decimal(1), NEW_YEAR + timedelta(8))
+    feeds.backfill(
+        small_table(spark, [blank, blank, undated], EXPORT_SCHEMAS["sales_facts"]),
+        F.col("channel_id"),
+        lambda stream: sales.close_days(stream, closed, still_open, aside),
+    )
+    assert_rows(closed.read(), [(date(2024, 1, 1), None, 2, None)])
+    assert_rows(still_open.read(), [])
+    assert_rows(aside.read().drop("sale_date"), [undated])
+
+
 def test_one_more_user_row_writes_one_row(spark, warehouse, small_folder):
     users, table = Exports(spark, small_folder)["shop_users"], warehouse.table("core", "users")
     feed_again(users, users.dropna().limit(1), lambda stream: shop.upsert_users(stream, table))
