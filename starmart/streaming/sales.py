stream_daily_close: let the scan skip closed days

Symptom: To keep about a week of open days, each micro-batch read all of its daily totals a second time.
Evidence: On 5,000,000 sales that step read 3,121,575 rows to keep 33,994. Its filter added the grace period to sale_date, so Parquet could not apply it.
Fix: Subtract the grace period from the clock and compare sale_date itself, so that the filter reaches the scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 579 -> 517 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.49 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 1935 -> 1365 s, shuffle 3.55 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 19.70 -> 15.42 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 503 -> 539 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.43 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -102,7 +102,8 @@ def close_days(
         # The open days go last, so a replayed batch starts from the same state as its first try.
         newest = _set_late_aside(dated, ~on_time, set_aside, batch)
         clock = max(filter(None, [before, newest]), default=None)
-        is_closed = closing_day <= time_literal(clock)
+        # A test of the bare column reaches the scan, which then skips pages without an open day.
+        is_closed = F.col("sale_date") < F.date_sub(time_literal(clock), grace_days)
         with materialized(totals, "day_totals") as days:
             closed.append(days.where(is_closed), batch)
             still_open.replace(days.where(~is_closed), batch, clock=time_to_text(clock))

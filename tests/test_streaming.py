@@ -127,6 +127,16 @@ def test_closing_days_takes_no_scan_of_its_own_for_the_clock(spark, warehouse):
     assert reads.value == 2 * sum(map(len, deliveries))
 
 
+def test_the_filter_for_open_days_reaches_the_scan(spark, warehouse, capsys):
+    closed, still_open, aside = (warehouse.table("core", name) for name in ("done", "open", "late"))
+    delivery = [(0, 0), (1, 8)]
+    with mock.patch.object(still_open, "replace", wraps=still_open.replace) as write:
+        feed(spark, lambda stream: sales.close_days(stream, closed, still_open, aside), delivery)
+    assert_rows(still_open.read(), [(date(2024, 1, 2), 1, 1, 1)])
+    write.call_args.args[0].explain("formatted")
+    assert "GreaterThanOrEqual(sale_date,2024-01-02)" in capsys.readouterr().out
+
+
 def test_an_undated_sale_closes_a_day_of_null_and_repeated_sales(spark, warehouse):
     closed, still_open, aside = (warehouse.table("core", name) for name in ("done", "open", "late"))
     blank = (None, None, NEW_YEAR, 0, None, None, NEW_YEAR)
