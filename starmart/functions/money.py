@@ -11,6 +11,7 @@ from starmart.schemas import MONEY, MONEY_TOTAL
 
 _CENT = Decimal("0.01")
 _BILLION = 10**9
+_TRILLION = 10**12
 
 
 def amount_sum(column: str) -> Column:
@@ -33,6 +34,24 @@ def money_sum(subtotal: Column | str) -> Column:
     return F.sum(subtotal).cast(MONEY_TOTAL)
 
 
+def split_total(column: str) -> list[Column]:
+    """A money total as the integers ``trillions`` of cents and remaining ``cents``.
+
+    They take less room in a shuffle or sort than one wide decimal. They hold any total, and the
+    cents of all days up to the year 9999 add up without overflow.
+    """
+    cents = F.col(column) * 100
+    return [
+        F.call_function("div", cents, F.lit(_TRILLION)).alias("trillions"),
+        (cents % _TRILLION).cast("long").alias("cents"),
+    ]
+
+
+def joined_total(trillions: Column, cents: Column) -> Column:
+    """The money total that the parts from :func:`split_total`, or sums of them, stand for."""
+    return ((trillions.cast("decimal(19,0)") * _TRILLION + cents) * F.lit(_CENT)).cast(MONEY_TOTAL)
+
+
 def or_zero(amount: Column | str) -> Column:
     """A money total, with 0 in place of null."""
     return F.coalesce(amount, F.lit(0)).cast(MONEY_TOTAL)

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starmart.functions.money import amount_sum, discount_pct, money_sum, or_zero, ratio
+from starmart.functions.money import (
+    amount_sum,
+    discount_pct,
+    joined_total,
+    money_sum,
+    or_zero,
+    ratio,
+    split_total,
+)
 from starmart.operators.frames import present
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import exact_medians
 from starmart.schemas import MONEY_TOTAL
-from starmart.session import materialize
+from starmart.session import materialize, tasks_for
 
 # Discounts closer together than this, in percentage points, give no line to fit.
 MIN_DISCOUNT_SPAN = 0.01
@@ -44,19 +52,31 @@ def trailing_revenue(sales: DataFrame, days: int = 28) -> DataFrame:
         sales.where(present("prod_id", "time_id", "amount_sold"))
         .groupBy("prod_id", F.unix_date(F.to_date("time_id")).alias("day"))
         .agg(amount_sum("amount_sold").alias("day_sold"))
+        .select("prod_id", "day", *split_total("day_sold"))
+        # Adaptive execution goes by bytes, and would give each sort more of these narrow rows.
+        .repartition(tasks_for(sales), "prod_id")
     )
     # A product has at most one row per calendar day here, however often it sells.
     timeline = Window.partitionBy("prod_id").orderBy("day")
+
+    def sold_over(frame: WindowSpec) -> Column:
+        return joined_total(F.sum("trillions").over(frame), F.sum("cents").over(frame))
+
     # Two running sums cost one addition per row each; a sliding frame is summed anew for each row.
-    running = F.sum("day_sold").over(timeline).cast(MONEY_TOTAL)
-    expired = F.sum("day_sold").over(timeline.rangeBetween(Window.unboundedPreceding, -days))
-    return daily.select(
+    totals = daily.withColumns(
+        {
+            "running_sold": sold_over(timeline),
+            "expired": sold_over(timeline.rangeBetween(Window.unboundedPreceding, -days)),
+            "previous_day": F.lag("day").over(timeline),
+        }
+    )
+    return totals.select(
         "prod_id",
         F.date_from_unix_date("day").alias("sale_date"),
-        "day_sold",
-        (running - or_zero(expired)).cast(MONEY_TOTAL).alias("trailing_sold"),
-        running.alias("running_sold"),
-        (F.col("day") - F.lag("day").over(timeline)).cast("long").alias("days_since_previous"),
+        joined_total(F.col("trillions"), F.col("cents")).alias("day_sold"),
+        (F.col("running_sold") - or_zero("expired")).cast(MONEY_TOTAL).alias("trailing_sold"),
+        "running_sold",
+        (F.col("day") - F.col("previous_day")).cast("long").alias("days_since_previous"),
     )
 
 
